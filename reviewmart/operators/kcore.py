@@ -1,104 +1,158 @@
-"""K-core pruning: drop users, then items, with too few interactions, until none is left to drop.
+"""K-core pruning: drop users, then items, with too few interactions, and repeat.
 
-The interactions are written once, as two id columns, and never rewritten. The state is one table of
-remaining interaction counts per side. A step joins the ids that the step before removed to their
-interactions, and subtracts those from the other side's counts. The removed ids soon become few
-enough to broadcast, and from then on the interactions are scanned but no longer shuffled.
+The first iteration counts and joins in the ordinary way. It leaves a graph of four integers per
+interaction: a number for each end, and that end's slack, the interactions it can afford to lose.
+Later iterations never recount or rewrite this graph. They look up the edges of the ids removed so
+far and remove the neighbours who have lost more than their slack, so only those edges are grouped.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import cycle, islice
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from reviewmart.config import PreprocessSettings
-from reviewmart.functions.values import rating_between, sparsity
+from reviewmart.functions.values import rating_between
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive, report_frame
-from reviewmart.operators.ids import attach, id_table
-from reviewmart.operators.joins import HotKeys, lookup
+from reviewmart.operators.ids import attach, by_side, id_table
+from reviewmart.operators.joins import HotKeys, fits_broadcast, lookup
+from reviewmart.operators.statistics import density
 from reviewmart.schemas import PAIR, SIDES
 
 log = logging.getLogger(__name__)
 
+_EDGES_PER_TASK = 100_000
 
-@dataclass(frozen=True)
-class Step:
-    """One pruning of one side. Both tables have a row per level, scope and id, with its ``degree``."""
 
-    side: str
-    kept: Measured
-    removed: Measured
-    dropped_rows: int
-
-
-def pruning_steps(graph: Measured, minima: Sequence[tuple[int, int]], scope: Sequence[str] = ()) -> Iterator[Step]:
-    """Yield user and item steps in turn, each computed on demand, until the core is stable.
+class Core:
+    """What pruning leaves of ``edges``, after ``max_iterations`` or once nothing more can be dropped.
 
-    Every (user minimum, item minimum) in ``minima`` is pruned in the same passes, as the ``level``
-    of that position. Rows count for an id only within the same ``scope`` values. A null id never
-    has enough. ``edges`` is scanned once per step, so it should be checkpointed.
+    Every (user minimum, item minimum) of ``minima`` is pruned in the same passes, as the ``level``
+    of its position. Rows count for an id only within the same ``scope`` values. A null id never has
+    enough. Steps are numbered from 1; the odd ones remove users and the even ones items.
     """
-    edges = graph.frame
-    keys = {side: [*scope, key] for side, key in SIDES.items()}
-    hot = {side: HotKeys(edges, keys[side]) for side in SIDES}
-    levels = f"explode(sequence(0, {len(minima) - 1}))"
-    degrees = {side: derive(aggregate(edges, keys[side], degree="count(*)"), level=levels) for side in SIDES}
-    enough = {
-        side: f"{key} IS NOT NULL AND degree >= array({', '.join(f'{least:d}' for least in side_minima)})[level]"
-        for (side, key), side_minima in zip(SIDES.items(), zip(*minima))
-    }
-
-    previous = None
-    for side in cycle(SIDES):
-        counts = degrees[side]
-        if previous:
-            gone = previous.removed.select("level", *keys[previous.side])
-            lost = lookup(edges, gone, keys[previous.side], "inner", hot=hot[previous.side], null_safe=True)
-            changes = counts.unionByName(lost.selectExpr("level", *keys[side], "-1L AS degree"))
-            # An id that was removed earlier has no count to subtract from, and falls below zero.
-            counts = aggregate(changes, ["level", *keys[side]], degree="sum(degree)").where("degree > 0")
-        parts = {"kept": enough[side], "removed": f"NOT ({enough[side]})"}
-        state = measured(counts, parts, dropped=f"sum(IF({enough[side]}, 0, degree))")
-        step = Step(side, state.part("kept"), state.part("removed"), state.figures["dropped"] or 0)
-        yield step
-        if previous and not step.dropped_rows:
-            return
-        degrees[side], previous = step.kept.frame, step
-
-
-class Core:
-    """The users and items that remain of ``edges`` after at most ``settings.max_iterations`` prunings."""
 
-    def __init__(self, edges: Measured, settings: PreprocessSettings, scope: Sequence[str] = ()) -> None:
-        if settings.max_iterations < 1:
+    def __init__(
+        self, edges: DataFrame, minima: Sequence[tuple[int, int]], max_iterations: int | None, scope: Sequence[str] = ()
+    ) -> None:
+        if max_iterations is not None and max_iterations < 1:
             raise ValueError("Pruning needs at least one iteration")
-        self._scope = scope
-        self._steps = list(islice(pruning_steps(edges, [_minima(settings)], scope), 2 * settings.max_iterations))
-        self.dropped_rows = sum(step.dropped_rows for step in self._steps)
-        self.converged = not self._steps[-1].dropped_rows
-        self.members = {step.side: step.kept.select(*scope, SIDES[step.side]) for step in self._steps[-2:]}
+        self._minima = dict(zip(SIDES, zip(*minima)))
+        self._keys = {"user": [*scope, "user_id"], "item": ["level", *scope, "parent_asin"]}
+        self._nodes: dict[str, Measured] = {}
+        self._hot_ids: dict[str, HotKeys] = {}
+        self._graph = self._first_iteration(edges.select(*scope, *PAIR))
+        self._hot_nodes = {side: HotKeys(self._graph, [f"{side}_node"]) for side in SIDES}
+
+        # All nodes removed since the first iteration, and the items' total losses after each later one.
+        self._removed: dict[str, Measured] = {}
+        self._item_losses: list[Measured] = []
+        progressed = True
+        while progressed and len(self._item_losses) + 1 != max_iterations:
+            progressed = self._iterate()
+
+    @classmethod
+    def of(cls, edges: DataFrame, settings: PreprocessSettings, scope: Sequence[str] = ()) -> "Core":
+        """The core for the minima and the iteration limit of ``settings``."""
+        minima = (settings.min_interactions_per_user, settings.min_interactions_per_item)
+        return cls(edges, [minima], settings.max_iterations, scope)
+
+    @property
+    def rows_left(self) -> int:
+        """The number of surviving edges, known without another pass. For a single level."""
+        [minimum], items = self._minima["item"], self._nodes["item"].figures
+        left = items["slack"] + minimum * items["kept_rows"]
+        for losses in self._item_losses[-1:]:
+            left -= losses.figures["slack_used"] + minimum * losses.figures["removed_rows"]
+        return left
+
+    def members(self, side: str) -> Measured:
+        """The level, scope and id of the users or items that no step removed."""
+        kept = self._nodes[side].part("kept")
+        frame = lookup(kept.frame, self._removed[side].select("node"), ["node"], "anti") if self._removed else kept.frame
+        return replace(kept, frame=frame.drop("node", "slack"))
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows whose user and item both remain."""
-        kept = rows
-        for side, key in SIDES.items():
-            on = [*self._scope, key]
-            kept = lookup(kept, self.members[side], on, "semi", hot=HotKeys(rows, on))
-        return kept
-
-    def with_dropped_by(self, rows: DataFrame) -> DataFrame:
-        """Add ``dropped_by``: the side whose step dropped the row, null for a survivor. Needs no scope."""
-        removals = [
-            step.removed.frame.selectExpr(f"'{step.side}' AS side", f"{SIDES[step.side]} AS id", f"{number} AS step")
-            for number, step in enumerate(self._steps)
+        """Each row once for every ``level`` at which both its user and its item remain."""
+        for side, how in (("user", "inner"), ("item", "semi")):
+            rows = lookup(rows, self.members(side), self._keys[side], how, hot=self._hot_ids[side])
+        return rows
+
+    def with_drop_step(self, rows: DataFrame) -> DataFrame:
+        """Add ``step``: the one that dropped the row, null for a survivor. For a single level without scope."""
+        first = [
+            self._nodes[side].frame.selectExpr(f"'{side}' AS side", "node", f"{key} AS id", f"IF(slack < 0, {step}, NULL) AS step")
+            for step, (side, key) in enumerate(SIDES.items(), start=1)
+        ]
+        mentions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), first + self._later_removals())
+        removals = aggregate(mentions, ["side", "node"], id="max(id)", step="min(step)").where("step IS NOT NULL")
+        timed = attach(rows, id_table(removals.drop("node")), {"step": "_{side}_step"})
+        step = "least(nvl2(user_id, _user_step, 1), nvl2(parent_asin, _item_step, 2))"
+        return derive(timed, step=step).drop("_user_step", "_item_step")
+
+    def _first_iteration(self, edges: DataFrame) -> DataFrame:
+        levels = f"explode(sequence(0, {len(self._minima['user']) - 1}))"
+        users = self._add_nodes("user", edges, level=levels).part("kept")
+        remaining = self._link("user", edges, users).drop("user_id")
+        if not fits_broadcast(users):
+            remaining = measured(remaining).frame
+        linked = self._link("item", remaining, self._add_nodes("item", remaining))
+        graph = measured(linked.select("user_node", "user_slack", "item_node", "item_slack"))
+        return graph.frame.coalesce(graph.rows // _EDGES_PER_TASK + 1)
+
+    def _add_nodes(self, side: str, edges: DataFrame, level: str = "level") -> Measured:
+        minimum = f"array({', '.join(f'{least:d}' for least in self._minima[side])})[level]"
+        degrees = derive(aggregate(edges, self._keys[side], degree="count(*)"), level=level)
+        nodes = derive(degrees, node="monotonically_increasing_id()", slack=f"nvl2({SIDES[side]}, degree - {minimum}, -1)")
+        self._nodes[side] = measured(nodes.drop("degree"), {"kept": "slack >= 0"}, slack="coalesce(sum(greatest(slack, 0)), 0)")
+        self._hot_ids[side] = HotKeys(edges, self._keys[side])
+        return self._nodes[side]
+
+    def _link(self, side: str, edges: DataFrame, nodes: Measured) -> DataFrame:
+        ends = nodes.select(*dict.fromkeys(["level", *self._keys[side]]), f"node AS {side}_node", f"slack AS {side}_slack")
+        return lookup(edges, ends, self._keys[side], "inner", hot=self._hot_ids[side], null_safe=True)
+
+    def _iterate(self) -> bool:
+        """Run a user step and an item step. False if no further item fell, so no further user can."""
+        before = self._removed["item"].rows if self._removed else 0
+        users = self._losses("user", "item").where("lost > slack")
+        # Where even all users could be broadcast, the removed ones need no checkpoint to prove their size.
+        bounded = replace(self._nodes["user"].part("kept"), frame=users)
+        self._removed["user"] = bounded if fits_broadcast(bounded) else measured(users)
+        losses = measured(self._losses("item", "user"), {"removed": "lost > slack"}, slack_used="coalesce(sum(least(lost, slack)), 0)")
+        self._item_losses.append(losses)
+        self._removed["item"] = losses.part("removed")
+        return self._removed["item"].rows > before
+
+    def _losses(self, side: str, other: str) -> DataFrame:
+        """(node, slack, lost) for the nodes of ``side`` that have lost edges since their slack was counted."""
+        edges, is_lost = self._graph, f"{other}_slack < 0"
+        if other in self._removed:
+            marks = self._removed[other].select(f"node AS {other}_node", "true AS gone")
+            edges, is_lost = lookup(edges, marks, [f"{other}_node"], hot=self._hot_nodes[other]), f"gone OR {is_lost}"
+        ends = edges.where(f"{side}_slack >= 0 AND ({is_lost})").selectExpr(f"{side}_node AS node", f"{side}_slack AS slack")
+        return aggregate(ends, ["node", "slack"], lost="count(*)")
+
+    def _later_removals(self) -> list[DataFrame]:
+        """(side, node, step) from the second iteration on. A user falls right after the item they cannot spare."""
+        if not self._item_losses:
+            return []
+        sightings = (
+            losses.part("removed").frame.selectExpr("node AS item_node", f"{2 * iteration} AS step")
+            for iteration, losses in enumerate(self._item_losses, start=2)
+        )
+        items = measured(aggregate(reduce(DataFrame.union, sightings), ["item_node"], step="min(step)"))
+        edges = derive(lookup(self._graph, items, ["item_node"], hot=self._hot_nodes["item"]), step="IF(item_slack < 0, 2, step) + 1")
+        losses = edges.where(f"step <= {2 * len(self._item_losses) + 1}").groupBy("user_node", "user_slack", "step").count()
+        users = derive(losses, lost="sum(count) OVER (PARTITION BY user_node ORDER BY step)").where("lost > user_slack")
+        return [
+            users.selectExpr("'user' AS side", "user_node AS node", "step"),
+            items.frame.selectExpr("'item' AS side", "item_node AS node", "step"),
         ]
-        timed = attach(rows, id_table(reduce(DataFrame.union, removals)), {"step": "_{side}_step"})
-        first = "CASE least(_user_step, _item_step) WHEN _user_step THEN 'user' WHEN _item_step THEN 'item' END"
-        return derive(timed, dropped_by=first).drop("_user_step", "_item_step")
 
 
 def filter_interactions(
@@ -109,30 +163,29 @@ def filter_interactions(
     With ``scope=["category"]`` every category gets a core of its own, all in the same passes.
     """
     in_range = rating_between(settings.min_rating, settings.max_rating)
-    edges = measured(reviews.selectExpr(*scope, *PAIR, f"{in_range} AS rated"), {"rated": "rated"})
-    rated = edges.part("rated")
-    core = Core(rated, settings, scope)
-    for stage, left in (("the rating filter", rated.rows), ("pruning", rated.rows - core.dropped_rows)):
-        log.info("After %s: %d of %d reviews (%.1f%%)", stage, left, edges.rows, 100 * left / max(edges.rows, 1))
-    return core.keep(reviews.where(in_range))
+    core = Core.of(reviews.where(in_range), settings, scope)
+    [[total, rated]] = reviews.selectExpr("count(*)", f"count_if({in_range})").collect()
+    for stage, left in (("the rating filter", rated), ("pruning", core.rows_left)):
+        log.info("After %s: %d of %d reviews (%.1f%%)", stage, left, total, 100 * left / max(total, 1))
+    return core.keep(reviews.where(in_range)).drop("level")
 
 
 def pruning_trace(reviews: DataFrame, settings: PreprocessSettings = PreprocessSettings()) -> DataFrame:
     """What each iteration of :func:`filter_interactions` drops and leaves, up to the first idle one."""
-    edges = measured(reviews.where(rating_between(settings.min_rating, settings.max_rating)).select(*PAIR))
-    # The users left after an iteration are those that the next one starts with, hence one more step.
-    steps = list(islice(pruning_steps(edges, [_minima(settings)]), 2 * settings.max_iterations + 1))
-    user_steps, item_steps = steps[::2], steps[1::2]
-
-    trace, left = [], edges.rows
-    for done in range(settings.max_iterations if edges.rows else 0):
-        by_user, by_item = (side[done].dropped_rows if done < len(side) else 0 for side in (user_steps, item_steps))
-        left -= by_user + by_item
-        following = user_steps[done + 1 : done + 2]
-        users = following[0].kept.rows + following[0].removed.rows if following else user_steps[-1].kept.rows
-        items = item_steps[: done + 1][-1].kept.rows
-        trace.append((done + 1, by_user, by_item, left, users, items, by_user + by_item == 0))
-        if by_user + by_item == 0:
+    edges = reviews.where(rating_between(settings.min_rating, settings.max_rating)).select(*PAIR)
+    never = 2 * settings.max_iterations + 1
+    timed = measured(Core.of(edges, settings).with_drop_step(edges).fillna({"step": never})).frame
+    # An id is left for as long as its last row is.
+    ids = aggregate(by_side(timed, "step"), ["side", "id"], step="max(step)").drop("id")
+    tally = ids.union(timed.selectExpr("'row'", "step")).groupBy("side", "step").count()
+    ending = Counter({(kind, step): n for kind, step, n in tally.collect()})
+
+    trace = []
+    for number in range(1, settings.max_iterations + 1 if ending else 0):
+        dropped = (ending["row", 2 * number - 1], ending["row", 2 * number])
+        left = (sum(ending[kind, step + 1] for step in range(2 * number, never)) for kind in ("row", *SIDES))
+        trace.append((number, *dropped, *left, not any(dropped)))
+        if not any(dropped):
             break
     return report_frame(
         reviews.sparkSession,
@@ -145,17 +198,9 @@ def pruning_trace(reviews: DataFrame, settings: PreprocessSettings = PreprocessS
 def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Size, sparsity and retention of the fully pruned core of the distinct ``pairs``, per threshold."""
     edges = measured(pairs.select(*PAIR).distinct())
-    members = {step.side: step.kept.frame for step in pruning_steps(edges, [(k, k) for k in thresholds])}
-    counted = (
-        report_frame(pairs.sparkSession, list(enumerate(thresholds)), "level int, k int")
-        .unionByName(members["user"], allowMissingColumns=True)
-        .unionByName(members["item"].drop("degree"), allowMissingColumns=True)
-    )
-    sizes = aggregate(
-        counted, ["level"], k="max(k)", pairs="coalesce(sum(degree), 0)", users="count(user_id)", items="count(parent_asin)"
-    )
-    return derive(sizes.drop("level"), sparsity=sparsity("pairs", "users", "items"), retention=f"try_divide(pairs, {edges.rows})")
-
-
-def _minima(settings: PreprocessSettings) -> tuple[int, int]:
-    return settings.min_interactions_per_user, settings.min_interactions_per_item
+    cores = Core(edges.frame, [(k, k) for k in thresholds], max_iterations=None).keep(edges.frame)
+    sizes = density(cores, ["level"]).select("level", "total_interactions", "unique_users", "unique_items", "sparsity")
+    found = {level: figures for level, *figures in sizes.collect()}
+    rows = [(k, *found.get(level, (0, 0, 0, None))) for level, k in enumerate(thresholds)]
+    report = report_frame(pairs.sparkSession, rows, "k int, pairs bigint, users bigint, items bigint, sparsity double")
+    return derive(report, retention=f"try_divide(pairs, {edges.rows})")

@@ -21,13 +21,10 @@ def distinct_estimates(reviews: DataFrame) -> DataFrame:
     """Exact rows and estimated users and items per category, plus an overall row with null category."""
     # Ids are hashed first because the sketch would skip the empty string, which is an id.
     sketches = {f"{side}s": f"hll_sketch_agg(nvl2({key}, xxhash64({key}), NULL), {_REGISTER_BITS})" for side, key in SIDES.items()}
-    per_category = aggregate(reviews, ["category"], n="count(*)", **sketches)
-    return aggregate(
-        per_category.selectExpr("explode(array(category, NULL)) AS category", "n", *sketches),
-        ["category"],
-        total_rows="sum(n)",
-        **{f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches},
-    )
+    per_category = measured(aggregate(reviews, ["category"], n="count(*)", **sketches)).frame
+    estimates = {f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches}
+    apart, overall = (aggregate(per_category, by, total_rows="coalesce(sum(n), 0)", **estimates) for by in (["category"], []))
+    return apart.unionByName(overall, allowMissingColumns=True)
 
 
 def text_length_quantiles(reviews: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:

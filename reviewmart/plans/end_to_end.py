@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from reviewmart.config import JobConfig
 from reviewmart.operators.splits import temporal_split
-from reviewmart.plans.mappings import MappingStore
-from reviewmart.plans.preprocessing import Preprocessing, write_splits
+from reviewmart.plans.preprocessing import TABLE_NAME, Preprocessing, publish_table, write_splits
 from reviewmart.plans.raw_ingest import ingest_raw
 from reviewmart.sources.category_files import CategoryFiles
 from reviewmart.sources.export import Export, FolderExport
@@ -23,7 +22,6 @@ from reviewmart.sources.tables import ROW_IDENTITY, with_row_identity
 log = logging.getLogger(__name__)
 
 _RECEIPT = "_stage.json"
-_TABLE_NAME = "reviews.parquet"
 
 
 def build_training_splits(config: JobConfig, output: Location, export: Export | None = None) -> DataFrame:
@@ -40,12 +38,10 @@ def build_training_splits(config: JobConfig, output: Location, export: Export |
 
     def preprocess(folder: Location) -> None:
         reviews = _read_landed(landed, "reviews").withColumnRenamed("line_id", "review_id")
-        run = Preprocessing(reviews, _read_landed(landed, "meta"), settings)
-        (folder / _TABLE_NAME).write(run.table())
-        MappingStore(folder).create(run.mappings)
+        publish_table(Preprocessing(reviews, _read_landed(landed, "meta"), settings), folder)
 
     def split(folder: Location) -> None:
-        table = with_row_identity((preprocessed / _TABLE_NAME).read())
+        table = with_row_identity((preprocessed / TABLE_NAME).read())
         cut = temporal_split(table, settings.train_split, settings.val_split, ["review_id", *ROW_IDENTITY])
         write_splits(replace(cut, frame=cut.frame.drop(*ROW_IDENTITY)), folder)
 

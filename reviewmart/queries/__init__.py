@@ -4,3 +4,23 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. One that stores tables
 folder under ``spark.checkpoint.dir``; the jobs in :mod:`reviewmart.plans` take a folder of choice.
 Where plain SQL can state a query's result, ``<query>.sql`` in the ``sql`` folder does, for DuckDB.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package: the public functions of its modules that return a DataFrame."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }

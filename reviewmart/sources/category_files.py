@@ -12,9 +12,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.frames import report_frame
+from reviewmart.operators.frames import report_frame, require_columns
+from reviewmart.operators.numbering import chained
+from reviewmart.schemas import META_FIELDS, REVIEW_FIELDS
 from reviewmart.sources.files import Location
-from reviewmart.sources.tables import with_row_identity
+from reviewmart.sources.tables import ROW_IDENTITY, with_row_identity
 
 # What would hide a table from Spark or lead out of the folder, and the escape character itself.
 _UNSAFE_IN_NAME = re.compile(r"^[_.]|[%/:\\\x00-\x1f]")
@@ -62,6 +64,33 @@ def read_labelled(tables: Mapping[str, Location], conform: Callable[[DataFrame],
     return reduce(DataFrame.unionByName, map(conform, labelled))
 
 
+def read_reviews(folder: Location, required: Sequence[str] = ()) -> DataFrame:
+    """All review tables of a folder, with a ``review_id`` in order of category and of arrival within it."""
+    tables = CategoryFiles(folder, "reviews").found()
+    if not tables:
+        raise FileNotFoundError(f"No <category>_reviews.parquet in {folder}")
+
+    def conform(rows: DataFrame) -> DataFrame:
+        require_columns(rows, required)
+        numbers = [name for name in ("review_id", "line_id") if name in rows.columns]
+        arrival = ("'' AS _file", f"{numbers[0]} AS _row") if numbers else ROW_IDENTITY
+        return rows.selectExpr("category", *_as_declared(rows, REVIEW_FIELDS), *arrival)
+
+    reviews = chained(read_labelled(tables, conform), ["category", "_file"], "_row", "review_id")
+    return reviews.select("review_id", "category", *REVIEW_FIELDS)
+
+
+def read_metadata(folder: Location) -> DataFrame | None:
+    """All metadata tables of a folder, or ``None`` if it has none."""
+    tables = CategoryFiles(folder, "meta").found()
+    return read_labelled(tables, lambda rows: rows.selectExpr("category", *_as_declared(rows, META_FIELDS))) if tables else None
+
+
 def rows_per_category(frame: DataFrame) -> Counter[str]:
     """The number of rows of each category, for a job's report."""
     return Counter(dict(frame.groupBy("category").count().collect()))
+
+
+def _as_declared(rows: DataFrame, fields: Mapping[str, str]) -> list[str]:
+    present = rows.columns
+    return [f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in fields.items()]

@@ -115,6 +115,12 @@ class Location:
                     target.move_to(self / REPLACED_FOLDER / f"{name}-{uuid.uuid4().hex}")
                 (folder / name).move_to(target)
 
+    def publish(self, name: str, frame: DataFrame) -> DataFrame:
+        """:meth:`publishing` for a single table. Returns the stored rows."""
+        with self.publishing() as staging:
+            (staging / name).write(frame)
+        return (self / name).read(frame.schema)
+
     @cached_property
     def _path_class(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
