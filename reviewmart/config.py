@@ -49,6 +49,7 @@ class ModelSettings:
     learning_rate: float = 0.001
     epochs: int = 50
     patience: int = 5
+    min_improvement: float = 0.02
     temperature: float = 0.1
     top_k_eval: tuple[int, ...] = (1, 5, 10, 20, 50, 100)
 

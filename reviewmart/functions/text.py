@@ -64,11 +64,11 @@ def decode_entities_in_list(texts: Column) -> Column:
 
 def normalise(decoded: Column, options: TextOptions) -> Column:
     """Apply the tag, link, case and character steps to a decoded text. Null becomes empty."""
-    text = decoded
-    if options.remove_html:
-        text = F.when(text.contains("<"), F.regexp_replace(text, _TAG, "$1")).otherwise(text)
+    stripped = F.regexp_replace(decoded, _TAG, "$1") if options.remove_html else decoded
     if options.remove_urls:
-        text = F.regexp_replace(text, _LINK + "++" if options.whole_urls else _LINK, "")
+        stripped = F.regexp_replace(stripped, _LINK + "++" if options.whole_urls else _LINK, "")
+    # Few texts have a tag or a link, and looking for these two marks is much cheaper than a regex.
+    text = F.when(decoded.contains("<") | decoded.contains("://"), stripped).otherwise(decoded)
     if options.lowercase:
         text = F.lower(text)
     stretch = _CLEAN_STRETCH if options.remove_special_chars else _SPACED_STRETCH

@@ -1,16 +1,17 @@
 """Reliable checkpoints that measure their table while it is written."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
-from reviewmart.session import ensure_checkpoint_dir
+from reviewmart.session import ensure_checkpoint_dir, scratch_folder
 
 _SLOT_BYTES = 8
+_COLUMNAR_FROM_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -32,20 +33,30 @@ class Measured:
         return Measured(self.frame.selectExpr(*columns), self.rows, self.size)
 
 
-def measured(frame: DataFrame, parts: Mapping[str, str] | None = None, **figures: str) -> Measured:
+def measured(
+    frame: DataFrame, parts: Mapping[str, str] | None = None, *, expected_rows: int = 0, **figures: str
+) -> Measured:
     """Compute ``frame`` once into the shared checkpoint folder, where it outlives any executor.
 
     The same pass yields the table's size, the size of each subset in ``parts`` (name to SQL
     condition) and the named SQL aggregates in ``figures``, so none of them costs another job.
+    Millions of ``expected_rows`` are stored as Parquet, which is slower to open but faster to scan.
     """
-    ensure_checkpoint_dir(frame.sparkSession)
-    parts = parts or {}
+    spark, parts = frame.sparkSession, parts or {}
     row_bytes = _row_bytes(frame.schema)
     for name, condition in {"all": "true", **parts}.items():
         figures[f"{name}_rows"] = f"count_if({condition})"
         figures[f"{name}_size"] = f"coalesce(sum(IF({condition}, {row_bytes}, 0)), 0)"
     observation = Observation()
-    stored = frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in figures.items())).checkpoint()
+    watched = frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in figures.items()))
+
+    if expected_rows >= _COLUMNAR_FROM_ROWS:
+        path = f"{scratch_folder(spark)}/rows"
+        watched.write.option("parquet.enable.dictionary", "false").parquet(path)
+        stored = spark.read.schema(frame.schema).parquet(path)
+    else:
+        ensure_checkpoint_dir(spark)
+        stored = watched.checkpoint()
     observed = observation.get
     return Measured(stored, observed["all_rows"], observed["all_size"], observed, parts)
 

@@ -86,19 +86,21 @@ def side_statistics(reviews: DataFrame, side: str) -> DataFrame:
     return aggregate(reviews.where(f"{key} IS NOT NULL"), [key], **statistics)
 
 
-def with_rating_statistics(
-    reviews: DataFrame, statistics: Sequence[str] = tuple(RATING_STATISTICS), fitted_on: DataFrame | None = None
+def with_id_statistics(
+    reviews: DataFrame, statistics: Sequence[str] = tuple(ID_STATISTICS), fitted_on: DataFrame | None = None
 ) -> DataFrame:
     """Add ``user_<statistic>`` and ``item_<statistic>``, computed over ``fitted_on`` (default: all rows)."""
-    figures = {name: RATING_STATISTICS[name] for name in statistics}
-    table = id_table(aggregate(by_side(fitted_on or reviews, "rating"), ["side", "id"], **figures))
+    inputs = list(dict.fromkeys(name.rpartition("_")[0] for name in statistics))
+    require_columns(fitted_on or reviews, inputs)
+    figures = {name: ID_STATISTICS[name] for name in statistics}
+    table = id_table(aggregate(by_side(fitted_on or reviews, *inputs), ["side", "id"], **figures))
     return attach(reviews, table, {name: f"{{side}}_{name}" for name in statistics})
 
 
 def with_train_only_statistics(split_reviews: DataFrame) -> DataFrame:
     """Add rating counts and means that only know the 'train' rows, so held-out ratings cannot leak."""
     train = split_reviews.where("split = 'train'")
-    attached = with_rating_statistics(split_reviews, ["rating_count", "rating_mean"], fitted_on=train)
+    attached = with_id_statistics(split_reviews, ["rating_count", "rating_mean"], fitted_on=train)
     return attached.fillna(0, [f"{side}_rating_count" for side in SIDES])
 
 

@@ -12,6 +12,7 @@ from reviewmart.operators.frames import aggregate, derive
 BROADCAST_SETTING = "spark.reviewmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_HASHED_BYTES_PER_TASK = 32 << 20
 _KEY_SAMPLE_FRACTION = 0.01
 # A hot key is cut into pieces no larger than this share of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
@@ -29,6 +30,15 @@ def fits_broadcast(table: Measured) -> bool:
     return table.size <= broadcast_limit(table.frame.sparkSession)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shuffle_strategy(rows: DataFrame, table_bytes: int) -> str:
+    """The hint for a shuffle join. Hashing spares sorting the rows, if a partition of the table fits in memory."""
+    return "shuffle_hash" if table_bytes / shuffle_partitions(rows) <= _HASHED_BYTES_PER_TASK else "merge"
+
+
 class HotKeys:
     """The keys that would overfill a shuffle partition, found from a sample when first needed.
 
@@ -70,8 +80,7 @@ def lookup(
     if fits_broadcast(table):
         return _equi_join(rows, F.broadcast(table.frame), on, how, null_safe)
 
-    # Hashing spares the sort of the rows, but needs a partition of the table to fit in memory.
-    strategy = "shuffle_hash" if table.size / shuffle_partitions(rows) <= DEFAULT_BROADCAST_BYTES else "merge"
+    strategy = shuffle_strategy(rows, table.size)
     salts = (hot or HotKeys(rows, on)).salts
     if salts is None:
         return _equi_join(rows, table.frame.hint(strategy), on, how, null_safe)
@@ -102,7 +111,3 @@ def _equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, n
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"{key} {equals} {right_key}" for key, right_key in right_keys.items())
     return left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how).drop(*right_keys.values())
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

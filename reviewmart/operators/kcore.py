@@ -48,8 +48,9 @@ class Core:
         self._graph = self._first_iteration(edges.select(*scope, *PAIR))
         self._hot_nodes = {side: HotKeys(self._graph, [f"{side}_node"]) for side in SIDES}
 
-        # All nodes removed since the first iteration, and the items' total losses after each later one.
+        # Per side, all nodes removed since the first iteration and, where known, their greatest slack.
         self._removed: dict[str, Measured] = {}
+        self._reach: dict[str, int] = {}
         self._item_losses: list[Measured] = []
         progressed = True
         while progressed and len(self._item_losses) + 1 != max_iterations:
@@ -64,11 +65,11 @@ class Core:
     @property
     def rows_left(self) -> int:
         """The number of surviving edges, known without another pass. For a single level."""
-        [minimum], items = self._minima["item"], self._nodes["item"].figures
-        left = items["slack"] + minimum * items["kept_rows"]
-        for losses in self._item_losses[-1:]:
-            left -= losses.figures["slack_used"] + minimum * losses.figures["removed_rows"]
-        return left
+        after_first = self._nodes["item"].figures["kept_edges"]
+        if not self._item_losses:
+            return after_first
+        [minimum], since = self._minima["item"], self._item_losses[-1].figures
+        return after_first - since["slack_used"] - minimum * since["removed_rows"]
 
     def members(self, side: str) -> Measured:
         """The level, scope and id of the users or items that no step removed."""
@@ -96,19 +97,22 @@ class Core:
 
     def _first_iteration(self, edges: DataFrame) -> DataFrame:
         levels = f"explode(sequence(0, {len(self._minima['user']) - 1}))"
-        users = self._add_nodes("user", edges, level=levels).part("kept")
-        remaining = self._link("user", edges, users).drop("user_id")
-        if not fits_broadcast(users):
-            remaining = measured(remaining).frame
-        linked = self._link("item", remaining, self._add_nodes("item", remaining))
-        graph = measured(linked.select("user_node", "user_slack", "item_node", "item_slack"))
+        users = self._add_nodes("user", edges, level=levels)
+        remaining = self._link("user", edges, users.part("kept")).drop("user_id")
+        if not fits_broadcast(users.part("kept")):
+            remaining = measured(remaining, expected_rows=users.figures["kept_edges"]).frame
+        items = self._add_nodes("item", remaining)
+        linked = self._link("item", remaining, items).select("user_node", "user_slack", "item_node", "item_slack")
+        graph = measured(linked, expected_rows=users.figures["kept_edges"])
         return graph.frame.coalesce(graph.rows // _EDGES_PER_TASK + 1)
 
     def _add_nodes(self, side: str, edges: DataFrame, level: str = "level") -> Measured:
         minimum = f"array({', '.join(f'{least:d}' for least in self._minima[side])})[level]"
         degrees = derive(aggregate(edges, self._keys[side], degree="count(*)"), level=level)
-        nodes = derive(degrees, node="monotonically_increasing_id()", slack=f"nvl2({SIDES[side]}, degree - {minimum}, -1)")
-        self._nodes[side] = measured(nodes.drop("degree"), {"kept": "slack >= 0"}, slack="coalesce(sum(greatest(slack, 0)), 0)")
+        slack = f"nvl2({SIDES[side]}, degree - {minimum}, -1)"
+        nodes = derive(degrees, node="monotonically_increasing_id()", slack=slack).drop("degree")
+        kept_edges = f"coalesce(sum(IF(slack >= 0, slack + {minimum}, 0)), 0)"
+        self._nodes[side] = measured(nodes, {"kept": "slack >= 0"}, kept_edges=kept_edges)
         self._hot_ids[side] = HotKeys(edges, self._keys[side])
         return self._nodes[side]
 
@@ -119,22 +123,32 @@ class Core:
     def _iterate(self) -> bool:
         """Run a user step and an item step. False if no further item fell, so no further user can."""
         before = self._removed["item"].rows if self._removed else 0
-        users = self._losses("user", "item").where("lost > slack")
+        reach = "coalesce(max(IF(lost > slack, slack, NULL)), 0)"
+
         # Where even all users could be broadcast, the removed ones need no checkpoint to prove their size.
-        bounded = replace(self._nodes["user"].part("kept"), frame=users)
-        self._removed["user"] = bounded if fits_broadcast(bounded) else measured(users)
-        losses = measured(self._losses("item", "user"), {"removed": "lost > slack"}, slack_used="coalesce(sum(least(lost, slack)), 0)")
+        users = replace(self._nodes["user"].part("kept"), frame=self._losses("user", "item").where("lost > slack"))
+        if not fits_broadcast(users):
+            users = measured(users.frame, reach=reach)
+            self._reach["user"] = users.figures["reach"]
+        self._removed["user"] = users
+
+        slack_used = "coalesce(sum(least(lost, slack)), 0)"
+        losses = measured(self._losses("item", "user"), {"removed": "lost > slack"}, reach=reach, slack_used=slack_used)
         self._item_losses.append(losses)
-        self._removed["item"] = losses.part("removed")
+        self._removed["item"], self._reach["item"] = losses.part("removed"), losses.figures["reach"]
         return self._removed["item"].rows > before
 
     def _losses(self, side: str, other: str) -> DataFrame:
         """(node, slack, lost) for the nodes of ``side`` that have lost edges since their slack was counted."""
         edges, is_lost = self._graph, f"{other}_slack < 0"
+        if other in self._reach:
+            # Most edges belong to ids far sturdier than any that fell, and need not enter the join.
+            edges = edges.where(f"{other}_slack <= {self._reach[other]}")
         if other in self._removed:
             marks = self._removed[other].select(f"node AS {other}_node", "true AS gone")
             edges, is_lost = lookup(edges, marks, [f"{other}_node"], hot=self._hot_nodes[other]), f"gone OR {is_lost}"
-        ends = edges.where(f"{side}_slack >= 0 AND ({is_lost})").selectExpr(f"{side}_node AS node", f"{side}_slack AS slack")
+        lost = edges.where(f"{side}_slack >= 0 AND ({is_lost})")
+        ends = lost.selectExpr(f"{side}_node AS node", f"{side}_slack AS slack")
         return aggregate(ends, ["node", "slack"], lost="count(*)")
 
     def _later_removals(self) -> list[DataFrame]:

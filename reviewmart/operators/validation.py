@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Row
 
+from reviewmart.functions.times import is_dated
 from reviewmart.functions.values import INVALID_RATING, is_blank
 from reviewmart.operators.frames import aggregate, derive
 from reviewmart.schemas import PAIR, REQUIRED_COLUMNS
@@ -22,19 +23,22 @@ def missing_columns(columns: Collection[str], data_type: str | None = None) -> l
     return sorted(set(required) - set(columns))
 
 
-def quality_report(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def quality_report(frame: DataFrame, by: Sequence[str] = (), count_values: Sequence[str] = ()) -> DataFrame:
     """Counts of out-of-range ratings, empty texts and repeated pairs per group, with their findings.
 
     A check whose columns are absent counts nothing; absent required columns are a finding of their own.
+    Each column of ``count_values`` adds ``<column>_values``, the number of its non-null values.
     """
     present = set(frame.columns)
     pair = PAIR if present.issuperset(PAIR) else ()
+    values = {f"{name}_values": f"count({name})" for name in count_values}
     per_pair = aggregate(
         frame,
         [*by, *pair],
         n="count(*)",
         invalid=f"count_if({INVALID_RATING if 'rating' in present else 'false'})",
         empty=f"count_if({is_blank('text') if {'rating', 'text'} <= present else 'false'})",
+        **values,
     )
     counts = aggregate(
         per_pair,
@@ -43,6 +47,7 @@ def quality_report(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         invalid_ratings="coalesce(sum(invalid), 0)",
         empty_texts="coalesce(sum(empty), 0)",
         duplicate_rows=f"coalesce(sum({'n - 1' if pair else '0'}), 0)",
+        **{name: f"sum({name})" for name in values},
     )
     return with_findings(counts, lacks_columns=bool(missing_columns(present)))
 
@@ -69,3 +74,22 @@ def validate(frame: DataFrame) -> tuple[bool, list[str]]:
     """Whether a table of reviews or of item metadata passes all checks, and its findings in words."""
     [report] = quality_report(frame).collect()
     return report.is_valid, describe_findings(report, missing_columns(frame.columns))
+
+
+def timestamp_report(reviews: DataFrame) -> DataFrame:
+    """Per category, the timestamps that are usable as epoch seconds, and what is wrong with the others.
+
+    An undated review sorts last and so ends up in the test split; one at or before the epoch moves
+    ``days_since_start`` for all others. Both are worth knowing before a temporal split.
+    """
+    dated = is_dated("timestamp")
+    return aggregate(
+        reviews,
+        ["category"],
+        total_rows="count(*)",
+        usable=f"count_if(timestamp > 0 AND {dated})",
+        missing="count_if(timestamp IS NULL)",
+        not_after_epoch=f"count_if(timestamp <= 0 AND {dated})",
+        in_milliseconds=f"count_if(NOT {dated} AND {is_dated('timestamp', 'ms')})",
+        out_of_range=f"count_if(NOT {is_dated('timestamp', 'ms')})",
+    )

@@ -14,6 +14,7 @@ from reviewmart.operators.sampling import sample_per_category
 from reviewmart.operators.statistics import density
 from reviewmart.schemas import CORE_FIELDS, TABLES, ddl
 from reviewmart.sources.category_files import CategoryFiles
+from reviewmart.sources.failures import each_readable
 from reviewmart.sources.files import Location
 from reviewmart.sources.tables import ROW_IDENTITY, with_row_identity
 
@@ -35,15 +36,21 @@ class CoreIngest:
 
 
 def read_core_splits(source: Location, categories: Sequence[str]) -> DataFrame:
-    """The rows of those files ``<category>/<split>.parquet`` that exist, labelled with both names."""
-    files = {(category, split): source / category / f"{split}.parquet" for category in categories for split in _SPLITS}
-    scans = (
-        with_row_identity(file.read(ddl(CORE_FIELDS))).withColumns({"category": F.lit(category), "split": F.lit(split)})
-        for (category, split), file in files.items()
-        if file.exists()
-    )
+    """The rows of those files ``<category>/<split>.parquet`` that exist, labelled with both names.
+
+    A category with a damaged file is reported and contributes no rows.
+    """
+
+    def scans(names: Sequence[str]) -> list[DataFrame]:
+        files = {(category, split): source / category / f"{split}.parquet" for category in names for split in _SPLITS}
+        return [
+            _read_declared(file).withColumns({"category": F.lit(category), "split": F.lit(split)})
+            for (category, split), file in files.items()
+            if file.exists()
+        ]
+
     nothing = report_frame(source.spark, [], f"{ddl(TABLES['core_interactions'])}, _file string, _row bigint")
-    return reduce(DataFrame.unionByName, scans, nothing)
+    return reduce(DataFrame.unionByName, each_readable(categories, scans)[0] or [], nothing)
 
 
 def ingest_core(
@@ -78,6 +85,13 @@ def ingest_core(
     return CoreIngest(table, _report(table, status))
 
 
+def _read_declared(file: Location) -> DataFrame:
+    """The declared columns as strings. A file may store some of them as numbers, or lack them."""
+    stored = dict(file.read().dtypes)
+    rows = with_row_identity(file.read(ddl({name: stored.get(name, kind) for name, kind in CORE_FIELDS.items()})))
+    return derive(rows, **{name: f"CAST({name} AS {kind})" for name, kind in CORE_FIELDS.items()})
+
+
 def _check_timestamps(typed: DataFrame, categories: Sequence[str]) -> dict[str, str]:
     requested = typed.where(F.col("category").isin(categories))
     found = dict(aggregate(requested, ["category"], status="IF(bool_or(timestamp IS NULL), 'bad_timestamp', 'ok')").collect())

@@ -6,7 +6,7 @@ from reviewmart.operators import ids
 from reviewmart.operators.features import (
     side_statistics,
     with_datetime,
-    with_rating_statistics,
+    with_id_statistics,
     with_temporal_features,
     with_text_features,
     with_train_only_statistics,
@@ -38,7 +38,7 @@ def item_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_with_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with the count, mean and deviation of its user's and its item's ratings."""
     reviews = read_table(spark, data_dir, "reviews").select("review_id", *PAIR, "rating")
-    return with_rating_statistics(reviews, ["rating_count", "rating_mean", "rating_std"]).drop(*PAIR, "rating")
+    return with_id_statistics(reviews, ["rating_count", "rating_mean", "rating_std"]).drop(*PAIR, "rating")
 
 
 def reviews_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

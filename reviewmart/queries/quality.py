@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.operators import cleaning, metadata
 from reviewmart.operators.statistics import core_audit
-from reviewmart.operators.validation import quality_report
-from reviewmart.sources.export import PREFIXES
-from reviewmart.sources.json_lines import column_check
+from reviewmart.operators.validation import quality_report, timestamp_report
+from reviewmart.schemas import FIELDS
+from reviewmart.sources.export import PREFIXES, with_category
+from reviewmart.sources.json_lines import column_check, parse_lines
 from reviewmart.sources.tables import read_table
 
 
@@ -16,6 +17,21 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_check(read_table(spark, data_dir, "source_lines").where(is_data_file))
 
 
+def broken_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the export that make their category fail, each with what is wrong with it."""
+    lines = read_table(spark, data_dir, "source_lines")
+    reviews, listings = (
+        parse_lines(with_category(lines, data_type), fields).select("line_id", "file_name", "problem", "line")
+        for data_type, fields in FIELDS.items()
+    )
+    return reviews.union(listings).where("problem IS NOT NULL")
+
+
+def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the timestamps that are missing, in milliseconds or otherwise unfit for a temporal split."""
+    return timestamp_report(read_table(spark, data_dir, "reviews"))
+
+
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-range ratings, empty texts and repeated interactions per category."""
     return quality_report(read_table(spark, data_dir, "reviews"), ["category"])

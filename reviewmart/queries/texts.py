@@ -51,6 +51,12 @@ def stem_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return stemmed.selectExpr("review_id", "array_join(stems, ' ') AS text_stemmed", "size(stems) AS token_count")
 
 
+def stem_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with every cleaning step on: the stems of its tokens that are no stop words."""
+    options = TextOptions(remove_stopwords=True, stop_words=tuple(stop_word_list(spark, data_dir)), stem_words=True)
+    return clean_text(read_for_text_work(spark, data_dir), "text", options=options).select("review_id", "text_clean")
+
+
 def category_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most used words of each category, stop words aside."""
     return top_terms(_cleaned(spark, data_dir, "text"), read_table(spark, data_dir, "stop_words"))

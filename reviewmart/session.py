@@ -1,6 +1,7 @@
 """The Spark session and the shared folder in which jobs keep their working data."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ def build_session(app_name: str = "reviewmart") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
@@ -30,3 +32,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reviewmart-"))
     return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder for working data in the shared folder. It is removed when the application ends."""
+    path = f"{ensure_checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}"
+    handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    system = handle.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(handle)
+    system.deleteOnExit(handle)
+    return path

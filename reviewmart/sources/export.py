@@ -5,22 +5,18 @@ from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.operators.checkpoints import measured
 from reviewmart.operators.numbering import chained
+from reviewmart.sources.failures import STORAGE_ERRORS
 from reviewmart.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 PREFIXES = {"reviews": "raw_review_", "meta": "raw_meta_"}
 
-# What a failed read or write is raised as, depending on the layer that notices it.
-STORAGE_ERRORS = (OSError, Py4JJavaError, PySparkException)
-
 _EXTENSION = ".jsonl"
 _COMPRESSED = ".gz"
 

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and whole-or-nothing publication of outputs."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from reviewmart.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 REPLACED_FOLDER = "_replaced"
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
@@ -136,4 +139,6 @@ class Location:
 
 def new_folder(spark: SparkSession, label: str) -> Location:
     """An unused place in the shared checkpoint folder, for output that the caller named no folder for."""
-    return Location(spark, ensure_checkpoint_dir(spark)) / f"{label}-{uuid.uuid4().hex}"
+    folder = Location(spark, ensure_checkpoint_dir(spark)) / f"{label}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder

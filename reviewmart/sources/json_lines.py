@@ -25,18 +25,18 @@ _FITTING = {
 
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Drop blank lines, and add the typed ``fields`` of each ``line`` and the flag ``broken``.
+    """Drop blank lines, and add the typed ``fields`` of each ``line`` and its ``problem``, if it is broken.
 
     A line is broken if it is not exactly one JSON object or a value does not fit its field; all its
     fields are then null. Absent fields are null and unknown ones are ignored.
     """
-    fits = ["_record IS NOT NULL"]
+    problems = ["WHEN _record IS NULL THEN 'not one JSON object'"]
     for name, kind in fields.items():
-        json_type = f"coalesce(substring_index(schema_of_variant(_record.{name}), '(', 1), 'VOID')"
-        fits.append(f"{json_type} IN {('VOID', *_FITTING[kind])}")
-    checked = derive(_with_record(lines.where(f"NOT {is_blank('line')}"), fields), broken=f"NOT ({' AND '.join(fits)})")
-    typed = {name: f"IF(broken, NULL, try_cast(_record.{name} AS {kind}))" for name, kind in fields.items()}
-    return derive(checked, **typed).drop("_record")
+        json_type = f"substring_index(schema_of_variant(_record.{name}), '(', 1)"
+        problems.append(f"WHEN {json_type} NOT IN {('VOID', *_FITTING[kind])} THEN '{name} is no {kind}'")
+    records = _with_record(lines.where(f"NOT {is_blank('line')}"), fields)
+    typed = {name: f"IF(problem IS NULL, try_cast(_record.{name} AS {kind}), NULL)" for name, kind in fields.items()}
+    return derive(derive(records, problem=f"CASE {' '.join(problems)} END"), **typed).drop("_record")
 
 
 def column_check(lines: DataFrame) -> DataFrame:
@@ -64,6 +64,7 @@ def _with_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """
     schema = ", ".join([*(f"{name} variant" for name in fields), "_seal variant"])
     sealed = """concat('[', line, ',{"_seal":', xxhash64(line), '}]')"""
-    parsed = derive(lines, _list=f"from_json({sealed}, 'array<struct<{schema}>>', {_STRICT})")
+    # Spark would copy a plain projection, and with it the parsing, into each test of a later filter.
+    parsed = derive(lines, _list=f"explode(array(from_json({sealed}, 'array<struct<{schema}>>', {_STRICT})))")
     intact = "size(_list) = 2 AND try_cast(get(_list, 1)._seal AS BIGINT) = xxhash64(line)"
     return derive(parsed, _record=f"IF({intact}, get(_list, 0), NULL)").drop("_list")

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reviewmart.operators.frames import aggregate
 from reviewmart.operators.validation import describe_findings, quality_report
 from reviewmart.schemas import FIELDS, REQUIRED_COLUMNS, ddl
 from reviewmart.sources.category_files import CategoryFiles, rows_per_category
 from reviewmart.sources.export import Export, file_name, with_category
+from reviewmart.sources.failures import each_readable
 from reviewmart.sources.files import Location
 from reviewmart.sources.json_lines import parse_lines
 
@@ -33,21 +33,21 @@ class Landing:
         self._data_type = data_type
         self._parsed = CategoryFiles(staging / "_parsed", data_type)
         self._kept = CategoryFiles(staging, data_type)
-        self._present = [name for name in categories if file_name(data_type, name) in export.file_names]
+        self._offered = [name for name in categories if file_name(data_type, name) in export.file_names]
+        lines, self._read = each_readable(self._offered, lambda names: export.lines([file_name(data_type, name) for name in names]))
         self.broken_lines: Counter[str] = Counter()
-        if self._present:
-            fields = FIELDS[data_type]
-            lines = with_category(export.lines([file_name(data_type, name) for name in self._present]), data_type)
+        if self._read:
+            parsed = parse_lines(with_category(lines, data_type), FIELDS[data_type])
             # A broken line is marked by a null line_id, so that good tables carry no extra column.
-            typed = parse_lines(lines, fields).selectExpr("IF(broken, NULL, line_id) AS line_id", "category", *fields)
-            self._parsed.write(typed, self._present)
-            self.broken_lines = rows_per_category(self.rows(self._present).where("line_id IS NULL"))
+            typed = parsed.selectExpr("IF(problem IS NULL, line_id, NULL) AS line_id", "category", *FIELDS[data_type])
+            self._parsed.write(typed, self._read)
+            self.broken_lines = rows_per_category(self.rows(self._read).where("line_id IS NULL"))
 
     def status(self, category: str) -> str:
-        """Whether the category's file is "missing", "broken" or "ok"."""
-        if category not in self._present:
+        """Whether the category's file is "missing", "broken" (unreadable, or with a broken line) or "ok"."""
+        if category not in self._offered:
             return "missing"
-        return "broken" if self.broken_lines[category] else "ok"
+        return "ok" if category in self._read and not self.broken_lines[category] else "broken"
 
     def rows(self, categories: Sequence[str]) -> DataFrame:
         """The parsed rows of categories that have not been kept yet."""
@@ -64,10 +64,9 @@ def warn_about_findings(landed: DataFrame, data_type: str) -> dict[str, list[str
 
     Landed tables have all declared columns, so a column counts as missing where it has no value.
     """
-    values = aggregate(landed, ["category"], **{name: f"count({name})" for name in REQUIRED_COLUMNS[data_type]})
-    absent = {row.category: sorted(name for name in REQUIRED_COLUMNS[data_type] if not row[name]) for row in values.collect()}
-    findings = {row.category: describe_findings(row, absent[row.category]) for row in quality_report(landed, ["category"]).collect()}
-    for category, found in sorted(findings.items()):
-        if found:
-            log.warning("Findings in the %s of %s: %s", data_type, category, "; ".join(found))
+    required, findings = REQUIRED_COLUMNS[data_type], {}
+    for report in sorted(quality_report(landed, ["category"], count_values=required).collect()):
+        if found := describe_findings(report, sorted(name for name in required if not report[f"{name}_values"])):
+            log.warning("Findings in the %s of %s: %s", data_type, report.category, "; ".join(found))
+            findings[report.category] = found
     return findings

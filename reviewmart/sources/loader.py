@@ -11,7 +11,8 @@ from reviewmart.operators.frames import report_frame
 from reviewmart.operators.sampling import sample_per_category
 from reviewmart.schemas import FIELDS
 from reviewmart.sources.category_files import CategoryFiles, rows_per_category
-from reviewmart.sources.export import STORAGE_ERRORS, Export, available_categories
+from reviewmart.sources.export import Export, available_categories
+from reviewmart.sources.failures import STORAGE_ERRORS
 from reviewmart.sources.files import Location, new_folder
 from reviewmart.sources.landing import Landing, landed_schema, warn_about_findings
 

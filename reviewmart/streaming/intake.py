@@ -7,7 +7,7 @@ from reviewmart.functions.values import HAS_IDS, rating_between
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.features import with_calendar, with_datetime, with_text_features
 from reviewmart.operators.frames import derive
-from reviewmart.operators.ids import attach
+from reviewmart.operators.ids import attach, narrowed_to
 from reviewmart.operators.text import clean_text
 from reviewmart.schemas import PAIR, REVIEW_FIELDS, ddl
 from reviewmart.sources.batch_tables import AppendTable
@@ -30,14 +30,16 @@ END"""
 def land_review_lines(lines: DataFrame, folder: Location) -> StreamJob:
     """Append good review lines to ``reviews``, kept by category, and broken ones to ``quarantine``."""
     landed = AppendTable(folder / "reviews", f"line_id bigint, category string, {ddl(REVIEW_FIELDS)}", ["category"])
-    quarantine = AppendTable(folder / "quarantine", "line_id bigint, category string, line string")
+    quarantine = AppendTable(folder / "quarantine", "line_id bigint, category string, problem string, line string")
 
     def store(batch_lines: DataFrame, batch: int) -> None:
-        # Only broken lines need their raw text, so the others do not carry it into the checkpoint.
         parsed = parse_lines(with_category(batch_lines, "reviews"), REVIEW_FIELDS)
-        verdicts = measured(derive(parsed, line="IF(broken, line, NULL)")).frame
-        landed.commit(verdicts.where("NOT broken").select("line_id", "category", *REVIEW_FIELDS), batch)
-        quarantine.commit(verdicts.where("broken").select("line_id", "category", "line"), batch)
+        judged = derive(parsed, line="nvl2(problem, line, NULL)").persist()
+        try:
+            landed.commit(judged.where("problem IS NULL").select("line_id", "category", *REVIEW_FIELDS), batch)
+            quarantine.commit(judged.where("problem IS NOT NULL").select("line_id", "category", "problem", "line"), batch)
+        finally:
+            judged.unpersist()
 
     def result() -> DataFrame:
         good, broken = derive(landed.read(), status="'landed'"), derive(quarantine.read(), status="'quarantined'")
@@ -60,7 +62,8 @@ def encode_feed(feed: DataFrame, mappings: Measured, folder: Location) -> Stream
     encoded = AppendTable(folder / "encoded", "feed_id bigint, user_idx bigint, item_idx bigint, status string")
 
     def store(messages: DataFrame, batch: int) -> None:
-        indexed = attach(measured(messages).frame, mappings, {"idx": "{side}_idx"})
+        arrived = measured(messages).frame
+        indexed = attach(arrived, narrowed_to(mappings, arrived), {"idx": "{side}_idx"})
         encoded.commit(indexed.selectExpr("feed_id", "user_idx", "item_idx", f"{_ENCODING_STATUS} AS status"), batch)
 
     return for_each_batch(first_arrivals(feed.select("feed_id", *PAIR)), store, folder, encoded.read)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reviewmart.operators import checkpoints
 from reviewmart.sources.files import Location
 from tests.awkward_data import awkward_tables
 from tests.support import session_settings, write_tables
@@ -42,7 +43,8 @@ def folder(spark: SparkSession, tmp_path: Path) -> Location:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    monkeypatch.setattr(checkpoints, "_COLUMNAR_FROM_ROWS", 1)
     with session_settings(spark, AS_ON_A_CLUSTER):
         yield
 

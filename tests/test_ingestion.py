@@ -83,6 +83,17 @@ def test_required_columns(spark, data_dir):
     assert_same_rows(quality.required_columns_check(spark, data_dir), expected)
 
 
+def test_broken_lines_are_listed_with_their_problem(spark, data_dir):
+    lines = table_records(data_dir, "source_lines")
+    files = [rows for data_type in FIELDS for rows in brute_force.parse_export(lines, data_type).values()]
+    broken = {row["line_id"] for rows in files for row in rows if row["broken"]}
+    listed = records(quality.broken_source_lines(spark, data_dir))
+    assert_same_rows(only(listed, ["line_id", "file_name", "line"]), [row for row in lines if row["line_id"] in broken])
+    for row in listed:
+        record = brute_force.json_object(row["line"])
+        assert row["problem"] == "not one JSON object" if record is None else row["problem"].split()[0] in record
+
+
 def test_from_source_to_splits(spark, data_dir):
     good = [files for files in parsed_files(data_dir).values() if all(map(is_intact, files.values()))]
     reviews = [{**row, "review_id": row["line_id"]} for files in good for row in files["reviews"]]
@@ -122,6 +133,13 @@ def test_raw_ingest_from_files_can_be_sampled_and_rerun(spark, export_dir, folde
         assert output.names() == ["Good_meta.parquet", "Good_reviews.parquet"]
 
 
+def test_a_damaged_file_fails_only_its_own_category(spark, export_dir, folder):
+    # A made-up archive that is cut off.
+    (export_dir / "raw_meta_Half.jsonl.gz").write_bytes(gzip.compress(b"{}\n" * 1000)[:20])
+    report = ingest_raw(FolderExport(spark, export_dir), ["Good", "Half"], folder / "landed")
+    assert report.collect() == [("Good", "ok", 200, 30, 0), ("Half", "broken", 0, 0, 0)]
+
+
 def test_lines_keep_their_file_order_however_the_file_is_split(spark, export_dir):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = FolderExport(spark, export_dir).lines(["raw_review_Good.jsonl"]).collect()
@@ -170,11 +188,12 @@ def test_core_files_are_capped_and_then_replace_their_reviews(spark, folder):
     copies = spark.range(40).selectExpr("'u' AS user_id", "'i' AS parent_asin", "' 4.0' AS rating", "'7' AS timestamp")
     source, data, output = folder / "source", folder / "data", folder / "output"
     (source / "Books" / "train.parquet").write(copies)
-    (source / "Books" / "test.parquet").write(copies)
+    (source / "Books" / "test.parquet").write(copies.selectExpr("user_id", "parent_asin", "4D AS rating", "7L AS timestamp"))
+    (source / "Damaged" / "train.parquet").write_text("made-up bytes that are no Parquet file")
     (source / "Dated" / "train.parquet").write(copies.replace("7", "2020-01-01"))
-    categories = ["Books", "Dated", "Absent"]
+    categories = ["Books", "Dated", "Damaged", "Absent"]
     report = ingest_core(read_core_splits(source, categories), categories, data, max_per_category=50).report
-    assert [row[:3] for row in report.collect()] == [("Books", "ok", 50), ("Dated", "bad_timestamp", None), ("Absent", "missing", None)]
+    assert [row[1:3] for row in report.collect()] == [("ok", 50), ("bad_timestamp", None), *[("missing", None)] * 2]
 
     reviews = spark.range(5).selectExpr("string(id) AS user_id", "'j' AS parent_asin", "2 AS rating", "'True' AS verified_purchase")
     for category in ("Books", "Pet_reviews"):

@@ -92,6 +92,8 @@ def test_stop_words_and_stems(spark, data_dir):
         )
     for result in (texts.remove_stop_words(spark, data_dir), texts.stem_review_text(spark, data_dir)):
         assert_same_rows(result, only(expected, result.columns))
+    both = [{"review_id": row["review_id"], "text_clean": " ".join(map(stem, row["text_clean"].split()))} for row in expected]
+    assert_same_rows(texts.stem_content_words(spark, data_dir), both)
 
 
 def test_top_terms(spark, data_dir):
