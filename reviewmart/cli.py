@@ -33,6 +33,7 @@ from reviewmart.streaming.runner import StreamJob, read_stream
 log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 40
+_PATH_OPTIONS = ("_dir", "feed", "reviews", "history")
 
 _FEED_MONITORS = {
     "first-interactions": monitoring.first_interactions,
@@ -48,7 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(args.log_level)
     try:
-        report = args.job(SparkSession.getActiveSession() or build_session(f"reviewmart {args.command}"), args)
+        spark = SparkSession.getActiveSession() or build_session(f"reviewmart {args.command}")
+        report = args.job(spark, _resolved(spark, args))
     except (FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
@@ -57,18 +59,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _resolved(spark: SparkSession, args: Namespace) -> Namespace:
+    """The arguments with the config loaded, and with a :class:`Location` for every other path."""
+    given = {name: value for name, value in vars(args).items() if value is not None}
+    resolved = {name: Location(spark, value) for name, value in given.items() if name.endswith(_PATH_OPTIONS)}
+    if "config" in given:
+        resolved["config"] = load_config(args.config)
+    return Namespace(**vars(args) | resolved)
+
+
 def _ingest_raw(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the export's review and metadata files as Parquet, per category."""
-    config = load_config(args.config)
-    categories = args.categories or config.categories
-    return ingest_raw(FolderExport(spark, config.source), categories, Location(spark, args.output_dir), args.sample_size)
+    categories = args.categories or args.config.categories
+    return ingest_raw(FolderExport(spark, args.config.source), categories, args.output_dir, args.sample_size)
 
 
 def _list_categories(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the categories that the export has reviews for."""
-    config = load_config(args.config)
-    offered = available_categories(FolderExport(spark, config.source), config.categories)
-    return report_frame(spark, [(name, name in config.categories) for name in offered], "category string, configured boolean")
+    offered = available_categories(FolderExport(spark, args.config.source), args.config.categories)
+    rows = [(name, name in args.config.categories) for name in offered]
+    return report_frame(spark, rows, "category string, configured boolean")
 
 
 def _refresh_cache(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -83,41 +93,43 @@ def _category_stats(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest_core(spark: SparkSession, args: Namespace) -> DataFrame:
     """Unite the files <category>/{train,valid,test}.parquet of the 5-core delivery."""
-    splits = core_ingest.read_core_splits(Location(spark, args.source_dir), args.categories)
-    return core_ingest.ingest_core(splits, args.categories, Location(spark, args.output_dir), args.max_per_category, args.combine).report
+    splits = core_ingest.read_core_splits(args.source_dir, args.categories)
+    return core_ingest.ingest_core(splits, args.categories, args.output_dir, args.max_per_category, args.combine).report
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Combine review and core tables into one balanced, indexed interaction table."""
-    interactions = training_data.read_category_folder(Location(spark, args.data_dir))
-    training_data.prepare(interactions, Location(spark, args.output_dir), args.max_per_category, args.seed)
+    interactions = training_data.read_category_folder(args.data_dir)
+    training_data.prepare(interactions, args.output_dir, args.max_per_category, args.seed)
 
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile every review table of a folder, and save the summary as CSV."""
-    return write_profile(read_reviews(Location(spark, args.data_dir)), Location(spark, args.output_dir))
+    return write_profile(read_reviews(args.data_dir), args.output_dir)
 
 
 def _preprocess(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean, filter, describe and encode a folder's reviews, and optionally split them."""
-    settings, data, output = load_config(args.config).preprocessing, Location(spark, args.data_dir), Location(spark, args.output_dir)
-    run = Preprocessing(read_reviews(data, REQUIRED_INPUT), read_metadata(data), settings)
-    if args.split:
-        publish_splits(run, run.split_by_time() if args.split == "temporal" else run.split_at_random(args.seed), output)
+    reviews = read_reviews(args.data_dir, REQUIRED_INPUT)
+    run = Preprocessing(reviews, read_metadata(args.data_dir), args.config.preprocessing)
+    if args.split == "temporal":
+        publish_splits(run, run.split_by_time(), args.output_dir)
+    elif args.split == "random":
+        publish_splits(run, run.split_at_random(args.seed), args.output_dir)
     else:
-        publish_table(run, output)
+        publish_table(run, args.output_dir)
     return run.retention()
 
 
 def _build_splits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from the export to temporal splits, reusing the stages that an earlier run finished."""
-    return build_training_splits(load_config(args.config), Location(spark, args.output_dir)).groupBy("split").count()
+    return build_training_splits(args.config, args.output_dir).groupBy("split").count()
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn user and item vectors from stored splits."""
-    model = ModelFolder(Location(spark, args.output_dir), load_config(args.config).model)
-    split_rows = Location(spark, args.splits_dir).read()
+    model = ModelFolder(args.output_dir, args.config.model)
+    split_rows = args.splits_dir.read()
     if args.model == "towers":
         model.train_neural(split_rows, args.seed)
     else:
@@ -126,49 +138,48 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _recommend(spark: SparkSession, args: Namespace) -> None:
     """Write each training user's best unseen items next to the stored vectors."""
-    ModelFolder(Location(spark, args.model_dir)).recommend(Holdout(Location(spark, args.splits_dir).read()), args.count, args.accuracy)
+    ModelFolder(args.model_dir).recommend(Holdout(args.splits_dir.read()), args.count, args.accuracy)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure recall and NDCG of stored vectors, next to the popularity baseline."""
-    settings, holdout = load_config(args.config).model, Holdout(Location(spark, args.splits_dir).read())
-    learned = derive(ModelFolder(Location(spark, args.model_dir), settings).evaluate(holdout), method="'model'")
+    settings, holdout = args.config.model, Holdout(args.splits_dir.read())
+    learned = derive(ModelFolder(args.model_dir, settings).evaluate(holdout), method="'model'")
     return learned.union(derive(popularity_metrics(holdout, settings.top_k_eval), method="'popularity'"))
 
 
 def _apply_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a delivery to the stored interactions, id mappings and user statistics."""
-    output = Location(spark, args.output_dir)
+    output = args.output_dir
     interactions, mappings, statistics = InteractionStore(output), MappingStore(output), UserStatisticsStore(output)
     if args.reviews:
-        reviews = Location(spark, args.reviews).read(ddl(TABLES["reviews"]))
+        reviews = args.reviews.read(ddl(TABLES["reviews"]))
         interactions.create(reviews)
         statistics.create(reviews)
         mappings.create(id_mappings(reviews))
-    feed = Location(spark, args.feed).read(ddl(TABLES["review_feed"]))
+    feed = args.feed.read(ddl(TABLES["review_feed"]))
     added = (mappings.extend(feed), interactions.merge(feed), statistics.apply(feed))
     return report_frame(spark, [added], "new_ids bigint, new_pairs bigint, new_messages bigint")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a folder of Parquet files, resuming where it last stopped."""
-    _stream_job(args, Location(spark, args.source_dir), Location(spark, args.output_dir)).start(args.interval).awaitTermination()
+    _stream_job(args, args.source_dir, args.output_dir).start(args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of the standard tables."""
-    result = queries.by_name()[args.name](spark, args.data_dir)
-    return Location(spark, args.output_dir).publish(f"{args.name}.parquet", result) if args.output_dir else result
+    result = queries.by_name()[args.name](spark, str(args.data_dir))
+    return args.output_dir.publish(f"{args.name}.parquet", result) if args.output_dir else result
 
 
 def _loader(spark: SparkSession, args: Namespace) -> CategoryLoader:
-    config = load_config(args.config)
     max_age = timedelta(hours=args.max_age_hours)
-    return CategoryLoader(FolderExport(spark, config.source), config.categories, Location(spark, args.cache_dir), max_age)
+    return CategoryLoader(FolderExport(spark, args.config.source), args.config.categories, args.cache_dir, max_age)
 
 
 def _stream_job(args: Namespace, source: Location, output: Location) -> StreamJob:
-    settings = load_config(args.config).preprocessing if args.config else PreprocessSettings()
+    settings = args.config.preprocessing if args.config else PreprocessSettings()
     if args.name == "land":
         return intake.land_review_lines(read_stream(source, "source_lines"), output)
     if args.name == "clean":
@@ -180,10 +191,10 @@ def _stream_job(args: Namespace, source: Location, output: Location) -> StreamJo
         return _FEED_MONITORS[args.name](feed, output)
     if not args.history:
         raise ValueError(f"The stream {args.name} needs --history")
-    history = Location(source.spark, args.history)
     if args.name == "encode":
-        return intake.encode_feed(feed, MappingStore(history).snapshot(), output)
-    return monitoring.users_reaching_threshold(feed, history.read(ddl(TABLES["reviews"])), output, settings.min_interactions_per_user)
+        return intake.encode_feed(feed, MappingStore(args.history).snapshot(), output)
+    reviews = args.history.read(ddl(TABLES["reviews"]))
+    return monitoring.users_reaching_threshold(feed, reviews, output, settings.min_interactions_per_user)
 
 
 def _parser() -> ArgumentParser:

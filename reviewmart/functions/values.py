@@ -3,6 +3,8 @@
 Each helper takes and returns SQL text, so that it composes inside ``selectExpr`` and ``where``.
 """
 
+import json
+
 # Unicode White_Space and the separators U+001C to U+001F, as the inside of a regex class.
 WHITE_SPACE = r"\s\p{Z}\x1c-\x1f\x85"
 
@@ -16,6 +18,11 @@ INVALID_RATING = f"coalesce({RATING} NOT BETWEEN 1 AND 5, false)"
 HAS_IDS = "user_id IS NOT NULL AND parent_asin IS NOT NULL"
 
 
+def constant(numbers: list | dict, sql_type: str) -> str:
+    """A list or dict of numbers as one literal; ``array(...)`` would add a plan node per element."""
+    return f"from_json('{json.dumps(numbers)}', '{sql_type}')"
+
+
 def rating_between(low: float, high: float) -> str:
     """True for a rating within the inclusive range, never for null or NaN."""
     return f"rating BETWEEN double('{float(low)}') AND double('{float(high)}')"

@@ -10,7 +10,9 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, St
 
 from reviewmart.session import ensure_checkpoint_dir, scratch_folder
 
-_SLOT_BYTES = 8
+# What a row takes in memory for each of its columns, before any value of variable length.
+SLOT_BYTES = 8
+
 _COLUMNAR_FROM_ROWS = 2_000_000
 
 
@@ -63,11 +65,11 @@ def measured(
 
 def _row_bytes(schema: StructType) -> str:
     """SQL for the bytes of a row in memory: a slot per column, plus the values of variable length."""
-    terms = [f"{_SLOT_BYTES * (len(schema) + 1)}L"]
+    terms = [f"{SLOT_BYTES * (len(schema) + 1)}L"]
     for column in schema:
         name, kind = f"`{column.name}`", column.dataType
         if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            terms.append(f"{_SLOT_BYTES} * coalesce(array_size({name}), 0)")
+            terms.append(f"{SLOT_BYTES} * coalesce(array_size({name}), 0)")
         elif isinstance(kind, (StringType, BinaryType)) or not isinstance(kind, AtomicType):
             terms.append(f"coalesce(octet_length(string({name})), 0)")
     return " + ".join(terms)

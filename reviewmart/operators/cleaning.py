@@ -25,7 +25,8 @@ def repeated_pairs(reviews: DataFrame) -> DataFrame:
         extra_rows="count(*) - 1",
         distinct_ratings=f"count(DISTINCT {RATING})",
     )
-    return pairs.where("extra_rows > 0").select("first_review_id", *PAIR, "last_review_id", "extra_rows", "distinct_ratings")
+    columns = ("first_review_id", *PAIR, "last_review_id", "extra_rows", "distinct_ratings")
+    return pairs.where("extra_rows > 0").select(*columns)
 
 
 def basic_cleaning(reviews: DataFrame) -> DataFrame:

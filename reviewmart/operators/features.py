@@ -10,6 +10,8 @@ from reviewmart.operators.frames import aggregate, derive, require_columns
 from reviewmart.operators.ids import attach, by_side, id_table
 from reviewmart.schemas import SIDES
 
+EARLIEST_MICROS = "coalesce(unix_micros(min(datetime)), 0)"
+
 RATING_STATISTICS = {
     "rating_count": f"count({RATING})",
     "rating_mean": rounded(f"avg({RATING})"),
@@ -45,17 +47,18 @@ def with_calendar(dated: DataFrame) -> DataFrame:
     )
 
 
-def with_days_since_start(dated: DataFrame, start_from: DataFrame | None = None) -> DataFrame:
-    """Add the whole 24-hour periods since the earliest ``datetime`` of ``start_from`` (default: itself)."""
-    [[start]] = (start_from or dated).selectExpr("coalesce(unix_micros(min(datetime)), 0)").collect()
-    return derive(dated, days_since_start=f"(unix_micros(datetime) - ({start}L)) DIV {SECONDS_PER_DAY * 1_000_000}")
-
+def with_temporal_features(reviews: DataFrame, time_unit: str = "s", start_micros: int | None = None) -> DataFrame:
+    """Add ``datetime``, its calendar features, and the whole 24-hour periods since a start.
 
-def with_temporal_features(reviews: DataFrame, time_unit: str = "s") -> DataFrame:
-    """Add all time features. Reviews without a ``timestamp`` column pass unchanged."""
+    The start is by default the earliest review. Reviews without a ``timestamp`` column pass unchanged.
+    """
     if "timestamp" not in reviews.columns:
         return reviews
-    return with_days_since_start(with_calendar(with_datetime(reviews, time_unit)))
+    dated = with_datetime(reviews, time_unit)
+    if start_micros is None:
+        [start_micros] = dated.selectExpr(EARLIEST_MICROS).first()
+    elapsed = f"(unix_micros(datetime) - ({start_micros}L)) DIV {SECONDS_PER_DAY * 1_000_000}"
+    return derive(with_calendar(dated), days_since_start=elapsed)
 
 
 def with_text_features(cleaned: DataFrame) -> DataFrame:

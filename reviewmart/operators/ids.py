@@ -56,5 +56,6 @@ def attach(interactions: DataFrame, table: Measured, columns: Mapping[str, str])
     joined = interactions
     for side, key in SIDES.items():
         values = [f"{source} AS {target.format(side=side)}" for source, target in columns.items()]
-        joined = lookup(joined, table.part(side).select(f"id AS {key}", *values), [key], hot=HotKeys(interactions, [key]))
+        renamed = table.part(side).select(f"id AS {key}", *values)
+        joined = lookup(joined, renamed, [key], hot=HotKeys(interactions, [key]))
     return joined

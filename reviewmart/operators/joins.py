@@ -31,6 +31,7 @@ def fits_broadcast(table: Measured) -> bool:
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

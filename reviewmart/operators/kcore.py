@@ -1,9 +1,7 @@
 """K-core pruning: drop users, then items, with too few interactions, and repeat.
 
-The first iteration counts and joins in the ordinary way. It leaves a graph of four integers per
-interaction: a number for each end, and that end's slack, the interactions it can afford to lose.
-Later iterations never recount or rewrite this graph. They look up the edges of the ids removed so
-far and remove the neighbours who have lost more than their slack, so only those edges are grouped.
+The first iteration counts and joins in the ordinary way. As a by-product it turns the interactions
+into the compact graph on which :mod:`reviewmart.operators.cascade` runs all later ones.
 """
 
 import logging
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from reviewmart.config import PreprocessSettings
 from reviewmart.functions.values import rating_between
+from reviewmart.operators.cascade import Cascade
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive, report_frame
 from reviewmart.operators.ids import attach, by_side, id_table
@@ -25,7 +24,37 @@ from reviewmart.schemas import PAIR, SIDES
 
 log = logging.getLogger(__name__)
 
-_EDGES_PER_TASK = 100_000
+_TRACE_SCHEMA = (
+    "round_no int, dropped_by_user bigint, dropped_by_item bigint, "
+    "rows_left bigint, users_left bigint, items_left bigint, converged boolean"
+)
+
+
+class _Nodes:
+    """The ids of one side as the first iteration counts them, each with a ``node`` number and a ``slack``."""
+
+    def __init__(self, side: str, edges: DataFrame, scope: Sequence[str], minima: Sequence[int]) -> None:
+        self._side = side
+        self.keys = [*scope, SIDES[side]]
+        self.hot = HotKeys(edges, self.keys)
+
+        degrees = aggregate(edges, self.keys, degree="count(*)")
+        if "level" not in scope:
+            degrees = derive(degrees, level=f"explode(sequence(0, {len(minima) - 1}))")
+        minimum = f"array({', '.join(map(str, minima))})[level]"
+        slack = f"IF({SIDES[side]} IS NULL, -1, degree - {minimum})"
+        self.table = measured(
+            derive(degrees, node="monotonically_increasing_id()", slack=slack).drop("degree"),
+            {"kept": "slack >= 0"},
+            kept_edges=f"coalesce(sum(IF(slack >= 0, slack + {minimum}, 0)), 0)",
+        )
+        self.kept = self.table.part("kept")
+        self.kept_edges: int = self.table.figures["kept_edges"]
+
+    def link(self, edges: DataFrame, nodes: Measured) -> DataFrame:
+        """The edges that end in one of ``nodes``, with its number and slack in place of its id."""
+        ends = nodes.select("* EXCEPT (node, slack)", f"node AS {self._side}_node", f"slack AS {self._side}_slack")
+        return lookup(edges, ends, self.keys, "inner", hot=self.hot, null_safe=True).drop(SIDES[self._side])
 
 
 class Core:
@@ -41,20 +70,19 @@ class Core:
     ) -> None:
         if max_iterations is not None and max_iterations < 1:
             raise ValueError("Pruning needs at least one iteration")
-        self._minima = dict(zip(SIDES, zip(*minima)))
-        self._keys = {"user": [*scope, "user_id"], "item": ["level", *scope, "parent_asin"]}
-        self._nodes: dict[str, Measured] = {}
-        self._hot_ids: dict[str, HotKeys] = {}
-        self._graph = self._first_iteration(edges.select(*scope, *PAIR))
-        self._hot_nodes = {side: HotKeys(self._graph, [f"{side}_node"]) for side in SIDES}
-
-        # Per side, all nodes removed since the first iteration and, where known, their greatest slack.
-        self._removed: dict[str, Measured] = {}
-        self._reach: dict[str, int] = {}
-        self._item_losses: list[Measured] = []
-        progressed = True
-        while progressed and len(self._item_losses) + 1 != max_iterations:
-            progressed = self._iterate()
+        user_minima, self._item_minima = zip(*minima)
+        edges = edges.select(*scope, *PAIR)
+
+        users = _Nodes("user", edges, scope, user_minima)
+        remaining = users.link(edges, users.kept)
+        if not fits_broadcast(users.kept):
+            # These rows are read twice, and joining them again would mean another shuffle.
+            remaining = measured(remaining, expected_rows=users.kept_edges).frame
+        items = _Nodes("item", remaining, ["level", *scope], self._item_minima)
+        graph = measured(items.link(remaining, items.table).drop("level", *scope), expected_rows=users.kept_edges)
+
+        self._nodes = {"user": users, "item": items}
+        self._cascade = Cascade(graph, users.kept, None if max_iterations is None else max_iterations - 1)
 
     @classmethod
     def of(cls, edges: DataFrame, settings: PreprocessSettings, scope: Sequence[str] = ()) -> "Core":
@@ -65,108 +93,32 @@ class Core:
     @property
     def rows_left(self) -> int:
         """The number of surviving edges, known without another pass. For a single level."""
-        after_first = self._nodes["item"].figures["kept_edges"]
-        if not self._item_losses:
-            return after_first
-        [minimum], since = self._minima["item"], self._item_losses[-1].figures
-        return after_first - since["slack_used"] - minimum * since["removed_rows"]
+        [item_minimum] = self._item_minima
+        return self._nodes["item"].kept_edges - self._cascade.dropped_edges(item_minimum)
 
     def members(self, side: str) -> Measured:
         """The level, scope and id of the users or items that no step removed."""
-        kept = self._nodes[side].part("kept")
-        frame = lookup(kept.frame, self._removed[side].select("node"), ["node"], "anti") if self._removed else kept.frame
-        return replace(kept, frame=frame.drop("node", "slack"))
+        kept = self._nodes[side].kept
+        return replace(kept, frame=self._cascade.survivors(side, kept.frame).drop("node", "slack"))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``level`` at which both its user and its item remain."""
-        for side, how in (("user", "inner"), ("item", "semi")):
-            rows = lookup(rows, self.members(side), self._keys[side], how, hot=self._hot_ids[side])
-        return rows
+        users, items = self._nodes.values()
+        with_user = lookup(rows, self.members("user"), users.keys, "inner", hot=users.hot)
+        return lookup(with_user, self.members("item"), items.keys, "semi", hot=items.hot)
 
     def with_drop_step(self, rows: DataFrame) -> DataFrame:
         """Add ``step``: the one that dropped the row, null for a survivor. For a single level without scope."""
-        first = [
-            self._nodes[side].frame.selectExpr(f"'{side}' AS side", "node", f"{key} AS id", f"IF(slack < 0, {step}, NULL) AS step")
-            for step, (side, key) in enumerate(SIDES.items(), start=1)
-        ]
-        mentions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), first + self._later_removals())
-        removals = aggregate(mentions, ["side", "node"], id="max(id)", step="min(step)").where("step IS NOT NULL")
+        mentions = self._cascade.removal_steps()
+        for step, (side, key) in enumerate(SIDES.items(), start=1):
+            columns = (f"'{side}' AS side", "node", f"{key} AS id", f"IF(slack < 0, {step}, NULL) AS step")
+            mentions.append(self._nodes[side].table.frame.selectExpr(*columns))
+        united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
+        removals = aggregate(united, ["side", "node"], id="max(id)", step="min(step)").where("step IS NOT NULL")
+
         timed = attach(rows, id_table(removals.drop("node")), {"step": "_{side}_step"})
-        step = "least(nvl2(user_id, _user_step, 1), nvl2(parent_asin, _item_step, 2))"
-        return derive(timed, step=step).drop("_user_step", "_item_step")
-
-    def _first_iteration(self, edges: DataFrame) -> DataFrame:
-        levels = f"explode(sequence(0, {len(self._minima['user']) - 1}))"
-        users = self._add_nodes("user", edges, level=levels)
-        remaining = self._link("user", edges, users.part("kept")).drop("user_id")
-        if not fits_broadcast(users.part("kept")):
-            remaining = measured(remaining, expected_rows=users.figures["kept_edges"]).frame
-        items = self._add_nodes("item", remaining)
-        linked = self._link("item", remaining, items).select("user_node", "user_slack", "item_node", "item_slack")
-        graph = measured(linked, expected_rows=users.figures["kept_edges"])
-        return graph.frame.coalesce(graph.rows // _EDGES_PER_TASK + 1)
-
-    def _add_nodes(self, side: str, edges: DataFrame, level: str = "level") -> Measured:
-        minimum = f"array({', '.join(f'{least:d}' for least in self._minima[side])})[level]"
-        degrees = derive(aggregate(edges, self._keys[side], degree="count(*)"), level=level)
-        slack = f"nvl2({SIDES[side]}, degree - {minimum}, -1)"
-        nodes = derive(degrees, node="monotonically_increasing_id()", slack=slack).drop("degree")
-        kept_edges = f"coalesce(sum(IF(slack >= 0, slack + {minimum}, 0)), 0)"
-        self._nodes[side] = measured(nodes, {"kept": "slack >= 0"}, kept_edges=kept_edges)
-        self._hot_ids[side] = HotKeys(edges, self._keys[side])
-        return self._nodes[side]
-
-    def _link(self, side: str, edges: DataFrame, nodes: Measured) -> DataFrame:
-        ends = nodes.select(*dict.fromkeys(["level", *self._keys[side]]), f"node AS {side}_node", f"slack AS {side}_slack")
-        return lookup(edges, ends, self._keys[side], "inner", hot=self._hot_ids[side], null_safe=True)
-
-    def _iterate(self) -> bool:
-        """Run a user step and an item step. False if no further item fell, so no further user can."""
-        before = self._removed["item"].rows if self._removed else 0
-        reach = "coalesce(max(IF(lost > slack, slack, NULL)), 0)"
-
-        # Where even all users could be broadcast, the removed ones need no checkpoint to prove their size.
-        users = replace(self._nodes["user"].part("kept"), frame=self._losses("user", "item").where("lost > slack"))
-        if not fits_broadcast(users):
-            users = measured(users.frame, reach=reach)
-            self._reach["user"] = users.figures["reach"]
-        self._removed["user"] = users
-
-        slack_used = "coalesce(sum(least(lost, slack)), 0)"
-        losses = measured(self._losses("item", "user"), {"removed": "lost > slack"}, reach=reach, slack_used=slack_used)
-        self._item_losses.append(losses)
-        self._removed["item"], self._reach["item"] = losses.part("removed"), losses.figures["reach"]
-        return self._removed["item"].rows > before
-
-    def _losses(self, side: str, other: str) -> DataFrame:
-        """(node, slack, lost) for the nodes of ``side`` that have lost edges since their slack was counted."""
-        edges, is_lost = self._graph, f"{other}_slack < 0"
-        if other in self._reach:
-            # Most edges belong to ids far sturdier than any that fell, and need not enter the join.
-            edges = edges.where(f"{other}_slack <= {self._reach[other]}")
-        if other in self._removed:
-            marks = self._removed[other].select(f"node AS {other}_node", "true AS gone")
-            edges, is_lost = lookup(edges, marks, [f"{other}_node"], hot=self._hot_nodes[other]), f"gone OR {is_lost}"
-        lost = edges.where(f"{side}_slack >= 0 AND ({is_lost})")
-        ends = lost.selectExpr(f"{side}_node AS node", f"{side}_slack AS slack")
-        return aggregate(ends, ["node", "slack"], lost="count(*)")
-
-    def _later_removals(self) -> list[DataFrame]:
-        """(side, node, step) from the second iteration on. A user falls right after the item they cannot spare."""
-        if not self._item_losses:
-            return []
-        sightings = (
-            losses.part("removed").frame.selectExpr("node AS item_node", f"{2 * iteration} AS step")
-            for iteration, losses in enumerate(self._item_losses, start=2)
-        )
-        items = measured(aggregate(reduce(DataFrame.union, sightings), ["item_node"], step="min(step)"))
-        edges = derive(lookup(self._graph, items, ["item_node"], hot=self._hot_nodes["item"]), step="IF(item_slack < 0, 2, step) + 1")
-        losses = edges.where(f"step <= {2 * len(self._item_losses) + 1}").groupBy("user_node", "user_slack", "step").count()
-        users = derive(losses, lost="sum(count) OVER (PARTITION BY user_node ORDER BY step)").where("lost > user_slack")
-        return [
-            users.selectExpr("'user' AS side", "user_node AS node", "step"),
-            items.frame.selectExpr("'item' AS side", "item_node AS node", "step"),
-        ]
+        earliest = "least(IF(user_id IS NULL, 1, _user_step), IF(parent_asin IS NULL, 2, _item_step))"
+        return derive(timed, step=earliest).drop("_user_step", "_item_step")
 
 
 def filter_interactions(
@@ -178,7 +130,7 @@ def filter_interactions(
     """
     in_range = rating_between(settings.min_rating, settings.max_rating)
     core = Core.of(reviews.where(in_range), settings, scope)
-    [[total, rated]] = reviews.selectExpr("count(*)", f"count_if({in_range})").collect()
+    total, rated = reviews.selectExpr("count(*)", f"count_if({in_range})").first()
     for stage, left in (("the rating filter", rated), ("pruning", core.rows_left)):
         log.info("After %s: %d of %d reviews (%.1f%%)", stage, left, total, 100 * left / max(total, 1))
     return core.keep(reviews.where(in_range)).drop("level")
@@ -188,25 +140,22 @@ def pruning_trace(reviews: DataFrame, settings: PreprocessSettings = PreprocessS
     """What each iteration of :func:`filter_interactions` drops and leaves, up to the first idle one."""
     edges = reviews.where(rating_between(settings.min_rating, settings.max_rating)).select(*PAIR)
     never = 2 * settings.max_iterations + 1
-    timed = measured(Core.of(edges, settings).with_drop_step(edges).fillna({"step": never})).frame
-    # An id is left for as long as its last row is.
-    ids = aggregate(by_side(timed, "step"), ["side", "id"], step="max(step)").drop("id")
-    tally = ids.union(timed.selectExpr("'row'", "step")).groupBy("side", "step").count()
-    ending = Counter({(kind, step): n for kind, step, n in tally.collect()})
-
-    trace = []
-    for number in range(1, settings.max_iterations + 1 if ending else 0):
-        dropped = (ending["row", 2 * number - 1], ending["row", 2 * number])
-        left = (sum(ending[kind, step + 1] for step in range(2 * number, never)) for kind in ("row", *SIDES))
-        trace.append((number, *dropped, *left, not any(dropped)))
-        if not any(dropped):
-            break
-    return report_frame(
-        reviews.sparkSession,
-        trace,
-        "round_no int, dropped_by_user bigint, dropped_by_item bigint, "
-        "rows_left bigint, users_left bigint, items_left bigint, converged boolean",
-    )
+    timed = measured(Core.of(edges, settings).with_drop_step(edges).fillna({"step": never}))
+
+    # How many rows, users and items end in each step. An id lasts as long as its last row does.
+    ids = aggregate(by_side(timed.frame, "step"), ["side", "id"], step="max(step)").selectExpr("side AS kind", "step")
+    endings = {kind: Counter() for kind in ("row", *SIDES)}
+    for kind, step, n in ids.union(timed.frame.selectExpr("'row'", "step")).groupBy("kind", "step").count().collect():
+        endings[kind][step] = n
+
+    trace, converged = [], not timed.rows
+    while not converged and len(trace) < settings.max_iterations:
+        item_step = 2 * (len(trace) + 1)
+        dropped = (endings["row"][item_step - 1], endings["row"][item_step])
+        left = [sum(n for step, n in ending.items() if step > item_step) for ending in endings.values()]
+        converged = not any(dropped)
+        trace.append((len(trace) + 1, *dropped, *left, converged))
+    return report_frame(reviews.sparkSession, trace, _TRACE_SCHEMA)
 
 
 def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:

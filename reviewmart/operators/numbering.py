@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from reviewmart.functions.values import constant
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive
 from reviewmart.operators.joins import lookup
@@ -20,13 +21,16 @@ def numbered(frame: DataFrame, order: Sequence[str], name: str, parts: Mapping[s
     The rows are range-sorted and numbered within their partitions; one count per partition then
     shifts those numbers into place. ``order`` should tell rows apart, so that ranges are even.
     """
-    placed = measured(derive(frame.orderBy(*order), **{name: "monotonically_increasing_id()"}), parts, last=f"max({name})")
+    in_order = derive(frame.orderBy(*order), **{name: "monotonically_increasing_id()"})
+    placed = measured(in_order, parts, last=f"max({name})")
     if placed.figures["last"] in (None, placed.rows - 1):
+        # All rows came to lie in the first partition, where the numbers are right as they are.
         return placed
+
     partition = f"int({name} DIV {_PARTITION_STRIDE})"
     sizes = dict(placed.frame.selectExpr(f"{partition} AS number").groupBy("number").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0)
-    start = f"from_json('{list(starts)}', 'array<bigint>')[{partition}]"
+    start = f"{constant(list(starts), 'array<bigint>')}[{partition}]"
     return replace(placed, frame=derive(placed.frame, **{name: f"{start} + {name} % {_PARTITION_STRIDE}"}))
 
 

@@ -24,7 +24,9 @@ def random_draw(identity: Sequence[str], seed: int) -> str:
     return f"shiftrightunsigned(xxhash64({seed:d}L, {', '.join(identity)}), 1)"
 
 
-def sample_per_category(frame: DataFrame, size: int | None, identity: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_per_category(
+    frame: DataFrame, size: int | None, identity: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Keep exactly ``size`` uniformly drawn rows of each larger category; ``None`` or 0 keeps all.
 
     The ``identity`` columns must tell the rows of a category apart. The rows with the lowest draws
@@ -35,19 +37,23 @@ def sample_per_category(frame: DataFrame, size: int | None, identity: Sequence[s
         return frame
     if size < 0:
         raise ValueError(f"A sample size cannot be negative: {size}")
-    drawn = derive(derive(frame, _draw=random_draw(identity, seed)), _band=f"int(log2(_draw + 1D) * {_BANDS_PER_DOUBLING})")
-    histogram = aggregate(drawn, ["category", "_band"], n="count(*)").selectExpr(
+    drawn = derive(frame, _draw=random_draw(identity, seed))
+    banded = derive(drawn, _band=f"int(log2(_draw + 1D) * {_BANDS_PER_DOUBLING})")
+    band = ["category", "_band"]
+    # The room of a band is what the lower bands leave of the sample.
+    histogram = aggregate(banded, band, n="count(*)").selectExpr(
         "category",
         "_band",
         f"{size:d} + n - sum(n) OVER (PARTITION BY category ORDER BY _band) AS _room",
         "sum(n) OVER (PARTITION BY category) AS total",
     )
-    bands = measured(histogram.where("_room > 0"), capped=f"collect_set(IF(total > {size:d}, struct(category, total), NULL))")
+    capped = f"collect_set(IF(total > {size:d}, struct(category, total), NULL))"
+    bands = measured(histogram.where("_room > 0"), capped=capped)
     if not bands.figures["capped"]:
         return frame
     for category, total in bands.figures["capped"]:
         log.info("Sampled %s from %d rows down to %d", category, total, size)
 
-    candidates = lookup(drawn, bands.select("category", "_band", "_room"), ["category", "_band"], "inner", null_safe=True)
+    candidates = lookup(banded, bands.select(*band, "_room"), band, "inner", null_safe=True)
     place = f"row_number() OVER (PARTITION BY category, _band ORDER BY _draw, {', '.join(identity)})"
     return derive(candidates, _place=place).where("_place <= _room").select(*frame.columns)

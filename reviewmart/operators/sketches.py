@@ -11,30 +11,39 @@ from reviewmart.operators.ids import by_side
 from reviewmart.operators.joins import lookup
 from reviewmart.schemas import PAIR, SIDES
 
+# One task merges a group's sketches, so their number is bounded however many splits the input has.
+_MAX_SKETCHES = 8_192
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # Quantile sketches are off by at most one part in this many, by rank.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 4_000
+
+_CUTOFF_SCHEMA = "boundary string, dated_rows bigint, cutoff bigint, rows_up_to bigint"
 
 
 def distinct_estimates(reviews: DataFrame) -> DataFrame:
     """Exact rows and estimated users and items per category, plus an overall row with null category."""
     # Ids are hashed first because the sketch would skip the empty string, which is an id.
-    sketches = {f"{side}s": f"hll_sketch_agg(nvl2({key}, xxhash64({key}), NULL), {_REGISTER_BITS})" for side, key in SIDES.items()}
-    per_category = measured(aggregate(reviews, ["category"], n="count(*)", **sketches)).frame
-    estimates = {f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches}
-    apart, overall = (aggregate(per_category, by, total_rows="coalesce(sum(n), 0)", **estimates) for by in (["category"], []))
-    return apart.unionByName(overall, allowMissingColumns=True)
+    sketches = {
+        f"{side}s": f"hll_sketch_agg(nvl2({key}, xxhash64({key}), NULL), {_REGISTER_BITS})"
+        for side, key in SIDES.items()
+    }
+    sketched = measured(aggregate(reviews.coalesce(_MAX_SKETCHES), ["category"], n="count(*)", **sketches)).frame
+    figures = {
+        "total_rows": "coalesce(sum(n), 0)",
+        **{f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches},
+    }
+    per_category, overall = aggregate(sketched, ["category"], **figures), aggregate(sketched, [], **figures)
+    return per_category.unionByName(overall, allowMissingColumns=True)
 
 
 def text_length_quantiles(reviews: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Estimated percentiles of the raw text length per category; each is a length that occurs."""
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     sketched = aggregate(
-        reviews.where("text IS NOT NULL"),
+        reviews.where("text IS NOT NULL").coalesce(_MAX_SKETCHES),
         ["category"],
         texts="count(*)",
-        lengths=f"percentile_approx(length(text), array({shares}), {_QUANTILE_ACCURACY})",
+        lengths=_quantiles("length(text)", [percentile / 100 for percentile in percentiles]),
     )
     by_percentile = f"map_from_arrays(array({', '.join(map(str, percentiles))}), lengths)"
     unpacked = sketched.selectExpr("category", "texts", f"explode({by_percentile}) AS (percentile, approx_length)")
@@ -43,14 +52,13 @@ def text_length_quantiles(reviews: DataFrame, percentiles: Sequence[int] = (5, 2
 
 def temporal_cutoffs(reviews: DataFrame, boundaries: Mapping[str, float]) -> DataFrame:
     """For each named share of the dated reviews: the estimated timestamp, and the exact rows up to it."""
-    dated = reviews.where(is_dated("timestamp"))
-    shares = ", ".join(f"{share}D" for share in boundaries.values())
-    [[total, cutoffs]] = dated.selectExpr("count(*)", f"percentile_approx(timestamp, array({shares}), {_QUANTILE_ACCURACY})").collect()
+    dated = reviews.where(is_dated("timestamp")).coalesce(_MAX_SKETCHES)
+    total, cutoffs = dated.selectExpr("count(*)", _quantiles("timestamp", list(boundaries.values()))).first()
     rows = []
     if total:
-        [counts] = dated.selectExpr(*(f"count_if(timestamp <= {cutoff})" for cutoff in cutoffs)).collect()
+        counts = dated.selectExpr(*(f"count_if(timestamp <= {cutoff})" for cutoff in cutoffs)).first()
         rows = [(name, total, cutoff, count) for name, cutoff, count in zip(boundaries, cutoffs, counts)]
-    return report_frame(reviews.sparkSession, rows, "boundary string, dated_rows bigint, cutoff bigint, rows_up_to bigint")
+    return report_frame(reviews.sparkSession, rows, _CUTOFF_SCHEMA)
 
 
 def frequent_ids(reviews: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -59,8 +67,13 @@ def frequent_ids(reviews: DataFrame, min_share: float = 0.002) -> DataFrame:
     A frequent-items sketch names at most ``2 / min_share`` candidates per side and misses none that
     qualifies. A second scan counts just those.
     """
-    sketch = reviews.freqItems(list(PAIR), min_share / 2)
+    sketch = reviews.coalesce(_MAX_SKETCHES).freqItems(list(PAIR), min_share / 2)
     per_side = ", ".join(f"'{side}', {key}_freqItems" for side, key in SIDES.items())
     candidates = sketch.selectExpr(f"explode(map({per_side})) AS (side, ids)").selectExpr("side", "explode(ids) AS id")
-    counts = aggregate(lookup(by_side(reviews), measured(candidates), ["side", "id"], "semi"), ["side", "id"], approx_count="count(*)")
+    their_rows = lookup(by_side(reviews), measured(candidates), ["side", "id"], "semi")
+    counts = aggregate(their_rows, ["side", "id"], approx_count="count(*)")
     return counts.where(f"approx_count >= {min_share} * {reviews.count()}")
+
+
+def _quantiles(value: str, shares: Sequence[float]) -> str:
+    return f"percentile_approx({value}, array({', '.join(f'{share}D' for share in shares)}), {_QUANTILE_ACCURACY})"

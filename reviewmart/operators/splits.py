@@ -80,13 +80,10 @@ def stratified_split(
     held = math.ceil(total * (1 - train_share))
     test = math.ceil(held * (1 - train_share - val_share) / (1 - train_share)) if held else 0
 
-    progress = f"CAST(_place AS {'BIGINT' if total * held < 2**63 else 'DECIMAL(19, 0)'}) * {held}L"
-    held_progress = f"CAST({progress} DIV {total or 1}L AS DECIMAL(19, 0)) * {test}L"
-    label = (
-        f"CASE WHEN {progress} % {total or 1}L < {total - held}L THEN 'train' "
-        f"WHEN {held_progress} % {held or 1}L < {held - test}L THEN 'val' ELSE 'test' END"
-    )
-    return _reported("Random", derive(lined_up.frame, split=label).drop("_draw", "_place"), total - held, held - test, test)
+    is_held, place_among_held = _evenly_spaced("_place", held, total)
+    is_test, _ = _evenly_spaced(place_among_held, test, held)
+    labelled = derive(lined_up.frame, split=f"IF({is_held}, IF({is_test}, 'test', 'val'), 'train')")
+    return _reported("Random", labelled.drop("_draw", "_place"), total - held, held - test, test)
 
 
 def cold_start_report(split_rows: DataFrame) -> DataFrame:
@@ -109,7 +106,8 @@ def cold_start_report(split_rows: DataFrame) -> DataFrame:
         cold_rows="count_if(NOT warm_user OR NOT warm_item)",
         warm_rows="count_if(warm_user AND warm_item)",
     )
-    return row_counts.join(id_counts, "split").select("split", "total_rows", *id_counts.columns[1:], "cold_rows", "warm_rows")
+    columns = ("split", "total_rows", *id_counts.columns[1:], "cold_rows", "warm_rows")
+    return row_counts.join(id_counts, "split").select(*columns)
 
 
 def _keys_at(keys: DataFrame, periods: Sequence[tuple[int, int]], ranks: set[int]) -> dict[int, Column]:
@@ -129,10 +127,18 @@ def _keys_at(keys: DataFrame, periods: Sequence[tuple[int, int]], ranks: set[int
         return {}
     near = numbered(keys.where(f"{_PERIOD} IN ({', '.join(wanted)})"), keys.columns, "_place").frame
     found = near.where(f"_place IN ({', '.join(map(str, rank_at_place))})").collect()
-    return {
-        rank_at_place[row["_place"]]: F.struct(*(F.lit(row[name]) for name in keys.columns)).cast(keys.schema.toNullable())
-        for row in found
-    }
+    key_type = keys.schema.toNullable()
+    return {rank_at_place[place]: F.struct(*map(F.lit, key)).cast(key_type) for *key, place in found}
+
+
+def _evenly_spaced(place: str, picks: int, total: int) -> tuple[str, str]:
+    """SQL for whether ``place`` (from 0) is one of ``picks`` evenly spaced places of ``total``, and which.
+
+    Each place adds ``picks`` to a running sum, and is picked if that passes a multiple of ``total``.
+    """
+    wide_enough = "BIGINT" if total * picks < 2**63 else "DECIMAL(19, 0)"
+    running, period = f"CAST({place} AS {wide_enough}) * {picks}L", max(total, 1)
+    return f"{running} % {period}L >= {total - picks}L", f"{running} DIV {period}L"
 
 
 def _shares(train_ratio: float, val_ratio: float) -> tuple[Fraction, Fraction]:

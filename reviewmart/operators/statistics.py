@@ -70,7 +70,9 @@ def category_profile(reviews: DataFrame) -> DataFrame:
 
 def density(interactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Interactions, distinct users and items, and how densely they connect, overall or per group."""
-    totals = aggregate(_tallies(interactions, by, PAIR), by, total_interactions=_total(PAIR), unique_users=_USERS, unique_items=_ITEMS)
+    totals = aggregate(
+        _tallies(interactions, by, PAIR), by, total_interactions=_total(PAIR), unique_users=_USERS, unique_items=_ITEMS
+    )
     return derive(
         totals,
         sparsity=sparsity("total_interactions", "unique_users", "unique_items"),
@@ -154,17 +156,19 @@ def rating_shares(reviews: DataFrame) -> DataFrame:
     """Per rating value: its place in ascending order, its rows and their percentage of all rows."""
     counts = aggregate(reviews.selectExpr(f"{RATING} AS rating"), ["rating"], n="count(*)")
     position = "int(count(rating) OVER (ORDER BY rating)) AS position"
-    return counts.selectExpr("rating", position, "n", "100D * n / sum(n) OVER () AS percent").where("rating IS NOT NULL")
+    percent = "100D * n / sum(n) OVER () AS percent"
+    return counts.selectExpr("rating", position, "n", percent).where("rating IS NOT NULL")
 
 
 def category_ratings(reviews: DataFrame, panel_size: int = 6) -> DataFrame:
     """Rows per category and rating, with the category's size and whether it is among the first few."""
     counts = aggregate(reviews.selectExpr("category", f"{RATING} AS rating"), ["category", "rating"], n="count(*)")
-    return derive(
+    described = derive(
         counts,
-        in_panel=f"dense_rank() OVER (ORDER BY category) <= {panel_size:d}",
         num_reviews="sum(n) OVER (PARTITION BY category)",
-    ).where("rating IS NOT NULL").select("category", "rating", "n", "num_reviews", "in_panel")
+        in_panel=f"dense_rank() OVER (ORDER BY category) <= {panel_size:d}",
+    )
+    return described.where("rating IS NOT NULL")
 
 
 def activity_histogram(interactions: DataFrame) -> DataFrame:
@@ -187,20 +191,21 @@ def user_overlap(reviews: DataFrame) -> DataFrame:
     Users with the same set of categories are counted together, and a batch of such sets becomes
     category-by-category totals through one matrix product, so no user is expanded into pairs.
     """
-    memberships = reviews.where("user_id IS NOT NULL").select("user_id", "category").distinct()
-    per_user = aggregate(memberships, ["user_id"], categories="sort_array(collect_list(category))")
+    known = reviews.where("user_id IS NOT NULL")
+    per_user = aggregate(known, ["user_id"], categories="sort_array(collect_set(category))")
     partial = aggregate(per_user, ["categories"], users="count(*)").mapInArrow(
         _co_membership, "category_a string, category_b string, shared_users bigint"
     )
     matrix = aggregate(partial, ["category_a", "category_b"], shared_users="sum(shared_users)")
     diagonal = "max(IF(category_a = category_b, shared_users, NULL))"
     sized = derive(matrix, **{f"users_{end}": f"{diagonal} OVER (PARTITION BY category_{end})" for end in "ab"})
-    return sized.where("category_a < category_b").selectExpr(
-        "category_a", "category_b", "users_a", "users_b", "shared_users", "users_a + users_b - shared_users AS combined_users"
-    )
+    columns = ("category_a", "category_b", "users_a", "users_b", "shared_users")
+    pairs = sized.where("category_a < category_b").select(*columns)
+    return derive(pairs, combined_users="users_a + users_b - shared_users")
 
 
 def _co_membership(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of (categories, users), the users that each two of its categories have in common."""
     for batch in batches:
         names = batch["categories"].flatten().dictionary_encode()
         member = np.zeros((batch.num_rows, len(names.dictionary)))

@@ -94,7 +94,8 @@ def _read_declared(file: Location) -> DataFrame:
 
 def _check_timestamps(typed: DataFrame, categories: Sequence[str]) -> dict[str, str]:
     requested = typed.where(F.col("category").isin(categories))
-    found = dict(aggregate(requested, ["category"], status="IF(bool_or(timestamp IS NULL), 'bad_timestamp', 'ok')").collect())
+    verdict = "IF(bool_or(timestamp IS NULL), 'bad_timestamp', 'ok')"
+    found = dict(aggregate(requested, ["category"], status=verdict).collect())
     status = {name: found.get(name, "missing") for name in categories}
     for name in categories:
         if status[name] != "ok":
@@ -105,7 +106,10 @@ def _check_timestamps(typed: DataFrame, categories: Sequence[str]) -> dict[str,
 def _report(table: DataFrame, status: dict[str, str]) -> DataFrame:
     statistics = density(table, ["category"])
     figures = {row.category: row for row in statistics.collect()}
-    log.info("Ingested %d interactions in %d categories", sum(row.total_interactions for row in figures.values()), len(figures))
+    total = sum(row.total_interactions for row in figures.values())
+    log.info("Ingested %d interactions in %d categories", total, len(figures))
+
     no_figures = (None,) * len(statistics.columns)
     rows = [(name, verdict, *figures.get(name, no_figures)[1:]) for name, verdict in status.items()]
-    return report_frame(table.sparkSession, rows, ddl({"category": "string", "status": "string", **dict(statistics.dtypes)}))
+    schema = ddl({"category": "string", "status": "string", **dict(statistics.dtypes)})
+    return report_frame(table.sparkSession, rows, schema)

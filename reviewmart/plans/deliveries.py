@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from reviewmart.functions.values import HAS_IDS, RATING, rounded
 from reviewmart.operators.checkpoints import measured
-from reviewmart.operators.frames import aggregate, derive, first_per_group
+from reviewmart.operators.frames import aggregate, first_per_group
 from reviewmart.operators.joins import lookup, unseen
 from reviewmart.schemas import PAIR
 from reviewmart.sources.batch_tables import AppendTable, KeyedTable
@@ -41,12 +41,15 @@ class InteractionStore:
         return new_pairs.rows
 
     def read(self) -> DataFrame:
+        """One row per pair; ``origin`` says whether it came from the 'reviews' or the 'feed'."""
         return self._table.read()
 
     @staticmethod
     def _first_rows(rows: DataFrame, order: str, origin: str) -> DataFrame:
         firsts = first_per_group(rows.where(HAS_IDS), PAIR, order)
-        return firsts.selectExpr(*PAIR, f"'{origin}' AS origin", "category", f"{RATING} AS rating", "title", "text", "timestamp")
+        return firsts.selectExpr(
+            *PAIR, f"'{origin}' AS origin", "category", f"{RATING} AS rating", "title", "text", "timestamp"
+        )
 
 
 class UserStatisticsStore:
@@ -60,13 +63,13 @@ class UserStatisticsStore:
         self._ledger = AppendTable(output / "counted_messages", "feed_id bigint, user_id string, rating double")
         self._moments = KeyedTable(
             output / "user_statistics",
-            "user_id string, change string, n bigint, total double, squares double, low double, high double",
+            "user_id string, change string, n bigint, total double, scatter double, low double, high double",
             ["user_id"],
         )
 
     def create(self, reviews: DataFrame) -> None:
         """Store the statistics of the reviews, unless the table has been started already."""
-        self._moments.commit(self._summed(self._single_ratings(reviews), "'unchanged'"), batch=0)
+        self._moments.commit(_moments(reviews, "unchanged"), batch=0)
 
     def apply(self, feed: DataFrame) -> int:
         """Count the messages that were not counted before, and return their number."""
@@ -81,8 +84,12 @@ class UserStatisticsStore:
 
     def read(self) -> DataFrame:
         """The statistics, and whether the feed has 'inserted', 'updated' or left a user 'unchanged'."""
-        variance = "IF(n < 2, NULL, greatest(n * squares - total * total, 0) / (n * (n - 1D)))"
-        statistics = {"mean": "try_divide(total, n)", "std": f"sqrt({variance})", "min": "low", "max": "high"}
+        statistics = {
+            "mean": "try_divide(total, n)",
+            "std": "IF(n > 1, sqrt(try_divide(scatter, n - 1)), NULL)",
+            "min": "low",
+            "max": "high",
+        }
         columns = (f"{rounded(sql)} AS user_rating_{name}" for name, sql in statistics.items())
         return self._moments.read().selectExpr("user_id", "change", "n AS user_rating_count", *columns)
 
@@ -91,17 +98,35 @@ class UserStatisticsStore:
         batch = self._moments.next_batch()
         if batch not in self._ledger.batches():
             return
-        delivered = measured(self._summed(self._single_ratings(self._ledger.read_batch(batch)), "'inserted'"))
+        delivered = measured(_moments(self._ledger.read_batch(batch), "inserted"))
         stored = lookup(self._moments.read(), delivered.select("user_id"), ["user_id"], "semi")
-        change = "IF(bool_and(change = 'inserted'), 'inserted', 'updated')"
-        self._moments.commit(self._summed(stored.unionByName(delivered.frame), change), batch)
-
-    @staticmethod
-    def _single_ratings(rows: DataFrame) -> DataFrame:
-        ratings = rows.where("user_id IS NOT NULL").selectExpr("user_id", f"{RATING} AS total")
-        return derive(ratings, n="nvl2(total, 1L, 0L)", squares="total * total", low="total", high="total")
-
-    @staticmethod
-    def _summed(moments: DataFrame, change: str) -> DataFrame:
-        sums = {name: f"sum({name})" for name in ("n", "total", "squares")}
-        return aggregate(moments, ["user_id"], change=change, **sums, low="min(low)", high="max(high)")
+        self._moments.commit(_merged(stored.unionByName(delivered.frame)), batch)
+
+
+def _moments(ratings: DataFrame, change: str) -> DataFrame:
+    """Per user: the number, sum, sum of squared deviations (``scatter``) and range of their ratings."""
+    return aggregate(
+        ratings.where("user_id IS NOT NULL").selectExpr("user_id", f"{RATING} AS rating"),
+        ["user_id"],
+        change=f"'{change}'",
+        n="count(rating)",
+        total="sum(rating)",
+        scatter="var_pop(rating) * count(rating)",
+        low="min(rating)",
+        high="max(rating)",
+    )
+
+
+def _merged(moments: DataFrame) -> DataFrame:
+    """Combine a user's at most two rows of moments. The gap between their means adds to the scatter."""
+    gap = "coalesce(max(try_divide(total, n)) - min(try_divide(total, n)), 0)"
+    return aggregate(
+        moments,
+        ["user_id"],
+        change="IF(bool_and(change = 'inserted'), 'inserted', 'updated')",
+        n="sum(n)",
+        total="sum(total)",
+        scatter=f"sum(scatter) + try_divide(pow({gap}, 2) * min(n) * max(n), sum(n))",
+        low="min(low)",
+        high="max(high)",
+    )

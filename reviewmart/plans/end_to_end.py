@@ -13,10 +13,9 @@ from reviewmart.config import JobConfig
 from reviewmart.operators.splits import temporal_split
 from reviewmart.plans.preprocessing import TABLE_NAME, Preprocessing, publish_table, write_splits
 from reviewmart.plans.raw_ingest import ingest_raw
-from reviewmart.sources.category_files import CategoryFiles
 from reviewmart.sources.export import Export, FolderExport
 from reviewmart.sources.files import Location
-from reviewmart.sources.landing import landed_schema, warn_about_findings
+from reviewmart.sources.landing import read_landed, warn_about_findings
 from reviewmart.sources.tables import ROW_IDENTITY, with_row_identity
 
 log = logging.getLogger(__name__)
@@ -34,11 +33,11 @@ def build_training_splits(config: JobConfig, output: Location, export: Export |
 
     def land(folder: Location) -> None:
         ingest_raw(export or FolderExport(output.spark, config.source), config.categories, folder)
-        warn_about_findings(_read_landed(folder, "reviews"), "reviews")
+        warn_about_findings(read_landed(folder, "reviews"), "reviews")
 
     def preprocess(folder: Location) -> None:
-        reviews = _read_landed(landed, "reviews").withColumnRenamed("line_id", "review_id")
-        publish_table(Preprocessing(reviews, _read_landed(landed, "meta"), settings), folder)
+        reviews = read_landed(landed, "reviews").withColumnRenamed("line_id", "review_id")
+        publish_table(Preprocessing(reviews, read_landed(landed, "meta"), settings), folder)
 
     def split(folder: Location) -> None:
         table = with_row_identity((preprocessed / TABLE_NAME).read())
@@ -63,8 +62,3 @@ def _run_stage(output: Location, name: str, build: Callable[[Location], None], *
         build(staging / name)
         (staging / name / _RECEIPT).write_text(json.dumps(receipt, indent=2))
     return receipt["build"]
-
-
-def _read_landed(folder: Location, data_type: str) -> DataFrame:
-    files = CategoryFiles(folder, data_type)
-    return files.read(list(files.found()), landed_schema(data_type))

@@ -22,9 +22,16 @@ def write_profile(reviews: DataFrame, output: Location) -> DataFrame:
     CSV has no lists, so the rating distribution is saved as JSON text.
     """
     profile = measured(category_profile(reviews)).frame
-    flat = derive(profile, rating_distribution="to_json(rating_distribution)").coalesce(1).sortWithinPartitions("category")
+    in_one_file = profile.coalesce(1).sortWithinPartitions("category")
+    flat = derive(in_one_file, rating_distribution="to_json(rating_distribution)")
     with output.publishing() as staging:
-        flat.write.csv(str(staging / SUMMARY_NAME), header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        flat.write.csv(
+            str(staging / SUMMARY_NAME),
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
     return profile
 
 

@@ -10,14 +10,16 @@ from reviewmart.operators.sampling import sample_per_category
 from reviewmart.sources.category_files import CategoryFiles, rows_per_category
 from reviewmart.sources.export import Export
 from reviewmart.sources.files import Location
-from reviewmart.sources.landing import Landing, landed_schema
+from reviewmart.sources.landing import Landing, read_landed
 
 log = logging.getLogger(__name__)
 
 _WORST_FIRST = ("missing", "broken", "ok")
 
 
-def ingest_raw(export: Export, categories: Sequence[str], output: Location, sample_size: int | None = None) -> DataFrame:
+def ingest_raw(
+    export: Export, categories: Sequence[str], output: Location, sample_size: int | None = None
+) -> DataFrame:
     """Write ``<category>_reviews.parquet`` and ``<category>_meta.parquet``, and report on each category.
 
     A category is written only if both its files are there and neither has a broken line; its
@@ -31,14 +33,14 @@ def ingest_raw(export: Export, categories: Sequence[str], output: Location, samp
         good = [name for name in categories if status[name] == "ok"]
         metadata.keep(good)
         if sample_size:
-            CategoryFiles(staging, "reviews").write(sample_per_category(reviews.rows(good), sample_size, ["line_id"]), good)
+            sample = sample_per_category(reviews.rows(good), sample_size, ["line_id"])
+            CategoryFiles(staging, "reviews").write(sample, good)
         else:
             reviews.keep(good)
 
     broken_lines = reviews.broken_lines + metadata.broken_lines
-    reviews_written, items_written = (
-        rows_per_category(CategoryFiles(output, data_type).read(good, landed_schema(data_type))) for data_type in ("reviews", "meta")
-    )
+    reviews_written = rows_per_category(read_landed(output, "reviews", good))
+    items_written = rows_per_category(read_landed(output, "meta", good))
     for name in categories:
         if name in good:
             log.info("Landed %s: %d reviews, %d items", name, reviews_written[name], items_written[name])

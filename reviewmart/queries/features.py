@@ -22,7 +22,8 @@ from reviewmart.sources.tables import read_for_text_work, read_table
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC calendar features of each review, and the days since the earliest one."""
-    return with_temporal_features(read_table(spark, data_dir, "reviews").select("review_id", "timestamp")).drop("timestamp")
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "timestamp")
+    return with_temporal_features(reviews).drop("timestamp")
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:

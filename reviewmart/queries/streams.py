@@ -23,17 +23,20 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_encode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with the indexes that the reviews give its ids, and which ids are new."""
     mappings = id_mappings(read_table(spark, data_dir, "reviews"))
-    return intake.encode_feed(_stream(spark, data_dir, "review_feed"), mappings, new_folder(spark, "encoding")).catch_up()
+    feed = _stream(spark, data_dir, "review_feed")
+    return intake.encode_feed(feed, mappings, new_folder(spark, "encoding")).catch_up()
 
 
 def stream_first_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each user and item, whatever the order of arrival."""
-    return monitoring.first_interactions(_stream(spark, data_dir, "review_feed"), new_folder(spark, "firsts")).catch_up()
+    feed = _stream(spark, data_dir, "review_feed")
+    return monitoring.first_interactions(feed, new_folder(spark, "firsts")).catch_up()
 
 
 def stream_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the messages per category and day of receipt."""
-    return monitoring.validation_counts(_stream(spark, data_dir, "review_feed"), new_folder(spark, "quality")).catch_up()
+    feed = _stream(spark, data_dir, "review_feed")
+    return monitoring.validation_counts(feed, new_folder(spark, "quality")).catch_up()
 
 
 def stream_item_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +46,8 @@ def stream_item_rating_statistics(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_daily_category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per category and day of writing; late ones correct their own day."""
-    return monitoring.daily_activity(_stream(spark, data_dir, "review_feed"), new_folder(spark, "days")).catch_up()
+    feed = _stream(spark, data_dir, "review_feed")
+    return monitoring.daily_activity(feed, new_folder(spark, "days")).catch_up()
 
 
 def stream_users_reaching_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What the jobs run best with. None of it is needed for right results.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Checkpoints are deleted as soon as no DataFrame uses them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task writes its train, val and test rows without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The longer jobs generate more classes than the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "reviewmart") -> SparkSession:
     """A session for the command-line jobs. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -24,6 +24,7 @@ class AppendTable:
         return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
 
     def next_batch(self) -> int:
+        """The number after the last committed one."""
         return max(self.batches(), default=-1) + 1
 
     def commit(self, rows: DataFrame, batch: int | None = None) -> bool:
@@ -41,6 +42,7 @@ class AppendTable:
         return self._scan(self.batches()).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
+        """The rows stored in one committed batch."""
         return self._scan([batch]).drop("batch")
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
@@ -75,6 +77,7 @@ class KeyedTable(AppendTable):
         return super().commit(rows, batch)
 
     def read(self) -> DataFrame:
+        """The latest row of every key. Only the changes since the last snapshot are ranked."""
         batches = self.batches()
         start = max((place for place, batch in enumerate(batches) if batch % self._snapshot_every == 0), default=0)
         snapshot, later = self._scan(batches[start : start + 1]).drop("batch"), batches[start + 1 :]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewmart.operators.frames import report_frame, require_columns
 from reviewmart.operators.numbering import chained
 from reviewmart.schemas import META_FIELDS, REVIEW_FIELDS
-from reviewmart.sources.files import Location
+from reviewmart.sources.files import SUCCESS_MARKER, Location
 from reviewmart.sources.tables import ROW_IDENTITY, with_row_identity
 
 # What would hide a table from Spark or lead out of the folder, and the escape character itself.
@@ -30,13 +30,18 @@ class CategoryFiles:
         self._suffix = f"_{kind}.parquet"
 
     def location(self, category: str) -> Location:
+        """Where the category's table is or would be. Unsafe characters of the name are percent-encoded."""
         return self._folder / _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", category + self._suffix)
 
     def found(self) -> dict[str, Location]:
         """The tables that exist, by category in sorted order."""
         names = self._folder.names() if self._folder.exists() else []
         tables = {unquote(name): self._folder / name for name in names}
-        return {name.removesuffix(self._suffix): table for name, table in sorted(tables.items()) if name.endswith(self._suffix)}
+        return {
+            name.removesuffix(self._suffix): table
+            for name, table in sorted(tables.items())
+            if name.endswith(self._suffix)
+        }
 
     def read(self, categories: Sequence[str], schema: str) -> DataFrame:
         """One scan over tables that :meth:`write` made, which carry their ``category`` as a column."""
@@ -53,7 +58,9 @@ class CategoryFiles:
             (staging / "slots").write(frame.withColumn("slot", slot), "slot")
             for number, category in enumerate(categories, start=1):
                 written = staging / "slots" / f"slot={number}"
-                if not written.exists():
+                if written.exists():
+                    (written / SUCCESS_MARKER).write_text("")
+                else:
                     written.write(frame.limit(0))
                 written.move_to(self.location(category))
 
@@ -83,7 +90,9 @@ def read_reviews(folder: Location, required: Sequence[str] = ()) -> DataFrame:
 def read_metadata(folder: Location) -> DataFrame | None:
     """All metadata tables of a folder, or ``None`` if it has none."""
     tables = CategoryFiles(folder, "meta").found()
-    return read_labelled(tables, lambda rows: rows.selectExpr("category", *_as_declared(rows, META_FIELDS))) if tables else None
+    if not tables:
+        return None
+    return read_labelled(tables, lambda rows: rows.selectExpr("category", *_as_declared(rows, META_FIELDS)))
 
 
 def rows_per_category(frame: DataFrame) -> Counter[str]:

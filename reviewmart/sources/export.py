@@ -1,6 +1,7 @@
 """The raw export: JSON-lines files ``raw_review_<category>.jsonl`` and ``raw_meta_<category>.jsonl``."""
 
 import logging
+import re
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import Protocol
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.operators.checkpoints import measured
+from reviewmart.operators.frames import derive
 from reviewmart.operators.numbering import chained
 from reviewmart.sources.failures import STORAGE_ERRORS
 from reviewmart.sources.files import Location
@@ -55,7 +57,8 @@ class FolderExport:
             for name in file_names
         )
         placed = measured(reduce(DataFrame.union, scans).withColumn("place", F.monotonically_increasing_id()))
-        return chained(placed.frame, ["file_name", "part", "start"], "place", "line_id").select("line_id", "file_name", "line")
+        in_order = chained(placed.frame, ["file_name", "part", "start"], "place", "line_id")
+        return in_order.select("line_id", "file_name", "line")
 
 
 class TableExport:
@@ -79,16 +82,28 @@ def file_name(data_type: str, category: str) -> str:
 
 def with_category(lines: DataFrame, data_type: str) -> DataFrame:
     """Keep the lines of the files of one data type, and add the ``category`` that their name holds."""
-    named = rf"regexp_extract(file_name, r'(?s)\A{PREFIXES[data_type]}(.+)\{_EXTENSION}\z') AS category"
-    return lines.selectExpr("*", named).where("category <> ''")
+    pattern = f"r'{_name_pattern(data_type)}'"
+    return derive(lines.where(f"file_name RLIKE {pattern}"), category=f"regexp_extract(file_name, {pattern})")
 
 
-def available_categories(export: Export, configured: Sequence[str]) -> list[str]:
-    """The sorted categories that have a review file; the configured ones if the export cannot be listed."""
+def listing(export: Export) -> Sequence[str] | None:
+    """The export's file names, or ``None`` and an error in the log if it cannot be reached."""
     try:
-        names = export.file_names
+        return export.file_names
     except STORAGE_ERRORS as error:
-        log.error("Cannot list the export, falling back on the configured categories: %s", error)
+        log.error("Cannot list the export: %r", error)
+        return None
+
+
+def available_categories(export: Export, configured: Sequence[str]) -> list[str]:
+    """The sorted categories that have a review file; the configured ones if the export cannot be listed."""
+    names = listing(export)
+    if names is None:
         return sorted(configured)
-    categories = (name.removeprefix(PREFIXES["reviews"]).removesuffix(_EXTENSION) for name in names)
-    return sorted(category for category, name in zip(categories, names) if category and file_name("reviews", category) == name)
+    matches = (re.match(_name_pattern("reviews"), name) for name in names)
+    return sorted(match[1] for match in matches if match and match[1])
+
+
+def _name_pattern(data_type: str) -> str:
+    """The names of a data type's files, with the category as group 1, for both Java and Python."""
+    return rf"(?s)\A{PREFIXES[data_type]}(.*){re.escape(_EXTENSION)}(?!.)"

@@ -18,6 +18,7 @@ from reviewmart.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 REPLACED_FOLDER = "_replaced"
+SUCCESS_MARKER = "_SUCCESS"
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
 
@@ -57,10 +58,12 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def written_at(self) -> datetime | None:
-        """When this file, or the oldest file of this folder, was written; ``None`` if there is none."""
-        listing = self._system.listStatus(self._handle) if self.exists() else ()
-        oldest = min((status.getModificationTime() for status in listing), default=None)
-        return None if oldest is None else datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=oldest)
+        """When this table, a file or a folder of parts, was completed; ``None`` if it never was."""
+        stamp = self if self._system.isFile(self._handle) else self / SUCCESS_MARKER
+        if not stamp.exists():
+            return None
+        millis = self._system.getFileStatus(stamp._handle).getModificationTime()
+        return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis)
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder to a path that does not exist yet."""
@@ -79,6 +82,7 @@ class Location:
         frame.write.parquet(self.path, partitionBy=list(partition_by), compression="snappy")
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -86,6 +90,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file. Nothing that exists is overwritten."""
         stream = self._system.create(self._handle, False)
         try:
             stream.write(text.encode())

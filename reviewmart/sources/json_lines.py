@@ -44,7 +44,8 @@ def column_check(lines: DataFrame) -> DataFrame:
 
     A file is taken for reviews if it has a ``rating`` key, and otherwise for item metadata.
     """
-    keys = _with_record(lines, {}).selectExpr("file_name", "explode_outer(IF(_record IS NULL, NULL, json_object_keys(line))) AS key")
+    each_key = "explode_outer(IF(_record IS NULL, NULL, json_object_keys(line))) AS key"
+    keys = _with_record(lines, {}).selectExpr("file_name", each_key)
     found = aggregate(keys.distinct(), ["file_name"], found_columns="sort_array(collect_list(key))")
     required = " ".join(f"WHEN '{mode}' THEN array{tuple(sorted(names))}" for mode, names in REQUIRED_COLUMNS.items())
     return found.selectExpr(

@@ -22,6 +22,12 @@ def landed_schema(data_type: str) -> str:
     return ddl({"line_id": "bigint", "category": "string", **FIELDS[data_type]})
 
 
+def read_landed(folder: Location, data_type: str, categories: Sequence[str] | None = None) -> DataFrame:
+    """The landed "reviews" or "meta" of some categories, by default all that the folder has."""
+    files = CategoryFiles(folder, data_type)
+    return files.read(list(files.found()) if categories is None else categories, landed_schema(data_type))
+
+
 class Landing:
     """The files of one data type, parsed once and for all categories in one job.
 
@@ -33,8 +39,9 @@ class Landing:
         self._data_type = data_type
         self._parsed = CategoryFiles(staging / "_parsed", data_type)
         self._kept = CategoryFiles(staging, data_type)
-        self._offered = [name for name in categories if file_name(data_type, name) in export.file_names]
-        lines, self._read = each_readable(self._offered, lambda names: export.lines([file_name(data_type, name) for name in names]))
+        files = {category: file_name(data_type, category) for category in categories}
+        self._offered = [category for category in categories if files[category] in export.file_names]
+        lines, self._read = each_readable(self._offered, lambda some: export.lines([files[name] for name in some]))
         self.broken_lines: Counter[str] = Counter()
         if self._read:
             parsed = parse_lines(with_category(lines, data_type), FIELDS[data_type])

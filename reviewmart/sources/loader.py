@@ -11,10 +11,10 @@ from reviewmart.operators.frames import report_frame
 from reviewmart.operators.sampling import sample_per_category
 from reviewmart.schemas import FIELDS
 from reviewmart.sources.category_files import CategoryFiles, rows_per_category
-from reviewmart.sources.export import Export, available_categories
+from reviewmart.sources.export import Export, available_categories, listing
 from reviewmart.sources.failures import STORAGE_ERRORS
 from reviewmart.sources.files import Location, new_folder
-from reviewmart.sources.landing import Landing, landed_schema, warn_about_findings
+from reviewmart.sources.landing import Landing, read_landed, warn_about_findings
 
 log = logging.getLogger(__name__)
 
@@ -59,16 +59,15 @@ class CategoryLoader:
         stays but is not served. The cache holds whole tables, and sampling applies to what is served.
         """
         wanted = list(dict.fromkeys(self.categories if categories is None else categories))
-        cache, schema = self._cache(data_type), landed_schema(data_type)
-        hits = [name for name in wanted if use_cache and self._is_fresh(cache.location(name))]
+        hits = [name for name in wanted if use_cache and self._is_fresh(name, data_type)]
         stale = [name for name in wanted if name not in hits]
-        reloaded, failures = self._reload(stale, data_type, use_cache) if stale else (cache, {})
+        folder, failures = self._reload(stale, data_type, use_cache) if stale else (self.cache_dir, {})
         refreshed = [name for name in stale if name not in failures]
 
         for category, reason in failures.items():
             log.error("Could not load %s: %s", category, reason)
         log.info("Loaded the %s of %d of %d categories", data_type, len(wanted) - len(failures), len(wanted))
-        served = cache.read(hits, schema).unionByName(reloaded.read(refreshed, schema))
+        served = read_landed(self.cache_dir, data_type, hits).unionByName(read_landed(folder, data_type, refreshed))
         return Loaded(sample_per_category(served, sample_size, ["line_id"]), hits, refreshed, failures)
 
     def load_category(
@@ -84,9 +83,8 @@ class CategoryLoader:
         """Reload every stale copy, and report the action and row counts per category and data type."""
         report = []
         for data_type in FIELDS:
-            loaded, cache = self.load(data_type=data_type), self._cache(data_type)
-            stored = [name for name in self.categories if cache.location(name).exists()]
-            cached = rows_per_category(cache.read(stored, landed_schema(data_type)))
+            loaded = self.load(data_type=data_type)
+            cached = rows_per_category(read_landed(self.cache_dir, data_type))
             served = rows_per_category(loaded.frame)
             report += [(name, data_type, loaded.action(name), served[name], cached[name]) for name in self.categories]
         schema = "category string, data_type string, action string, rows_served bigint, rows_cached bigint"
@@ -96,27 +94,26 @@ class CategoryLoader:
         """The categories that the export has reviews for."""
         return available_categories(self.export, self.categories)
 
-    def _cache(self, data_type: str) -> CategoryFiles:
-        return CategoryFiles(self.cache_dir, data_type)
-
-    def _is_fresh(self, copy: Location) -> bool:
-        written_at = copy.written_at()
+    def _is_fresh(self, category: str, data_type: str) -> bool:
+        written_at = CategoryFiles(self.cache_dir, data_type).location(category).written_at()
         return written_at is not None and self.clock() - written_at < self.max_age
 
-    def _reload(self, categories: Sequence[str], data_type: str, use_cache: bool) -> tuple[CategoryFiles, dict[str, str]]:
-        """Land the categories in the cache, or in a working folder if the cache is off or unwritable."""
+    def _reload(self, categories: Sequence[str], data_type: str, use_cache: bool) -> tuple[Location, dict[str, str]]:
+        """Land the categories in the cache, or elsewhere if it is off or unwritable. Says where, and what failed."""
+        if listing(self.export) is None:
+            return self.cache_dir, dict.fromkeys(categories, "the export cannot be listed")
         if use_cache:
             try:
-                return self._land(categories, data_type, self.cache_dir)
+                return self.cache_dir, self._land(categories, data_type, self.cache_dir)
             except STORAGE_ERRORS as error:
                 log.warning("Could not write to the cache at %s, loading without it: %s", self.cache_dir, error)
-        return self._land(categories, data_type, new_folder(self.cache_dir.spark, "uncached"))
+        elsewhere = new_folder(self.cache_dir.spark, "uncached")
+        return elsewhere, self._land(categories, data_type, elsewhere)
 
-    def _land(self, categories: Sequence[str], data_type: str, folder: Location) -> tuple[CategoryFiles, dict[str, str]]:
+    def _land(self, categories: Sequence[str], data_type: str, folder: Location) -> dict[str, str]:
         with folder.publishing() as staging:
             landing = Landing(self.export, data_type, categories, staging)
             good = [name for name in categories if landing.status(name) == "ok"]
             warn_about_findings(landing.rows(good), data_type)
             landing.keep(good)
-        failures = {name: f"its {data_type} file is {landing.status(name)}" for name in categories if name not in good}
-        return CategoryFiles(folder, data_type), failures
+        return {name: f"its {data_type} file is {landing.status(name)}" for name in categories if name not in good}

@@ -33,6 +33,7 @@ def spread_if_small(rows: DataFrame, source: Location) -> DataFrame:
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Where a table of the folder is stored."""
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
@@ -48,6 +49,7 @@ def configured_categories(spark: SparkSession, data_dir: str, core_only: bool =
 
 
 def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
+    """The configured stop words."""
     return _short_list(read_table(spark, data_dir, "stop_words"), "word")
 
 

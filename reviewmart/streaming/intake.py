@@ -16,7 +16,7 @@ from reviewmart.sources.files import Location
 from reviewmart.sources.json_lines import parse_lines
 from reviewmart.streaming.runner import StreamJob, first_arrivals, for_each_batch
 
-_CLEAN_COLUMNS = ("review_id", *PAIR, "rating", "text_clean", "text_length", "word_count", "caps_ratio", "datetime", "is_weekend")
+_ROW_FEATURES = ("text_clean", "text_length", "word_count", "caps_ratio", "datetime", "is_weekend")
 
 _ENCODING_STATUS = f"""CASE
     WHEN NOT ({HAS_IDS}) THEN 'missing_id'
@@ -33,28 +33,34 @@ def land_review_lines(lines: DataFrame, folder: Location) -> StreamJob:
     quarantine = AppendTable(folder / "quarantine", "line_id bigint, category string, problem string, line string")
 
     def store(batch_lines: DataFrame, batch: int) -> None:
-        parsed = parse_lines(with_category(batch_lines, "reviews"), REVIEW_FIELDS)
-        judged = derive(parsed, line="nvl2(problem, line, NULL)").persist()
+        parsed = parse_lines(with_category(batch_lines, "reviews").where("category <> ''"), REVIEW_FIELDS)
+        judged = derive(parsed, line="IF(problem IS NULL, NULL, line)").persist()
         try:
-            landed.commit(judged.where("problem IS NULL").select("line_id", "category", *REVIEW_FIELDS), batch)
-            quarantine.commit(judged.where("problem IS NOT NULL").select("line_id", "category", "problem", "line"), batch)
+            good, broken = judged.where("problem IS NULL"), judged.where("problem IS NOT NULL")
+            landed.commit(good.select("line_id", "category", *REVIEW_FIELDS), batch)
+            quarantine.commit(broken.select("line_id", "category", "problem", "line"), batch)
         finally:
             judged.unpersist()
 
     def result() -> DataFrame:
         good, broken = derive(landed.read(), status="'landed'"), derive(quarantine.read(), status="'quarantined'")
-        return good.unionByName(broken, allowMissingColumns=True).select("line_id", "category", "status", *REVIEW_FIELDS)
+        both = good.unionByName(broken, allowMissingColumns=True)
+        return both.select("line_id", "category", "status", *REVIEW_FIELDS)
 
     return for_each_batch(lines, store, folder, result)
 
 
-def clean_reviews(reviews: DataFrame, folder: Location, settings: PreprocessSettings = PreprocessSettings()) -> StreamJob:
+def clean_reviews(
+    reviews: DataFrame, folder: Location, settings: PreprocessSettings = PreprocessSettings()
+) -> StreamJob:
     """Append the reviews that pass the row-level filters, with their row-level features, to ``reviews``."""
     rated = reviews.where(f"{HAS_IDS} AND {rating_between(settings.min_rating, settings.max_rating)}")
     featured = with_calendar(with_datetime(with_text_features(clean_text(rated, "text")), settings.time_unit))
-    kept = featured.where(f"text_length BETWEEN {settings.min_text_length:d} AND {settings.max_text_length:d}").select(*_CLEAN_COLUMNS)
+    fits = f"text_length BETWEEN {settings.min_text_length:d} AND {settings.max_text_length:d}"
+    kept = featured.where(fits).select("review_id", *PAIR, "rating", *_ROW_FEATURES)
     table = folder / "reviews"
-    return StreamJob(kept.writeStream.format("parquet").option("path", str(table)), folder, lambda: table.read(kept.schema))
+    writer = kept.writeStream.format("parquet").option("path", str(table))
+    return StreamJob(writer, folder, lambda: table.read(kept.schema))
 
 
 def encode_feed(feed: DataFrame, mappings: Measured, folder: Location) -> StreamJob:

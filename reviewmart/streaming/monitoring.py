@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from reviewmart.functions.times import SECONDS_PER_DAY, utc_date
 from reviewmart.functions.values import HAS_IDS, INVALID_RATING, RATING, VALID_RATING, is_blank
-from reviewmart.operators.checkpoints import measured
+from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.features import RATING_STATISTICS, with_datetime
 from reviewmart.operators.frames import aggregate, derive, top_per_group
 from reviewmart.operators.joins import lookup
@@ -21,13 +21,15 @@ from reviewmart.sources.files import Location
 from reviewmart.streaming.runner import StreamJob, commit_once, first_arrivals, for_each_batch, into_table
 
 _USABLE = f"{HAS_IDS} AND {VALID_RATING}"
+_QUALIFIED_SCHEMA = "user_id string, items_before bigint, items_now bigint, reached_at timestamp"
 
 
 def first_interactions(feed: DataFrame, folder: Location) -> StreamJob:
     """Keep, per user and item, the message with the lowest ``feed_id`` seen so far."""
     values = {"received_at": "received_at", "rating": RATING, "timestamp": "timestamp"}
     of_first = {name: f"min_by({sql}, feed_id)" for name, sql in values.items()}
-    return _kept_current(aggregate(feed.where(HAS_IDS), PAIR, feed_id="min(feed_id)", **of_first), PAIR, folder, "interactions")
+    firsts = aggregate(feed.where(HAS_IDS), PAIR, feed_id="min(feed_id)", **of_first)
+    return _kept_current(firsts, PAIR, folder, "interactions")
 
 
 def item_rating_statistics(reviews: DataFrame, folder: Location) -> StreamJob:
@@ -47,7 +49,9 @@ def daily_activity(feed: DataFrame, folder: Location) -> StreamJob:
         f"unix_micros(received_at) - unix_micros(datetime) > {SECONDS_PER_DAY * 1_000_000} AS late",
         f"IF({VALID_RATING}, rating, NULL) AS rating",
     )
-    days = aggregate(first_arrivals(messages), day, num_reviews="count(*)", late_reviews="count_if(late)", avg_rating="avg(rating)")
+    days = aggregate(
+        first_arrivals(messages), day, num_reviews="count(*)", late_reviews="count_if(late)", avg_rating="avg(rating)"
+    )
     return _kept_current(days, day, folder, "days")
 
 
@@ -90,24 +94,33 @@ def users_reaching_threshold(feed: DataFrame, reviews: DataFrame, folder: Locati
 
     first_seen = aggregate(feed.where(_USABLE), PAIR, received_at="min(received_at)")
     pairs = KeyedTable(folder / "feed_items", ddl(dict(first_seen.dtypes)), PAIR)
-    qualified = KeyedTable(
-        folder / "qualified_users", "user_id string, items_before bigint, items_now bigint, reached_at timestamp", ["user_id"]
-    )
+    qualified = KeyedTable(folder / "qualified_users", _QUALIFIED_SCHEMA, ["user_id"])
 
     def store(changes: DataFrame, batch: int) -> None:
         commit_once(pairs, changes, batch)
         touched = measured(pairs.read_batch(batch).select("user_id").distinct())
-        known = touched.frame.join(lookup(history.read(), touched, ["user_id"], "semi"), "user_id", "left")
-        short = measured(derive(known, earlier="coalesce(earlier, array())").where(f"size(earlier) < {minimum:d}"))
-        gained = lookup(pairs.read(), short, ["user_id"], "inner").where("NOT array_contains(earlier, parent_asin)")
-        deciding = top_per_group(gained, ["user_id"], "received_at", minimum).where(f"rank + size(earlier) = {minimum:d}")
-        reached = deciding.join(aggregate(gained, ["user_id"], gained="count(*)"), "user_id").selectExpr(
-            "user_id", "bigint(size(earlier)) AS items_before", "size(earlier) + gained AS items_now", "received_at AS reached_at"
-        )
-        qualified.commit(reached, batch)
+        qualified.commit(_qualified_among(touched, history.read(), pairs.read(), minimum), batch)
 
     return for_each_batch(first_seen, store, folder, qualified.read)
 
 
+def _qualified_among(users: Measured, history: DataFrame, pairs: DataFrame, minimum: int) -> DataFrame:
+    """Those of ``users`` whose ``earlier`` items fall short of the minimum, but not together with ``pairs``."""
+    known = users.frame.join(lookup(history, users, ["user_id"], "semi"), "user_id", "left")
+    short = measured(derive(known, earlier="coalesce(earlier, array())").where(f"size(earlier) < {minimum:d}"))
+    gained = lookup(pairs, short, ["user_id"], "inner").where("NOT array_contains(earlier, parent_asin)")
+    return (
+        top_per_group(gained, ["user_id"], "received_at", minimum)
+        .where(f"size(earlier) + rank = {minimum:d}")
+        .join(aggregate(gained, ["user_id"], gained="count(*)"), "user_id")
+        .selectExpr(
+            "user_id",
+            "bigint(size(earlier)) AS items_before",
+            "size(earlier) + gained AS items_now",
+            "received_at AS reached_at",
+        )
+    )
+
+
 def _kept_current(aggregated: DataFrame, key: Sequence[str], folder: Location, name: str) -> StreamJob:
     return into_table(aggregated, KeyedTable(folder / name, ddl(dict(aggregated.dtypes)), key), folder)

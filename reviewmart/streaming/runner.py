@@ -15,8 +15,9 @@ from reviewmart.sources.files import Location
 _BATCH_BYTES_PER_CORE = 1 << 30
 
 # No job drops late rows, so state is never evicted and has to live on disk rather than on the heap.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -50,7 +51,8 @@ def read_stream(source: Location, table: str, files_per_batch: int | None = None
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", source.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+        cores = source.spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # The file source insists on a folder unless it is given a pattern, so the name becomes one.
     parent, slash, name = source.pattern.rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

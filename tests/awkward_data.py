@@ -13,8 +13,8 @@ CATEGORIES = ["Tools", "Toys & Games", "_Hidden", "Née/Größe", "it's [odd]*",
 TEXTS = [
     None,
     "",
-    " \t 　\x1f\x85",
-    "​",
+    " \t\u00a0\u3000\x1f\x85",
+    "\u200b",
     "short",
     "exactly 10",
     "nine char",
@@ -22,19 +22,48 @@ TEXTS = [
     "&copy 2020 &madeup; &#x1F44D; &#150; &notit; &#0; &#xD800; R&D &frac12;",
     "See https://shop.example/a?b=1 or http://X.example and HTTP://loud.example https:// ok",
     "a < b and c > d, <> stays <unclosed",
-    "İstanbul ΟΔΟΣ Straße ﬁne ＯＫ！ café ठीक है ٣² 𝔘nicode",
+    "İstanbul ΟΔΟΣ Straße ﬁne ＯＫ！ cafe\u0301 ठीक है ٣² 𝔘nicode",
     "WOW!!! Really?? Yes... it costs 19.99, e.g. at 10:30; model_x_2",
     "😊😊😊😊😊😊😊😊😊😊😊😊",
-    "line one\r\nline two line  three   ",
+    "line one\r\nline two\u2028line  three   ",
     "the ponies were running and it is a conditional day",
     "x" * 2000,
     "y " * 1000 + "z",
 ]
-TIMESTAMPS = [None, 0, -1, -86_401, 1_600_000_000_000, 9_223_372_036, 9_223_372_037, -9_223_372_036, -(2**63), 2**63 - 1]
+TIMESTAMPS = [
+    None,
+    0,
+    -1,
+    -86_401,
+    1_600_000_000_000,
+    9_223_372_036,
+    9_223_372_037,
+    -9_223_372_036,
+    -(2**63),
+    2**63 - 1,
+]
 RATINGS = [None, math.nan, 0.0, -1.0, 6.0, 3.5, 1.0, 5.0]
-IDS = [None, "", " ", "u1 ", "U1", "007", "7", "é", "￿", "😊", "it's"]
+IDS = [None, "", " ", "u1 ", "U1", "007", "7", "é", "\uffff", "😊", "it's"]
 LABELS = [None, "", "Unknown", "unknown", "Tools", "Tools ", "Ärzte"]
-NUMBER_TEXTS = [None, "", " 4.0", "+4.0", "4.0e0", "4.", ".5e1", "4,0", "NaN", "inf", "1e999", "4d", "0x4", "\t4", "4\n", "٤", "."]
+NUMBER_TEXTS = [
+    None,
+    "",
+    " 4.0",
+    "+4.0",
+    "4.0e0",
+    "4.",
+    ".5e1",
+    "4,0",
+    "NaN",
+    "inf",
+    "1e999",
+    "4d",
+    "0x4",
+    "\t4",
+    "4\n",
+    "٤",
+    ".",
+]
 
 # Made-up lines that are not exactly one JSON object, or hold a value of the wrong type.
 BROKEN_LINES = [
@@ -80,7 +109,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "rating": sometimes(RATINGS, float(draw.randint(1, 5))),
             "title": sometimes(TEXTS, "A Title!", 0.3),
             "text": sometimes(TEXTS, "Plain words, " * draw.randint(1, 9), 0.3),
-            "timestamp": sometimes(TIMESTAMPS, sometimes([1_680_000_000], draw.randint(1_600_000_000, 1_704_500_000), 0.33), 0.06),
+            "timestamp": sometimes(
+                TIMESTAMPS, sometimes([1_680_000_000], draw.randint(1_600_000_000, 1_704_500_000), 0.33), 0.06
+            ),
             "verified_purchase": draw.choice([True, False, None]),
         }
 
@@ -113,7 +144,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     draw.shuffle(reviews)
     listings = [listing() for _ in range(110)] + [{**listing(), "parent_asin": "i3"}] * 3
     start = datetime(2024, 1, 1, tzinfo=UTC)
-    messages = [{**review(), "feed_id": number, "received_at": start + timedelta(hours=number // 6)} for number in range(500)]
+    messages = [
+        {**review(), "feed_id": number, "received_at": start + timedelta(hours=number // 6)} for number in range(500)
+    ]
     for message in messages[::4]:
         message["user_id"] = f"new{draw.randrange(15)}"
         message["timestamp"] = int(message["received_at"].timestamp()) - draw.choice([0, 86_400, 86_401])
@@ -121,12 +154,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     draw.shuffle(feed)
 
     return {
-        "reviews": [{**row, "review_id": number} for row, number in zip(reviews, draw.sample(range(-50, 5000), len(reviews)))],
+        "reviews": [
+            {**row, "review_id": number} for row, number in zip(reviews, draw.sample(range(-50, 5000), len(reviews)))
+        ],
         "item_meta": listings,
         "core_interactions": [core_row() for _ in range(400)] + [core_row()] * 200,
         "source_lines": _source_lines(reviews, listings),
         "review_feed": feed,
-        "category_config": [{"category": name, "core_selected": name != "_Hidden"} for name in [*CATEGORIES[:5], "Solo", "Absent"]],
+        "category_config": [
+            {"category": name, "core_selected": name != "_Hidden"} for name in [*CATEGORIES[:5], "Solo", "Absent"]
+        ],
         "cache_files": [
             {"file_name": "Tools_reviews.parquet", "modified_at": datetime(2024, 1, 31, tzinfo=UTC)},
             {"file_name": "Tools_meta.parquet", "modified_at": datetime(2024, 1, 31, microsecond=1, tzinfo=UTC)},
@@ -138,7 +175,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _source_lines(reviews: list[dict], listings: list[dict]) -> list[dict]:
-    lines = [("notes.txt", "not data"), ("raw_review_.jsonl", "{}"), ("raw_review_Blank.jsonl", " "), ("raw_meta_Tools.txt", "{}")]
+    lines = [
+        ("notes.txt", "not data"),
+        ("raw_review_.jsonl", "{}"),
+        ("raw_review_Blank.jsonl", " "),
+        ("raw_meta_Tools.txt", "{}"),
+    ]
     for prefix, rows, fields in (("raw_review_", reviews, REVIEW_FIELDS), ("raw_meta_", listings, META_FIELDS)):
         for row in rows:
             values = {name: row[name] for name in fields if name in row and row[name] == row[name]}

@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import cache
 from itertools import count
 
 from reviewmart.schemas import FIELDS, SIDES
+from tests.support import table_records
 
 MARKS = ".!?,;:"
 
@@ -80,7 +82,9 @@ def id_statistics(rows: Sequence[dict], side: str) -> dict:
     return {f"{side}_{name}": value for name, value in {"rating_count": len(ratings), **rounded}.items()}
 
 
-def prune(rows: list[dict], minima: tuple[int, int] = (5, 5), iterations: int | None = 10) -> tuple[list[dict], dict[int, int]]:
+def prune(
+    rows: list[dict], minima: tuple[int, int] = (5, 5), iterations: int | None = 10
+) -> tuple[list[dict], dict[int, int]]:
     """The surviving rows, and for each other review the step that dropped it."""
     dropped, step = {}, 0
     for _ in range(iterations) if iterations else count():
@@ -137,10 +141,18 @@ def preprocess(reviews: list[dict], listings: list[dict]) -> list[dict]:
     return [{**row, "category_encoded": codes.index(label)} for row, label in zip(joined, labels)]
 
 
+@cache
+def preprocessed(data_dir: str) -> list[dict]:
+    return preprocess(table_records(data_dir, "reviews"), table_records(data_dir, "item_meta"))
+
+
 def split_by_time(rows: list[dict]) -> list[dict]:
     ordered = sorted(rows, key=lambda row: (row["datetime"] or datetime.max.replace(tzinfo=UTC), row["review_id"]))
     train_end, val_end = len(rows) * 8 // 10, len(rows) * 9 // 10
-    return [{**row, "split": "train" if place < train_end else "val" if place < val_end else "test"} for place, row in enumerate(ordered)]
+    return [
+        {**row, "split": "train" if place < train_end else "val" if place < val_end else "test"}
+        for place, row in enumerate(ordered)
+    ]
 
 
 def json_object(line: str) -> dict | None:
@@ -166,7 +178,10 @@ def parse_line(line: str, data_type: str) -> dict | None:
     record, fields = json_object(line), FIELDS[data_type]
     if record is None or not all(record.get(name) is None or fits[kind](record[name]) for name, kind in fields.items()):
         return None
-    return {name: float(record[name]) if kind == "double" and record.get(name) is not None else record.get(name) for name, kind in fields.items()}
+    return {
+        name: float(record[name]) if kind == "double" and record.get(name) is not None else record.get(name)
+        for name, kind in fields.items()
+    }
 
 
 def parse_export(lines: list[dict], data_type: str) -> dict[str, list[dict]]:
@@ -177,7 +192,14 @@ def parse_export(lines: list[dict], data_type: str) -> dict[str, list[dict]]:
             rows = files.setdefault(named[1], [])
             if line["line"].strip():
                 fields = parse_line(line["line"], data_type)
-                rows.append({"line_id": line["line_id"], "category": named[1], "broken": not fields, **(fields or dict.fromkeys(FIELDS[data_type]))})
+                rows.append(
+                    {
+                        "line_id": line["line_id"],
+                        "category": named[1],
+                        "broken": not fields,
+                        **(fields or dict.fromkeys(FIELDS[data_type])),
+                    }
+                )
     return files
 
 
@@ -198,7 +220,10 @@ def ranking_metrics(lists: Mapping[str, Sequence[str]], split_rows: list[dict])
             best = range(1, min(k, len(wanted)) + 1)
             recalls.append(len(hits) / len(wanted))
             gains.append(sum(1 / math.log2(rank + 1) for rank in hits) / sum(1 / math.log2(rank + 1) for rank in best))
-        means = {name: statistics.fmean(values) if values else None for name, values in (("recall", recalls), ("ndcg", gains))}
+        means = {
+            name: statistics.fmean(values) if values else None
+            for name, values in (("recall", recalls), ("ndcg", gains))
+        }
         report.append({"k": k, "users": len(relevant), **means})
     return report
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reviewmart.operators import checkpoints
+from reviewmart.session import RECOMMENDED_SETTINGS
 from reviewmart.sources.files import Location
 from tests.awkward_data import awkward_tables
 from tests.support import session_settings, write_tables
@@ -29,7 +30,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(map=RECOMMENDED_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

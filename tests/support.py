@@ -101,7 +101,9 @@ def _sort_key(row: dict) -> list[str]:
             return f"{value:.5f}"
         return str(value.timestamp()) if hasattr(value, "timestamp") else repr(value)
 
-    return [text(row[name]) for name in sorted(row, key=lambda name: (not name.endswith(("id", "asin", "category")), name))]
+    return [
+        text(row[name]) for name in sorted(row, key=lambda name: (not name.endswith(("id", "asin", "category")), name))
+    ]
 
 
 def _same(left: Any, right: Any) -> bool:

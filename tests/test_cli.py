@@ -27,7 +27,13 @@ def config(awkward_dir, tmp_path):
     document = {
         "dataset": {"source": str(tmp_path / "export"), "categories": ["Tools", "_Hidden", "Toys & Games"]},
         "preprocessing": {"min_interactions_per_user": 2, "min_interactions_per_item": 2},
-        "model": {"embedding_dim": 8, "power_iterations": 1, "user_tower_dims": [8], "item_tower_dims": [16, 8], "epochs": 1},
+        "model": {
+            "embedding_dim": 8,
+            "power_iterations": 1,
+            "user_tower_dims": [8],
+            "item_tower_dims": [16, 8],
+            "epochs": 1,
+        },
     }
     (tmp_path / "config.json").write_text(json.dumps(document))
     return tmp_path / "config.json"
@@ -38,11 +44,15 @@ def test_landing_exploring_and_preparing(run, config, folder):
     assert "refreshed" in run(f"refresh-cache --config {config} --cache-dir {folder}/cache")
     assert "file is broken" in run(f"category-stats --config {config} --cache-dir {folder}/cache")
     assert "broken" in run(f"ingest-raw --config {config} --output-dir {folder}/raw")
-    assert "missing" in run(f"ingest-core --source-dir {folder}/core --categories Tools --output-dir {folder}/raw --combine")
+    assert "missing" in run(
+        f"ingest-core --source-dir {folder}/core --categories Tools --output-dir {folder}/raw --combine"
+    )
     assert "_Hidden" in run(f"profile --data-dir {folder}/raw --output-dir {folder}/out")
     run(f"prepare --data-dir {folder}/raw --output-dir {folder}/out --max-per-category 50")
     assert (folder / "out" / "combined_interactions.parquet").read().count() == 100
-    assert "kcore" in run(f"preprocess --config {config} --data-dir {folder}/raw --output-dir {folder}/split --split random")
+    assert "kcore" in run(
+        f"preprocess --config {config} --data-dir {folder}/raw --output-dir {folder}/split --split random"
+    )
     assert (folder / "split").names() == ["mappings", "splits"]
 
 
@@ -58,7 +68,9 @@ def test_from_export_to_recommendations(run, config, folder):
 
 def test_feed_streams_and_queries(run, awkward_dir, folder):
     feed = f"{awkward_dir}/review_feed.parquet"
-    assert "new_pairs" in run(f"apply-feed --feed {feed} --reviews {awkward_dir}/reviews.parquet --output-dir {folder}/store")
+    assert "new_pairs" in run(
+        f"apply-feed --feed {feed} --reviews {awkward_dir}/reviews.parquet --output-dir {folder}/store"
+    )
     run(f"stream encode --source-dir {feed} --history {folder}/store --output-dir {folder}/stream")
     assert {row.status for row in (folder / "stream" / "encoded").read().collect()} == {"known", "missing_id"}
     assert "percent" in run(f"query rating_distribution --data-dir {awkward_dir} --output-dir {folder}/result")

@@ -23,7 +23,9 @@ def test_distinct_users_and_items(spark, data_dir):
     reviews = table_records(data_dir, "reviews")
     groups = brute_force.grouped(reviews, "category") | {None: reviews}
     estimates = records(exploration.approx_category_uniques(spark, data_dir))
-    assert {row["category"]: row["total_rows"] for row in estimates} == {category: len(rows) for category, rows in groups.items()}
+    assert {row["category"]: row["total_rows"] for row in estimates} == {
+        category: len(rows) for category, rows in groups.items()
+    }
     for row in estimates:
         for side, key in SIDES.items():
             exact = len({review[key] for review in groups[row["category"]]} - {None})
@@ -31,7 +33,9 @@ def test_distinct_users_and_items(spark, data_dir):
 
 
 def test_text_length_quantiles(spark, data_dir):
-    groups = brute_force.grouped((row for row in table_records(data_dir, "reviews") if row["text"] is not None), "category")
+    groups = brute_force.grouped(
+        (row for row in table_records(data_dir, "reviews") if row["text"] is not None), "category"
+    )
     estimates = records(exploration.approx_text_length_quantiles(spark, data_dir))
     assert len(estimates) == 6 * len(groups)
     for row in estimates:
@@ -53,7 +57,9 @@ def test_temporal_cutoffs(spark, data_dir):
 def test_frequent_ids(spark, data_dir):
     reviews = table_records(data_dir, "reviews")
     counts = Counter((side, row[key]) for row in reviews for side, key in SIDES.items() if row[key] is not None)
-    expected = [{"side": side, "id": name, "approx_count": n} for (side, name), n in counts.items() if n * 500 >= len(reviews)]
+    expected = [
+        {"side": side, "id": name, "approx_count": n} for (side, name), n in counts.items() if n * 500 >= len(reviews)
+    ]
     assert_same_rows(exploration.approx_frequent_keys(spark, data_dir), expected)
 
 
@@ -79,7 +85,9 @@ def test_small_categories_get_exact_statistics_and_absent_ones_an_error(spark, d
 
 
 def test_large_categories_are_described_from_a_sample(spark, sample_dir):
-    category, rows = max(brute_force.grouped(table_records(sample_dir, "reviews"), "category").items(), key=lambda group: len(group[1]))
+    category, rows = max(
+        brute_force.grouped(table_records(sample_dir, "reviews"), "category").items(), key=lambda group: len(group[1])
+    )
     ratings = [row["rating"] for row in rows if brute_force.has_rating(row)]
     [sampled] = sample_statistics(read_table(spark, sample_dir, "reviews"), [category], sample_size=400).collect()
     assert sampled.total_records == 400

@@ -28,7 +28,9 @@ from tests.support import assert_same_rows, only, records, session_settings, tab
 
 def parsed_files(data_dir):
     """Per configured category, the parsed lines of its review and metadata files; None for an absent one."""
-    files = {data_type: brute_force.parse_export(table_records(data_dir, "source_lines"), data_type) for data_type in FIELDS}
+    files = {
+        data_type: brute_force.parse_export(table_records(data_dir, "source_lines"), data_type) for data_type in FIELDS
+    }
     categories = [row["category"] for row in table_records(data_dir, "category_config")]
     return {category: {data_type: files[data_type].get(category) for data_type in FIELDS} for category in categories}
 
@@ -40,7 +42,9 @@ def is_intact(rows):
 @pytest.fixture
 def export_dir(tmp_path):
     """A made-up export: one good category, one with a corrupted line, and one without metadata."""
-    lines = "".join(json.dumps({"user_id": f"u{number}", "parent_asin": "i", "rating": 9}) + "\n" for number in range(200))
+    lines = "".join(
+        json.dumps({"user_id": f"u{number}", "parent_asin": "i", "rating": 9}) + "\n" for number in range(200)
+    )
     folder = tmp_path / "export"
     folder.mkdir()
     (folder / "raw_review_Good.jsonl").write_text(lines)
@@ -62,13 +66,25 @@ def test_raw_ingest_report(spark, data_dir):
         broken = sum(row["broken"] for rows in files.values() for row in rows or [])
         status = "missing" if None in files.values() else "broken" if broken else "ok"
         reviews, items = (len(rows) if status == "ok" else 0 for rows in files.values())
-        expected.append({"category": category, "status": status, "reviews_written": reviews, "items_written": items, "broken_lines": broken})
+        expected.append(
+            {
+                "category": category,
+                "status": status,
+                "reviews_written": reviews,
+                "items_written": items,
+                "broken_lines": broken,
+            }
+        )
     assert_same_rows(ingestion.ingest_raw_categories(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("data_type", "query"), [("reviews", ingestion.load_category_reviews), ("meta", ingestion.load_category_metadata)])
+@pytest.mark.parametrize(
+    ("data_type", "query"), [("reviews", ingestion.load_category_reviews), ("meta", ingestion.load_category_metadata)]
+)
 def test_loaded_rows(spark, data_dir, data_type, query):
-    expected = [row for files in parsed_files(data_dir).values() if is_intact(files[data_type]) for row in files[data_type]]
+    expected = [
+        row for files in parsed_files(data_dir).values() if is_intact(files[data_type]) for row in files[data_type]
+    ]
     assert_same_rows(query(spark, data_dir), only(expected, ["line_id", "category", *FIELDS[data_type]]))
 
 
@@ -79,7 +95,15 @@ def test_required_columns(spark, data_dir):
             found = {key for line in lines for key in brute_force.json_object(line["line"]) or {}}
             mode = "reviews" if "rating" in found else "meta"
             missing = sorted(set(REQUIRED_COLUMNS[mode]) - found)
-            expected.append({"file_name": name, "mode": mode, "found_columns": sorted(found), "missing_columns": missing, "is_valid": not missing})
+            expected.append(
+                {
+                    "file_name": name,
+                    "mode": mode,
+                    "found_columns": sorted(found),
+                    "missing_columns": missing,
+                    "is_valid": not missing,
+                }
+            )
     assert_same_rows(quality.required_columns_check(spark, data_dir), expected)
 
 
@@ -97,7 +121,9 @@ def test_broken_lines_are_listed_with_their_problem(spark, data_dir):
 def test_from_source_to_splits(spark, data_dir):
     good = [files for files in parsed_files(data_dir).values() if all(map(is_intact, files.values()))]
     reviews = [{**row, "review_id": row["line_id"]} for files in good for row in files["reviews"]]
-    expected = brute_force.split_by_time(brute_force.preprocess(reviews, [row for files in good for row in files["meta"]]))
+    expected = brute_force.split_by_time(
+        brute_force.preprocess(reviews, [row for files in good for row in files["meta"]])
+    )
     result = preprocessing.source_to_training_splits(spark, data_dir)
     assert_same_rows(result, only(expected, result.columns))
 
@@ -129,7 +155,11 @@ def test_raw_ingest_from_files_can_be_sampled_and_rerun(spark, export_dir, folde
     output = folder / "landed"
     for sample_size, written in ((None, 200), (25, 25)):
         report = ingest_raw(FolderExport(spark, export_dir), ["Good", "Torn", "Half"], output, sample_size)
-        assert report.collect() == [("Good", "ok", written, 30, 0), ("Torn", "broken", 0, 0, 1), ("Half", "missing", 0, 0, 0)]
+        assert report.collect() == [
+            ("Good", "ok", written, 30, 0),
+            ("Torn", "broken", 0, 0, 1),
+            ("Half", "missing", 0, 0, 0),
+        ]
         assert output.names() == ["Good_meta.parquet", "Good_reviews.parquet"]
 
 
@@ -170,6 +200,12 @@ def test_cache_serves_fresh_copies_and_replaces_stale_ones(loader, export_dir, c
         tomorrow.load_category("Good")
 
 
+def test_fresh_copies_are_served_while_the_export_is_unreachable(spark, loader, export_dir):
+    loader.load()
+    loaded = replace(loader, export=FolderExport(spark, export_dir / "nowhere")).load()
+    assert (loaded.frame.count(), loaded.hits, list(loaded.failures)) == (200, ["Good"], ["Torn", "Absent"])
+
+
 def test_an_unwritable_cache_is_only_a_warning(loader, tmp_path, caplog):
     (tmp_path / "cache").write_text("a file where the folder should be")
     assert loader.load_category("Good", "meta").count() == 30
@@ -188,27 +224,37 @@ def test_core_files_are_capped_and_then_replace_their_reviews(spark, folder):
     copies = spark.range(40).selectExpr("'u' AS user_id", "'i' AS parent_asin", "' 4.0' AS rating", "'7' AS timestamp")
     source, data, output = folder / "source", folder / "data", folder / "output"
     (source / "Books" / "train.parquet").write(copies)
-    (source / "Books" / "test.parquet").write(copies.selectExpr("user_id", "parent_asin", "4D AS rating", "7L AS timestamp"))
+    (source / "Books" / "test.parquet").write(
+        copies.selectExpr("user_id", "parent_asin", "4D AS rating", "7L AS timestamp")
+    )
     (source / "Damaged" / "train.parquet").write_text("made-up bytes that are no Parquet file")
     (source / "Dated" / "train.parquet").write(copies.replace("7", "2020-01-01"))
     categories = ["Books", "Dated", "Damaged", "Absent"]
     report = ingest_core(read_core_splits(source, categories), categories, data, max_per_category=50).report
     assert [row[1:3] for row in report.collect()] == [("ok", 50), ("bad_timestamp", None), *[("missing", None)] * 2]
 
-    reviews = spark.range(5).selectExpr("string(id) AS user_id", "'j' AS parent_asin", "2 AS rating", "'True' AS verified_purchase")
+    reviews = spark.range(5).selectExpr(
+        "string(id) AS user_id", "'j' AS parent_asin", "2 AS rating", "'True' AS verified_purchase"
+    )
     for category in ("Books", "Pet_reviews"):
         (data / f"{category}_reviews.parquet").write(reviews)
     for _ in range(2):
         table = prepare(read_category_folder(data), output, max_per_category=10)
-    assert Counter(table.select("category", "rating", "text", "timestamp", "verified_purchase", "item_idx").collect()) == {
+    values = table.select("category", "rating", "text", "timestamp", "verified_purchase", "item_idx")
+    assert Counter(values.collect()) == {
         ("Books", 4.0, "", 7.0, False, 0): 10,
         ("Pet_reviews", 2.0, "", None, True, 1): 5,
     }
-    assert set(table.select("user_id", "user_idx").collect()) == set(MappingStore(output).read().where("side = 'user'").select("id", "idx").collect())
+    assert set(table.select("user_id", "user_idx").collect()) == set(
+        MappingStore(output).read().where("side = 'user'").select("id", "idx").collect()
+    )
 
 
 def test_balancing_changes_nothing_below_the_cap(spark, sample_dir):
-    assert_same_rows(ingestion.prepare_balanced_training_data(spark, sample_dir), records(ingestion.prepare_training_data(spark, sample_dir)))
+    assert_same_rows(
+        ingestion.prepare_balanced_training_data(spark, sample_dir),
+        records(ingestion.prepare_training_data(spark, sample_dir)),
+    )
 
 
 def test_a_folder_without_tables_is_an_error(folder):
@@ -217,8 +263,14 @@ def test_a_folder_without_tables_is_an_error(folder):
 
 
 def test_profile_is_saved_as_csv(spark, folder, tmp_path):
-    (folder / "A, B_reviews.parquet").write(spark.createDataFrame([(5.0, "ab"), (5.0, "abcde")], "rating double, text string"))
+    (folder / "A, B_reviews.parquet").write(
+        spark.createDataFrame([(5.0, "ab"), (5.0, "abcde")], "rating double, text string")
+    )
     write_profile(read_reviews(folder), folder / "report")
     [part] = (tmp_path / "report" / "category_summary.csv").glob("*.csv")
     [row] = csv.DictReader(part.read_text().splitlines())
-    assert (row["category"], row["length_median"], json.loads(row["rating_distribution"])) == ("A, B", "3.5", [{"rating": 5.0, "n": 2}])
+    assert (row["category"], row["length_median"], json.loads(row["rating_distribution"])) == (
+        "A, B",
+        "3.5",
+        [{"rating": 5.0, "n": 2}],
+    )

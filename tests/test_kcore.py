@@ -14,7 +14,10 @@ COLUMNS = "review_id bigint, user_id string, parent_asin string, rating double"
 
 
 def reviews_of(pairs):
-    return [{"review_id": number, "user_id": user, "parent_asin": item, "rating": 3.0} for number, (user, item) in enumerate(pairs)]
+    return [
+        {"review_id": number, "user_id": user, "parent_asin": item, "rating": 3.0}
+        for number, (user, item) in enumerate(pairs)
+    ]
 
 
 @pytest.mark.parametrize(("minima", "iterations"), [((3, 4), 1), ((3, 4), 2), ((4, 3), 10), ((1, 1), 10), ((9, 9), 10)])
@@ -51,12 +54,17 @@ def test_rating_range_applies_first_and_retention_is_reported(spark, caplog):
 
 
 def test_threshold_sweep(spark, data_dir):
-    rated = (row for row in table_records(data_dir, "reviews") if brute_force.has_rating(row) and 1 <= row["rating"] <= 5)
+    rated = (
+        row for row in table_records(data_dir, "reviews") if brute_force.has_rating(row) and 1 <= row["rating"] <= 5
+    )
     pairs = reviews_of(pair for pair in {(row["user_id"], row["parent_asin"]) for row in rated} if None not in pair)
     expected = []
     for k in (2, 3, 5, 10, 20):
         core, _ = brute_force.prune(pairs, (k, k), iterations=None)
         users, items = (len({row[key] for row in core}) for key in ("user_id", "parent_asin"))
-        shares = {"sparsity": 1 - len(core) / (users * items) if core else None, "retention": len(core) / len(pairs) if pairs else None}
+        shares = {
+            "sparsity": 1 - len(core) / (users * items) if core else None,
+            "retention": len(core) / len(pairs) if pairs else None,
+        }
         expected.append({"k": k, "pairs": len(core), "users": users, "items": items, **shares})
     assert_same_rows(selection.kcore_threshold_sweep(spark, data_dir), expected)

@@ -39,7 +39,9 @@ def test_any_category_name_stays_inside_its_folder(spark, folder):
     files = CategoryFiles(folder / "inner", "meta")
     files.write(spark.createDataFrame([(name,) for name in names[1:]], "category string"), names)
     assert folder.names() == ["inner"]
-    assert {name: table.read().collect() for name, table in files.found().items()} == {name: [(name,)] if name else [] for name in names}
+    assert {name: table.read().collect() for name, table in files.found().items()} == {
+        name: [(name,)] if name else [] for name in names
+    }
 
 
 def test_a_batch_is_committed_only_once(spark, folder):
@@ -81,7 +83,9 @@ def test_extending_mappings_never_changes_an_index(reviews, feed, folder):
     assert users == list(range(len(users)))
 
 
-def test_overlapping_and_interrupted_deliveries_count_each_message_once(spark, awkward_dir, reviews, feed, folder, monkeypatch):
+def test_overlapping_and_interrupted_deliveries_count_each_message_once(
+    spark, awkward_dir, reviews, feed, folder, monkeypatch
+):
     def stop(*_):
         raise RuntimeError("stopped")
 

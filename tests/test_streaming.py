@@ -17,26 +17,40 @@ def is_usable(row):
 
 def test_landing(spark, data_dir):
     files = brute_force.parse_export(table_records(data_dir, "source_lines"), "reviews")
-    expected = [{**row, "status": "quarantined" if row["broken"] else "landed"} for rows in files.values() for row in rows]
+    expected = [
+        {**row, "status": "quarantined" if row["broken"] else "landed"} for rows in files.values() for row in rows
+    ]
     result = streams.stream_ingest_source_lines(spark, data_dir)
     assert_same_rows(result, only(expected, result.columns))
 
 
 def test_quarantine_keeps_the_raw_line(folder, tmp_path):
     # A made-up line that is cut off.
-    write_part(tmp_path / "in" / "0.parquet", "source_lines", [{"line_id": 1, "file_name": "raw_review_A.jsonl", "line": '{"rat'}])
+    write_part(
+        tmp_path / "in" / "0.parquet",
+        "source_lines",
+        [{"line_id": 1, "file_name": "raw_review_A.jsonl", "line": '{"rat'}],
+    )
     intake.land_review_lines(read_stream(folder / "in", "source_lines"), folder / "out").catch_up()
     assert (folder / "out" / "quarantine").read().select("category", "line").collect() == [("A", '{"rat')]
 
 
 def test_cleaning(spark, data_dir):
-    rows = [brute_force.with_time_features(brute_force.with_text_features(row)) for row in table_records(data_dir, "reviews")]
+    rows = [
+        brute_force.with_time_features(brute_force.with_text_features(row))
+        for row in table_records(data_dir, "reviews")
+    ]
     result = streams.stream_clean_reviews(spark, data_dir)
-    assert_same_rows(result, only((row for row in rows if is_usable(row) and 10 <= row["text_length"] <= 2000), result.columns))
+    assert_same_rows(
+        result, only((row for row in rows if is_usable(row) and 10 <= row["text_length"] <= 2000), result.columns)
+    )
 
 
 def test_users_reaching_the_threshold(spark, data_dir):
-    history, feed = (brute_force.grouped(filter(is_usable, table_records(data_dir, name)), "user_id") for name in ("reviews", "review_feed"))
+    history, feed = (
+        brute_force.grouped(filter(is_usable, table_records(data_dir, name)), "user_id")
+        for name in ("reviews", "review_feed")
+    )
     expected = []
     for user, messages in feed.items():
         items = {row["parent_asin"] for row in history[user]}
@@ -46,7 +60,9 @@ def test_users_reaching_the_threshold(spark, data_dir):
             if len(items) == 5 and not reached_at:
                 reached_at = message["received_at"]
         if before < 5 <= len(items):
-            expected.append({"user_id": user, "items_before": before, "items_now": len(items), "reached_at": reached_at})
+            expected.append(
+                {"user_id": user, "items_before": before, "items_now": len(items), "reached_at": reached_at}
+            )
     assert_same_rows(streams.stream_users_reaching_threshold(spark, data_dir), expected)
 
 
@@ -60,10 +76,17 @@ def test_users_reaching_the_threshold(spark, data_dir):
         (streams.stream_validation_counts, "review_feed", monitoring.validation_counts, None),
         (streams.stream_item_rating_statistics, "reviews", monitoring.item_rating_statistics, None),
         (streams.stream_daily_category_activity, "review_feed", monitoring.daily_activity, None),
-        (streams.stream_users_reaching_threshold, "review_feed", monitoring.users_reaching_threshold, lambda reviews: reviews),
+        (
+            streams.stream_users_reaching_threshold,
+            "review_feed",
+            monitoring.users_reaching_threshold,
+            lambda reviews: reviews,
+        ),
     ],
 )
-def test_shuffled_batches_and_a_crash_give_the_same_result(spark, awkward_dir, folder, tmp_path, query, table, job, history):
+def test_shuffled_batches_and_a_crash_give_the_same_result(
+    spark, awkward_dir, folder, tmp_path, query, table, job, history
+):
     extra = [history(read_table(spark, awkward_dir, "reviews"))] if history else []
     rows = table_records(awkward_dir, table)
 

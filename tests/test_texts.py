@@ -7,6 +7,7 @@ import pytest
 
 from reviewmart.functions.stemming import stem
 from reviewmart.functions.text import TextOptions
+from reviewmart.operators.features import with_id_statistics, with_text_features
 from reviewmart.operators.text import clean_text, split_sentences
 from reviewmart.queries import features, texts
 from reviewmart.schemas import SIDES
@@ -36,12 +37,16 @@ def cleaned(spark, values, **options):
 @pytest.mark.parametrize("query", [texts.clean_review_text, texts.text_features])
 def test_cleaned_texts_and_their_features(spark, data_dir, query):
     result = query(spark, data_dir)
-    assert_same_rows(result, only(map(brute_force.with_text_features, table_records(data_dir, "reviews")), result.columns))
+    assert_same_rows(
+        result, only(map(brute_force.with_text_features, table_records(data_dir, "reviews")), result.columns)
+    )
 
 
 def test_light_cleaning(spark, data_dir):
     reviews = table_records(data_dir, "reviews")
-    expected = [{"review_id": row["review_id"], "text_clean": brute_force.clean(row["text"], light=True)} for row in reviews]
+    expected = [
+        {"review_id": row["review_id"], "text_clean": brute_force.clean(row["text"], light=True)} for row in reviews
+    ]
     assert_same_rows(texts.clean_text_keep_case(spark, data_dir), expected)
 
 
@@ -51,7 +56,10 @@ def test_listing_texts_are_cleaned_element_by_element(spark, data_dir):
             "parent_asin": row["parent_asin"],
             "category": row["category"],
             "title_clean": brute_force.clean(row["title"]),
-            **{f"{name}_clean": [brute_force.clean(text) for text in row[name] or []] for name in ("features", "description")},
+            **{
+                f"{name}_clean": [brute_force.clean(text) for text in row[name] or []]
+                for name in ("features", "description")
+            },
         }
         for row in table_records(data_dir, "item_meta")
     ]
@@ -70,10 +78,23 @@ def test_length_filter_keeps_both_limits_and_reports_the_rest(spark, data_dir, c
 def test_statistics_per_id(spark, data_dir, side, query):
     key = SIDES[side]
     groups = brute_force.grouped(map(brute_force.with_text_features, table_records(data_dir, "reviews")), key)
-    expected = [{key: name, **brute_force.id_statistics(rows, side)} for name, rows in groups.items() if name is not None]
+    expected = [
+        {key: name, **brute_force.id_statistics(rows, side)} for name, rows in groups.items() if name is not None
+    ]
     assert_same_rows(query(spark, data_dir), expected)
 
 
+def test_statistics_are_attached_once_the_text_features_exist(spark):
+    reviews = spark.createDataFrame(
+        [("u1", "i1", 5.0, "Fine kettle"), ("u1", "i2", 4.0, "Good"), ("u2", "i1", 3.0, None)],
+        "user_id string, parent_asin string, rating double, text string",
+    )
+    with pytest.raises(ValueError, match="text_length, word_count"):
+        with_id_statistics(reviews)
+    row = with_id_statistics(with_text_features(clean_text(reviews, "text"))).where("rating = 5").first()
+    assert (row.user_rating_mean, row.user_word_count_mean, row.item_text_length_mean) == (4.5, 1.5, 5.5)
+
+
 def test_stop_words_and_stems(spark, data_dir):
     stop_words = {row["word"] for row in table_records(data_dir, "stop_words")}
     expected = []
@@ -92,7 +113,10 @@ def test_stop_words_and_stems(spark, data_dir):
         )
     for result in (texts.remove_stop_words(spark, data_dir), texts.stem_review_text(spark, data_dir)):
         assert_same_rows(result, only(expected, result.columns))
-    both = [{"review_id": row["review_id"], "text_clean": " ".join(map(stem, row["text_clean"].split()))} for row in expected]
+    both = [
+        {"review_id": row["review_id"], "text_clean": " ".join(map(stem, row["text_clean"].split()))}
+        for row in expected
+    ]
     assert_same_rows(texts.stem_content_words(spark, data_dir), both)
 
 
@@ -101,15 +125,24 @@ def test_top_terms(spark, data_dir):
     expected = []
     for category, rows in brute_force.grouped(table_records(data_dir, "reviews"), "category").items():
         terms = [[token for token in brute_force.tokenise(row["text"]) if token not in ignored] for row in rows]
-        uses, reviews = Counter(term for some in terms for term in some), Counter(term for some in terms for term in set(some))
+        uses = Counter(term for some in terms for term in some)
+        reviews = Counter(term for some in terms for term in set(some))
         for rank, term in enumerate(sorted(uses, key=lambda term: (-uses[term], term))[:50], start=1):
-            expected.append({"category": category, "rank": rank, "term": term, "occurrences": uses[term], "review_count": reviews[term]})
+            expected.append(
+                {
+                    "category": category,
+                    "rank": rank,
+                    "term": term,
+                    "occurrences": uses[term],
+                    "review_count": reviews[term],
+                }
+            )
     assert_same_rows(texts.category_top_terms(spark, data_dir), expected)
 
 
 def test_random_fragments_clean_like_plain_python(spark):
     # Made-up corrupted texts.
-    fragments = [*"<>&;# aZ_.!-\t ́\x1cİΣ²😊", "  ", "amp", "&lt;", "&#x3e;", "http://", "https://", "&#"]
+    fragments = [*"<>&;# aZ_.!-\t\u00a0\u0301\x1cİΣ²😊", "  ", "amp", "&lt;", "&#x3e;", "http://", "https://", "&#"]
     draw = random.Random(1)
     values = ["".join(draw.choices(fragments, k=draw.randint(0, 12))) for _ in range(5000)]
     assert cleaned(spark, values) == [brute_force.clean(text) for text in values]
@@ -146,7 +179,8 @@ def test_stems_follow_the_published_algorithm():
     assert {word: stem(word) for word in expected} == expected
     unchanged = ["is", "Cats", "cafés", "mp3s", "ing", "opinion", "argument"]
     assert [stem(word) for word in unchanged] == unchanged
-    assert [stem(word) for word in ("day", "possibly", "ecology", "ies", "yes")] == ["dai", "possibli", "ecologi", "i", "ye"]
+    without_later_extensions = {"day": "dai", "possibly": "possibli", "ecology": "ecologi", "ies": "i", "yes": "ye"}
+    assert {word: stem(word) for word in without_later_extensions} == without_later_extensions
 
 
 @pytest.mark.parametrize(
@@ -161,11 +195,15 @@ def test_stems_follow_the_published_algorithm():
 )
 def test_sentences_keep_abbreviations_and_numbers_whole(spark, text, expected):
     rows = records(split_sentences(spark.createDataFrame([(text,)], "text_clean string")))
-    assert rows == [{"sentence_no": number, "sentence": words, "tokens": words.split()} for number, words in enumerate(expected, start=1)]
+    assert rows == [
+        {"sentence_no": number, "sentence": words, "tokens": words.split()}
+        for number, words in enumerate(expected, start=1)
+    ]
 
 
 def test_sentences_lose_no_character(spark, data_dir):
     sentences = brute_force.grouped(records(texts.tokenize_review_sentences(spark, data_dir)), "review_id")
     for review in table_records(data_dir, "reviews"):
         ordered = sorted(sentences[review["review_id"]], key=lambda row: row["sentence_no"])
-        assert "".join(token for row in ordered for token in row["tokens"]) == brute_force.clean(review["text"]).replace(" ", "")
+        characters = "".join(token for row in ordered for token in row["tokens"])
+        assert characters == brute_force.clean(review["text"]).replace(" ", "")

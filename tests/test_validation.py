@@ -13,9 +13,8 @@ MINIMA = {"min_interactions_per_user": 2, "min_interactions_per_item": 3}
 
 @pytest.fixture
 def reviews(spark):
-    return spark.range(10).selectExpr(
-        "string(id) AS user_id", "'item' AS parent_asin", "4D AS rating", "'' AS title", "IF(id = 0, ' ', 'fine') AS text", "id AS timestamp"
-    )
+    rows = [(f"u{number}", "item", 4.0, "", "fine" if number else " ", number) for number in range(10)]
+    return spark.createDataFrame(rows, ["user_id", "parent_asin", "rating", "title", "text", "timestamp"])
 
 
 def test_a_tenth_of_empty_texts_is_still_valid(reviews):
@@ -26,7 +25,12 @@ def test_all_findings_are_worded(reviews):
     faulty = reviews.union(reviews.where("timestamp < 2").replace(4.0, 6.0, "rating")).drop("title")
     assert validate(faulty) == (
         False,
-        ["required columns are missing: title", "2 ratings lie outside 1 to 5", "2 of 12 texts are empty", "2 rows repeat a user and item"],
+        [
+            "required columns are missing: title",
+            "2 ratings lie outside 1 to 5",
+            "2 of 12 texts are empty",
+            "2 rows repeat a user and item",
+        ],
     )
 
 
@@ -50,7 +54,9 @@ def test_nested_and_unknown_settings(tmp_path):
     }
     (tmp_path / "config.json").write_text(json.dumps(document))
     assert load_config(tmp_path / "config.json") == JobConfig(
-        categories=("Tools",), preprocessing=PreprocessSettings(2, 3, min_text_length=3), model=ModelSettings(epochs=2, top_k_eval=(7,))
+        categories=("Tools",),
+        preprocessing=PreprocessSettings(2, 3, min_text_length=3),
+        model=ModelSettings(epochs=2, top_k_eval=(7,)),
     )
 
 
