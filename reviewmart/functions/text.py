@@ -51,14 +51,13 @@ class TextOptions:
 
 def decode_entities(text: Column) -> Column:
     """Decode HTML5 entities once. Only texts that hold an ampersand are sent to Python."""
-    # A nondeterministic call stops Spark from copying the cleaning chain into every filter on its result.
-    decode = F.arrow_udf(_decode_texts, StringType()).asNondeterministic()
+    decode = F.arrow_udf(_decode_texts, StringType())
     return F.coalesce(decode(F.when(text.contains("&"), text)), text)
 
 
 def decode_entities_in_list(texts: Column) -> Column:
     """:func:`decode_entities` for each element of a list."""
-    decode = F.arrow_udf(_decode_lists, ArrayType(StringType())).asNondeterministic()
+    decode = F.arrow_udf(_decode_lists, ArrayType(StringType()))
     return F.coalesce(decode(F.when(F.concat_ws("", texts).contains("&"), texts)), texts)
 
 

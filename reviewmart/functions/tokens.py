@@ -25,9 +25,11 @@ _ABBREVIATION = (
 _FUSED = r"(?i:can(?=not\b)|gim(?=me\b)|gon(?=na\b)|got(?=ta\b)|lem(?=me\b)|wan(?=na\b))"
 # A word goes on over a stop inside it (19.99, shop.example) and over "," or ":" between digits.
 _WORD = rf"[^ {MARKS}]++(?:(?:\.|(?<=\p{{N}})[,:](?=\p{{N}}))[^ {MARKS}]++)*+"
-_ENGLISH_TOKEN = rf"{_ABBREVIATION}|{_FUSED}|{_WORD}|\.{{2,}}+|[{MARKS}]"
+# Most words have no such mark after them. Trying that first spares them the list of abbreviations.
+_PLAIN_WORD = rf"[^ {MARKS}]++(?![.,:])"
+_ENGLISH_TOKEN = rf"(?! )(?:{_FUSED}|{_PLAIN_WORD}|{_ABBREVIATION}|{_WORD}|\.{{2,}}+|[{MARKS}])"
 # In tokens joined by spaces: the space after the last of a run of closing marks.
-_SENTENCE_GAP = r"(?<= [.!?]) (?![.!?])"
+_SENTENCE_GAP = r" (?<= [.!?] )(?![.!?])"
 
 
 def tokens(cleaned: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,15 @@ def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, but safe from being computed again.
+
+    Spark pushes a filter below a projection by copying the projected expression into each of the
+    filter's tests. It cannot push one below a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def top_per_group(frame: DataFrame, by: Sequence[str], order: str, count: int, rank: str = "rank") -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 

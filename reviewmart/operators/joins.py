@@ -1,15 +1,18 @@
 """Joining many rows to a keyed table when one key may hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive
 
-BROADCAST_SETTING = "spark.reviewmart.broadcastBytes"
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+# Spark's 10 MiB applies to estimates from compressed files. This applies to measured rows in memory.
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _HASHED_BYTES_PER_TASK = 32 << 20
@@ -19,10 +22,12 @@ _PIECES_PER_PARTITION = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a job may broadcast; negative where the session turns broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The most bytes that a job may broadcast: the session's own limit, if it sets one. Negative means none."""
+    configured = spark.conf.get(BROADCAST_SETTING, None)
+    if configured is None:
+        return DEFAULT_BROADCAST_BYTES
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", configured.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -90,8 +95,7 @@ def lookup(
         marked = _equi_join(frame, F.broadcast(salts), on, "left", null_safe=True)
         return derive(marked, _salt=salt).drop("_salts")
 
-    # The map task's number spreads even identical rows, and is the same when the task is retried.
-    scattered = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    scattered = salted(rows, f"pmod({_scatter(rows, on)}, coalesce(_salts, 1))")
     repeated = salted(table.frame, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return _equi_join(scattered, repeated.hint(strategy), [*on, "_salt"], how, null_safe).drop("_salt")
 
@@ -106,6 +110,16 @@ def unseen(candidates: Measured, stored: DataFrame, on: Sequence[str]) -> DataFr
     return _equi_join(candidates.frame, known, on, "anti", null_safe=False)
 
 
+def _scatter(rows: DataFrame, on: Sequence[str]) -> str:
+    """SQL for a number that varies among the rows of one key, and is the same when a task is retried.
+
+    The first two other columns, usually ids, spread the rows of one map task without reading their
+    texts. The task's number spreads even identical rows.
+    """
+    others = [field.name for field in rows.schema if field.name not in on and isinstance(field.dataType, AtomicType)]
+    return " + ".join(["bigint(spark_partition_id())", *(f"hash(`{name}`)" for name in others[:2])])
+
+
 def _equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     """Join on equally named keys, keeping the left columns first and in their order."""
     right_keys = {key: f"_right_{key}" for key in on}

@@ -153,7 +153,10 @@ def core_audit(interactions: DataFrame, minimum: int = 5) -> DataFrame:
 
 
 def rating_shares(reviews: DataFrame) -> DataFrame:
-    """Per rating value: its place in ascending order, its rows and their percentage of all rows."""
+    """Per rating value: its place in ascending order, its rows and their percentage of all rows.
+
+    The windows see only the finished counts, one row for each of the few values on a star scale.
+    """
     counts = aggregate(reviews.selectExpr(f"{RATING} AS rating"), ["rating"], n="count(*)")
     position = "int(count(rating) OVER (ORDER BY rating)) AS position"
     percent = "100D * n / sum(n) OVER () AS percent"
@@ -161,7 +164,10 @@ def rating_shares(reviews: DataFrame) -> DataFrame:
 
 
 def category_ratings(reviews: DataFrame, panel_size: int = 6) -> DataFrame:
-    """Rows per category and rating, with the category's size and whether it is among the first few."""
+    """Rows per category and rating, with the category's size and whether it is among the first few.
+
+    The windows see only the finished counts, a few rows per category.
+    """
     counts = aggregate(reviews.selectExpr("category", f"{RATING} AS rating"), ["category", "rating"], n="count(*)")
     described = derive(
         counts,

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 from reviewmart.functions.stemming import stems
 from reviewmart.functions.text import TextOptions, decode_entities, decode_entities_in_list, normalise
 from reviewmart.functions.tokens import sentences, terms, tokens, without_words
-from reviewmart.operators.frames import aggregate, derive, top_per_group
+from reviewmart.operators.frames import aggregate, computed_once, derive, top_per_group
 
 
 def clean_text(frame: DataFrame, *columns: str, options: TextOptions = TextOptions()) -> DataFrame:
@@ -26,9 +26,10 @@ def clean_text(frame: DataFrame, *columns: str, options: TextOptions = TextOptio
         decode = decode_entities_in_list if name in lists else decode_entities
         decoded[target] = decode(F.expr(name)) if options.remove_html else F.expr(name)
         if name in lists:
-            cleaned[target] = F.transform(F.expr(f"coalesce({target}, array())"), lambda text: _finish(text, options))
+            result = F.transform(F.expr(f"coalesce({target}, array())"), lambda text: _finish(text, options))
         else:
-            cleaned[target] = _finish(F.expr(target), options)
+            result = _finish(F.expr(target), options)
+        cleaned[target] = computed_once(result)
     return frame.withColumns(decoded).withColumns(cleaned)
 
 
@@ -46,7 +47,7 @@ def top_terms(cleaned: DataFrame, stop_words: DataFrame, count: int = 50) -> Dat
     sums that shrink to one row per term before the shuffle.
     """
     uses = (
-        cleaned.select("category", F.sort_array(terms("text_clean")).alias("terms"))
+        cleaned.select("category", computed_once(F.sort_array(terms("text_clean"))).alias("terms"))
         .selectExpr("*", "posexplode(terms) AS (place, term)")
         .selectExpr("category", "term", "NOT (term <=> get(terms, place - 1)) AS first_use")
     )

@@ -34,6 +34,7 @@ class InteractionStore:
 
     def merge(self, feed: DataFrame) -> int:
         """Append the first message of each pair that is not stored yet, and return their number."""
+        self._table.require_started()
         new_pairs = measured(unseen(measured(self._first_rows(feed, "feed_id", "feed")), self.read(), PAIR))
         if new_pairs.rows:
             self._table.commit(new_pairs.frame)
@@ -73,6 +74,7 @@ class UserStatisticsStore:
 
     def apply(self, feed: DataFrame) -> int:
         """Count the messages that were not counted before, and return their number."""
+        self._moments.require_started()
         self._catch_up()
         messages = measured(feed.where("user_id IS NOT NULL").select("feed_id", "user_id", "rating").distinct())
         fresh = measured(unseen(messages, self._ledger.read(), ["feed_id"]))

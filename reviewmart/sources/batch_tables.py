@@ -23,6 +23,11 @@ class AppendTable:
         names = self.folder.names() if self.folder.exists() else []
         return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
 
+    def require_started(self) -> None:
+        """Raise ``FileNotFoundError`` unless the table has its first batch."""
+        if not self.batches():
+            raise FileNotFoundError(f"No table has been started in {self.folder}")
+
     def next_batch(self) -> int:
         """The number after the last committed one."""
         return max(self.batches(), default=-1) + 1

@@ -27,6 +27,8 @@ class Location:
     """A file or folder, addressed through the Hadoop file system of the session."""
 
     def __init__(self, spark: SparkSession, path: str | PathLike) -> None:
+        if not str(path):
+            raise ValueError("A path must not be empty")
         self.spark = spark
         self.path = str(path).rstrip("/")
 

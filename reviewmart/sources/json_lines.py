@@ -7,9 +7,10 @@ turns numbers into strings. Here each of these makes a line broken instead.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewmart.functions.values import is_blank
-from reviewmart.operators.frames import aggregate, derive
+from reviewmart.operators.frames import aggregate, computed_once, derive
 from reviewmart.schemas import REQUIRED_COLUMNS
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -65,7 +66,7 @@ def _with_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """
     schema = ", ".join([*(f"{name} variant" for name in fields), "_seal variant"])
     sealed = """concat('[', line, ',{"_seal":', xxhash64(line), '}]')"""
-    # Spark would copy a plain projection, and with it the parsing, into each test of a later filter.
-    parsed = derive(lines, _list=f"explode(array(from_json({sealed}, 'array<struct<{schema}>>', {_STRICT})))")
+    as_list = F.expr(f"from_json({sealed}, 'array<struct<{schema}>>', {_STRICT})")
+    parsed = lines.withColumn("_list", computed_once(as_list))
     intact = "size(_list) = 2 AND try_cast(get(_list, 1)._seal AS BIGINT) = xxhash64(line)"
     return derive(parsed, _record=f"IF({intact}, get(_list, 0), NULL)").drop("_list")

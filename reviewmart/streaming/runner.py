@@ -33,7 +33,11 @@ class StreamJob:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval`` (such as "1 minute"), or else stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _session_defaults(self.folder.spark, _STATE_DEFAULTS):
+        defaults, context = dict(_STATE_DEFAULTS), self.folder.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every partition opens a state store of its own, which on one machine only pays per core.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _session_defaults(self.folder.spark, defaults):
             return self.writer.option("checkpointLocation", str(self.folder / "_checkpoint")).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:

@@ -6,7 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from reviewmart import queries
+from reviewmart.operators.features import with_text_features
+from reviewmart.operators.text import clean_text
 from reviewmart.session import ensure_checkpoint_dir
+from reviewmart.sources.tables import read_table
 
 
 @pytest.fixture
@@ -42,6 +45,13 @@ def test_top_terms_are_cut_before_their_shuffle(plan):
     assert re.search(r"row_number\(\), 50, Partial", plan("category_top_terms"))
 
 
+def test_a_filter_does_not_repeat_the_cleaning_and_others_reach_the_scan(spark, sample_dir, capsys):
+    cleaned = with_text_features(clean_text(read_table(spark, sample_dir, "reviews"), "text"))
+    cleaned.where("text_length BETWEEN 10 AND 2000 AND category = 'Tools'").explain("formatted")
+    explained = capsys.readouterr().out
+    assert explained.count("lower(") == 1 and "EqualTo(category,Tools)" in explained
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert ensure_checkpoint_dir(session_on("yarn", "hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
