@@ -24,8 +24,9 @@ AS_ON_A_CLUSTER = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """Four cores, and as on a cluster a failed task gets another attempt."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
