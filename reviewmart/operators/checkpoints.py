@@ -1,5 +1,6 @@
 """Reliable checkpoints that measure their table while it is written."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -36,13 +37,21 @@ class Measured:
 
 
 def measured(
-    frame: DataFrame, parts: Mapping[str, str] | None = None, *, expected_rows: int = 0, **figures: str
+    frame: DataFrame,
+    parts: Mapping[str, str] | None = None,
+    *,
+    expected_rows: int = 0,
+    columnar: bool = False,
+    bucketed_by: str | None = None,
+    **figures: str,
 ) -> Measured:
     """Compute ``frame`` once into the shared checkpoint folder, where it outlives any executor.
 
     The same pass yields the table's size, the size of each subset in ``parts`` (name to SQL
     condition) and the named SQL aggregates in ``figures``, so none of them costs another job.
-    Millions of ``expected_rows`` are stored as Parquet, which is slower to open but faster to scan.
+    Millions of ``expected_rows``, and any ``columnar`` table, are stored as Parquet, which is slower
+    to open but smaller, and lets later scans skip columns and rows. A table that is ``bucketed_by``
+    a column is Parquet too, and can be joined on that column without being shuffled.
     """
     spark, parts = frame.sparkSession, parts or {}
     row_bytes = _row_bytes(frame.schema)
@@ -52,7 +61,9 @@ def measured(
     observation = Observation()
     watched = frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in figures.items()))
 
-    if expected_rows >= _COLUMNAR_FROM_ROWS:
+    if bucketed_by:
+        stored = _bucketed(watched, bucketed_by)
+    elif columnar or expected_rows >= _COLUMNAR_FROM_ROWS:
         path = f"{scratch_folder(spark)}/rows"
         watched.write.option("parquet.enable.dictionary", "false").parquet(path)
         stored = spark.read.schema(frame.schema).parquet(path)
@@ -63,6 +74,17 @@ def measured(
     return Measured(stored, observed["all_rows"], observed["all_size"], observed, parts)
 
 
+def _bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Spark learns of buckets only from its catalog. The entry is dropped at once, which leaves the files."""
+    spark, name = frame.sparkSession, f"reviewmart_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    path = f"{scratch_folder(spark)}/rows"
+    writer.option("parquet.enable.dictionary", "false").saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the bytes of a row in memory: a slot per column, plus the values of variable length."""
     terms = [f"{SLOT_BYTES * (len(schema) + 1)}L"]
