@@ -16,6 +16,7 @@ from reviewmart.llm.words import utf8
 # Vectorised code needs some fifty times the size of its texts, and is fastest while that stays in cache.
 PIECE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _BYTES_PER_ROW = 128
 _ROWS_PER_SUM = 1 << 20
 
@@ -25,6 +26,21 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """The same frame, after limiting the session's Arrow batches to 4 MiB unless it has a limit of its own.
+
+    Spark's 64 MiB exist in several copies per task, all outside the executor's heap.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return frame
+
+
+def texts_of(frame: DataFrame, *columns: str | Column) -> DataFrame:
+    """The ``columns`` and the :func:`whole_text` of each row, ready to be handed to Python."""
+    return in_small_batches(frame).select(*columns, whole_text())
+
+
 def cuts(texts: pa.Array, limit: int = PIECE_BYTES) -> list[slice]:
     """Consecutive, about equal pieces of the texts. No text is cut, so a piece may exceed ``limit`` by its last."""
     weights = utf8(texts)[1] + _BYTES_PER_ROW * np.arange(len(texts) + 1)
@@ -33,9 +49,22 @@ def cuts(texts: pa.Array, limit: int = PIECE_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a partition, in the :func:`cuts` of their column ``text``."""
-    return (batch[cut] for batch in batches for cut in cuts(batch["text"], limit))
+    return (batch[cut] for batch in batches for cut in cuts(batch["text"]))
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition in blocks of about ``size`` bytes, whatever the size of its batches."""
+    pending, waiting = [], 0
+    for piece in pieces(batches):
+        pending.append(piece)
+        waiting += piece.nbytes
+        if waiting >= size:
+            block, pending, waiting = pa.concat_batches(pending), [], 0
+            yield block
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -60,7 +89,8 @@ def annotate(frame: DataFrame, describe: Callable[[pa.Array], Sequence], columns
         return pa.concat_arrays(parts)
 
     # Filters on the new columns cannot be pushed below a generator, so they never repeat the work.
-    return frame.select(*other_columns(frame, schema.names), F.inline(F.array(described(whole_text()))))
+    added = F.inline(F.array(described(whole_text())))
+    return in_small_batches(frame).select(*other_columns(frame, schema.names), added)
 
 
 def other_columns(frame: DataFrame, names: Iterable[str]) -> list[str]:

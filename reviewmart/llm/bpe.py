@@ -27,16 +27,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewmart.llm.arrays import bounds_of, by_shard, pack, to_lists, unpack
-from reviewmart.llm.batches import each_row, pieces, task_count, whole_text
+from reviewmart.llm.batches import cuts, each_row, gathered, in_small_batches, task_count, texts_of
 from reviewmart.llm.words import NO_BYTE, hash_strings, utf8
 from reviewmart.operators.checkpoints import measured
 from reviewmart.operators.frames import derive, require_columns
 from reviewmart.operators.joins import shuffle_partitions
 
-_BLOCK_BYTES = 20 << 20
+_BLOCK_BYTES = 16 << 20
 _WORDS_PER_SHARD = 500_000
 _WORDS_PER_CALL = 5_000
-_TEXTS_PER_DECODE = 256
+_TEXTS_PER_STEP = 256
 _SEPARATOR = bytes([NO_BYTE])
 
 # The tokenizer's own pattern always ends a word between a byte of the first set and one of the second,
@@ -98,7 +98,7 @@ def encode(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     rows give no rows.
     """
     require_columns(docs, ["doc_id", "text"])
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text())
+    texts = texts_of(docs, F.col("doc_id").cast("bigint").alias("doc_id"))
     split = texts.mapInArrow(_blocks, "doc_ids array<bigint>, lengths binary, slots binary, words binary, n_words long")
     numbered = derive(split, block="monotonically_increasing_id()")
     blocks = measured(numbered, bucketed_by="block", asked="sum(n_words)")
@@ -129,14 +129,14 @@ def decode(encoded: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     def spelled(ids: pa.Array) -> pa.Array:
         known, pieces_of = (table.value[name].chunk(0) for name in ("id", "piece"))
         texts = [pa.array([], pa.string())]
-        for first in range(0, len(ids), _TEXTS_PER_DECODE):
-            lists = ids[first : first + _TEXTS_PER_DECODE]
+        for first in range(0, len(ids), _TEXTS_PER_STEP):
+            lists = ids[first : first + _TEXTS_PER_STEP]
             data, starts = utf8(pieces_of.take(pc.index_in(lists.flatten(), known)))
             bounds = starts[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
             texts.append(pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]))
         return pa.concat_arrays(texts)
 
-    return encoded.withColumn("text", spelled(F.col("ids").try_cast("array<int>")))
+    return in_small_batches(encoded).withColumn("text", spelled(F.col("ids").try_cast("array<int>")))
 
 
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -155,17 +155,18 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, _BLOCK_BYTES):
-        words, lengths = cut_into_words(piece["text"])
-        words = words.dictionary_encode()
+    for block in gathered(batches, _BLOCK_BYTES):
+        split = (cut_into_words(block["text"][cut]) for cut in cuts(block["text"]))
+        coded, lengths = zip(*((words.dictionary_encode(), counts) for words, counts in split))
+        words = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
         codes = words.indices.to_numpy()
         # Small slots for frequent words, and similar words side by side, compress best.
         ranking = pa.table({"count": np.bincount(codes), "word": words.dictionary})
         order = pc.sort_indices(ranking, [("count", "descending"), ("word", "ascending")]).to_numpy()
         yield pa.record_batch(
             {
-                "doc_ids": to_lists(piece["doc_id"], bounds_of([len(piece)])),
-                "lengths": [pack(lengths)],
+                "doc_ids": to_lists(block["doc_id"], bounds_of([len(block)])),
+                "lengths": [pack(np.concatenate(lengths))],
                 "slots": [pack(np.argsort(order).astype(np.int32)[codes])],
                 "words": [_pack_words(words.dictionary.take(order))],
                 "n_words": [len(order)],
@@ -225,9 +226,14 @@ def _lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
     lengths = np.concatenate([nothing, *(unpack(parcel["lengths"]) for parcel in parcels)])
     ids = np.frombuffer(b"".join(zstandard.decompress(parcel["ids"]) for parcel in parcels), "<i4")
     ids_by_slot = to_lists(ids, bounds_of(lengths)).take(np.argsort(slots))
-    ids_by_position = ids_by_slot.take(unpack(block["slots"][0].as_py()))
-    bounds = ids_by_position.offsets.to_numpy()[bounds_of(unpack(block["lengths"][0].as_py()))]
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": to_lists(ids_by_position.values, bounds)})
+
+    positions, texts = unpack(block["slots"][0].as_py()), []
+    text_bounds = bounds_of(unpack(block["lengths"][0].as_py()))
+    for first in range(0, len(text_bounds) - 1, _TEXTS_PER_STEP):
+        bounds = text_bounds[first : first + _TEXTS_PER_STEP + 1]
+        words = ids_by_slot.take(positions[bounds[0] : bounds[-1]])
+        texts.append(to_lists(words.values, words.offsets.to_numpy()[bounds - bounds[0]]))
+    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(texts)})
 
 
 def _pack_words(words: pa.Array) -> bytes:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reviewmart.llm.arrays import find, from_lists
-from reviewmart.llm.batches import annotate, partial_sums, pieces, whole_text
+from reviewmart.llm.batches import annotate, partial_sums, pieces, texts_of, whole_text
 from reviewmart.llm.words import byte_grams
 from reviewmart.operators.checkpoints import measured
 from reviewmart.operators.frames import aggregate, derive, require_columns
@@ -56,7 +56,7 @@ def train_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000)
                 grams, counts = np.unique(grams, return_counts=True)
                 yield pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams.astype(np.int64), "n": counts})
 
-    labelled = derive(docs.select("lang", whole_text()), lang="string(lang)").where("lang IS NOT NULL")
+    labelled = derive(texts_of(docs, "lang"), lang="string(lang)").where("lang IS NOT NULL")
     counts = labelled.mapInArrow(
         lambda batches: partial_sums(tables(batches), ["lang", "gram"]), "lang string, gram bigint, n bigint"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import bounds_of, by_shard, find, owners, pack, scramble, to_lists, unpack
-from reviewmart.llm.batches import each_row, partial_sums, pieces, task_count, whole_text
+from reviewmart.llm.batches import each_row, gathered, partial_sums, task_count, texts_of
 from reviewmart.llm.words import hash_strings, split_words, trailing_grams
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive, require_columns
@@ -80,7 +80,7 @@ def cross_entropy_difference(
     """
     require_columns(docs, ["doc_id", "text"])
     flag = F.coalesce(is_target, F.lit(False)).alias("is_target")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text(), flag)
+    texts = texts_of(docs, F.col("doc_id").cast("bigint").alias("doc_id"), flag)
     vocabulary = _shared_vocabulary(docs.where(is_target), settings)
     blocks = _numbered(texts, vocabulary)
     sizes = np.array([[blocks.figures[name] or 0] for name in ("target_tokens", "tokens")])
@@ -106,11 +106,11 @@ def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray
     """The hashes of the vocabulary's words, the most frequent first. Ties go by the words' order."""
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for piece in pieces(batches, _BLOCK_BYTES):
+        for piece in gathered(batches, _BLOCK_BYTES):
             words = split_words(piece["text"])
             yield pa.table({"word": words.vocabulary, "n": np.bincount(words.codes, minlength=len(words.vocabulary))})
 
-    counts = target.select(whole_text()).mapInArrow(
+    counts = texts_of(target).mapInArrow(
         lambda batches: partial_sums(tables(batches), ["word"]), "word string, n bigint"
     )
     frequent = aggregate(counts, ["word"], n="sum(n)").where(f"n >= {max(settings.min_count, 1)}")
@@ -126,7 +126,7 @@ def _numbered(texts: DataFrame, vocabulary: np.ndarray) -> Measured:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, numbers = numbering.value
-        for piece in pieces(batches, _BLOCK_BYTES):
+        for piece in gathered(batches, _BLOCK_BYTES):
             words = split_words(piece["text"])
             tokens = numbers[find(hashes, hash_strings(words.vocabulary))][words.codes]
             tokens = np.insert(tokens, words.bounds.repeat(2)[1:-1], [_START, _END] * len(piece))

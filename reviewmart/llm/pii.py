@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import find
-from reviewmart.llm.batches import annotate, bounded_parts, other_columns, pieces, whole_text
+from reviewmart.llm.batches import annotate, bounded_parts, other_columns, pieces, texts_of, whole_text
 from reviewmart.llm.identifiers import HINT, KINDS, mentions
 from reviewmart.llm.words import plain_words, word_grams
 from reviewmart.operators.checkpoints import Measured, measured
@@ -163,7 +163,7 @@ def _occurrences(patterns: Measured, docs: DataFrame, settings: BootstrapSetting
                     np.add.at(counts, numbers[numbers >= 0], 1)
             yield pa.record_batch({"phrase": phrases[counts > 0], "n": counts[counts > 0]})
 
-        partial = docs.select(whole_text()).mapInArrow(count, "phrase bigint, n bigint")
+        partial = texts_of(docs).mapInArrow(count, "phrase bigint, n bigint")
         return measured(aggregate(partial, ["phrase"], occurrences="sum(n)")).frame
 
     parts = [docs.sparkSession.range(0).selectExpr("id AS phrase", "id AS occurrences")]

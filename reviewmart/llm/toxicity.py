@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import bounds_of, distinct, find, from_lists, owners, ranges, to_lists
-from reviewmart.llm.batches import annotate, partial_sums, pieces, whole_text
+from reviewmart.llm.batches import annotate, gathered, partial_sums, texts_of
 from reviewmart.llm.words import Words, byte_grams, hash_strings, plain_words
 from reviewmart.operators.checkpoints import measured
 from reviewmart.operators.frames import aggregate, derive, require_columns
@@ -71,7 +71,7 @@ def train_toxicity(
     constant = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(bounded / (1 - bounded))))
     if prior in (0, 1):
         return constant
-    positives, others = measured(toxic.select(whole_text()).distinct(), columnar=True), unlabelled.select(whole_text())
+    positives, others = measured(texts_of(toxic).distinct(), columnar=True), texts_of(unlabelled)
     features = _telling_features(positives.frame, others, prior, settings)
     if not len(features):
         return constant
@@ -126,7 +126,7 @@ def _telling_features(toxic: DataFrame, unlabelled: DataFrame, prior: float, set
     """A feature of toxic texts only is 1 / prior times as frequent there. These are at least the root of that."""
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for piece in pieces(batches, _COUNTED_BYTES):
+        for piece in gathered(batches, _COUNTED_BYTES):
             words = plain_words(piece["text"])
             size = len(words.vocabulary)
             texts_with = np.bincount(distinct(owners(words.bounds) * size + words.codes) % size, minlength=size)
