@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from reviewmart.llm.arrays import scramble
 from reviewmart.llm.batches import task_count
@@ -41,12 +41,14 @@ def connected_components(links: DataFrame, node: str) -> Measured:
     def large_star(key: tuple, seen: pa.Table) -> pa.Table:
         return _reattach(seen, homes, key[0].as_py())
 
+    def sent_to(forest: DataFrame, home: str) -> GroupedData:
+        return forest.selectExpr("node", "parent", f"{home} AS home").repartitionById(homes, "home").groupBy("home")
+
     forest = edges.frame.mapInArrow(contract, _STATE)
     while True:
-        merged = forest.select("node", "parent", "node_home").groupBy("node_home").applyInArrow(small_star, _STATE)
-        routed = merged.selectExpr("node", "parent", "explode(array_distinct(array(node_home, parent_home))) AS home")
+        merged = sent_to(forest, "node_home").applyInArrow(small_star, _STATE)
         state = measured(
-            routed.groupBy("home").applyInArrow(large_star, _STATE),
+            sent_to(merged, "explode(array_distinct(array(node_home, parent_home)))").applyInArrow(large_star, _STATE),
             {"labels": "at_home"},
             expected_rows=edges.rows,
             unsettled="count_if(NOT settled)",
