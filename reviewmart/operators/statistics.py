@@ -1,9 +1,7 @@
 """Exact descriptive statistics of interaction tables. Each report scans its input once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -194,34 +192,16 @@ def activity_histogram(interactions: DataFrame) -> DataFrame:
 def user_overlap(reviews: DataFrame) -> DataFrame:
     """The users that each two categories have, share and would have together.
 
-    Users with the same set of categories are counted together, and a batch of such sets becomes
-    category-by-category totals through one matrix product, so no user is expanded into pairs.
+    Users with the same set of categories are counted together. Only these sets are expanded into
+    pairs of categories, never the users.
     """
     known = reviews.where("user_id IS NOT NULL")
     per_user = aggregate(known, ["user_id"], categories="sort_array(collect_set(category))")
-    partial = aggregate(per_user, ["categories"], users="count(*)").mapInArrow(
-        _co_membership, "category_a string, category_b string, shared_users bigint"
-    )
-    matrix = aggregate(partial, ["category_a", "category_b"], shared_users="sum(shared_users)")
+    sets = aggregate(per_user, ["categories"], users="count(*)")
+    paired = derive(sets, category_a="explode(categories)", category_b="explode(categories)")
+    matrix = aggregate(paired, ["category_a", "category_b"], shared_users="sum(users)")
     diagonal = "max(IF(category_a = category_b, shared_users, NULL))"
     sized = derive(matrix, **{f"users_{end}": f"{diagonal} OVER (PARTITION BY category_{end})" for end in "ab"})
     columns = ("category_a", "category_b", "users_a", "users_b", "shared_users")
     pairs = sized.where("category_a < category_b").select(*columns)
     return derive(pairs, combined_users="users_a + users_b - shared_users")
-
-
-def _co_membership(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch of (categories, users), the users that each two of its categories have in common."""
-    for batch in batches:
-        names = batch["categories"].flatten().dictionary_encode()
-        member = np.zeros((batch.num_rows, len(names.dictionary)))
-        member[batch["categories"].value_parent_indices(), names.indices] = 1
-        shared = (member.T * batch["users"].to_numpy()) @ member
-        first, second = np.nonzero(shared)
-        yield pa.record_batch(
-            {
-                "category_a": names.dictionary.take(first),
-                "category_b": names.dictionary.take(second),
-                "shared_users": shared[first, second].astype(np.int64),
-            }
-        )
