@@ -49,7 +49,9 @@ class ModelSettings:
     learning_rate: float = 0.001
     epochs: int = 50
     patience: int = 5
-    min_improvement: float = 0.02
+    min_improvement: float = 0.0
+    training_shards: int = 8
+    steps_per_average: int = 32
     temperature: float = 0.1
     top_k_eval: tuple[int, ...] = (1, 5, 10, 20, 50, 100)
 
@@ -59,15 +61,36 @@ class ModelSettings:
         return _filled(cls, {**(section.get("training") or {}), **(section.get("retrieval") or {}), **section})
 
 
+@dataclass(frozen=True)
+class SearchSettings:
+    """How recommendations are searched.
+
+    Every user is scored against the ``head_items`` longest item vectors, which are broadcast. A ``slack``
+    of 1 searches the others exactly, and a smaller one skips more cells at the risk of missing items.
+    """
+
+    head_items: int = 4096
+    slack: float = 1.0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.head_items <= 1 << 17 or not 0 <= self.slack <= 1:
+            raise ValueError("The head must have 1 to 131,072 items, and the slack must be between 0 and 1")
+
+
 @dataclass(frozen=True)
 class JobConfig:
-    """A data set: where its export lies, which categories it has and how it is processed."""
+    """A data set: where its export lies, which categories it has and how it is processed.
+
+    ``core_source`` and ``core_categories`` say the same of its compact "5-core" files.
+    """
 
     name: str = "reviews"
     source: str = ""
     categories: tuple[str, ...] = ()
     preprocessing: PreprocessSettings = PreprocessSettings()
     model: ModelSettings = ModelSettings()
+    core_source: str = ""
+    core_categories: tuple[str, ...] = ()
 
     @classmethod
     def from_mapping(cls, document: Mapping[str, Any]) -> "JobConfig":
@@ -79,6 +102,8 @@ class JobConfig:
             categories=tuple(dataset.get("categories") or ()),
             preprocessing=PreprocessSettings.from_mapping(document.get("preprocessing") or {}),
             model=ModelSettings.from_mapping(document.get("model") or {}),
+            core_source=dataset.get("core_source", cls.core_source),
+            core_categories=tuple(dataset.get("core_categories") or ()),
         )
 
 

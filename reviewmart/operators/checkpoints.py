@@ -64,9 +64,7 @@ def measured(
     if bucketed_by:
         stored = _bucketed(watched, bucketed_by)
     elif columnar or expected_rows >= _COLUMNAR_FROM_ROWS:
-        path = f"{scratch_folder(spark)}/rows"
-        watched.write.option("parquet.enable.dictionary", "false").parquet(path)
-        stored = spark.read.schema(frame.schema).parquet(path)
+        stored = stored_as_parquet(watched)
     else:
         ensure_checkpoint_dir(spark)
         stored = watched.checkpoint()
@@ -74,6 +72,22 @@ def measured(
     return Measured(stored, observed["all_rows"], observed["all_size"], observed, parts)
 
 
+def stored_as_parquet(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into the shared checkpoint folder, without measuring it."""
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def pinned(scan: DataFrame) -> DataFrame:
+    """A file scan whose partitions stay the same in every later job, although nothing is stored.
+
+    Spark otherwise cuts files anew for each job, by the number of cores that it has just then.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def _bucketed(frame: DataFrame, key: str) -> DataFrame:
     """Spark learns of buckets only from its catalog. The entry is dropped at once, which leaves the files."""
     spark, name = frame.sparkSession, f"reviewmart_{uuid.uuid4().hex}"

@@ -1,12 +1,14 @@
 """Small conveniences shared by the operators."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 
 def aggregate(frame: DataFrame, by: Sequence[str], /, **figures: str) -> DataFrame:
@@ -43,6 +45,36 @@ def first_per_group(frame: DataFrame, by: Sequence[str], order: str) -> DataFram
     return top_per_group(frame, by, order, 1, "_rank").drop("_rank")
 
 
+def united(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows and all columns of the frames, null where a frame lacks a column.
+
+    A column that has different types becomes the widest of them if all are numbers, and else a string.
+    """
+    types = defaultdict(list)
+    for field in (field for frame in frames for field in frame.schema):
+        types[field.name.lower()].append(field.dataType)
+    mixed = {
+        name
+        for name, found in types.items()
+        if len({kind.simpleString() for kind in found}) > 1 and not all(isinstance(kind, NumericType) for kind in found)
+    }
+
+    def aligned(frame: DataFrame) -> DataFrame:
+        return derive(frame, **{name: f"string({quoted(name)})" for name in frame.columns if name.lower() in mixed})
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(aligned, frames))
+
+
+def leading_with(frame: DataFrame, *columns: str) -> DataFrame:
+    """The frame with these columns first, and the others in their order after them."""
+    return frame.selectExpr(*columns, f"* EXCEPT ({', '.join(columns)})")
+
+
+def quoted(column: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
     """Raise a ``ValueError`` that names every one of ``columns`` that the frame lacks."""
     if absent := [name for name in columns if name not in frame.columns]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import derive
-from reviewmart.operators.joins import HotKeys, fits_broadcast, lookup
+from reviewmart.operators.joins import HotKeys, lookup
 from reviewmart.operators.numbering import numbered
 from reviewmart.schemas import SIDES
 
@@ -35,19 +35,18 @@ def indexed(per_id: DataFrame) -> Measured:
     return replace(table, frame=derive(table.frame, idx=f"idx - {items_before}"))
 
 
+def indexed_after(per_id: DataFrame, stored: DataFrame) -> Measured:
+    """:func:`indexed` for ids that the ``stored`` mappings lack, going on from the size of each of their sides."""
+    users, items = stored.selectExpr("count_if(side = 'user')", "count_if(side = 'item')").first()
+    table = indexed(per_id)
+    return replace(table, frame=derive(table.frame, idx=f"idx + IF(side = 'user', {users}L, {items}L)"))
+
+
 def id_mappings(interactions: DataFrame) -> Measured:
     """(side, id, idx) for every distinct user and item. The table maps in both directions."""
     return indexed(by_side(interactions).distinct())
 
 
-def narrowed_to(table: Measured, interactions: DataFrame) -> Measured:
-    """What a few interactions need of a large id table, found by scanning it rather than shuffling it."""
-    if fits_broadcast(table):
-        return table
-    wanted = measured(by_side(interactions).distinct())
-    return id_table(lookup(table.frame, wanted, ["side", "id"], "semi")) if fits_broadcast(wanted) else table
-
-
 def attach(interactions: DataFrame, table: Measured, columns: Mapping[str, str]) -> DataFrame:
     """Add values of each interaction's user and item; null where the table lacks the id.
 

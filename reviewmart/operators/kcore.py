@@ -19,7 +19,6 @@ from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive, report_frame
 from reviewmart.operators.ids import attach, by_side, id_table
 from reviewmart.operators.joins import HotKeys, fits_broadcast, lookup
-from reviewmart.operators.statistics import density
 from reviewmart.schemas import PAIR, SIDES
 
 log = logging.getLogger(__name__)
@@ -33,15 +32,12 @@ _TRACE_SCHEMA = (
 class _Nodes:
     """The ids of one side as the first iteration counts them, each with a ``node`` number and a ``slack``."""
 
-    def __init__(self, side: str, edges: DataFrame, scope: Sequence[str], minima: Sequence[int]) -> None:
+    def __init__(self, side: str, edges: DataFrame, scope: Sequence[str], minimum: int) -> None:
         self._side = side
         self.keys = [*scope, SIDES[side]]
         self.hot = HotKeys(edges, self.keys)
 
         degrees = aggregate(edges, self.keys, degree="count(*)")
-        if "level" not in scope:
-            degrees = derive(degrees, level=f"explode(sequence(0, {len(minima) - 1}))")
-        minimum = f"array({', '.join(map(str, minima))})[level]"
         slack = f"IF({SIDES[side]} IS NULL, -1, degree - {minimum})"
         self.table = measured(
             derive(degrees, node="monotonically_increasing_id()", slack=slack).drop("degree"),
@@ -60,26 +56,26 @@ class _Nodes:
 class Core:
     """What pruning leaves of ``edges``, after ``max_iterations`` or once nothing more can be dropped.
 
-    Every (user minimum, item minimum) of ``minima`` is pruned in the same passes, as the ``level``
-    of its position. Rows count for an id only within the same ``scope`` values. A null id never has
-    enough. Steps are numbered from 1; the odd ones remove users and the even ones items.
+    ``minima`` are the rows that a user and an item need. Rows count for an id only within the same
+    ``scope`` values. A null id never has enough. Steps are numbered from 1; the odd ones remove users
+    and the even ones items.
     """
 
     def __init__(
-        self, edges: DataFrame, minima: Sequence[tuple[int, int]], max_iterations: int | None, scope: Sequence[str] = ()
+        self, edges: DataFrame, minima: tuple[int, int], max_iterations: int | None, scope: Sequence[str] = ()
     ) -> None:
         if max_iterations is not None and max_iterations < 1:
             raise ValueError("Pruning needs at least one iteration")
-        user_minima, self._item_minima = zip(*minima)
+        user_minimum, self._item_minimum = minima
         edges = edges.select(*scope, *PAIR)
 
-        users = _Nodes("user", edges, scope, user_minima)
+        users = _Nodes("user", edges, scope, user_minimum)
         remaining = users.link(edges, users.kept)
         if not fits_broadcast(users.kept):
             # These rows are read twice, and joining them again would mean another shuffle.
             remaining = measured(remaining, expected_rows=users.kept_edges).frame
-        items = _Nodes("item", remaining, ["level", *scope], self._item_minima)
-        graph = measured(items.link(remaining, items.table).drop("level", *scope), expected_rows=users.kept_edges)
+        items = _Nodes("item", remaining, scope, self._item_minimum)
+        graph = measured(items.link(remaining, items.table).drop(*scope), expected_rows=users.kept_edges)
 
         self._nodes = {"user": users, "item": items}
         self._cascade = Cascade(graph, users.kept, None if max_iterations is None else max_iterations - 1)
@@ -88,27 +84,26 @@ class Core:
     def of(cls, edges: DataFrame, settings: PreprocessSettings, scope: Sequence[str] = ()) -> "Core":
         """The core for the minima and the iteration limit of ``settings``."""
         minima = (settings.min_interactions_per_user, settings.min_interactions_per_item)
-        return cls(edges, [minima], settings.max_iterations, scope)
+        return cls(edges, minima, settings.max_iterations, scope)
 
     @property
     def rows_left(self) -> int:
-        """The number of surviving edges, known without another pass. For a single level."""
-        [item_minimum] = self._item_minima
-        return self._nodes["item"].kept_edges - self._cascade.dropped_edges(item_minimum)
+        """The number of surviving edges, known without another pass."""
+        return self._nodes["item"].kept_edges - self._cascade.dropped_edges(self._item_minimum)
 
     def members(self, side: str) -> Measured:
-        """The level, scope and id of the users or items that no step removed."""
+        """The scope and id of the users or items that no step removed."""
         kept = self._nodes[side].kept
         return replace(kept, frame=self._cascade.survivors(side, kept.frame).drop("node", "slack"))
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every ``level`` at which both its user and its item remain."""
+        """The rows whose user and item both remain."""
         users, items = self._nodes.values()
         with_user = lookup(rows, self.members("user"), users.keys, "inner", hot=users.hot)
         return lookup(with_user, self.members("item"), items.keys, "semi", hot=items.hot)
 
     def with_drop_step(self, rows: DataFrame) -> DataFrame:
-        """Add ``step``: the one that dropped the row, null for a survivor. For a single level without scope."""
+        """Add ``step``: the one that dropped the row, null for a survivor. For a core without scope."""
         mentions = self._cascade.removal_steps()
         for step, (side, key) in enumerate(SIDES.items(), start=1):
             columns = (f"'{side}' AS side", "node", f"{key} AS id", f"IF(slack < 0, {step}, NULL) AS step")
@@ -133,14 +128,14 @@ def filter_interactions(
     total, rated = reviews.selectExpr("count(*)", f"count_if({in_range})").first()
     for stage, left in (("the rating filter", rated), ("pruning", core.rows_left)):
         log.info("After %s: %d of %d reviews (%.1f%%)", stage, left, total, 100 * left / max(total, 1))
-    return core.keep(reviews.where(in_range)).drop("level")
+    return core.keep(reviews.where(in_range))
 
 
 def pruning_trace(reviews: DataFrame, settings: PreprocessSettings = PreprocessSettings()) -> DataFrame:
     """What each iteration of :func:`filter_interactions` drops and leaves, up to the first idle one."""
     edges = reviews.where(rating_between(settings.min_rating, settings.max_rating)).select(*PAIR)
     never = 2 * settings.max_iterations + 1
-    timed = measured(Core.of(edges, settings).with_drop_step(edges).fillna({"step": never}))
+    timed = measured(Core.of(edges, settings).with_drop_step(edges).fillna({"step": never}), columnar=True)
 
     # How many rows, users and items end in each step. An id lasts as long as its last row does.
     ids = aggregate(by_side(timed.frame, "step"), ["side", "id"], step="max(step)").selectExpr("side AS kind", "step")
@@ -156,14 +151,3 @@ def pruning_trace(reviews: DataFrame, settings: PreprocessSettings = PreprocessS
         converged = not any(dropped)
         trace.append((len(trace) + 1, *dropped, *left, converged))
     return report_frame(reviews.sparkSession, trace, _TRACE_SCHEMA)
-
-
-def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """Size, sparsity and retention of the fully pruned core of the distinct ``pairs``, per threshold."""
-    edges = measured(pairs.select(*PAIR).distinct())
-    cores = Core(edges.frame, [(k, k) for k in thresholds], max_iterations=None).keep(edges.frame)
-    sizes = density(cores, ["level"]).select("level", "total_interactions", "unique_users", "unique_items", "sparsity")
-    found = {level: figures for level, *figures in sizes.collect()}
-    rows = [(k, *found.get(level, (0, 0, 0, None))) for level, k in enumerate(thresholds)]
-    report = report_frame(pairs.sparkSession, rows, "k int, pairs bigint, users bigint, items bigint, sparsity double")
-    return derive(report, retention=f"try_divide(pairs, {edges.rows})")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,13 @@ from reviewmart.operators.joins import lookup
 _PARTITION_STRIDE = 1 << 33
 
 
+class Chain(NamedTuple):
+    """Rows in one sequence, and its last number."""
+
+    frame: DataFrame
+    last: int
+
+
 def numbered(frame: DataFrame, order: Sequence[str], name: str, parts: Mapping[str, str] | None = None) -> Measured:
     """Add the column ``name``: each row's position from 0, without gaps, when sorted by ``order``.
 
@@ -22,7 +30,7 @@ def numbered(frame: DataFrame, order: Sequence[str], name: str, parts: Mapping[s
     shifts those numbers into place. ``order`` should tell rows apart, so that ranges are even.
     """
     in_order = derive(frame.orderBy(*order), **{name: "monotonically_increasing_id()"})
-    placed = measured(in_order, parts, last=f"max({name})")
+    placed = measured(in_order, parts, columnar=True, last=f"max({name})")
     if placed.figures["last"] in (None, placed.rows - 1):
         # All rows came to lie in the first partition, where the numbers are right as they are.
         return placed
@@ -34,7 +42,7 @@ def numbered(frame: DataFrame, order: Sequence[str], name: str, parts: Mapping[s
     return replace(placed, frame=derive(placed.frame, **{name: f"{start} + {name} % {_PARTITION_STRIDE}"}))
 
 
-def chained(frame: DataFrame, blocks: Sequence[str], place: str, name: str) -> DataFrame:
+def chained(frame: DataFrame, blocks: Sequence[str], place: str, name: str) -> Chain:
     """Turn ``place``, which is unique only within a block, into one sequence ``name`` from 1.
 
     Blocks are files or splits of files, laid end to end in sorted order. Only one summary row per
@@ -42,8 +50,9 @@ def chained(frame: DataFrame, blocks: Sequence[str], place: str, name: str) -> D
     """
     spans = aggregate(frame, blocks, low=f"min({place})", high=f"max({place})")
     shift = f"sum(high - low + 1) OVER (ORDER BY {', '.join(blocks)}) - high AS _shift"
-    shifted = lookup(frame, measured(spans.selectExpr(*blocks, shift)), blocks, "inner")
-    return derive(shifted, **{name: f"{place} + _shift"}).drop("_shift")
+    shifts = measured(spans.selectExpr(*blocks, "high", shift), last="coalesce(max(high + _shift), 0)")
+    shifted = lookup(frame, shifts.select(*blocks, "_shift"), blocks, "inner")
+    return Chain(derive(shifted, **{name: f"{place} + _shift"}).drop("_shift"), shifts.figures["last"])
 
 
 def with_review_ids(reviews: DataFrame) -> DataFrame:
@@ -54,5 +63,5 @@ def with_review_ids(reviews: DataFrame) -> DataFrame:
     if "review_id" in reviews.columns:
         return reviews
     if {"category", "line_id"} <= set(reviews.columns):
-        return chained(reviews, ["category"], "line_id", "review_id")
+        return chained(reviews, ["category"], "line_id", "review_id").frame
     return measured(derive(reviews, review_id="monotonically_increasing_id()")).frame

@@ -52,7 +52,7 @@ def sample_per_category(
     if not bands.figures["capped"]:
         return frame
     for category, total in bands.figures["capped"]:
-        log.info("Sampled %s from %d rows down to %d", category, total, size)
+        log.warning("Sampled %s from %d rows down to %d", category, total, size)
 
     candidates = lookup(banded, bands.select(*band, "_room"), band, "inner", null_safe=True)
     place = f"row_number() OVER (PARTITION BY category, _band ORDER BY _draw, {', '.join(identity)})"

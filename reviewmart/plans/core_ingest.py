@@ -16,12 +16,12 @@ from reviewmart.schemas import CORE_FIELDS, TABLES, ddl
 from reviewmart.sources.category_files import CategoryFiles
 from reviewmart.sources.failures import each_readable
 from reviewmart.sources.files import Location
-from reviewmart.sources.tables import ROW_IDENTITY, with_row_identity
+from reviewmart.sources.tables import ROW_IDENTITY, read_identified
 
 log = logging.getLogger(__name__)
 
-DEFAULT_MAX_PER_CATEGORY = 200_000
-COMBINED_NAME = "combined_5core.parquet"
+COMBINED = "combined"
+COMBINED_NAME = f"{COMBINED}_5core.parquet"
 
 _SPLITS = ("train", "valid", "test")
 _STORED_FIELDS = {"category": "string", **CORE_FIELDS, "timestamp": "bigint"}
@@ -57,7 +57,7 @@ def ingest_core(
     splits: DataFrame,
     categories: Sequence[str],
     output: Location,
-    max_per_category: int | None = DEFAULT_MAX_PER_CATEGORY,
+    max_per_category: int | None = None,
     combine: bool = False,
 ) -> CoreIngest:
     """Unite each category's splits into ``<category>_5core.parquet``, or all into one combined table.
@@ -88,7 +88,7 @@ def ingest_core(
 def _read_declared(file: Location) -> DataFrame:
     """The declared columns as strings. A file may store some of them as numbers, or lack them."""
     stored = dict(file.read().dtypes)
-    rows = with_row_identity(file.read(ddl({name: stored.get(name, kind) for name, kind in CORE_FIELDS.items()})))
+    rows = read_identified(file, ddl({name: stored.get(name, kind) for name, kind in CORE_FIELDS.items()}))
     return derive(rows, **{name: f"CAST({name} AS {kind})" for name, kind in CORE_FIELDS.items()})
 
 

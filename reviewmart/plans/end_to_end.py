@@ -1,4 +1,4 @@
-"""From the raw export to stored training splits, as one job that can be stopped and restarted."""
+"""From the raw export to stored training data, as jobs that can be stopped and restarted."""
 
 import json
 import logging
@@ -10,13 +10,16 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from reviewmart.config import JobConfig
+from reviewmart.operators.cleaning import harmonise
 from reviewmart.operators.splits import temporal_split
+from reviewmart.plans import training_data
+from reviewmart.plans.core_ingest import ingest_core, read_core_splits
 from reviewmart.plans.preprocessing import TABLE_NAME, Preprocessing, publish_table, write_splits
 from reviewmart.plans.raw_ingest import ingest_raw
 from reviewmart.sources.export import Export, FolderExport
 from reviewmart.sources.files import Location
-from reviewmart.sources.landing import read_landed, warn_about_findings
-from reviewmart.sources.tables import ROW_IDENTITY, with_row_identity
+from reviewmart.sources.landing import read_landed
+from reviewmart.sources.tables import ROW_IDENTITY, read_identified
 
 log = logging.getLogger(__name__)
 
@@ -32,15 +35,14 @@ def build_training_splits(config: JobConfig, output: Location, export: Export |
     landed, preprocessed, settings = output / "landed", output / "preprocessed", config.preprocessing
 
     def land(folder: Location) -> None:
-        ingest_raw(export or FolderExport(output.spark, config.source), config.categories, folder)
-        warn_about_findings(read_landed(folder, "reviews"), "reviews")
+        ingest_raw(export or FolderExport(output.spark, config.source), config.categories, folder, validate=True)
 
     def preprocess(folder: Location) -> None:
         reviews = read_landed(landed, "reviews").withColumnRenamed("line_id", "review_id")
         publish_table(Preprocessing(reviews, read_landed(landed, "meta"), settings), folder)
 
     def split(folder: Location) -> None:
-        table = with_row_identity((preprocessed / TABLE_NAME).read())
+        table = read_identified(preprocessed / TABLE_NAME)
         cut = temporal_split(table, settings.train_split, settings.val_split, ["review_id", *ROW_IDENTITY])
         write_splits(replace(cut, frame=cut.frame.drop(*ROW_IDENTITY)), folder)
 
@@ -50,8 +52,35 @@ def build_training_splits(config: JobConfig, output: Location, export: Export |
     return (output / "splits").read()
 
 
+def build_combined_interactions(
+    config: JobConfig, output: Location, export: Export | None = None, core_splits: DataFrame | None = None
+) -> DataFrame:
+    """Fill the folders ``landed`` and ``combined`` of ``output``; return the stored, indexed interactions.
+
+    Reviews, metadata and core rows are landed per category, and a category's core rows replace its
+    reviews. Nothing is capped, and undeclared review fields are kept in ``further_fields``. Stages are
+    reused as in :func:`build_training_splits`.
+    """
+    spark, landed = output.spark, output / "landed"
+
+    def land(folder: Location) -> None:
+        ingest_raw(export or FolderExport(spark, config.source), config.categories, folder, keep_further=True)
+        if config.core_categories:
+            splits = core_splits or read_core_splits(Location(spark, config.core_source), config.core_categories)
+            ingest_core(splits, config.core_categories, folder)
+
+    def combine(folder: Location) -> None:
+        nothing = harmonise(read_landed(landed, "reviews", []).drop("line_id"))
+        training_data.prepare(training_data.read_category_folder(landed) if landed.names() else nothing, folder)
+
+    sources = [config.source, sorted(config.categories), config.core_source, sorted(config.core_categories)]
+    _run_stage(output, "combined", combine, upstream=_run_stage(output, "landed", land, sources=sources))
+    return (output / "combined" / training_data.TABLE_NAME).read()
+
+
 def _run_stage(output: Location, name: str, build: Callable[[Location], None], **inputs: Any) -> str:
     """Build and publish a stage's folder unless its receipt shows the same inputs. Returns its build id."""
+    output.finish_publishing()
     stored = output / name / _RECEIPT
     receipt = json.loads(stored.read_text()) if stored.exists() else {}
     if receipt.get("inputs") == inputs:

@@ -63,7 +63,7 @@ def sample_statistics(
 
 
 def export_statistics(loader: CategoryLoader, categories: Sequence[str] | None = None) -> DataFrame:
-    """:func:`sample_statistics` straight from the export, by default for the first five configured categories."""
-    categories = loader.categories[:5] if categories is None else categories
+    """:func:`sample_statistics` straight from the export, by default for all configured categories."""
+    categories = loader.categories if categories is None else categories
     loaded = loader.load(categories)
     return sample_statistics(loaded.frame, categories, identity=["line_id"], failures=loaded.failures)

@@ -18,20 +18,29 @@ _WORST_FIRST = ("missing", "broken", "ok")
 
 
 def ingest_raw(
-    export: Export, categories: Sequence[str], output: Location, sample_size: int | None = None
+    export: Export,
+    categories: Sequence[str],
+    output: Location,
+    sample_size: int | None = None,
+    *,
+    validate: bool = False,
+    keep_further: bool = False,
 ) -> DataFrame:
     """Write ``<category>_reviews.parquet`` and ``<category>_meta.parquet``, and report on each category.
 
     A category is written only if both its files are there and neither has a broken line; its
     failure does not touch the others. ``sample_size`` caps the reviews, never the metadata.
+    ``validate`` logs the reviews' quality findings, and ``keep_further`` stores their undeclared fields.
     """
     categories = list(dict.fromkeys(categories))
     with output.publishing() as staging:
-        reviews = Landing(export, "reviews", categories, staging)
+        reviews = Landing(export, "reviews", categories, staging, keep_further)
         metadata = Landing(export, "meta", categories, staging)
         status = {name: min(reviews.status(name), metadata.status(name), key=_WORST_FIRST.index) for name in categories}
         good = [name for name in categories if status[name] == "ok"]
         metadata.keep(good)
+        if validate:
+            reviews.warn_about_findings(good)
         if sample_size:
             sample = sample_per_category(reviews.rows(good), sample_size, ["line_id"])
             CategoryFiles(staging, "reviews").write(sample, good)

@@ -3,43 +3,61 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewmart.operators.checkpoints import measured
 from reviewmart.operators.cleaning import harmonise
+from reviewmart.operators.frames import leading_with, united
 from reviewmart.operators.ids import attach, id_mappings
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.sampling import DEFAULT_SEED, sample_per_category
 from reviewmart.operators.statistics import training_summary
+from reviewmart.plans.core_ingest import COMBINED
 from reviewmart.plans.mappings import MappingStore
 from reviewmart.schemas import REVIEW_FIELDS
-from reviewmart.sources.category_files import CategoryFiles, read_labelled
+from reviewmart.sources.category_files import CategoryFiles, read_labelled, rows_per_category
 from reviewmart.sources.files import Location
-from reviewmart.sources.tables import ROW_IDENTITY
+from reviewmart.sources.tables import ROW_IDENTITY, read_identified
 
 log = logging.getLogger(__name__)
 
-DEFAULT_MAX_PER_CATEGORY = 100_000
+# The usual cap, with which no category dominates training.
+BALANCED_ROWS = 100_000
 TABLE_NAME = "combined_interactions.parquet"
 
 
 def read_category_folder(folder: Location) -> DataFrame:
-    """Harmonise all review and core tables of a folder. A category's core table replaces its reviews."""
-    tables = CategoryFiles(folder, "reviews").found() | CategoryFiles(folder, "5core").found()
-    if not tables:
+    """Harmonise all review and core tables of a folder, keeping their further columns.
+
+    A category's core rows replace its reviews. They are those of its own core table, or else its rows of
+    the combined one.
+    """
+    review_files, cores = CategoryFiles(folder, "reviews"), CategoryFiles(folder, "5core").found()
+    parts, replaced = [], set()
+    if COMBINED in cores and "category" in cores[COMBINED].read().columns:
+        combined = read_identified(cores.pop(COMBINED))
+        parts, replaced = [combined.where(~F.col("category").isin(list(cores)))], set(rows_per_category(combined))
+    parts += [read_labelled(category, table) for category, table in cores.items()]
+    for category, table in review_files.found().items():
+        if category not in cores and category not in replaced:
+            absent_texts = {"title", "text"}.intersection(review_files.absent_fields(category))
+            parts.append(read_labelled(category, table).drop(*absent_texts))
+    if not parts:
         raise FileNotFoundError(f"No <category>_reviews.parquet or <category>_5core.parquet in {folder}")
-    return read_labelled(tables, _conform)
+    return united([_conform(rows) for rows in parts])
 
 
 def combine_tables(reviews: DataFrame, core: DataFrame) -> DataFrame:
-    """:func:`read_category_folder` for two tables that hold all categories and carry a row identity."""
+    """The declared fields of :func:`read_category_folder`, from two tables of all categories with a row identity."""
     core_categories = measured(core.select("category").distinct())
-    return _conform(core).unionByName(_conform(lookup(reviews, core_categories, ["category"], "anti")))
+    parts = [core, lookup(reviews, core_categories, ["category"], "anti")]
+    return united([_conform(rows).select("category", *REVIEW_FIELDS, *ROW_IDENTITY) for rows in parts])
 
 
 def prepare(
     interactions: DataFrame,
     output: Location,
-    max_per_category: int | None = DEFAULT_MAX_PER_CATEGORY,
+    max_per_category: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Balance the categories, index users and items, and store the table together with its mappings.
@@ -48,7 +66,7 @@ def prepare(
     """
     drawn = sample_per_category(interactions, max_per_category, ROW_IDENTITY, seed)
     # A draw is read several times below, and is much cheaper to store than to repeat.
-    kept = (drawn if drawn is interactions else measured(drawn).frame).drop(*ROW_IDENTITY)
+    kept = (drawn if drawn is interactions else measured(drawn, columnar=True).frame).drop(*ROW_IDENTITY)
     mappings = id_mappings(kept)
     indexed = attach(kept, mappings, {"idx": "{side}_idx"})
     with output.publishing() as staging:
@@ -60,4 +78,5 @@ def prepare(
 
 
 def _conform(rows: DataFrame) -> DataFrame:
-    return harmonise(rows).select("category", *REVIEW_FIELDS, *ROW_IDENTITY)
+    """The declared fields, then all others but those that only say where in its source a row was."""
+    return leading_with(harmonise(rows).drop("review_id", "line_id", "split"), "category", *REVIEW_FIELDS)

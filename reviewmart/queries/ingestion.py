@@ -2,16 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmart.config import JobConfig
 from reviewmart.operators.cleaning import coerce_numbers
-from reviewmart.operators.frames import report_frame
+from reviewmart.operators.frames import derive, report_frame
 from reviewmart.operators.statistics import training_summary
 from reviewmart.plans.core_ingest import CoreIngest, ingest_core
+from reviewmart.plans.end_to_end import build_combined_interactions
 from reviewmart.plans.raw_ingest import ingest_raw
-from reviewmart.plans.training_data import combine_tables, prepare
+from reviewmart.plans.training_data import BALANCED_ROWS, combine_tables, prepare
+from reviewmart.schemas import TABLES, ddl
 from reviewmart.sources.export import TableExport, available_categories
 from reviewmart.sources.files import new_folder
+from reviewmart.sources.json_lines import if_fitting
+from reviewmart.sources.landing import FURTHER_FIELDS
 from reviewmart.sources.loader import CategoryLoader
-from reviewmart.sources.tables import configured_categories, read_table, with_row_identity
+from reviewmart.sources.tables import configured_categories, read_identified, read_table, table_location
+
+_FURTHER_COLUMNS = {"votes": "bigint", "images": "array<struct<title: string, url: string>>"}
 
 
 def ingest_raw_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +61,26 @@ def coerce_core_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All core rows and the reviews of the other categories, harmonised, indexed and stored."""
-    return prepare(_combined(spark, data_dir), new_folder(spark, "training-data"), max_per_category=None)
+    return prepare(_combined(spark, data_dir), new_folder(spark, "training-data"))
 
 
 def prepare_balanced_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table with every category sampled down to 100,000 rows, so that none dominates."""
-    return prepare(_combined(spark, data_dir), new_folder(spark, "training-data"))
+    return prepare(_combined(spark, data_dir), new_folder(spark, "training-data"), BALANCED_ROWS)
+
+
+def source_to_combined_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the export and the core files to the indexed interactions, with the reviews' votes and images."""
+    config = JobConfig(
+        source=data_dir,
+        categories=tuple(configured_categories(spark, data_dir)),
+        core_categories=tuple(configured_categories(spark, data_dir, core_only=True)),
+    )
+    splits = read_table(spark, data_dir, "core_interactions")
+    table = build_combined_interactions(config, new_folder(spark, "interactions"), _export(spark, data_dir), splits)
+    further = FURTHER_FIELDS if FURTHER_FIELDS in table.columns else "map('', '')"
+    typed = {name: if_fitting(f"{further}['{name}']", kind) for name, kind in _FURTHER_COLUMNS.items()}
+    return derive(table, **typed).drop(FURTHER_FIELDS)
 
 
 def training_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +99,12 @@ def _loader(spark: SparkSession, data_dir: str) -> CategoryLoader:
 def _ingest_selected_core(spark: SparkSession, data_dir: str, combine: bool) -> CoreIngest:
     selected = configured_categories(spark, data_dir, core_only=True)
     splits = read_table(spark, data_dir, "core_interactions")
-    return ingest_core(splits, selected, new_folder(spark, "core"), max_per_category=None, combine=combine)
+    return ingest_core(splits, selected, new_folder(spark, "core"), combine=combine)
 
 
 def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews, core = (with_row_identity(read_table(spark, data_dir, name)) for name in ("reviews", "core_interactions"))
+    reviews, core = (
+        read_identified(table_location(spark, data_dir, name), ddl(TABLES[name]))
+        for name in ("reviews", "core_interactions")
+    )
     return combine_tables(reviews, core)

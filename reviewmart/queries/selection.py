@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.functions.values import HAS_IDS, VALID_RATING
 from reviewmart.operators.features import with_datetime
-from reviewmart.operators.kcore import filter_interactions, pruning_trace, threshold_sweep
+from reviewmart.operators.kcore import filter_interactions, pruning_trace
 from reviewmart.operators.sampling import sample_per_category
 from reviewmart.operators.splits import cold_start_report, stratified_split, temporal_split
+from reviewmart.operators.sweep import threshold_sweep
 from reviewmart.schemas import PAIR
 from reviewmart.sources.tables import read_table
 

@@ -3,23 +3,26 @@
 The kinds are "reviews", "meta" and "5core". A table may be a single file or a folder of parts.
 """
 
+import json
 import re
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.frames import report_frame, require_columns
+from reviewmart.operators.frames import derive, leading_with, report_frame, require_columns, united
 from reviewmart.operators.numbering import chained
 from reviewmart.schemas import META_FIELDS, REVIEW_FIELDS
 from reviewmart.sources.files import SUCCESS_MARKER, Location
-from reviewmart.sources.tables import ROW_IDENTITY, with_row_identity
+from reviewmart.sources.tables import ROW_IDENTITY, read_identified
 
 # What would hide a table from Spark or lead out of the folder, and the escape character itself.
 _UNSAFE_IN_NAME = re.compile(r"^[_.]|[%/:\\\x00-\x1f]")
+_ABSENT_FIELDS = "_absent_fields.json"
+# The row numbers that pandas stores with a table unless it is told not to.
+_PANDAS_INDEX = "__index_level_0__"
 
 
 class CategoryFiles:
@@ -64,35 +67,53 @@ class CategoryFiles:
                     written.write(frame.limit(0))
                 written.move_to(self.location(category))
 
+    def note_absent_fields(self, category: str, fields: Sequence[str]) -> None:
+        """Record the columns that the category's table has only for its schema's sake: its source had none."""
+        (self.location(category) / _ABSENT_FIELDS).write_text(json.dumps(list(fields)))
 
-def read_labelled(tables: Mapping[str, Location], conform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Unite tables of any origin, each labelled with its category, given a row identity and conformed."""
-    labelled = (with_row_identity(table.read()).withColumn("category", F.lit(name)) for name, table in tables.items())
-    return reduce(DataFrame.unionByName, map(conform, labelled))
+    def absent_fields(self, category: str) -> list[str]:
+        """What :meth:`note_absent_fields` recorded, if anything."""
+        note = self.location(category) / _ABSENT_FIELDS
+        return json.loads(note.read_text()) if note.exists() else []
+
+
+def read_labelled(category: str, table: Location) -> DataFrame:
+    """A table of any origin with all its columns, labelled with its category and given a row identity."""
+    return read_identified(table).drop(_PANDAS_INDEX).withColumn("category", F.lit(category))
 
 
 def read_reviews(folder: Location, required: Sequence[str] = ()) -> DataFrame:
-    """All review tables of a folder, with a ``review_id`` in order of category and of arrival within it."""
+    """All review tables of a folder, with the declared fields typed and any further columns as they are.
+
+    A ``review_id`` that a table has is kept. The other tables are numbered on from the largest one, in
+    order of category and of arrival within it.
+    """
     tables = CategoryFiles(folder, "reviews").found()
     if not tables:
         raise FileNotFoundError(f"No <category>_reviews.parquet in {folder}")
-
-    def conform(rows: DataFrame) -> DataFrame:
+    numbered, unnumbered = [], []
+    for category, table in tables.items():
+        rows = read_labelled(category, table)
         require_columns(rows, required)
-        numbers = [name for name in ("review_id", "line_id") if name in rows.columns]
-        arrival = ("'' AS _file", f"{numbers[0]} AS _row") if numbers else ROW_IDENTITY
-        return rows.selectExpr("category", *_as_declared(rows, REVIEW_FIELDS), *arrival)
-
-    reviews = chained(read_labelled(tables, conform), ["category", "_file"], "_row", "review_id")
-    return reviews.select("review_id", "category", *REVIEW_FIELDS)
+        rows = _as_declared(rows, REVIEW_FIELDS)
+        if "review_id" in rows.columns:
+            numbered.append(rows)
+        elif "line_id" in rows.columns:
+            unnumbered.append(derive(rows, _file="''", _row="line_id").drop("line_id"))
+        else:
+            unnumbered.append(rows)
+    if unnumbered:
+        taken = united(numbered).selectExpr("max(try_cast(review_id AS BIGINT))").first()[0] if numbered else 0
+        in_order = chained(united(unnumbered), ["category", "_file"], "_row", "review_id").frame
+        numbered.append(derive(in_order, review_id=f"review_id + {taken or 0}"))
+    return leading_with(united(numbered).drop(*ROW_IDENTITY), "review_id", "category", *REVIEW_FIELDS)
 
 
 def read_metadata(folder: Location) -> DataFrame | None:
-    """All metadata tables of a folder, or ``None`` if it has none."""
+    """The declared fields of all metadata tables of a folder, or ``None`` if it has none."""
     tables = CategoryFiles(folder, "meta").found()
-    if not tables:
-        return None
-    return read_labelled(tables, lambda rows: rows.selectExpr("category", *_as_declared(rows, META_FIELDS)))
+    typed = [_as_declared(read_labelled(*table), META_FIELDS) for table in tables.items()]
+    return united([rows.select("category", *META_FIELDS) for rows in typed]) if typed else None
 
 
 def rows_per_category(frame: DataFrame) -> Counter[str]:
@@ -100,6 +121,6 @@ def rows_per_category(frame: DataFrame) -> Counter[str]:
     return Counter(dict(frame.groupBy("category").count().collect()))
 
 
-def _as_declared(rows: DataFrame, fields: Mapping[str, str]) -> list[str]:
-    present = rows.columns
-    return [f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in fields.items()]
+def _as_declared(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    values = {name: name if name in rows.columns else "NULL" for name in fields}
+    return derive(rows, **{name: f"try_cast({values[name]} AS {kind})" for name, kind in fields.items()})

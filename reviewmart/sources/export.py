@@ -1,6 +1,7 @@
 """The raw export: JSON-lines files ``raw_review_<category>.jsonl`` and ``raw_meta_<category>.jsonl``."""
 
 import logging
+import math
 import re
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -9,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.operators.checkpoints import measured
+from reviewmart.operators.checkpoints import pinned
 from reviewmart.operators.frames import derive
 from reviewmart.operators.numbering import chained
 from reviewmart.sources.failures import STORAGE_ERRORS
@@ -21,6 +22,7 @@ PREFIXES = {"reviews": "raw_review_", "meta": "raw_meta_"}
 
 _EXTENSION = ".jsonl"
 _COMPRESSED = ".gz"
+_LINES_PER_TASK = 250_000
 
 
 class Export(Protocol):
@@ -28,7 +30,7 @@ class Export(Protocol):
 
     @property
     def file_names(self) -> Sequence[str]:
-        """The names of all files."""
+        """The names of all review and metadata files, and possibly of others."""
 
     def lines(self, file_names: Sequence[str]) -> DataFrame:
         """``line_id``, ``file_name`` and ``line`` for every line of the named files."""
@@ -49,16 +51,24 @@ class FolderExport:
         return list(self._stored_names)
 
     def lines(self, file_names: Sequence[str]) -> DataFrame:
-        """Lines are numbered in order of file name and position, however Spark splits the files."""
-        scans = (
+        """Lines are numbered in order of file name and position, however Spark splits the files.
+
+        A first pass only counts the lines of each split. One task has to unpack a gzipped file, so
+        if there is any, the lines are then dealt out in stretches for many tasks to parse.
+        """
+        scans = [
             self._folder.spark.read.text((self._folder / self._stored_names[name]).pattern)
-            .selectExpr("value AS line", "_metadata.file_name AS part", "_metadata.file_block_start AS start")
+            .selectExpr("binary(value) AS line", "_metadata.file_path AS part", "_metadata.file_block_start AS start")
             .withColumn("file_name", F.lit(name))
             for name in file_names
-        )
-        placed = measured(reduce(DataFrame.union, scans).withColumn("place", F.monotonically_increasing_id()))
-        in_order = chained(placed.frame, ["file_name", "part", "start"], "place", "line_id")
-        return in_order.select("line_id", "file_name", "line")
+        ]
+        placed = pinned(reduce(DataFrame.union, scans).withColumn("place", F.monotonically_increasing_id()))
+        in_order, count = chained(placed, ["file_name", "part", "start"], "place", "line_id")
+        lines = in_order.selectExpr("line_id", "file_name", "string(line) AS line")
+        if not count or not any(path.endswith(_COMPRESSED) for scan in scans for path in scan.inputFiles()):
+            return lines
+        tasks = max(self._folder.spark.sparkContext.defaultParallelism, math.ceil(count / _LINES_PER_TASK))
+        return lines.repartitionById(tasks, F.expr(f"int((line_id - 1) DIV {math.ceil(count / tasks)})"))
 
 
 class TableExport:
@@ -69,7 +79,8 @@ class TableExport:
 
     @cached_property
     def file_names(self) -> Sequence[str]:
-        return sorted(row.file_name for row in self._lines.select("file_name").distinct().collect())
+        names = self._lines.select("file_name").where(F.col("file_name").rlike("|".join(map(_name_pattern, PREFIXES))))
+        return sorted(row.file_name for row in names.distinct().collect())
 
     def lines(self, file_names: Sequence[str]) -> DataFrame:
         return self._lines.where(F.col("file_name").isin(list(file_names)))

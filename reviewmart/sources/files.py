@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 REPLACED_FOLDER = "_replaced"
 SUCCESS_MARKER = "_SUCCESS"
 
+_COMMITTED_PREFIX = "_committed-"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
 
 
@@ -45,6 +46,11 @@ class Location:
         """The path for Spark's readers, which would take its special characters for wildcards."""
         return _GLOB_CHARACTER.sub(r"\\\g<0>", self.path)
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._system.makeQualified(self._handle).depth()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -56,8 +62,7 @@ class Location:
         """The sorted names in this folder, without the hidden ones that start with "_" or "."."""
         if not self.exists():
             raise FileNotFoundError(self.path)
-        names = (status.getPath().getName() for status in self._system.listStatus(self._handle))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return [name for name in self._all_names() if not name.startswith(("_", "."))]
 
     def written_at(self) -> datetime | None:
         """When this table, a file or a folder of parts, was completed; ``None`` if it never was."""
@@ -114,16 +119,32 @@ class Location:
     def publishing(self) -> Iterator["Location"]:
         """A :meth:`staging` folder whose visible entries move into this one if the block succeeds.
 
-        Readers thus see an output whole or not at all, and a job that stops leaves earlier outputs
-        as they were. An output that is superseded is never deleted, but kept under ``_replaced``.
+        One rename commits them as a set. All entries that they supersede then move to ``_replaced``
+        before any new one moves in, so outputs of different runs never lie side by side. A job that
+        stops before that rename changes nothing; after it, :meth:`finish_publishing` does the rest.
         """
+        self.finish_publishing()
+        committed = self / f"{_COMMITTED_PREFIX}{uuid.uuid4().hex}"
         with self.staging() as folder:
             yield folder
-            for name in folder.names():
-                target = self / name
-                if target.exists():
-                    target.move_to(self / REPLACED_FOLDER / f"{name}-{uuid.uuid4().hex}")
-                (folder / name).move_to(target)
+            folder.move_to(committed)
+        self.finish_publishing()
+        self._system.delete(committed._handle, True)
+
+    def finish_publishing(self) -> None:
+        """Move the outputs into place that a job has committed here, even if it then stopped."""
+        hidden = self._all_names() if self.exists() else []
+        for committed in (self / name for name in hidden if name.startswith(_COMMITTED_PREFIX)):
+            names = committed.names()
+            for name in names:
+                self.retire(name)
+            for name in names:
+                (committed / name).move_to(self / name)
+
+    def retire(self, name: str) -> None:
+        """Move an entry of this folder, if it exists, to ``_replaced``. Nothing is deleted."""
+        if (self / name).exists():
+            (self / name).move_to(self / REPLACED_FOLDER / f"{name}-{uuid.uuid4().hex}")
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
         """:meth:`publishing` for a single table. Returns the stored rows."""
@@ -131,6 +152,9 @@ class Location:
             (staging / name).write(frame)
         return (self / name).read(frame.schema)
 
+    def _all_names(self) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._handle))
+
     @cached_property
     def _path_class(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reviewmart.functions.values import is_blank
 from reviewmart.operators.frames import aggregate, computed_once, derive
@@ -29,7 +30,8 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Drop blank lines, and add the typed ``fields`` of each ``line`` and its ``problem``, if it is broken.
 
     A line is broken if it is not exactly one JSON object or a value does not fit its field; all its
-    fields are then null. Absent fields are null and unknown ones are ignored.
+    fields are then null. Absent fields are null and unknown ones are ignored. ``has_keys`` says for each
+    field whether the line has it, if only as a JSON null.
     """
     problems = ["WHEN _record IS NULL THEN 'not one JSON object'"]
     for name, kind in fields.items():
@@ -37,7 +39,26 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         problems.append(f"WHEN {json_type} NOT IN {('VOID', *_FITTING[kind])} THEN '{name} is no {kind}'")
     records = _with_record(lines.where(f"NOT {is_blank('line')}"), fields)
     typed = {name: f"IF(problem IS NULL, try_cast(_record.{name} AS {kind}), NULL)" for name, kind in fields.items()}
-    return derive(derive(records, problem=f"CASE {' '.join(problems)} END"), **typed).drop("_record")
+    has_keys = ", ".join(f"_record.{name} IS NOT NULL" for name in fields)
+    judged = derive(records, problem=f"CASE {' '.join(problems)} END", has_keys=f"array({has_keys})")
+    return derive(judged, **typed).drop("_record")
+
+
+def further_fields(fields: Mapping[str, str]) -> str:
+    """SQL for a map from each top-level key of ``line`` that is not among ``fields`` to its value as JSON.
+
+    A nested object that repeats a key is no valid variant. It is kept as a string.
+    """
+    loosely = "transform_values(from_json(line, 'map<string, string>'), (k, v) -> nvl(try_parse_json(v), v::variant))"
+    parsed = f"coalesce(from_json(line, 'map<string, variant>'), {loosely})"
+    unknown = f"map_filter({parsed}, (key, value) -> key NOT IN {tuple(fields)})"
+    return f"transform_values({unknown}, (key, value) -> to_json(value))"
+
+
+def if_fitting(json_text: str, kind: str) -> str:
+    """SQL for the value of a JSON text as the type ``kind``, or null unless all its parts fit that type."""
+    value = f"try_parse_json({json_text})"
+    return f"IF({_fits(value, DataType.fromDDL(kind))}, try_cast({value} AS {kind}), NULL)"
 
 
 def column_check(lines: DataFrame) -> DataFrame:
@@ -58,6 +79,21 @@ def column_check(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fits(value: str, kind: DataType) -> str:
+    """SQL that tests a variant against a type. Nulls fit every type, and unknown keys do not matter."""
+    if isinstance(kind, ArrayType):
+        element = f"element_{len(kind.simpleString())}"
+        each = f"forall(try_cast({value} AS array<variant>), {element} -> {_fits(element, kind.elementType)})"
+        names, parts = ["ARRAY"], [f"coalesce({each}, true)"]
+    elif isinstance(kind, StructType):
+        names = ["OBJECT"]
+        parts = [_fits(f"try_variant_get({value}, '$.{field.name}')", field.dataType) for field in kind]
+    else:
+        names, parts = _FITTING[kind.simpleString()], []
+    json_type = f"regexp_extract(schema_of_variant({value}), '[A-Z]+', 0)"
+    return " AND ".join([f"coalesce({json_type} IN {('VOID', *names)}, true)", *parts])
+
+
 def _with_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``_record``: the still untyped fields of a line that is exactly one object, else null.
 

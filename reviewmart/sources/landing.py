@@ -3,8 +3,10 @@
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from reviewmart.operators.validation import describe_findings, quality_report
 from reviewmart.schemas import FIELDS, REQUIRED_COLUMNS, ddl
@@ -12,10 +14,13 @@ from reviewmart.sources.category_files import CategoryFiles, rows_per_category
 from reviewmart.sources.export import Export, file_name, with_category
 from reviewmart.sources.failures import each_readable
 from reviewmart.sources.files import Location
-from reviewmart.sources.json_lines import parse_lines
+from reviewmart.sources.json_lines import further_fields, parse_lines
 
 log = logging.getLogger(__name__)
 
+# The column for the fields of a line that the schema does not declare: a map from name to JSON text.
+FURTHER_FIELDS = "further_fields"
+
 
 def landed_schema(data_type: str) -> str:
     """The columns of a landed table of "reviews" or "meta"."""
@@ -33,10 +38,14 @@ class Landing:
 
     A file's verdict is only known after its last line, so all rows are written first, and the
     verdicts are counted from what was written. Tables that are kept then move without a copy.
+    With ``keep_further``, they have the column ``FURTHER_FIELDS`` too.
     """
 
-    def __init__(self, export: Export, data_type: str, categories: Sequence[str], staging: Location) -> None:
+    def __init__(
+        self, export: Export, data_type: str, categories: Sequence[str], staging: Location, keep_further: bool = False
+    ) -> None:
         self._data_type = data_type
+        self._keep_further = keep_further
         self._parsed = CategoryFiles(staging / "_parsed", data_type)
         self._kept = CategoryFiles(staging, data_type)
         files = {category: file_name(data_type, category) for category in categories}
@@ -44,10 +53,7 @@ class Landing:
         lines, self._read = each_readable(self._offered, lambda some: export.lines([files[name] for name in some]))
         self.broken_lines: Counter[str] = Counter()
         if self._read:
-            parsed = parse_lines(with_category(lines, data_type), FIELDS[data_type])
-            # A broken line is marked by a null line_id, so that good tables carry no extra column.
-            typed = parsed.selectExpr("IF(problem IS NULL, line_id, NULL) AS line_id", "category", *FIELDS[data_type])
-            self._parsed.write(typed, self._read)
+            self._parse(lines)
             self.broken_lines = rows_per_category(self.rows(self._read).where("line_id IS NULL"))
 
     def status(self, category: str) -> str:
@@ -58,22 +64,32 @@ class Landing:
 
     def rows(self, categories: Sequence[str]) -> DataFrame:
         """The parsed rows of categories that have not been kept yet."""
-        return self._parsed.read(categories, landed_schema(self._data_type))
+        further = f", {FURTHER_FIELDS} map<string, string>" if self._keep_further else ""
+        return self._parsed.read(categories, landed_schema(self._data_type) + further)
+
+    def warn_about_findings(self, categories: Sequence[str]) -> None:
+        """Validate categories that have not been kept yet, and log the findings as warnings."""
+        required = REQUIRED_COLUMNS[self._data_type]
+        for report in sorted(quality_report(self.rows(categories), ["category"]).collect()):
+            absent = sorted(name for name in self._parsed.absent_fields(report.category) if name in required)
+            if found := describe_findings(report, absent):
+                log.warning("Findings in the %s of %s: %s", self._data_type, report.category, "; ".join(found))
 
     def keep(self, categories: Sequence[str]) -> None:
         """Move the categories' tables to the top of the staging folder, from where they get published."""
         for category in categories:
             self._parsed.location(category).move_to(self._kept.location(category))
 
-
-def warn_about_findings(landed: DataFrame, data_type: str) -> dict[str, list[str]]:
-    """Validate landed rows per category, log the findings as warnings and return them.
-
-    Landed tables have all declared columns, so a column counts as missing where it has no value.
-    """
-    required, findings = REQUIRED_COLUMNS[data_type], {}
-    for report in sorted(quality_report(landed, ["category"], count_values=required).collect()):
-        if found := describe_findings(report, sorted(name for name in required if not report[f"{name}_values"])):
-            log.warning("Findings in the %s of %s: %s", data_type, report.category, "; ".join(found))
-            findings[report.category] = found
-    return findings
+    def _parse(self, lines: DataFrame) -> None:
+        fields, seen = FIELDS[self._data_type], Observation()
+        parsed = parse_lines(with_category(lines, self._data_type), fields)
+        # A category has at most one shape for each subset of the few fields.
+        watched = parsed.observe(seen, F.expr("collect_set(struct(category, has_keys)) AS shapes"))
+        further = [f"{further_fields(fields)} AS {FURTHER_FIELDS}"] if self._keep_further else []
+        # A broken line is marked by a null line_id, so that good tables carry no extra column.
+        typed = watched.selectExpr("IF(problem IS NULL, line_id, NULL) AS line_id", "category", *fields, *further)
+        self._parsed.write(typed, self._read)
+        present = {(category, name) for category, keys in seen.get["shapes"] for name in compress(fields, keys)}
+        for category in self._read:
+            if absent := [name for name in fields if (category, name) not in present]:
+                self._parsed.note_absent_fields(category, absent)

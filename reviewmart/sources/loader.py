@@ -1,6 +1,7 @@
 """Loading categories from the export through a cache of Parquet copies."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -12,9 +13,9 @@ from reviewmart.operators.sampling import sample_per_category
 from reviewmart.schemas import FIELDS
 from reviewmart.sources.category_files import CategoryFiles, rows_per_category
 from reviewmart.sources.export import Export, available_categories, listing
-from reviewmart.sources.failures import STORAGE_ERRORS
+from reviewmart.sources.failures import STORAGE_ERRORS, each_readable
 from reviewmart.sources.files import Location, new_folder
-from reviewmart.sources.landing import Landing, read_landed, warn_about_findings
+from reviewmart.sources.landing import Landing, read_landed
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +57,11 @@ class CategoryLoader:
         """Load the "reviews" or "meta" of the categories, by default the configured ones.
 
         A category whose file is absent or has a broken line is reported and left out; its old copy
-        stays but is not served. The cache holds whole tables, and sampling applies to what is served.
+        stays but is not served. A copy that cannot be read counts as stale. The cache holds whole tables,
+        and sampling applies to what is served.
         """
         wanted = list(dict.fromkeys(self.categories if categories is None else categories))
-        hits = [name for name in wanted if use_cache and self._is_fresh(name, data_type)]
+        hits = self._intact([name for name in wanted if use_cache and self._is_fresh(name, data_type)], data_type)
         stale = [name for name in wanted if name not in hits]
         folder, failures = self._reload(stale, data_type, use_cache) if stale else (self.cache_dir, {})
         refreshed = [name for name in stale if name not in failures]
@@ -84,8 +86,7 @@ class CategoryLoader:
         report = []
         for data_type in FIELDS:
             loaded = self.load(data_type=data_type)
-            cached = rows_per_category(read_landed(self.cache_dir, data_type))
-            served = rows_per_category(loaded.frame)
+            cached, served = self._cached_rows(data_type), rows_per_category(loaded.frame)
             report += [(name, data_type, loaded.action(name), served[name], cached[name]) for name in self.categories]
         schema = "category string, data_type string, action string, rows_served bigint, rows_cached bigint"
         return report_frame(self.cache_dir.spark, report, schema)
@@ -98,6 +99,19 @@ class CategoryLoader:
         written_at = CategoryFiles(self.cache_dir, data_type).location(category).written_at()
         return written_at is not None and self.clock() - written_at < self.max_age
 
+    def _intact(self, categories: Sequence[str], data_type: str) -> list[str]:
+        """The categories whose copies can be read to the end."""
+
+        def read_through(some: Sequence[str]) -> None:
+            read_landed(self.cache_dir, data_type, some).write.format("noop").mode("append").save()
+
+        return each_readable(categories, read_through)[1]
+
+    def _cached_rows(self, data_type: str) -> Counter[str]:
+        copies = list(CategoryFiles(self.cache_dir, data_type).found())
+        counts, _ = each_readable(copies, lambda some: rows_per_category(read_landed(self.cache_dir, data_type, some)))
+        return counts or Counter()
+
     def _reload(self, categories: Sequence[str], data_type: str, use_cache: bool) -> tuple[Location, dict[str, str]]:
         """Land the categories in the cache, or elsewhere if it is off or unwritable. Says where, and what failed."""
         if listing(self.export) is None:
@@ -114,6 +128,6 @@ class CategoryLoader:
         with folder.publishing() as staging:
             landing = Landing(self.export, data_type, categories, staging)
             good = [name for name in categories if landing.status(name) == "ok"]
-            warn_about_findings(landing.rows(good), data_type)
+            landing.warn_about_findings(good)
             landing.keep(good)
         return {name: f"its {data_type} file is {landing.status(name)}" for name in categories if name not in good}

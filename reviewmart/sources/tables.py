@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewmart.schemas import TABLES, ddl
 from reviewmart.sources.files import Location
 
-# The columns that :func:`with_row_identity` adds.
+# The columns that :func:`read_identified` adds.
 ROW_IDENTITY = ("_file", "_row")
 
 _MAX_LIST_ROWS = 100_000
@@ -37,9 +37,15 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
-def with_row_identity(scanned: DataFrame) -> DataFrame:
-    """Tell even identical rows of a Parquet scan apart, by their file and their position in it."""
-    return scanned.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+def read_identified(table: Location, schema: str | None = None) -> DataFrame:
+    """A Parquet table in which even identical rows are told apart, by their file and their position in it.
+
+    The file is named by its path from the table on. Partition folders repeat their files' names, and
+    what lies above the table must not matter.
+    """
+    above = f"^[^:/]+:(//[^/]*)?(/[^/]+){{{table.depth - 1}}}/"
+    file = f"regexp_replace(_metadata.file_path, '{above}', '')"
+    return table.read(schema).selectExpr("*", f"{file} AS _file", "_metadata.row_index AS _row")
 
 
 def configured_categories(spark: SparkSession, data_dir: str, core_only: bool = False) -> list[str]:

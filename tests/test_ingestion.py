@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+import logging
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -13,6 +14,7 @@ from reviewmart.config import JobConfig, PreprocessSettings
 from reviewmart.plans import end_to_end
 from reviewmart.plans.core_ingest import ingest_core, read_core_splits
 from reviewmart.plans.mappings import MappingStore
+from reviewmart.plans.preprocessing import Preprocessing
 from reviewmart.plans.profiling import export_statistics, write_profile
 from reviewmart.plans.raw_ingest import ingest_raw
 from reviewmart.plans.training_data import prepare, read_category_folder
@@ -23,7 +25,7 @@ from reviewmart.sources.export import FolderExport, TableExport, available_categ
 from reviewmart.sources.loader import CategoryLoader, LoadError
 from reviewmart.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, only, records, session_settings, table_records
+from tests.support import assert_same_rows, only, records, session_settings, table_records, write_tables
 
 
 def parsed_files(data_dir):
@@ -177,6 +179,14 @@ def test_lines_keep_their_file_order_however_the_file_is_split(spark, export_dir
     assert {row.line_id: row.line for row in lines} == dict(enumerate(in_file, start=1))
 
 
+def test_a_gzipped_file_is_dealt_out_without_being_stored(spark, export_dir):
+    lines = FolderExport(spark, export_dir).lines(["raw_meta_Good.jsonl"])
+    placed = lines.selectExpr("line_id", "spark_partition_id() AS task").collect()
+    assert sorted(row.line_id for row in placed) == list(range(1, 31)) and len({row.task for row in placed}) == 4
+    (export_dir / "raw_meta_Good.jsonl.gz").write_bytes(gzip.compress(b"{}\n" * 30))
+    assert {row.line for row in lines.collect()} == {"{}"}
+
+
 def test_listing_falls_back_on_the_configured_categories(spark, export_dir):
     assert available_categories(FolderExport(spark, export_dir), ["B"]) == ["Good", "Half", "Torn"]
     assert available_categories(FolderExport(spark, export_dir / "nowhere"), ["B", "A"]) == ["A", "B"]
@@ -200,6 +210,39 @@ def test_cache_serves_fresh_copies_and_replaces_stale_ones(loader, export_dir, c
         tomorrow.load_category("Good")
 
 
+def test_a_copy_is_fresh_for_strictly_under_a_day_and_if_dated_in_the_future(loader):
+    loader.load(["Good"])
+    written_at, day = (loader.cache_dir / "Good_reviews.parquet").written_at(), timedelta(hours=24)
+    for age, action in ((-day, "hit"), (day - timedelta(microseconds=1), "hit"), (day, "refreshed")):
+        assert replace(loader, clock=lambda now=written_at + age: now).load(["Good"]).action("Good") == action
+
+
+def test_a_torn_copy_is_reloaded_or_reported_while_the_others_are_served(loader, export_dir, tmp_path):
+    def tear():
+        part = next((tmp_path / "cache" / "Half_reviews.parquet").glob("part-*"))
+        part.write_bytes(part.read_bytes()[:100])
+
+    loader = replace(loader, categories=["Good", "Half"])
+    loader.load()
+    tear()
+    reloaded = loader.load()
+    assert (reloaded.frame.count(), reloaded.hits, reloaded.refreshed) == (400, ["Good"], ["Half"])
+    tear()
+    (export_dir / "raw_review_Half.jsonl").write_text("{")
+    assert loader.refresh().take(2) == [("Good", "reviews", "hit", 200, 200), ("Half", "reviews", "failed", 0, 0)]
+
+
+def test_a_field_that_is_always_null_is_not_missing(loader, export_dir, caplog):
+    (export_dir / "raw_review_Good.jsonl").write_text('{"user_id": "u", "rating": null, "title": null, "text": "x"}')
+    loader.load(["Good"])
+    assert "missing: parent_asin, timestamp\n" in caplog.text
+
+
+def test_statistics_cover_every_configured_category(loader):
+    names = [*"ABCDEF", "Good"]
+    assert sorted(row.category for row in export_statistics(replace(loader, categories=names)).collect()) == names
+
+
 def test_fresh_copies_are_served_while_the_export_is_unreachable(spark, loader, export_dir):
     loader.load()
     loaded = replace(loader, export=FolderExport(spark, export_dir / "nowhere")).load()
@@ -257,6 +300,71 @@ def test_balancing_changes_nothing_below_the_cap(spark, sample_dir):
     )
 
 
+def test_balancing_draws_uniformly_from_a_partitioned_table_above_the_cap(spark, folder, empty_dir, caplog):
+    reviews = spark.range(0, 120_000, numPartitions=1).selectExpr("'A' category", "id timestamp", "id % 10 AS day")
+    (folder / "reviews.parquet").write(reviews, "day")
+    (folder / "core_interactions.parquet").write(read_table(spark, empty_dir, "core_interactions"))
+    drawn = ingestion.prepare_balanced_training_data(spark, str(folder)).toArrow()["timestamp"].to_pylist()
+    assert len(drawn) == len(set(drawn)) == 100_000
+    assert ("reviewmart.operators.sampling", logging.WARNING) in [record[:2] for record in caplog.record_tuples]
+    # The ten folders have one file name, and rows at the same place in them must not share their fate.
+    drawn_at_place = Counter(number // 10 for number in drawn)
+    assert list(drawn_at_place.values()).count(10) / 12_000 == pytest.approx((5 / 6) ** 10, abs=0.02)
+
+
+def test_folder_reviews_keep_their_ids_and_further_columns_and_get_unique_ones(spark, folder):
+    (folder / "A_reviews.parquet").write(spark.sql("SELECT 900L review_id, 'u' user_id, 'x' `odd.name`"))
+    (folder / "B_reviews.parquet").write(spark.sql("SELECT 7L review_id, 'u' user_id, 3 `odd.name`"))
+    (folder / "C d_reviews.parquet").write(spark.range(0, 20, 1, 1).selectExpr("'v' user_id", "id % 2 half"), "half")
+    rows = sorted(read_reviews(folder).select("review_id", "category", "`odd.name`").collect())
+    assert rows == [(7, "B", "3"), (900, "A", "x"), *((number, "C d", None) for number in range(901, 921))]
+
+
+@pytest.mark.parametrize("review_id", ["id DIV 2", "nullif(id, 1)"])
+def test_preprocessing_refuses_reviews_without_an_id_of_their_own(spark, review_id):
+    values = ("string(id) user_id", "'i' parent_asin", "5D rating", "'long enough' text", "0L timestamp")
+    with pytest.raises(ValueError, match="review_id"):
+        Preprocessing(spark.range(4).selectExpr(f"{review_id} review_id", *values)).retention()
+
+
+def test_from_source_to_combined_interactions(spark, data_dir):
+    cores = Counter(row.category for row in ingestion.combine_core_categories(spark, data_dir).collect())
+    lines = {row["line_id"]: brute_force.json_object(row["line"]) for row in table_records(data_dir, "source_lines")}
+    expected = []
+    for category, files in parsed_files(data_dir).items():
+        if category not in cores and all(map(is_intact, files.values())):
+            keys = {key for row in files["reviews"] for key in lines[row["line_id"]]}
+            for row in files["reviews"]:
+                further = {name: lines[row["line_id"]].get(name) for name in ("votes", "images")}
+                row["timestamp"] = None if row["timestamp"] is None else float(row["timestamp"])
+                row["verified_purchase"] = bool(row["verified_purchase"])
+                expected.append(row | further | dict.fromkeys({"title", "text"} - keys, ""))
+
+    result = records(ingestion.source_to_combined_interactions(spark, data_dir))
+    columns = ["category", *FIELDS["reviews"], "votes", "images"]
+    assert_same_rows(only((row for row in result if row["category"] not in cores), columns), only(expected, columns))
+    assert Counter(row["category"] for row in result if row["category"] in cores) == cores
+    codes = sorted({(row["user_id"], row["user_idx"]) for row in result if row["user_id"] is not None})
+    assert [code for _, code in codes] == list(range(len(codes)))
+
+
+def test_further_fields_that_do_not_fit_their_column_are_null(spark, tmp_path):
+    cases = {
+        '"votes": 3, "images": [{"url": "u", "size": 1}, null], "a.b": {}': (3, [(None, "u"), None]),
+        '"votes": "3", "images": [{"title": 1}]': (None, None),
+        '"votes": 2.5, "images": ["u"]': (None, None),
+        '"votes": null, "images": {"url": "u"}': (None, None),
+        '"Votes": 1, "images": [], "twice": 1, "twice": 2': (None, []),
+        '"votes": 4, "inner": {"twice": 1, "twice": 2}': (4, None),
+    }
+    lines = [("raw_review_A.jsonl", f'{{"timestamp": {number}, {case}}}') for number, case in enumerate(cases)]
+    lines.append(("raw_meta_A.jsonl", ""))
+    rows = [{"line_id": number, "file_name": name, "line": line} for number, (name, line) in enumerate(lines)]
+    data_dir = write_tables(tmp_path, {"source_lines": rows, "category_config": [{"category": "A"}]})
+    result = ingestion.source_to_combined_interactions(spark, data_dir).orderBy("timestamp")
+    assert result.select("votes", "images").collect() == list(cases.values())
+
+
 def test_a_folder_without_tables_is_an_error(folder):
     with pytest.raises(FileNotFoundError):
         read_category_folder(folder)

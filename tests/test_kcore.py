@@ -1,11 +1,13 @@
 """Pruning against a plain loop, on graphs that the tests build."""
 
 import random
+import re
 
 import pytest
 
 from reviewmart.config import PreprocessSettings
 from reviewmart.operators.kcore import Core, filter_interactions, pruning_trace
+from reviewmart.operators.sweep import threshold_sweep
 from reviewmart.queries import selection
 from tests import brute_force
 from tests.support import assert_same_rows, table_records
@@ -28,9 +30,9 @@ def test_random_graph(spark, minima, iterations):
     survivors, steps = brute_force.prune(rows, minima, iterations)
 
     frame = spark.createDataFrame(rows, COLUMNS)
-    core = Core(frame, [minima], iterations)
+    core = Core(frame, minima, iterations)
     assert core.rows_left == len(survivors)
-    assert_same_rows(core.keep(frame).drop("level"), survivors)
+    assert_same_rows(core.keep(frame), survivors)
     assert_same_rows(core.with_drop_step(frame), [{**row, "step": steps.get(row["review_id"])} for row in rows])
 
 
@@ -53,6 +55,16 @@ def test_rating_range_applies_first_and_retention_is_reported(spark, caplog):
     assert "rating filter: 3 of 5" in caplog.text and "pruning: 2 of 5" in caplog.text
 
 
+def test_the_sweep_reads_fewer_edges_as_the_graph_shrinks(spark, caplog):
+    caplog.set_level("DEBUG", "reviewmart")
+    path = [(f"u{link // 2 + link % 2}", f"i{link // 2}") for link in range(24)]
+    ring = [("v", "a"), ("v", "b"), ("w", "a"), ("w", "b")]
+    sweep = threshold_sweep(spark.createDataFrame(reviews_of(path + ring), COLUMNS), (2, 1, 3))
+    assert [row[:4] for row in sweep.collect()] == [(2, 4, 2, 2), (1, 28, 15, 14), (3, 0, 0, 0)]
+    read = [int(edges) for edges in re.findall(r"reads (\d+) edges", caplog.text)]
+    assert len(read) > 10 and read == sorted(read, reverse=True) and read[-1] < read[0] / 4
+
+
 def test_threshold_sweep(spark, data_dir):
     rated = (
         row for row in table_records(data_dir, "reviews") if brute_force.has_rating(row) and 1 <= row["rating"] <= 5

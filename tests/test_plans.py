@@ -39,6 +39,7 @@ def test_the_preprocessed_table_shuffles_texts_once_and_by_review(plan):
     explained = plan("preprocess_reviews")
     assert set(re.findall(r"hashpartitioning\((\w+)", explained)) == {"review_id"}
     assert "BatchEvalPython" not in explained and explained.count(") ArrowEvalPython") == 1
+    assert re.search("ReadSchema:.*text_clean", explained) and explained.count("lower(") == 1
 
 
 def test_top_terms_are_cut_before_their_shuffle(plan):
