@@ -1,93 +1,156 @@
-"""Parquet tables that one writer extends by numbered batches, without rewriting what they hold."""
+"""Parquet tables that one writer extends by numbered batches, at a cost in proportion to what these bring."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reviewmart.operators.checkpoints import measured
 from reviewmart.operators.frames import derive, first_per_group, report_frame
 from reviewmart.sources.files import Location
 
 _BATCH_PREFIX = "batch="
+_ROWS_PER_SHARD = 250_000
+# A key hashes to one of this many slots, and a shard is a range of slots.
+_SLOTS = 1 << 16
 
 
 class AppendTable:
-    """Rows in folders ``batch=<number>``. A batch appears by one rename, so whole or not at all."""
+    """Rows in folders ``batch=<number>``. A batch appears by one rename, so whole or not at all.
 
-    def __init__(self, folder: Location, schema: str, partition_by: Sequence[str] = ()) -> None:
+    Batch 0 is the table's start and is never rewritten. Every ``merge_every``-th batch after it takes in
+    those since the last such one, every ``merge_every``-th of these does the same with them, and so on.
+    Both the folders to read and the rewrites of a row thus grow with the logarithm of the history.
+    Batches that were taken in move to ``_replaced``.
+
+    With ``shard_by``, each batch is cut into folders of bounded size by a hash of that column, so that
+    :meth:`read` can skip most of the table.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        *,
+        shard_by: str | None = None,
+        merge_every: int = 16,
+    ) -> None:
         self.folder = folder
         self._schema = schema
         self._partition_by = partition_by
+        self._shard_by = shard_by
+        self._merge_every = merge_every
 
     def batches(self) -> list[int]:
-        """The numbers of the committed batches, ascending."""
-        names = self.folder.names() if self.folder.exists() else []
-        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
+        """The numbers of the batches that together hold the table, ascending."""
+        live = []
+        for batch in reversed(self._listed()):
+            if not live or batch < self._first_within(live[-1]):
+                live.append(batch)
+        return live[::-1]
 
     def require_started(self) -> None:
         """Raise ``FileNotFoundError`` unless the table has its first batch."""
-        if not self.batches():
+        if not self._listed():
             raise FileNotFoundError(f"No table has been started in {self.folder}")
 
     def next_batch(self) -> int:
         """The number after the last committed one."""
-        return max(self.batches(), default=-1) + 1
+        return max(self._listed(), default=-1) + 1
 
     def commit(self, rows: DataFrame, batch: int | None = None) -> bool:
-        """Store ``rows`` as a batch, by default the next one. False if that batch is stored already."""
-        target = self._batch_folder(self.next_batch() if batch is None else batch)
-        if target.exists():
+        """Store ``rows`` as a batch, by default the next one. False if the table has come that far already."""
+        due = self.next_batch()
+        batch = due if batch is None else batch
+        if batch < due:
             return False
+        if taken_in := [earlier for earlier in self.batches() if earlier >= self._first_within(batch)]:
+            earlier, own = derive(self._scan(taken_in), _carried="true"), derive(rows, batch=f"{batch}L")
+            rows = self._merged(own.unionByName(earlier, allowMissingColumns=True)).drop("batch")
         with self.folder.staging() as staging:
-            (staging / "rows").write(rows, *self._partition_by)
-            (staging / "rows").move_to(target)
+            self._write(rows, staging / "rows")
+            (staging / "rows").move_to(self.folder / f"{_BATCH_PREFIX}{batch}")
+        for superseded in set(self._listed()) - set(self.batches()):
+            self.folder.retire(f"{_BATCH_PREFIX}{superseded}")
         return True
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later batches do not show in the returned frame."""
-        return self._scan(self.batches()).drop("batch")
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; or only its shards that can hold the ``shard_by`` values of ``around``.
+
+        Later batches do not show in the returned frame, and it must be used before the next merge.
+        """
+        slots = None if around is None else {row[0] for row in around.selectExpr(self._slot).distinct().collect()}
+        return self._current(self.batches(), slots).drop("batch", "_carried")
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows stored in one committed batch."""
-        return self._scan([batch]).drop("batch")
+        """The rows that one of :meth:`batches` was committed with."""
+        return self._scan([batch]).where("_carried IS NULL").drop("batch", "_carried")
+
+    def _current(self, batches: Sequence[int], slots: Collection[int] | None) -> DataFrame:
+        return self._scan(batches, slots)
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return versions.hint("rebalance")
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = f"{self._schema}, batch bigint"
-        if not batches:
+    def _listed(self) -> list[int]:
+        names = self.folder.names() if self.folder.exists() else []
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
+
+    def _first_within(self, batch: int) -> int:
+        """The first of the batches whose rows this one holds."""
+        span = 1
+        while batch and batch % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        return batch - span + 1
+
+    @property
+    def _slot(self) -> str:
+        return f"int(pmod(xxhash64({self._shard_by}), {_SLOTS}))"
+
+    def _write(self, rows: DataFrame, target: Location) -> None:
+        if not self._shard_by:
+            target.write(rows, *self._partition_by)
+            return
+        sized = measured(rows)
+        shards = min(sized.rows // _ROWS_PER_SHARD + 1, _SLOTS)
+        width = math.ceil(_SLOTS / shards)
+        shard = f"int({self._slot} DIV {width})"
+        labelled = derive(sized.frame, slots=f"concat({shard} * {width}, 'to', ({shard} + 1) * {width})")
+        target.write(labelled.repartitionById(shards, F.expr(shard)), "slots", *self._partition_by)
+
+    def _scan(self, batches: Sequence[int], slots: Collection[int] | None = None) -> DataFrame:
+        def is_wanted(shard: str) -> bool:
+            return any(slot in slots for slot in range(*map(int, shard.removeprefix("slots=").split("to"))))
+
+        folders = [self.folder / f"{_BATCH_PREFIX}{batch}" for batch in batches]
+        if slots is not None:
+            folders = [folder / shard for folder in folders for shard in folder.names() if is_wanted(shard)]
+        schema = f"{self._schema}, _carried boolean, batch bigint"
+        if not folders:
             return report_frame(self.folder.spark, [], schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self._batch_folder(batch).pattern for batch in batches))
-
-    def _batch_folder(self, batch: int) -> Location:
-        return self.folder / f"{_BATCH_PREFIX}{batch}"
+        return reader.parquet(*(folder.pattern for folder in folders)).drop("slots")
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key. A batch holds only the keys that changed, and the latest wins.
+    """A table with one row per key. A batch holds only the keys that changed, and the latest wins."""
 
-    Every ``snapshot_every``-th batch is written whole instead. Readers start from the last such
-    snapshot, so their work does not grow with the table's history and older batches can be expired.
-    """
-
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], snapshot_every: int = 16) -> None:
-        super().__init__(folder, schema)
+    def __init__(
+        self, folder: Location, schema: str, key: Sequence[str], *, shard_by: str | None = None, merge_every: int = 16
+    ) -> None:
+        super().__init__(folder, schema, shard_by=shard_by, merge_every=merge_every)
         self._key = list(key)
-        self._snapshot_every = snapshot_every
 
-    def commit(self, rows: DataFrame, batch: int | None = None) -> bool:
-        """Insert or replace the keys of ``rows``, which has at most one row for each."""
-        batch = self.next_batch() if batch is None else batch
-        if batch and batch % self._snapshot_every == 0:
-            versions = derive(rows, _age="0").unionByName(derive(self.read(), _age="1"))
-            rows = first_per_group(versions, self._key, "_age").drop("_age")
-        return super().commit(rows, batch)
-
-    def read(self) -> DataFrame:
-        """The latest row of every key. Only the changes since the last snapshot are ranked."""
-        batches = self.batches()
-        start = max((place for place, batch in enumerate(batches) if batch % self._snapshot_every == 0), default=0)
-        snapshot, later = self._scan(batches[start : start + 1]).drop("batch"), batches[start + 1 :]
-        if not later:
-            return snapshot
-        changes = self._scan(later)
-        unchanged = snapshot.join(changes.select(*self._key), self._key, "anti").select(*snapshot.columns)
-        return unchanged.unionByName(first_per_group(changes, self._key, "batch DESC").drop("batch"))
+    def _current(self, batches: Sequence[int], slots: Collection[int] | None) -> DataFrame:
+        """Only the changes are ranked, not the oldest and usually largest batch."""
+        oldest = self._scan(batches[:1], slots)
+        if len(batches) < 2:
+            return oldest
+        changes = self._scan(batches[1:], slots)
+        unchanged = oldest.join(changes.select(*self._key), self._key, "anti").select(*oldest.columns)
+        return unchanged.unionByName(self._merged(changes))
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self._key, "batch DESC")

@@ -1,5 +1,7 @@
 """Streams that pass rows on: landing raw lines, cleaning reviews and encoding the feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from reviewmart.config import PreprocessSettings
@@ -7,9 +9,11 @@ from reviewmart.functions.values import HAS_IDS, rating_between
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.features import with_calendar, with_datetime, with_text_features
 from reviewmart.operators.frames import derive
-from reviewmart.operators.ids import attach, narrowed_to
+from reviewmart.operators.ids import attach, by_side, id_table
+from reviewmart.operators.joins import fits_broadcast, lookup
 from reviewmart.operators.text import clean_text
 from reviewmart.schemas import PAIR, REVIEW_FIELDS, ddl
+from reviewmart.session import scratch_folder
 from reviewmart.sources.batch_tables import AppendTable
 from reviewmart.sources.export import with_category
 from reviewmart.sources.files import Location
@@ -66,10 +70,26 @@ def clean_reviews(
 def encode_feed(feed: DataFrame, mappings: Measured, folder: Location) -> StreamJob:
     """Append each message once to ``encoded``, with its indexes and which of its ids the mappings lack."""
     encoded = AppendTable(folder / "encoded", "feed_id bigint, user_idx bigint, item_idx bigint, status string")
+    mappings_for = _mappings_by_need(mappings)
 
     def store(messages: DataFrame, batch: int) -> None:
         arrived = measured(messages).frame
-        indexed = attach(arrived, narrowed_to(mappings, arrived), {"idx": "{side}_idx"})
+        indexed = attach(arrived, mappings_for(arrived), {"idx": "{side}_idx"})
         encoded.commit(indexed.selectExpr("feed_id", "user_idx", "item_idx", f"{_ENCODING_STATUS} AS status"), batch)
 
     return for_each_batch(first_arrivals(feed.select("feed_id", *PAIR)), store, folder, encoded.read)
+
+
+def _mappings_by_need(mappings: Measured) -> Callable[[DataFrame], Measured]:
+    """Mappings too large to broadcast are sharded once, and a micro-batch reads only the shards of its ids."""
+    if fits_broadcast(mappings):
+        return lambda messages: mappings
+    spark = mappings.frame.sparkSession
+    sharded = AppendTable(Location(spark, scratch_folder(spark)), ddl(dict(mappings.frame.dtypes)), shard_by="id")
+    sharded.commit(mappings.frame)
+
+    def narrowed(messages: DataFrame) -> Measured:
+        wanted = measured(by_side(messages).distinct())
+        return id_table(lookup(sharded.read(around=wanted.frame), wanted, ["side", "id"], "semi"))
+
+    return narrowed

@@ -86,20 +86,22 @@ def users_reaching_threshold(feed: DataFrame, reviews: DataFrame, folder: Locati
     """Keep the users whom the feed lifts to ``minimum`` distinct items, and when it did.
 
     ``reviews`` is read once, on the first start, into at most ``minimum`` items per user. A
-    micro-batch then recomputes only the users it names, so a late message can move a time back.
+    micro-batch then recomputes only the users it names, so a late message can move a time back. It
+    reads only the shards of the history and of the earlier messages that hold these users.
     """
-    history = AppendTable(folder / "earlier_items", "user_id string, earlier array<string>")
+    history = AppendTable(folder / "earlier_items", "user_id string, earlier array<string>", shard_by="user_id")
     earlier = top_per_group(reviews.where(_USABLE).select(*PAIR).distinct(), ["user_id"], "parent_asin", minimum)
     history.commit(aggregate(earlier, ["user_id"], earlier="collect_list(parent_asin)"), batch=0)
 
     first_seen = aggregate(feed.where(_USABLE), PAIR, received_at="min(received_at)")
-    pairs = KeyedTable(folder / "feed_items", ddl(dict(first_seen.dtypes)), PAIR)
+    pairs = KeyedTable(folder / "feed_items", ddl(dict(first_seen.dtypes)), PAIR, shard_by="user_id")
     qualified = KeyedTable(folder / "qualified_users", _QUALIFIED_SCHEMA, ["user_id"])
 
     def store(changes: DataFrame, batch: int) -> None:
         commit_once(pairs, changes, batch)
         touched = measured(pairs.read_batch(batch).select("user_id").distinct())
-        qualified.commit(_qualified_among(touched, history.read(), pairs.read(), minimum), batch)
+        nearby = (table.read(around=touched.frame) for table in (history, pairs))
+        qualified.commit(_qualified_among(touched, *nearby, minimum), batch)
 
     return for_each_batch(first_seen, store, folder, qualified.read)
 

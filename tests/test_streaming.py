@@ -4,6 +4,7 @@ import pytest
 
 from reviewmart.operators.ids import id_mappings
 from reviewmart.queries import streams
+from reviewmart.sources import batch_tables
 from reviewmart.sources.tables import read_table
 from reviewmart.streaming import intake, monitoring
 from reviewmart.streaming.runner import read_stream
@@ -66,6 +67,24 @@ def test_users_reaching_the_threshold(spark, data_dir):
     assert_same_rows(streams.stream_users_reaching_threshold(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("job", [intake.encode_feed, monitoring.users_reaching_threshold])
+def test_a_batch_of_one_message_reads_little_history(spark, folder, tmp_path, monkeypatch, as_on_a_cluster, job):
+    rows_read, read = [], batch_tables.AppendTable.read
+
+    def counting(table, around=None):
+        rows_read.append(read(table, around).count())
+        return read(table, around)
+
+    monkeypatch.setattr(batch_tables, "_ROWS_PER_SHARD", 100)
+    monkeypatch.setattr(batch_tables.AppendTable, "read", counting)
+    reviews = spark.range(4000).selectExpr("string(id DIV 4) user_id", "string(id % 4) parent_asin", "5D rating")
+    message = {"feed_id": 1, "received_at": 0, "user_id": "0", "parent_asin": "new", "rating": 5.0}
+    write_part(tmp_path / "in" / "0.parquet", "review_feed", [message])
+    history = id_mappings(reviews) if job is intake.encode_feed else reviews
+    [row] = job(read_stream(folder / "in", "review_feed"), history, folder / "out").catch_up().collect()
+    assert row[:3] == ((1, 0, None) if job is intake.encode_feed else ("0", 4, 5)) and 0 < sum(rows_read) < 250
+
+
 @pytest.mark.parametrize(
     ("query", "table", "job", "history"),
     [
