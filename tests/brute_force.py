@@ -146,6 +146,25 @@ def preprocessed(data_dir: str) -> list[dict]:
     return preprocess(table_records(data_dir, "reviews"), table_records(data_dir, "item_meta"))
 
 
+def updated_table(data_dir: str) -> list[dict]:
+    """The reviews and then the feed's messages, preprocessed, with the codes of the reviews alone carried on."""
+    reviews = {row["review_id"]: row for row in table_records(data_dir, "reviews")}
+    messages = {row["feed_id"]: row for row in table_records(data_dir, "review_feed")}
+    sources = [
+        rows[key] | {"origin": origin, "source_id": key}
+        for origin, rows in (("reviews", reviews), ("feed", messages))
+        for key in sorted(rows)
+    ]
+    numbered = [row | {"review_id": place} for place, row in enumerate(sources)]
+    table, initial = preprocess(numbered, table_records(data_dir, "item_meta")), preprocessed(data_dir)
+    for side, key in SIDES.items():
+        old = {row[key] for row in initial}
+        codes = {name: code for code, name in enumerate(sorted(old) + sorted({row[key] for row in table} - old))}
+        table = [row | {f"{side}_id_encoded": codes[row[key]]} for row in table]
+    kept = {("reviews", row["review_id"]) for row in initial}
+    return [row | {"is_new": (row["origin"], row["source_id"]) not in kept} for row in table]
+
+
 def split_by_time(rows: list[dict]) -> list[dict]:
     ordered = sorted(rows, key=lambda row: (row["datetime"] or datetime.max.replace(tzinfo=UTC), row["review_id"]))
     train_end, val_end = len(rows) * 8 // 10, len(rows) * 9 // 10

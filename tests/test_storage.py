@@ -2,14 +2,23 @@
 
 import pytest
 
+from reviewmart.operators.frames import report_frame
 from reviewmart.operators.ids import id_mappings
 from reviewmart.plans.deliveries import InteractionStore, UserStatisticsStore
 from reviewmart.plans.mappings import MappingStore
+from reviewmart.plans.training_table import TrainingTable
 from reviewmart.queries import updates
+from reviewmart.sources import batch_tables
 from reviewmart.sources.batch_tables import AppendTable, KeyedTable
 from reviewmart.sources.category_files import CategoryFiles
+from reviewmart.sources.files import Location
 from reviewmart.sources.tables import read_table
-from tests.support import assert_same_rows, records
+from tests import brute_force
+from tests.support import assert_same_rows, only, records
+
+
+def stop(*_):
+    raise RuntimeError("stopped")
 
 
 @pytest.fixture
@@ -51,13 +60,70 @@ def test_a_batch_is_committed_only_once(spark, folder):
     assert table.read().count() == 4
 
 
-def test_keyed_table_keeps_the_latest_row_and_reads_from_its_last_snapshot(spark, folder):
-    table, expected = KeyedTable(folder, "key int, value int", ["key"], snapshot_every=3), {}
+@pytest.mark.parametrize("renames", range(5))
+def test_a_stop_at_any_rename_never_mixes_the_outputs_of_two_runs(folder, monkeypatch, renames):
+    def publish(version):
+        with folder.publishing() as staging:
+            for name in ("mappings", "splits"):
+                (staging / name).write_text(version)
+
+    publish("old")
+    moves = iter([Location.move_to] * renames)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(Location, "move_to", lambda source, target: next(moves, stop)(source, target))
+        publish("new")
+    assert len({(folder / name).read_text() for name in folder.names()}) <= 1
+    folder.finish_publishing()
+    assert [(folder / name).read_text() for name in folder.names()] == ["new" if renames else "old"] * 2
+
+
+def test_batches_are_merged_in_tiers_and_the_first_is_never_rewritten(spark, folder):
+    schema, appended = "key int, value int", []
+    plain = AppendTable(folder / "plain", schema, merge_every=2)
+    keyed = KeyedTable(folder / "keyed", schema, ["key"], merge_every=2)
     for batch, keys in enumerate([[1, 2], [2], [3, 2], [1], [4], [4, 3]]):
-        table.commit(spark.createDataFrame([(key, batch) for key in keys], "key int, value int"))
-        expected |= dict.fromkeys(keys, batch)
-        assert sorted(table.read().collect()) == sorted(expected.items())
-    assert not any(f"batch={batch}" in path for path in table.read().inputFiles() for batch in range(3))
+        rows = [(key, batch) for key in keys]
+        appended += rows
+        for table, expected in ((plain, appended), (keyed, dict(appended).items())):
+            table.commit(report_frame(spark, rows, schema))
+            assert sorted(table.read().collect()) == sorted(expected)
+            assert sorted(table.read_batch(batch).collect()) == sorted(rows)
+    assert plain.folder.names() == keyed.folder.names() == ["batch=0", "batch=4", "batch=5"]
+    assert not plain.commit(plain.read(), batch=3)
+
+
+def test_reading_around_a_key_opens_one_shard_of_each_batch(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_tables, "_ROWS_PER_SHARD", 100)
+    table = KeyedTable(folder, "id bigint, value int", ["id"], shard_by="id", merge_every=2)
+    for value, count in enumerate([1000, 0, 500]):
+        table.commit(spark.range(count).selectExpr("id", f"{value} AS value"))
+    nearby = table.read(around=spark.range(7, 8))
+    assert (len(nearby.inputFiles()), len(table.read().inputFiles())) == (2, 17)
+    assert nearby.where("id = 7").collect() == [(7, 2)]
+
+
+def test_the_training_table_is_updated_across_a_stop(spark, awkward_dir, reviews, feed, folder, monkeypatch):
+    def opened():
+        return TrainingTable(folder, reviews, read_table(spark, awkward_dir, "item_meta"))
+
+    opened().create()
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(TrainingTable, "_rebuild", stop)
+        opened().apply(feed)
+    for _ in range(2):
+        opened().create()
+        assert opened().apply(feed) == 0
+    table = opened().read().drop("review_id")
+    assert_same_rows(table, only(brute_force.updated_table(awkward_dir), table.columns))
+    codes = MappingStore(folder).read().where("side = 'user'").select("id", "idx")
+    assert set(codes.collect()) == set(table.select("user_id", "user_id_encoded").collect())
+    assert len((folder / "_replaced").names()) == 3
+
+
+@pytest.mark.parametrize("name", ["sample_dir", "empty_dir"])
+def test_an_update_readmits_old_reviews_and_keeps_the_codes(spark, request, name):
+    result = updates.update_training_table(spark, request.getfixturevalue(name))
+    assert_same_rows(result, only(brute_force.updated_table(request.getfixturevalue(name)), result.columns))
 
 
 def test_merging_a_feed_again_adds_nothing(spark, awkward_dir, reviews, feed, folder):
@@ -86,9 +152,6 @@ def test_extending_mappings_never_changes_an_index(reviews, feed, folder):
 def test_overlapping_and_interrupted_deliveries_count_each_message_once(
     spark, awkward_dir, reviews, feed, folder, monkeypatch
 ):
-    def stop(*_):
-        raise RuntimeError("stopped")
-
     store = UserStatisticsStore(folder)
     store.create(reviews)
     store.apply(feed.where("feed_id < 200"))
