@@ -9,18 +9,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart import queries
-from reviewmart.config import PreprocessSettings, load_config
+from reviewmart.config import JobConfig, PreprocessSettings, SearchSettings, load_config
 from reviewmart.operators.frames import derive, report_frame
 from reviewmart.operators.ids import id_mappings
 from reviewmart.operators.sampling import DEFAULT_SEED
 from reviewmart.plans import core_ingest, training_data
 from reviewmart.plans.deliveries import InteractionStore, UserStatisticsStore
-from reviewmart.plans.end_to_end import build_training_splits
+from reviewmart.plans.end_to_end import build_combined_interactions, build_training_splits
 from reviewmart.plans.mappings import MappingStore
 from reviewmart.plans.preprocessing import REQUIRED_INPUT, Preprocessing, publish_splits, publish_table
 from reviewmart.plans.profiling import export_statistics, write_profile
 from reviewmart.plans.raw_ingest import ingest_raw
 from reviewmart.plans.recommendation import ModelFolder
+from reviewmart.plans.training_table import TrainingTable
 from reviewmart.retrieval.evaluation import Holdout, popularity_metrics
 from reviewmart.schemas import TABLES, ddl
 from reviewmart.session import build_session
@@ -71,8 +72,8 @@ def _resolved(spark: SparkSession, args: Namespace) -> Namespace:
 
 def _ingest_raw(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the export's review and metadata files as Parquet, per category."""
-    categories = args.categories or args.config.categories
-    return ingest_raw(FolderExport(spark, args.config.source), categories, args.output_dir, args.sample_size)
+    export, categories = FolderExport(spark, args.config.source), args.categories or args.config.categories
+    return ingest_raw(export, categories, args.output_dir, args.sample_size, keep_further=not args.declared_only)
 
 
 def _list_categories(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,8 +95,11 @@ def _category_stats(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest_core(spark: SparkSession, args: Namespace) -> DataFrame:
     """Unite the files <category>/{train,valid,test}.parquet of the 5-core delivery."""
-    splits = core_ingest.read_core_splits(args.source_dir, args.categories)
-    return core_ingest.ingest_core(splits, args.categories, args.output_dir, args.max_per_category, args.combine).report
+    config = args.config or JobConfig()
+    source = args.source_dir or Location(spark, config.core_source)
+    categories = args.categories or config.core_categories or source.names()
+    splits = core_ingest.read_core_splits(source, categories)
+    return core_ingest.ingest_core(splits, categories, args.output_dir, args.max_per_category, args.combine).report
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +131,20 @@ def _build_splits(spark: SparkSession, args: Namespace) -> DataFrame:
     return build_training_splits(args.config, args.output_dir).groupBy("split").count()
 
 
+def _build_interactions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Go from the export and the core files to the indexed interactions, reusing finished stages."""
+    return build_combined_interactions(args.config, args.output_dir).groupBy("category").count()
+
+
+def _update_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Preprocess a folder's reviews together with every delivery so far, keeping all user and item codes."""
+    reviews = read_reviews(args.data_dir, REQUIRED_INPUT)
+    table = TrainingTable(args.output_dir, reviews, read_metadata(args.data_dir), args.config.preprocessing)
+    table.create()
+    table.apply(args.feed.read(ddl(TABLES["review_feed"])))
+    return table.read().groupBy("origin", "is_new").count()
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn user and item vectors from stored splits."""
     model = ModelFolder(args.output_dir, args.config.model)
@@ -139,7 +157,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _recommend(spark: SparkSession, args: Namespace) -> None:
     """Write each training user's best unseen items next to the stored vectors."""
-    ModelFolder(args.model_dir).recommend(Holdout(args.splits_dir.read()), args.count, args.accuracy)
+    search = SearchSettings(args.head_items, args.slack)
+    ModelFolder(args.model_dir).recommend(Holdout(args.splits_dir.read()), args.count, search)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -218,27 +237,33 @@ def _parser() -> ArgumentParser:
     option = command("ingest-raw", _ingest_raw, "--config", "--output-dir")
     option("--categories", nargs="+", help="default: the configured ones")
     option("--sample-size", type=int, help="reviews to keep per category (default: all)")
+    option("--declared-only", action="store_true", help="drop the review fields that the schema does not declare")
     command("list-categories", _list_categories, "--config")
     option = command("refresh-cache", _refresh_cache, "--config", "--cache-dir")
     option("--max-age-hours", **cache_age)
     option = command("category-stats", _category_stats, "--config", "--cache-dir")
     option("--max-age-hours", **cache_age)
-    option("--categories", nargs="+", help="default: the first five configured ones")
-    option = command("ingest-core", _ingest_core, "--source-dir", "--output-dir")
-    option("--categories", nargs="+", required=True)
-    option("--max-per-category", default=core_ingest.DEFAULT_MAX_PER_CATEGORY, **cap)
+    option("--categories", nargs="+", help="default: the configured ones")
+    option = command("ingest-core", _ingest_core, "--output-dir")
+    option("--config", help="gives the defaults of the next two options")
+    option("--source-dir", help="default: the configured core_source")
+    option("--categories", nargs="+", help="default: the configured core_categories, or else all of the source")
+    option("--max-per-category", default=200_000, **cap)
     option("--combine", action="store_true", help="write one table for all categories")
     option = command("prepare", _prepare, "--data-dir", "--output-dir", seeded=True)
-    option("--max-per-category", default=training_data.DEFAULT_MAX_PER_CATEGORY, **cap)
+    option("--max-per-category", default=training_data.BALANCED_ROWS, **cap)
     command("profile", _profile, "--data-dir", "--output-dir")
     option = command("preprocess", _preprocess, "--config", "--data-dir", "--output-dir", seeded=True)
     option("--split", choices=["temporal", "random"], help="default: one table")
     command("build-splits", _build_splits, "--config", "--output-dir")
+    command("build-interactions", _build_interactions, "--config", "--output-dir")
+    command("update-table", _update_table, "--config", "--data-dir", "--feed", "--output-dir")
     option = command("train", _train, "--config", "--splits-dir", "--output-dir", seeded=True)
     option("--model", choices=["spectral", "towers"], default="spectral")
     option = command("recommend", _recommend, "--splits-dir", "--model-dir")
     option("--count", type=int, default=100, help="items per user (default: %(default)s)")
-    option("--accuracy", type=float, help="search approximately, aiming at this share of the best items")
+    option("--slack", type=float, default=SearchSettings.slack, help="1 searches exactly, 0.3 approximately")
+    option("--head-items", type=int, default=SearchSettings.head_items, help="items that every user is scored on")
     command("evaluate", _evaluate, "--config", "--splits-dir", "--model-dir")
     option = command("apply-feed", _apply_feed, "--feed", "--output-dir")
     option("--reviews", help="the reviews to start the stored tables from; needed the first time")

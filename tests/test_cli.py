@@ -58,6 +58,8 @@ def test_landing_exploring_and_preparing(run, config, folder):
 
 def test_from_export_to_recommendations(run, config, folder):
     assert "train" in run(f"build-splits --config {config} --output-dir {folder}/data")
+    for _ in range(2):
+        assert "Tools" in run(f"build-interactions --config {config} --output-dir {folder}/all")
     splits = f"--splits-dir {folder}/data/splits"
     for model in ("spectral", "towers"):
         run(f"train --config {config} {splits} --output-dir {folder}/{model} --model {model}")
@@ -76,6 +78,27 @@ def test_feed_streams_and_queries(run, awkward_dir, folder):
     assert "percent" in run(f"query rating_distribution --data-dir {awkward_dir} --output-dir {folder}/result")
 
 
+def test_categories_survive_a_combined_core_table(run, spark, folder):
+    core = spark.range(30).selectExpr("string(id) user_id", "'i' parent_asin", "'4' rating", "'7' timestamp")
+    for category in "AB":
+        (folder / "core" / category / "train.parquet").write(core)
+    (folder / "data" / "A_reviews.parquet").write(core.limit(3))
+    (folder / "data" / "C_reviews.parquet").write(core.limit(3).selectExpr("*", "9 AS votes"))
+    run(f"ingest-core --source-dir {folder}/core --output-dir {folder}/data --combine")
+    run(f"prepare --data-dir {folder}/data --output-dir {folder}/out --max-per-category 31")
+    counts = (folder / "out" / "combined_interactions.parquet").read().groupBy("category", "votes").count()
+    assert sorted(counts.collect()) == [("A", None, 30), ("B", None, 30), ("C", 9, 3)]
+
+
+def test_a_partitioned_table_is_preprocessed_row_for_row_with_its_further_columns(run, spark, config, folder):
+    values = ("string(id % 4) user_id", "string(id % 5) parent_asin", "5 rating", "'long enough' text", "0 timestamp")
+    reviews = spark.range(0, 20, numPartitions=1).selectExpr("*", *values, "id % 2 half")
+    (folder / "in" / "A_reviews.parquet").write(reviews, "half")
+    run(f"preprocess --config {config} --data-dir {folder}/in --output-dir {folder}/out")
+    table = (folder / "out" / "preprocessed.parquet").read().select("id", "half", "user_id_encoded")
+    assert sorted(table.collect()) == [(number, number % 2, number % 4) for number in range(20)]
+
+
 def test_a_job_without_input_fails_and_writes_nothing(spark, folder):
     assert main(["prepare", "--data-dir", f"{folder}/none", "--output-dir", f"{folder}/out"]) == 1
     assert folder.names() == []
