@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import bounds_of, distinct, find, from_lists, owners, places, to_lists
-from reviewmart.llm.batches import annotate, bounded_parts, other_columns
+from reviewmart.llm.batches import annotate, bounded_parts, other_columns, task_count
 from reviewmart.llm.wand import lay_out, search
 from reviewmart.llm.words import plain_words, word_grams
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive, require_columns
 from reviewmart.operators.joins import lookup
 
+_ITEMS_PER_TASK = 20_000
 _POSTINGS_PER_PART = 1_000_000
 _FILTER_SLOTS = 1 << 22
 # Sums of weights may differ by this much with their order.
@@ -76,7 +77,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     other columns pass unchanged, except that one named ``leaks`` is replaced.
     """
     require_columns(docs, ["text"])
-    indexed = _indexed(_word_lists(items), settings)
+    indexed = _indexed(_word_lists(items), task_count(items, items.count(), _ITEMS_PER_TASK), settings)
     others = F.struct(*other_columns(docs, ["leaks"])).alias("whole")
     rows, part = docs.select(others, F.array().cast(_LEAKS).alias("leaks")), None
     for table in bounded_parts(indexed.frame, "item", indexed.figures["postings"] or 0, _POSTINGS_PER_PART):
@@ -115,14 +116,17 @@ def _word_lists(items: DataFrame) -> DataFrame:
     return parts.selectExpr("item_id", "concat(question, answer) AS words", "size(question) AS asked").distinct()
 
 
-def _indexed(items: DataFrame, settings: LeakSettings) -> Measured:
-    """Each item with its postings. The weights of an entry are its BM25 term scores, scaled to add up to 1."""
+def _indexed(items: DataFrame, tasks: int, settings: LeakSettings) -> Measured:
+    """Each item with its postings. The weights of an entry are its BM25 term scores, scaled to add up to 1.
+
+    The session's partitions are sized for the corpus, and are far too many for the items.
+    """
 
     @F.arrow_udf("array<bigint>")
     def terms_of(words: pa.Array) -> pa.Array:
         return to_lists(*word_grams(*from_lists(words), settings.term_words))
 
-    termed = items.where(F.size("words") >= settings.term_words).withColumn("terms", terms_of("words"))
+    termed = items.coalesce(tasks).where(F.size("words") >= settings.term_words).withColumn("terms", terms_of("words"))
     numbered = measured(
         derive(termed, item="monotonically_increasing_id()", segments=f"ceil(size(terms) / {settings.entry_terms})"),
         entries="sum(segments)",
@@ -131,7 +135,7 @@ def _indexed(items: DataFrame, settings: LeakSettings) -> Measured:
     entries, mean_length = numbered.figures["entries"] or 0, numbered.figures["mean_length"] or 1
     placed = numbered.frame.selectExpr("item", "segments", "size(terms) AS n", "posexplode(terms) AS (place, term)")
     counts = aggregate(derive(placed, segment="place * segments DIV n"), ["item", "segment", "term"], tf="count(*)")
-    shared = measured(aggregate(counts, ["term"], df="count(*)").where("df > 1"))
+    shared = measured(aggregate(counts, ["term"], df="count(*)").where("df > 1").coalesce(tasks))
     k1, b, entry = settings.k1, settings.b, "OVER (PARTITION BY item, segment)"
     weighted = derive(lookup(counts, shared, ["term"]), df="coalesce(df, 1)", length=f"sum(tf) {entry}")
     weighted = derive(
@@ -143,7 +147,7 @@ def _indexed(items: DataFrame, settings: LeakSettings) -> Measured:
     postings = aggregate(scaled, ["item"], postings="collect_list(struct(segment, term, weight))")
     indexed = numbered.frame.drop("terms").join(postings, "item")
     indexed = indexed.select("*", "postings.segment", "postings.term", "postings.weight").drop("postings")
-    return measured(indexed, postings="sum(size(words))")
+    return measured(indexed.coalesce(tasks), postings="sum(size(words))")
 
 
 def _searchable(items: pa.Table) -> dict:
