@@ -79,7 +79,7 @@ def test_a_stop_at_any_rename_never_mixes_the_outputs_of_two_runs(folder, monkey
 
 def test_batches_are_merged_in_tiers_and_the_first_is_never_rewritten(spark, folder):
     schema, appended = "key int, value int", []
-    plain = AppendTable(folder / "plain", schema, merge_every=2)
+    plain = AppendTable(folder / "plain", schema, ["value"], merge_every=2)
     keyed = KeyedTable(folder / "keyed", schema, ["key"], merge_every=2)
     for batch, keys in enumerate([[1, 2], [2], [3, 2], [1], [4], [4, 3]]):
         rows = [(key, batch) for key in keys]
