@@ -61,14 +61,14 @@ def by_shard(hashes: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
 def pack(integers: np.ndarray) -> bytes:
     """Non-negative integers in few bytes. Bytes of equal significance resemble each other, so they go together."""
     width = np.min_scalar_type(integers.max(initial=0)).itemsize
-    planes = integers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    planes = np.ascontiguousarray(integers, f"<u{width}").view(np.uint8).reshape(-1, width).T
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     """The integers that :func:`pack` was given."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel().astype(np.int64)
+    return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel().astype(dtype, copy=False)
 
 
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

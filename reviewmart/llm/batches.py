@@ -56,15 +56,19 @@ def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows of a partition in blocks of about ``size`` bytes, whatever the size of its batches."""
-    pending, waiting = [], 0
+    pending = []
+
+    def emptied() -> pa.RecordBatch:
+        block = pa.concat_batches(pending)
+        pending.clear()
+        return block
+
     for piece in pieces(batches):
         pending.append(piece)
-        waiting += piece.nbytes
-        if waiting >= size:
-            block, pending, waiting = pa.concat_batches(pending), [], 0
-            yield block
+        if sum(waiting.nbytes for waiting in pending) >= size:
+            yield emptied()
     if pending:
-        yield pa.concat_batches(pending)
+        yield emptied()
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

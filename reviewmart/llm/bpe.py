@@ -11,11 +11,13 @@ The words that one block sends to one shard travel as one compressed row. A row
 several times the size of the corpus.
 """
 
+import ctypes
 import json
 import os
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +32,7 @@ from reviewmart.llm.arrays import bounds_of, by_shard, pack, to_lists, unpack
 from reviewmart.llm.batches import cuts, each_row, gathered, in_small_batches, task_count, texts_of
 from reviewmart.llm.words import NO_BYTE, hash_strings, utf8
 from reviewmart.operators.checkpoints import measured
-from reviewmart.operators.frames import derive, require_columns
+from reviewmart.operators.frames import aggregate, derive, require_columns
 from reviewmart.operators.joins import shuffle_partitions
 
 _BLOCK_BYTES = 16 << 20
@@ -99,20 +101,31 @@ def encode(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     """
     require_columns(docs, ["doc_id", "text"])
     texts = texts_of(docs, F.col("doc_id").cast("bigint").alias("doc_id"))
-    split = texts.mapInArrow(_blocks, "doc_ids array<bigint>, lengths binary, slots binary, words binary, n_words long")
+    split = _map_frugally(
+        texts,
+        lambda batches: map(_block, gathered(batches, _BLOCK_BYTES)),
+        "doc_ids array<bigint>, lengths binary, slots binary, words binary, n_words bigint",
+    )
     numbered = derive(split, block="monotonically_increasing_id()")
     blocks = measured(numbered, bucketed_by="block", asked="sum(n_words)")
     shards = min(task_count(docs, blocks.figures["asked"] or 0, _WORDS_PER_SHARD), shuffle_partitions(docs))
-    encoder = docs.sparkSession.sparkContext.broadcast(bpe.word_encoder())
+    definition = docs.sparkSession.sparkContext.broadcast(bpe.word_encoder().to_str())
 
-    asked = blocks.frame.select("block", "words").mapInArrow(
-        lambda batches: _words_by_shard(batches, shards), "shard bigint, block bigint, slots binary, words binary"
+    asked = _map_frugally(
+        blocks.frame.select("block", "words"),
+        lambda batches: _words_by_shard(batches, shards),
+        "shard bigint, block bigint, slots binary, words binary",
+    )
+    answered = _map_frugally(
+        asked.repartition(shards, "shard"),
+        lambda batches: _encode_once(batches, Tokenizer.from_str(definition.value)),
+        "block bigint, slots binary, lengths binary, ids binary",
     )
-    answered = asked.repartition(shards, "shard").mapInArrow(
-        lambda batches: _encode_once(batches, encoder.value), "block bigint, slots binary, lengths binary, ids binary"
+    answers = aggregate(answered, ["block"], parcels="collect_list(struct(slots, lengths, ids))")
+    joined = blocks.frame.drop("words", "n_words").join(answers.hint("merge"), "block", "left")
+    return _map_frugally(
+        joined, lambda batches: chain.from_iterable(map(_lay_out, each_row(batches))), "doc_id bigint, ids array<int>"
     )
-    joined = blocks.frame.drop("words", "n_words").groupBy("block").cogroup(answered.groupBy("block"))
-    return joined.applyInArrow(_lay_out, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
@@ -154,24 +167,41 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(starts, bounds))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in gathered(batches, _BLOCK_BYTES):
-        split = (cut_into_words(block["text"][cut]) for cut in cuts(block["text"]))
-        coded, lengths = zip(*((words.dictionary_encode(), counts) for words, counts in split))
-        words = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
-        codes = words.indices.to_numpy()
-        # Small slots for frequent words, and similar words side by side, compress best.
-        ranking = pa.table({"count": np.bincount(codes), "word": words.dictionary})
-        order = pc.sort_indices(ranking, [("count", "descending"), ("word", "ascending")]).to_numpy()
-        yield pa.record_batch(
-            {
-                "doc_ids": to_lists(block["doc_id"], bounds_of([len(block)])),
-                "lengths": [pack(np.concatenate(lengths))],
-                "slots": [pack(np.argsort(order).astype(np.int32)[codes])],
-                "words": [_pack_words(words.dictionary.take(order))],
-                "n_words": [len(order)],
-            }
-        )
+def _map_frugally(frame: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` that hands freed memory back. Spark reuses its Python workers, and each would keep its peak."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _release_memory()
+
+    return frame.mapInArrow(task, schema)
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim_heap := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim_heap(0)
+
+
+def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
+    _release_memory()
+    split = (cut_into_words(rows["text"][cut]) for cut in cuts(rows["text"]))
+    coded, lengths = zip(*((words.dictionary_encode(), counts) for words, counts in split))
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    words, codes = coded[0].dictionary, [piece.indices.to_numpy() for piece in coded]
+    # Small slots for frequent words, and similar words side by side, compress best.
+    ranking = pa.table({"count": sum(np.bincount(piece, minlength=len(words)) for piece in codes), "word": words})
+    order = pc.sort_indices(ranking, [("count", "descending"), ("word", "ascending")]).to_numpy()
+    slot_of = np.argsort(order).astype(np.uint32)
+    return pa.record_batch(
+        {
+            "doc_ids": to_lists(rows["doc_id"], bounds_of([len(rows)])),
+            "lengths": [pack(np.concatenate(lengths))],
+            "slots": [pack(np.concatenate([slot_of[piece] for piece in codes]))],
+            "words": [_pack_words(words.take(order))],
+            "n_words": [len(words)],
+        }
+    )
 
 
 def _words_by_shard(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -196,6 +226,8 @@ def _encode_once(batches: Iterator[pa.RecordBatch], encoder: Tokenizer) -> Itera
     With too few shuffle partitions for the table to fit in memory, it starts afresh when it is full.
     """
     ids_of: dict[bytes, bytes] = {}
+    # The tokenizer's own cache is of no use for distinct words, and would outlive it in the worker.
+    encoder.model._resize_cache(0)
 
     def answer(parcel: dict) -> dict:
         if len(ids_of) > 2 * _WORDS_PER_SHARD:
@@ -219,21 +251,24 @@ def _encode_once(batches: Iterator[pa.RecordBatch], encoder: Tokenizer) -> Itera
         yield pa.RecordBatch.from_pylist([answer(parcel) for parcel in batch.to_pylist()])
 
 
-def _lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """Replace the slot at each position of a block by the ids of its word."""
-    parcels, nothing = answers.to_pylist(), np.zeros(0, np.int64)
+def _lay_out(block: dict) -> Iterator[pa.RecordBatch]:
+    """Replace the slot at each position of a block by the ids of its word, a few texts at a time."""
+    parcels, nothing = block["parcels"] or [], np.zeros(0, np.int64)
     slots = np.concatenate([nothing, *(np.cumsum(unpack(parcel["slots"])) for parcel in parcels)])
     lengths = np.concatenate([nothing, *(unpack(parcel["lengths"]) for parcel in parcels)])
     ids = np.frombuffer(b"".join(zstandard.decompress(parcel["ids"]) for parcel in parcels), "<i4")
     ids_by_slot = to_lists(ids, bounds_of(lengths)).take(np.argsort(slots))
 
-    positions, texts = unpack(block["slots"][0].as_py()), []
-    text_bounds = bounds_of(unpack(block["lengths"][0].as_py()))
+    positions, text_bounds = unpack(block["slots"], np.uint32), bounds_of(unpack(block["lengths"]))
     for first in range(0, len(text_bounds) - 1, _TEXTS_PER_STEP):
         bounds = text_bounds[first : first + _TEXTS_PER_STEP + 1]
         words = ids_by_slot.take(positions[bounds[0] : bounds[-1]])
-        texts.append(to_lists(words.values, words.offsets.to_numpy()[bounds - bounds[0]]))
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(texts)})
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(block["doc_ids"][first : first + _TEXTS_PER_STEP], pa.int64()),
+                "ids": to_lists(words.values, words.offsets.to_numpy()[bounds - bounds[0]]),
+            }
+        )
 
 
 def _pack_words(words: pa.Array) -> bytes:
