@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from reviewmart.operators.frames import report_frame
-from reviewmart.operators.sampling import sample_per_category
-from reviewmart.sources.category_files import CategoryFiles, rows_per_category
+from reviewmart.sources.category_files import rows_per_category
 from reviewmart.sources.export import Export
 from reviewmart.sources.files import Location
 from reviewmart.sources.landing import Landing, read_landed
@@ -42,8 +41,7 @@ def ingest_raw(
         if validate:
             reviews.warn_about_findings(good)
         if sample_size:
-            sample = sample_per_category(reviews.rows(good), sample_size, ["line_id"])
-            CategoryFiles(staging, "reviews").write(sample, good)
+            reviews.keep_sample(good, sample_size)
         else:
             reviews.keep(good)
 

@@ -69,7 +69,8 @@ class CategoryFiles:
 
     def note_absent_fields(self, category: str, fields: Sequence[str]) -> None:
         """Record the columns that the category's table has only for its schema's sake: its source had none."""
-        (self.location(category) / _ABSENT_FIELDS).write_text(json.dumps(list(fields)))
+        if fields:
+            (self.location(category) / _ABSENT_FIELDS).write_text(json.dumps(list(fields)))
 
     def absent_fields(self, category: str) -> list[str]:
         """What :meth:`note_absent_fields` recorded, if anything."""

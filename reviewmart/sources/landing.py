@@ -8,6 +8,7 @@ from itertools import compress
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reviewmart.operators.sampling import sample_per_category
 from reviewmart.operators.validation import describe_findings, quality_report
 from reviewmart.schemas import FIELDS, REQUIRED_COLUMNS, ddl
 from reviewmart.sources.category_files import CategoryFiles, rows_per_category
@@ -80,6 +81,12 @@ class Landing:
         for category in categories:
             self._parsed.location(category).move_to(self._kept.location(category))
 
+    def keep_sample(self, categories: Sequence[str], size: int) -> None:
+        """:meth:`keep` for at most ``size`` uniformly drawn rows of each category."""
+        self._kept.write(sample_per_category(self.rows(categories), size, ["line_id"]), categories)
+        for category in categories:
+            self._kept.note_absent_fields(category, self._parsed.absent_fields(category))
+
     def _parse(self, lines: DataFrame) -> None:
         fields, seen = FIELDS[self._data_type], Observation()
         parsed = parse_lines(with_category(lines, self._data_type), fields)
@@ -89,7 +96,7 @@ class Landing:
         # A broken line is marked by a null line_id, so that good tables carry no extra column.
         typed = watched.selectExpr("IF(problem IS NULL, line_id, NULL) AS line_id", "category", *fields, *further)
         self._parsed.write(typed, self._read)
-        present = {(category, name) for category, keys in seen.get["shapes"] for name in compress(fields, keys)}
+        shapes = seen.get.get("shapes", [])
+        present = {(category, name) for category, keys in shapes for name in compress(fields, keys)}
         for category in self._read:
-            if absent := [name for name in fields if (category, name) not in present]:
-                self._parsed.note_absent_fields(category, absent)
+            self._parsed.note_absent_fields(category, [name for name in fields if (category, name) not in present])

@@ -39,7 +39,7 @@ def config(awkward_dir, tmp_path):
     return tmp_path / "config.json"
 
 
-def test_landing_exploring_and_preparing(run, config, folder):
+def test_landing_exploring_and_preparing(run, config, awkward_dir, folder):
     assert "Blank" in run(f"list-categories --config {config}")
     assert "refreshed" in run(f"refresh-cache --config {config} --cache-dir {folder}/cache")
     assert "file is broken" in run(f"category-stats --config {config} --cache-dir {folder}/cache")
@@ -54,6 +54,8 @@ def test_landing_exploring_and_preparing(run, config, folder):
         f"preprocess --config {config} --data-dir {folder}/raw --output-dir {folder}/split --split random"
     )
     assert (folder / "split").names() == ["mappings", "splits"]
+    feed = f"--feed {awkward_dir}/review_feed.parquet"
+    assert "feed" in run(f"update-table --config {config} --data-dir {folder}/raw {feed} --output-dir {folder}/kept")
 
 
 def test_from_export_to_recommendations(run, config, folder):

@@ -238,6 +238,10 @@ def test_a_field_that_is_always_null_is_not_missing(loader, export_dir, caplog):
     assert "missing: parent_asin, timestamp\n" in caplog.text
 
 
+def test_an_empty_file_loads_as_an_empty_table(loader):
+    assert loader.load_category("Torn", "meta").count() == 0
+
+
 def test_statistics_cover_every_configured_category(loader):
     names = [*"ABCDEF", "Good"]
     assert sorted(row.category for row in export_statistics(replace(loader, categories=names)).collect()) == names
