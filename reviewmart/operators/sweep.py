@@ -73,9 +73,8 @@ class _Graph:
             for side in SIDES
             if (fallen := nodes.part(f"fallen_{side}")).rows
         ]
-        losses = aggregate(reduce(DataFrame.union, lost), ["side", "id"], lost="count(*)")
-        left = nodes.part("left").frame.join(losses, ["side", "id"], "left")
-        return left.selectExpr("side", "id", "degree - coalesce(lost, 0) AS degree")
+        changes = nodes.part("left").frame.unionByName(reduce(DataFrame.union, lost), allowMissingColumns=True)
+        return aggregate(changes, ["side", "id"], degree="max(degree) - count_if(degree IS NULL)").dropna()
 
     def _ending_in(self, edges: DataFrame, side: str, ids: Measured) -> DataFrame:
         return lookup(edges, ids.select(f"id AS {SIDES[side]}"), [SIDES[side]], "semi", hot=self._hot[side])
