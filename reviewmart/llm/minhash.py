@@ -17,21 +17,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import bounds_of, distinct, from_lists, owners, ranges, scramble, to_lists
 from reviewmart.llm.batches import annotate
 from reviewmart.llm.components import connected_components, local_roots
+from reviewmart.llm.sparse_joins import sparse_lookup
 from reviewmart.llm.tiles import into_tiles, map_tiles, overlaps, sides
 from reviewmart.llm.words import split_words, trailing_grams
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive, require_columns
-from reviewmart.operators.joins import HotKeys, fits_broadcast, lookup
+from reviewmart.operators.joins import HotKeys, lookup
 
 _SHINGLES_PER_TILE = 1 << 19
 # A member costs a tile this many shingles besides its own, which bounds the number of members.
 _MEMBER_WEIGHT = 384
-_MOST_FILTER_WORDS = 1 << 20
 _PASS_SHIFT = np.uint64(48)
 _EMPTY_BIN = np.iinfo(np.uint64).max
 
@@ -96,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     verdicts = aggregate(near_duplicates(docs, settings), ["doc_id"], kept="every(kept)", repeats="count(*) > 1")
     affected = measured(verdicts.where("repeats OR NOT kept"), {"dropped": "NOT kept", "repeated": "kept"})
     rows = docs.selectExpr("doc_id", "struct(*) AS whole")
-    kept = lookup(rows, affected.part("dropped").select("doc_id"), ["doc_id"], "anti")
+    kept = sparse_lookup(rows, affected.part("dropped").select("doc_id"), ["doc_id"], "anti")
     if affected.part("repeated").rows:
         digested = derive(kept, digest="sha2(string(whole.text), 256)")
         kept = aggregate(digested, ["doc_id", "digest"], whole="min_by(whole, to_json(whole))")
@@ -155,23 +154,12 @@ def _near_links(texts: DataFrame, originals: Measured, settings: MinHashSettings
     def shingles(piece: pa.Array) -> tuple:
         return (to_lists(*shingle_sets(piece, settings.shingle_words)),)
 
-    needed = _among(texts, measured(members.select("doc_id").distinct())).distinct()
+    needed = sparse_lookup(texts, measured(members.select("doc_id").distinct()), ["doc_id"], "semi").distinct()
     sets = measured(annotate(needed, shingles, "shingles array<bigint>").drop("text"), columnar=True)
     components = connected_components(_leader_links(members, sets, settings), "doc_id")
     return components.frame.union(_remaining_links(_with_component(members, components), sets, settings))
 
 
-def _among(texts: DataFrame, ids: Measured) -> DataFrame:
-    """The texts with these ids. If that takes a shuffle, a Bloom filter of bounded size keeps most others out of it."""
-    if fits_broadcast(ids):
-        return lookup(texts, ids, ["doc_id"], "semi")
-    word = f"pmod(xxhash64(doc_id), {min(ids.rows // 4 + 1, _MOST_FILTER_WORDS)})"
-    bits = " | ".join(f"shiftleft(1L, hash(doc_id, {salt}) & 63)" for salt in range(3))
-    bloom = aggregate(derive(ids.frame, word=word), ["word"], bits=f"bit_or({bits})")
-    likely = texts.join(F.broadcast(bloom), F.expr(f"{word} = word AND ({bits}) & ~bits = 0"), "semi")
-    return lookup(likely, ids, ["doc_id"], "semi", hot=HotKeys(texts, ["doc_id"]))
-
-
 def _leader_links(members: DataFrame, sets: Measured, settings: MinHashSettings) -> DataFrame:
     pairs = members.where("leader < doc_id").select("leader", "doc_id")
     leader_sets = sets.select("doc_id AS leader", "shingles AS leader_shingles")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reviewmart.llm.arrays import find
 from reviewmart.llm.batches import annotate, bounded_parts, other_columns, pieces, texts_of, whole_text
 from reviewmart.llm.identifiers import HINT, KINDS, mentions
+from reviewmart.llm.sparse_joins import sparse_lookup
 from reviewmart.llm.words import plain_words, word_grams
 from reviewmart.operators.checkpoints import Measured, measured
 from reviewmart.operators.frames import aggregate, derive, require_columns
@@ -87,7 +88,7 @@ def find_personal_data(
     spans = measured(aggregate(found, _ROW, spans=f"sort_array(collect_set(struct(start, rank, {span}))).span"))
 
     rows = docs.select("doc_id", digest, F.struct(*other_columns(docs, ["spans"])).alias("whole"))
-    return lookup(rows, spans, _ROW, null_safe=True).selectExpr(
+    return sparse_lookup(rows, spans, _ROW, null_safe=True).selectExpr(
         "whole.*", f"coalesce(spans, CAST(array() AS {_SPANS})) AS spans"
     )
 

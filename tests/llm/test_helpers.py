@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from reviewmart.llm import components, tiles
 from reviewmart.llm.arrays import bounds_of, owners, pack, unpack
 from reviewmart.llm.batches import cuts
+from reviewmart.llm.sparse_joins import sparse_lookup
 from reviewmart.llm.words import byte_grams, split_words
+from reviewmart.operators.checkpoints import measured
 from reviewmart.operators.frames import report_frame
 
 examples = settings(deadline=None, database=None)
@@ -66,6 +68,16 @@ def test_every_probe_meets_every_member_in_one_small_tile(spark):
     assert met == Counter([*product(range(0, 200, 2), range(200)), *product(range(200, 205, 2), range(200, 205))])
 
 
+@pytest.mark.parametrize("how", ["left", "semi", "anti"])
+def test_a_sparse_lookup_is_an_ordinary_join(spark, as_on_a_cluster, how):
+    rows = spark.range(3000).selectExpr("nullif(id % 2000, 7) AS key")
+    table = measured(spark.range(0, 2000, 7).selectExpr("nullif(id, 7) AS key", "true AS listed"))
+    keys = [None if number % 2000 == 7 else number % 2000 for number in range(3000)]
+    joined = [(key, True if key is None or key % 7 == 0 else None) for key in keys]
+    expected = joined if how == "left" else [(key,) for key, listed in joined if bool(listed) == (how == "semi")]
+    assert Counter(sparse_lookup(rows, table, ["key"], how, null_safe=True).collect()) == Counter(expected)
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_components_of_a_long_path_and_a_star(spark, monkeypatch, shuffled):
     monkeypatch.setattr(components, "_EDGES_PER_HOME", 100)

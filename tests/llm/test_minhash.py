@@ -54,7 +54,7 @@ def test_a_crowd_around_the_threshold_and_odd_rows(spark, monkeypatch, as_on_a_c
     assert Counter(found.collect()) == all_pairs(rows, 2)
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+def test_one_row_of_each_group_stays_with_its_columns(spark, as_on_a_cluster):
     rows = [(3, prose(200, 1)), (2, prose(190, 1)), (2, prose(190, 1)), (4, prose(99, 2)), (5, None), (None, "x")]
     docs = frame(spark, rows)
     kept = minhash.drop_near_duplicates(docs)
