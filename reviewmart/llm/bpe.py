@@ -40,6 +40,7 @@ _WORDS_PER_SHARD = 500_000
 _WORDS_PER_CALL = 5_000
 _TEXTS_PER_STEP = 256
 _SEPARATOR = bytes([NO_BYTE])
+_ENCODED = "doc_id bigint, ids array<int>"
 
 # The tokenizer's own pattern always ends a word between a byte of the first set and one of the second,
 # whatever its Unicode version. It cuts what lies between two such places further by itself.
@@ -99,33 +100,7 @@ def encode(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     no ids. Rows stay apart even if their ids are null or repeated. Other columns are ignored, and no
     rows give no rows.
     """
-    require_columns(docs, ["doc_id", "text"])
-    texts = texts_of(docs, F.col("doc_id").cast("bigint").alias("doc_id"))
-    split = _map_frugally(
-        texts,
-        lambda batches: map(_block, gathered(batches, _BLOCK_BYTES)),
-        "doc_ids array<bigint>, lengths binary, slots binary, words binary, n_words bigint",
-    )
-    numbered = derive(split, block="monotonically_increasing_id()")
-    blocks = measured(numbered, bucketed_by="block", asked="sum(n_words)")
-    shards = min(task_count(docs, blocks.figures["asked"] or 0, _WORDS_PER_SHARD), shuffle_partitions(docs))
-    definition = docs.sparkSession.sparkContext.broadcast(bpe.word_encoder().to_str())
-
-    asked = _map_frugally(
-        blocks.frame.select("block", "words"),
-        lambda batches: _words_by_shard(batches, shards),
-        "shard bigint, block bigint, slots binary, words binary",
-    )
-    answered = _map_frugally(
-        asked.repartition(shards, "shard"),
-        lambda batches: _encode_once(batches, Tokenizer.from_str(definition.value)),
-        "block bigint, slots binary, lengths binary, ids binary",
-    )
-    answers = aggregate(answered, ["block"], parcels="collect_list(struct(slots, lengths, ids))")
-    joined = blocks.frame.drop("words", "n_words").join(answers.hint("merge"), "block", "left")
-    return _map_frugally(
-        joined, lambda batches: chain.from_iterable(map(_lay_out, each_row(batches))), "doc_id bigint, ids array<int>"
-    )
+    return _map_frugally(_blocks_with_ids(docs, bpe), _laid_out, _ENCODED)
 
 
 def decode(encoded: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
@@ -140,18 +115,24 @@ def decode(encoded: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
 
     @F.arrow_udf("string")
     def spelled(ids: pa.Array) -> pa.Array:
-        known, pieces_of = (table.value[name].chunk(0) for name in ("id", "piece"))
-        texts = [pa.array([], pa.string())]
-        for first in range(0, len(ids), _TEXTS_PER_STEP):
-            lists = ids[first : first + _TEXTS_PER_STEP]
-            data, starts = utf8(pieces_of.take(pc.index_in(lists.flatten(), known)))
-            bounds = starts[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-            texts.append(pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]))
-        return pa.concat_arrays(texts)
+        return _spelled(ids, table.value)
 
     return in_small_batches(encoded).withColumn("text", spelled(F.col("ids").try_cast("array<int>")))
 
 
+def round_trip(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
+    """The rows of ``decode(encode(docs))``, with the pieces joined in the worker that lays out the ids.
+
+    Chaining the two takes a second Python worker per task, and sends it every id through the JVM.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(bpe.piece_table())
+
+    def with_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows.append_column("text", _spelled(rows["ids"], table.value)) for rows in _laid_out(batches))
+
+    return _map_frugally(_blocks_with_ids(docs, bpe), with_texts, f"{_ENCODED}, text string")
+
+
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, each with the white space before it, and the number of words per text."""
     data, bounds = utf8(texts)
@@ -167,6 +148,34 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(starts, bounds))
 
 
+def _blocks_with_ids(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
+    """The stored blocks of the texts, each with the ``parcels`` that hold the ids of its distinct words."""
+    require_columns(docs, ["doc_id", "text"])
+    texts = texts_of(docs, F.col("doc_id").cast("bigint").alias("doc_id"))
+    split = _map_frugally(
+        texts,
+        lambda batches: map(_block, gathered(batches, _BLOCK_BYTES)),
+        "doc_ids array<bigint>, lengths binary, slots binary, words binary, n_words bigint",
+    )
+    numbered = derive(split, block="monotonically_increasing_id()")
+    blocks = measured(numbered, bucketed_by="block", asked="sum(n_words)")
+    shards = min(task_count(docs, blocks.figures["asked"] or 0, _WORDS_PER_SHARD), shuffle_partitions(docs))
+    definition = docs.sparkSession.sparkContext.broadcast(bpe.word_encoder().to_str())
+
+    asked = _map_frugally(
+        blocks.frame.select("block", "words"),
+        lambda batches: _words_by_shard(batches, shards),
+        "shard bigint, block bigint, slots binary, words binary",
+    )
+    answered = _map_frugally(
+        asked.repartition(shards, "shard"),
+        lambda batches: _encode_once(batches, Tokenizer.from_str(definition.value)),
+        "block bigint, slots binary, lengths binary, ids binary",
+    )
+    answers = aggregate(answered, ["block"], parcels="collect_list(struct(slots, lengths, ids))")
+    return blocks.frame.drop("words", "n_words").join(answers.hint("merge"), "block", "left")
+
+
 def _map_frugally(frame: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
     """``mapInArrow`` that hands freed memory back. Spark reuses its Python workers, and each would keep its peak."""
 
@@ -251,6 +260,10 @@ def _encode_once(batches: Iterator[pa.RecordBatch], encoder: Tokenizer) -> Itera
         yield pa.RecordBatch.from_pylist([answer(parcel) for parcel in batch.to_pylist()])
 
 
+def _laid_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return chain.from_iterable(map(_lay_out, each_row(blocks)))
+
+
 def _lay_out(block: dict) -> Iterator[pa.RecordBatch]:
     """Replace the slot at each position of a block by the ids of its word, a few texts at a time."""
     parcels, nothing = block["parcels"] or [], np.zeros(0, np.int64)
@@ -271,6 +284,18 @@ def _lay_out(block: dict) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _spelled(ids: pa.Array, piece_table: pa.Table) -> pa.Array:
+    """The text of each list of ids, by a hash join with the piece table."""
+    known, pieces_of = (piece_table[name].chunk(0) for name in ("id", "piece"))
+    texts = [pa.array([], pa.string())]
+    for first in range(0, len(ids), _TEXTS_PER_STEP):
+        lists = ids[first : first + _TEXTS_PER_STEP]
+        data, starts = utf8(pieces_of.take(pc.index_in(lists.flatten(), known)))
+        bounds = starts[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+        texts.append(pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]))
+    return pa.concat_arrays(texts)
+
+
 def _pack_words(words: pa.Array) -> bytes:
     return zstandard.compress(_SEPARATOR.join([*words.to_numpy(zero_copy_only=False), b""]))
 

@@ -8,7 +8,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.llm.bpe import ByteLevelBpe, decode, encode
+from reviewmart.llm.bpe import ByteLevelBpe, round_trip
 from reviewmart.llm.decontamination import find_leaks
 from reviewmart.llm.embedding_dedup import near_duplicate_vectors
 from reviewmart.llm.identifiers import KINDS
@@ -81,8 +81,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number and digest of its BPE ids, and the digest of the text that they decode to."""
-    bpe = ByteLevelBpe.from_file()
-    return decode(encode(read_documents(spark, data_dir), bpe), bpe).selectExpr(
+    return round_trip(read_documents(spark, data_dir), ByteLevelBpe.from_file()).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",

@@ -39,21 +39,27 @@ def test_words_are_cut_only_where_the_tokenizer_cuts(tokenizer, text):
     assert [number for word in words for number in tokenizer.encode(word).ids] == tokenizer.encode(text).ids
 
 
-def test_odd_rows_in_many_blocks_make_the_round_trip(spark, model, tokenizer, monkeypatch):
+def in_two_steps(docs, model):
+    return bpe.decode(bpe.encode(docs, model), model)
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, in_two_steps])
+def test_odd_rows_in_many_blocks_make_the_round_trip(spark, model, tokenizer, monkeypatch, round_trip):
     monkeypatch.setattr(bpe, "_BLOCK_BYTES", 3_000)
     monkeypatch.setattr(bpe, "_WORDS_PER_SHARD", 100)
     draw = random.Random(0)
     rows = [(number, "".join(draw.choices(PARTS, k=30))) for number in range(200)]
     rows += [(None, None), (1, ""), (2, prose(30_000, 1)), (3, "x" * 20_000)] * 2
-    found = bpe.decode(bpe.encode(frame(spark, rows), model), model).collect()
+    found = round_trip(frame(spark, rows), model).collect()
     assert Counter((row.doc_id, tuple(row.ids), row.text) for row in found) == Counter(
         (key, tuple(tokenizer.encode(text or "").ids), text or "") for key, text in rows
     )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, ""), (2, None)]])
-def test_a_table_without_words(spark, model, rows):
-    assert sorted(bpe.decode(bpe.encode(frame(spark, rows), model), model).collect()) == [(n, [], "") for n, _ in rows]
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, in_two_steps])
+def test_a_table_without_words(spark, model, rows, round_trip):
+    assert sorted(round_trip(frame(spark, rows), model).collect()) == [(n, [], "") for n, _ in rows]
 
 
 def test_any_ids_decode_as_the_tokenizer_does(spark, model, tokenizer):
@@ -66,9 +72,9 @@ def test_any_ids_decode_as_the_tokenizer_does(spark, model, tokenizer):
 
 
 def test_only_the_distinct_words_are_shuffled(spark, model, capsys):
-    bpe.encode(frame(spark, [(1, "some words")]), model).explain("formatted")
+    bpe.round_trip(frame(spark, [(1, "some words")]), model).explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count(") Exchange") == 2 and "Bucketed: true" in plan
+    assert plan.count(") Exchange") == 2 and "Bucketed: true" in plan and "ArrowEvalPython" not in plan
 
 
 def test_another_kind_of_tokenizer_is_refused():
