@@ -22,7 +22,9 @@ def sparse_lookup(
     """
     if fits_broadcast(table):
         return lookup(rows, table, on, how, null_safe=null_safe)
-    key, words = ", ".join(on), min(table.rows // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    # Equal numbers of different widths have different hashes.
+    key = ", ".join(f"try_cast({name} AS {table.frame.schema[name].dataType.simpleString()})" for name in on)
+    words = min(table.rows // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
     word = f"pmod(xxhash64({key}), {words})"
     bits = " | ".join(f"shiftleft(1L, hash({key}, {salt}) & 63)" for salt in range(3))
     bloom = F.broadcast(aggregate(derive(table.frame, _word=word), ["_word"], _bits=f"bit_or({bits})"))

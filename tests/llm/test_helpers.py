@@ -78,6 +78,13 @@ def test_a_sparse_lookup_is_an_ordinary_join(spark, as_on_a_cluster, how):
     assert Counter(sparse_lookup(rows, table, ["key"], how, null_safe=True).collect()) == Counter(expected)
 
 
+@pytest.mark.parametrize(("row_type", "table_type"), [("int", "bigint"), ("bigint", "int")])
+def test_a_sparse_lookup_matches_keys_of_different_widths(spark, as_on_a_cluster, row_type, table_type):
+    rows = spark.range(100).selectExpr(f"{row_type}(id) AS key")
+    table = measured(spark.range(0, 100, 7).selectExpr(f"{table_type}(id) AS key"))
+    assert sorted(row.key for row in sparse_lookup(rows, table, ["key"], "semi").collect()) == list(range(0, 100, 7))
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_components_of_a_long_path_and_a_star(spark, monkeypatch, shuffled):
     monkeypatch.setattr(components, "_EDGES_PER_HOME", 100)
