@@ -91,14 +91,17 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     """The rows that :func:`near_duplicates` keeps, with all their columns.
 
     Of rows that are equal in both id and text, one stays: the first in the order of their JSON form.
+    Only the rows of repeated ids are shuffled for that.
     """
     verdicts = aggregate(near_duplicates(docs, settings), ["doc_id"], kept="every(kept)", repeats="count(*) > 1")
-    affected = measured(verdicts.where("repeats OR NOT kept"), {"dropped": "NOT kept", "repeated": "kept"})
-    rows = docs.selectExpr("doc_id", "struct(*) AS whole")
-    kept = sparse_lookup(rows, affected.part("dropped").select("doc_id"), ["doc_id"], "anti")
-    if affected.part("repeated").rows:
-        digested = derive(kept, digest="sha2(string(whole.text), 256)")
-        kept = aggregate(digested, ["doc_id", "digest"], whole="min_by(whole, to_json(whole))")
+    affected = measured(verdicts.where("repeats OR NOT kept"), {"repeated": "kept"})
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS whole")
+    kept = sparse_lookup(rows, affected.select("doc_id"), ["doc_id"], "anti", null_safe=True)
+    if (repeated := affected.part("repeated")).rows:
+        repeats = sparse_lookup(rows, repeated.select("doc_id"), ["doc_id"], "semi", null_safe=True)
+        digested = derive(repeats, digest="sha2(string(whole.text), 256)")
+        once = aggregate(digested, ["doc_id", "digest"], whole="min_by(whole, to_json(whole))")
+        kept = kept.unionByName(once.drop("digest"))
     return kept.select("whole.*")
 
 

@@ -54,11 +54,13 @@ def test_a_crowd_around_the_threshold_and_odd_rows(spark, monkeypatch, as_on_a_c
     assert Counter(found.collect()) == all_pairs(rows, 2)
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark, as_on_a_cluster):
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+def test_one_row_of_each_group_stays_with_its_columns(spark, as_on_a_cluster, id_type):
     rows = [(3, prose(200, 1)), (2, prose(190, 1)), (2, prose(190, 1)), (4, prose(99, 2)), (5, None), (None, "x")]
-    docs = frame(spark, rows)
+    rows += [(None, "y"), (6, prose(99, 3)), (6, prose(99, 4))]
+    docs = frame(spark, [*rows, (None, "x")], f"doc_id {id_type}, text string")
     kept = minhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and Counter(row[:2] for row in kept.collect()) == Counter(rows[2:])
+    assert kept.dtypes == docs.dtypes and Counter(row[:2] for row in kept.collect()) == Counter(rows[2:])
 
 
 def test_no_documents_give_no_rows(spark):
