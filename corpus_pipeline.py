@@ -8,7 +8,7 @@ included. Every stage reads whole texts of any length, and gives no rows for no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.llm.bpe import ByteLevelBpe, decode, encode
+from reviewmart.llm.bpe import ByteLevelBpe, round_trip
 from reviewmart.llm.decontamination import drop_contaminated
 from reviewmart.llm.language_id import keep_known_languages, train_languages
 from reviewmart.llm.minhash import drop_near_duplicates
@@ -49,8 +49,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, the token ``ids``, the ``text`` that they decode to, and ``n_tokens``. Null is empty."""
-    bpe = ByteLevelBpe.from_file()
-    return decode(encode(docs, bpe), bpe).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return round_trip(docs, ByteLevelBpe.from_file()).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
