@@ -1,8 +1,11 @@
 """The fully pruned cores of one graph at several thresholds.
 
-Cores are nested, so each is peeled from the one before. A table holds the degree of every id that is
-left. A step passes on only the ids that have just fallen short, and lowers their neighbours' degrees.
-The edges are rewritten whenever a quarter of them has gone, so later steps read ever fewer.
+All cores are peeled in the same steps, so the sweep takes no more steps than its slowest threshold.
+A table holds each id's degree at every threshold, null where the id is gone. A step passes on only
+the ids that have just fallen short, and lowers their neighbours' degrees.
+
+Cores are nested, so the edges of the lowest unsettled threshold serve all the others. They are
+rewritten whenever a quarter of them has gone, and later steps read ever fewer.
 """
 
 import logging
@@ -27,28 +30,39 @@ _ROWS_PER_TASK = 100_000
 def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Size, sparsity and retention of the fully pruned core of the distinct ``pairs``, per threshold."""
     graph = _Graph(measured(pairs.select(*PAIR).dropna().distinct(), columnar=True))
-    total, sizes = graph.rows, {}
-    degrees = aggregate(by_side(graph.edges), ["side", "id"], degree="count(*)")
-    for k in sorted(set(thresholds)):
-        nodes = _judged(degrees, k, graph.rows)
-        while nodes.part("left").rows < nodes.rows:
-            if nodes.figures["pairs"] < _REWRITE_BELOW * graph.rows:
-                graph = graph.among(nodes)
-            log.debug("Removing %d ids for k=%d reads %d edges", nodes.rows - nodes.part("left").rows, k, graph.rows)
-            nodes = _judged(graph.degrees_without_fallen(nodes), k, nodes.rows)
-        degrees, sizes[k] = nodes.frame, (nodes.figures["pairs"], *(nodes.part(side).rows for side in SIDES))
+    sizes = _core_sizes(graph, sorted(set(thresholds)))
     rows = [(k, *sizes[k]) for k in thresholds]
     report = report_frame(pairs.sparkSession, rows, "k int, pairs bigint, users bigint, items bigint")
-    return derive(report, sparsity=sparsity("pairs", "users", "items"), retention=f"try_divide(pairs, {total})")
-
-
-def _judged(degrees: DataFrame, k: int, expected_rows: int) -> Measured:
-    """Rows of (side, id, degree), with the parts that are left at ``k`` and that have fallen short."""
-    parts = {"left": f"degree >= {k}"}
-    for side in SIDES:
-        parts |= {side: f"side = '{side}'", f"fallen_{side}": f"side = '{side}' AND degree < {k}"}
+    return derive(report, sparsity=sparsity("pairs", "users", "items"), retention=f"try_divide(pairs, {graph.rows})")
+
+
+def _core_sizes(graph: "_Graph", unsettled: list[int]) -> dict[int, tuple[int, ...]]:
+    """The pairs, users and items of the core at each of the rising thresholds."""
+    counted = aggregate(by_side(graph.edges), ["side", "id"], degree="count(*)")
+    degrees = counted.selectExpr("side", "id", *(f"degree AS `degree_{k}`" for k in unsettled))
+    sizes, expected_rows = {}, graph.rows
+    while unsettled:
+        nodes = _judged(degrees, unsettled, expected_rows)
+        for k in unsettled:
+            sizes[k] = (nodes.figures[f"pairs_{k}"], *(nodes.part(f"{side}_{k}").rows for side in SIDES))
+        if unsettled := [k for k in unsettled if nodes.figures[f"short_{k}"]]:
+            if nodes.figures[f"pairs_{unsettled[0]}"] < _REWRITE_BELOW * graph.rows:
+                graph = graph.among(nodes, unsettled[0])
+            log.debug("A step for the thresholds %s reads %d edges", unsettled, graph.rows)
+            degrees, expected_rows = graph.degrees_without_fallen(nodes, unsettled), nodes.rows
+    return sizes
+
+
+def _judged(degrees: DataFrame, thresholds: list[int], expected_rows: int) -> Measured:
+    """The stored degrees, with each threshold's ids and pairs, and the ids that fall short of any threshold."""
+    is_short = " OR ".join(f"`degree_{k}` < {k}" for k in thresholds)
+    parts, figures = {f"fallen_{side}": f"side = '{side}' AND ({is_short})" for side in SIDES}, {}
+    for k in thresholds:
+        parts |= {f"{side}_{k}": f"side = '{side}' AND `degree_{k}` IS NOT NULL" for side in SIDES}
+        figures[f"short_{k}"] = f"count_if(`degree_{k}` < {k})"
+        figures[f"pairs_{k}"] = f"coalesce(sum(`degree_{k}`), 0) DIV 2"
     compact = degrees.coalesce(expected_rows // _ROWS_PER_TASK + 1)
-    return measured(compact, parts, expected_rows=expected_rows, pairs="coalesce(sum(degree), 0) DIV 2")
+    return measured(compact, parts, expected_rows=expected_rows, **figures)
 
 
 class _Graph:
@@ -59,22 +73,30 @@ class _Graph:
         self.edges = edges.frame.coalesce(edges.rows // _ROWS_PER_TASK + 1)
         self._hot = {side: HotKeys(self.edges, [key]) for side, key in SIDES.items()}
 
-    def among(self, nodes: Measured) -> "_Graph":
-        """The graph of the edges between these ids."""
+    def among(self, nodes: Measured, k: int) -> "_Graph":
+        """The graph of the edges between the ids that have a degree at ``k``."""
         edges = self.edges
         for side in SIDES:
-            edges = self._ending_in(edges, side, nodes.part(side))
-        return _Graph(measured(edges, expected_rows=nodes.figures["pairs"]))
+            edges = self._ending_in(edges, side, nodes.part(f"{side}_{k}"))
+        return _Graph(measured(edges, expected_rows=nodes.figures[f"pairs_{k}"]))
 
-    def degrees_without_fallen(self, nodes: Measured) -> DataFrame:
-        """The ids that are left, less their edges to the ids that have just fallen."""
+    def degrees_without_fallen(self, nodes: Measured, thresholds: list[int]) -> DataFrame:
+        """At each of the rising thresholds, the ids that are left less their edges to those that have just fallen."""
+        falls = [f"`degree_{k}` < {k} AS `lost_{k}`" for k in thresholds]
+        losses = [f"`lost_{k}`" for k in thresholds]
         lost = [
-            by_side(self._ending_in(self.edges, side, fallen)).where(f"side != '{side}'")
+            by_side(self._ending_in(self.edges, side, fallen, *falls), *losses).where(f"side != '{side}'")
             for side in SIDES
             if (fallen := nodes.part(f"fallen_{side}")).rows
         ]
-        changes = nodes.part("left").frame.unionByName(reduce(DataFrame.union, lost), allowMissingColumns=True)
-        return aggregate(changes, ["side", "id"], degree="max(degree) - count_if(degree IS NULL)").dropna()
-
-    def _ending_in(self, edges: DataFrame, side: str, ids: Measured) -> DataFrame:
-        return lookup(edges, ids.select(f"id AS {SIDES[side]}"), [SIDES[side]], "semi", hot=self._hot[side])
+        left = nodes.frame.where(f"`degree_{thresholds[0]}` >= {thresholds[0]}")
+        changes = left.unionByName(reduce(DataFrame.union, lost), allowMissingColumns=True)
+        lowered = {
+            f"degree_{k}": f"max(IF(`degree_{k}` >= {k}, `degree_{k}`, NULL)) - count_if(`lost_{k}`)"
+            for k in thresholds
+        }
+        return aggregate(changes, ["side", "id"], **lowered).where(f"`degree_{thresholds[0]}` IS NOT NULL")
+
+    def _ending_in(self, edges: DataFrame, side: str, ids: Measured, *values: str) -> DataFrame:
+        ends = ids.select(f"id AS {SIDES[side]}", *values)
+        return lookup(edges, ends, [SIDES[side]], "inner", hot=self._hot[side])

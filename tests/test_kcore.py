@@ -65,6 +65,16 @@ def test_the_sweep_reads_fewer_edges_as_the_graph_shrinks(spark, caplog):
     assert len(read) > 10 and read == sorted(read, reverse=True) and read[-1] < read[0] / 4
 
 
+def test_the_sweep_takes_no_more_steps_than_its_slowest_threshold(spark, caplog):
+    caplog.set_level("DEBUG", "reviewmart")
+    # At 2, the seven ids of the path fall from both ends in four steps. At 3, the ring falls in one.
+    path = [(f"u{link // 2 + link % 2}", f"i{link // 2}") for link in range(6)]
+    ring = [("v", "a"), ("v", "b"), ("w", "a"), ("w", "b")]
+    sweep = threshold_sweep(spark.createDataFrame(reviews_of(path + ring), COLUMNS), (2, 3))
+    assert [row.pairs for row in sweep.collect()] == [4, 0]
+    assert len(re.findall(r"reads \d+ edges", caplog.text)) == 4
+
+
 def test_threshold_sweep(spark, data_dir):
     rated = (
         row for row in table_records(data_dir, "reviews") if brute_force.has_rating(row) and 1 <= row["rating"] <= 5
