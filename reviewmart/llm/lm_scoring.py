@@ -1,9 +1,10 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis 2010).
 
-A target and a background n-gram model have the same vocabulary, order and smoothing. Their counts
-cover every document and are never pruned, collected or broadcast:
+A target and a background n-gram model have the same vocabulary, order and smoothing. The vocabulary
+and the counts cover every document and are never collected or broadcast:
 
-1. Texts are stored in blocks of word numbers.
+1. Texts are stored in blocks. Each block sends the hashes of its distinct words to the shards of the
+   vocabulary, which answer with the words' numbers.
 2. Each block sends the counts of its distinct n-grams to their shards, as one compressed row per
    shard. A very frequent n-gram thus travels only once per block.
 3. A shard adds up the counts, and tells each block the totals of the n-grams that it sent.
@@ -39,29 +40,20 @@ _SCORES = "doc_id bigint, n_tokens bigint, target_bits double, background_bits d
 class NgramSettings:
     """What the two models have in common.
 
-    The vocabulary holds the ``vocabulary_size`` most frequent words of the target that occur at least
-    ``min_count`` times there. All other words are one unknown word, which is counted and scored too.
+    The vocabulary holds all words that occur at least ``min_count`` times in the target, unless a
+    ``vocabulary_size`` asks for the most frequent of them only. All other words are one unknown word,
+    which is counted and scored too.
     Each order is smoothed towards the one below, as if that had been observed ``prior_weight`` times.
     """
 
     order: int = 2
-    vocabulary_size: int = 100_000
+    vocabulary_size: int | None = None
     min_count: int = 2
     prior_weight: float = 1000.0
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.prior_weight <= 0 or self.possible_grams >= 1 << 63:
-            raise ValueError("Order and prior weight must be positive, and an n-gram must fit in 63 bits")
-
-    @property
-    def base(self) -> int:
-        """An n-gram is a number whose digits of this base are its tokens."""
-        return self.vocabulary_size + _UNKNOWN + 1
-
-    @property
-    def possible_grams(self) -> int:
-        """A bound on the numbers of the n-grams of all orders."""
-        return self.order * self.base**self.order
+        if self.order < 1 or self.prior_weight <= 0:
+            raise ValueError("Order and prior weight must be positive")
 
 
 def cross_entropy_difference(
@@ -82,28 +74,30 @@ def cross_entropy_difference(
     flag = F.coalesce(is_target, F.lit(False)).alias("is_target")
     texts = texts_of(docs, F.col("doc_id").cast("bigint").alias("doc_id"), flag)
     vocabulary = _shared_vocabulary(docs.where(is_target), settings)
-    blocks = _numbered(texts, vocabulary)
+    blocks = _blocks(texts)
     sizes = np.array([[blocks.figures[name] or 0] for name in ("target_tokens", "tokens")])
-    distinct_grams = min(int(sizes.max()) * max(settings.order - 1, 1), settings.possible_grams)
-    shards, outcomes = task_count(docs, distinct_grams, _GRAMS_PER_SHARD), len(vocabulary) + 2
+    word_shards = task_count(docs, blocks.figures["distinct_words"] or 0, _GRAMS_PER_SHARD)
+    shards = task_count(docs, int(sizes.max()) * max(settings.order - 1, 1), _GRAMS_PER_SHARD)
+    numbers = _word_numbers(blocks.frame, vocabulary.frame, word_shards)
+    base, outcomes = (numbers.figures["highest"] or _UNKNOWN) + 1, vocabulary.rows + 2
 
-    sent = blocks.frame.drop("doc_ids").mapInArrow(
-        lambda batches: _counts_by_shard(batches, shards, settings),
-        "shard bigint, block bigint, grams binary, counts binary",
-    )
-    # Each parcel arrives twice: to be counted, and after all others of its shard, without counts, to be answered.
-    twice = sent.selectExpr("shard", "block", "grams", "explode(array(counts, NULL)) AS counts")
-    ordered = twice.repartition(shards, "shard").sortWithinPartitions("shard", F.isnull("counts"))
-    totals = ordered.mapInArrow(_totals, "shard bigint, block bigint, counts binary")
+    def count(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        return _counts_by_shard(_numbered(stored, answers, word_shards), shards, base, settings)
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _scores(block.to_pylist()[0], answers, shards, sizes, outcomes, settings)
+    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        return _scores(_numbered(stored, answers, word_shards), answers, shards, base, sizes, outcomes, settings)
 
-    return blocks.frame.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+    numbering = numbers.frame.drop("highest")
+    sent = blocks.frame.drop("doc_ids").groupBy("block").cogroup(numbering.groupBy("block"))
+    sent = sent.applyInArrow(count, "shard bigint, block bigint, grams binary, counts binary")
+    ordered = sent.repartition(shards, "shard").sortWithinPartitions("shard")
+    totals = ordered.mapInArrow(_totals, "shard bigint, block bigint, counts binary")
+    answered = totals.unionByName(numbering, allowMissingColumns=True)
+    return blocks.frame.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, _SCORES)
 
 
-def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
-    """The hashes of the vocabulary's words, the most frequent first. Ties go by the words' order."""
+def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> Measured:
+    """Each ``word`` of the vocabulary with its count ``n``. At a ``vocabulary_size``, ties go by the words' order."""
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for piece in gathered(batches, _BLOCK_BYTES):
@@ -114,75 +108,151 @@ def _shared_vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray
         lambda batches: partial_sums(tables(batches), ["word"]), "word string, n bigint"
     )
     frequent = aggregate(counts, ["word"], n="sum(n)").where(f"n >= {max(settings.min_count, 1)}")
-    top = frequent.orderBy(F.desc("n"), "word").limit(settings.vocabulary_size)
-    return hash_strings(top.toArrow()["word"].combine_chunks())
+    if settings.vocabulary_size is not None:
+        frequent = frequent.orderBy(F.desc("n"), "word").limit(settings.vocabulary_size)
+    return measured(frequent, columnar=True)
 
 
-def _numbered(texts: DataFrame, vocabulary: np.ndarray) -> Measured:
-    """Blocks of texts, each text as its tokens' numbers between a start and an end."""
-    order = np.argsort(vocabulary)
-    by_hash = vocabulary[order], np.append(order + _UNKNOWN + 1, _UNKNOWN)
-    numbering = texts.sparkSession.sparkContext.broadcast(by_hash)
+def _blocks(texts: DataFrame) -> Measured:
+    """Blocks of texts: the hashes of their distinct ``words``, and ``codes`` that say which one stands where."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, numbers = numbering.value
         for piece in gathered(batches, _BLOCK_BYTES):
             words = split_words(piece["text"])
-            tokens = numbers[find(hashes, hash_strings(words.vocabulary))][words.codes]
-            tokens = np.insert(tokens, words.bounds.repeat(2)[1:-1], [_START, _END] * len(piece))
+            # Small codes for frequent words compress best.
+            order = np.argsort(-np.bincount(words.codes, minlength=len(words.vocabulary)), kind="stable")
             is_target, scored = piece["is_target"].cast(pa.int64()).to_numpy(), np.diff(words.bounds) + 1
             yield pa.record_batch(
                 {
                     "doc_ids": to_lists(piece["doc_id"], bounds_of([len(piece)])),
                     "is_target": [pack(is_target)],
                     "lengths": [pack(scored + 1)],
-                    "tokens": [pack(tokens)],
+                    "words": [pack(hash_strings(words.vocabulary).view(np.uint64)[order])],
+                    "codes": [pack(np.argsort(order)[words.codes])],
+                    "n_words": [len(order)],
                     "n_target": [scored @ is_target],
                     "n_all": [scored.sum()],
                 }
             )
 
-    schema = "doc_ids array<bigint>, is_target binary, lengths binary, tokens binary, n_target bigint, n_all bigint"
-    numbered = derive(texts.mapInArrow(blocks, schema), block="monotonically_increasing_id()")
-    return measured(numbered, bucketed_by="block", target_tokens="sum(n_target)", tokens="sum(n_all)")
+    schema = (
+        "doc_ids array<bigint>, is_target binary, lengths binary, words binary, codes binary,"
+        " n_words bigint, n_target bigint, n_all bigint"
+    )
+    return measured(
+        derive(texts.mapInArrow(blocks, schema), block="monotonically_increasing_id()"),
+        bucketed_by="block",
+        distinct_words="sum(n_words)",
+        target_tokens="sum(n_target)",
+        tokens="sum(n_all)",
+    )
+
+
+def _word_numbers(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> Measured:
+    """Per block and shard, the ``numbers`` of the block's words. A task holds one shard of the vocabulary at a time."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, counts = hash_strings(batch["word"]).view(np.uint64), batch["n"].to_numpy()
+            for shard, chosen in by_shard(words, shards):
+                yield pa.record_batch({"shard": [shard], "words": [pack(words[chosen])], "n": [pack(counts[chosen])]})
+
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_row(batches):
+            words = unpack(block["words"], np.uint64)
+            for shard, chosen in by_shard(words, shards):
+                yield pa.record_batch({"shard": [shard], "block": [block["block"]], "words": [pack(words[chosen])]})
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, parcels in groupby(each_row(batches), itemgetter("shard")):
+            known, numbers = np.zeros(0, np.uint64), np.array([_UNKNOWN])
+            for is_vocabulary, phase in groupby(parcels, lambda parcel: parcel["block"] is None):
+                if is_vocabulary:
+                    known, numbers = _shard_numbering(list(phase), shard, shards)
+                    continue
+                for parcel in phase:
+                    found = numbers[find(known, unpack(parcel["words"], np.uint64))]
+                    answer = {"shard": shard, "block": parcel["block"], "numbers": pack(found), "highest": found.max()}
+                    yield pa.RecordBatch.from_pylist([answer])
+
+    asked = blocks.select("block", "words").mapInArrow(questions, "shard bigint, block bigint, words binary")
+    listed = vocabulary.mapInArrow(entries, "shard bigint, words binary, n binary")
+    parcels = asked.unionByName(listed, allowMissingColumns=True)
+    ordered = parcels.repartition(shards, "shard").sortWithinPartitions("shard", F.isnotnull("block"))
+    answered = ordered.mapInArrow(answers, "shard bigint, block bigint, numbers binary, highest bigint")
+    return measured(answered, columnar=True, highest="max(highest)")
+
+
+def _shard_numbering(parcels: list[dict], shard: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's sorted word hashes and their numbers, followed by that of the unknown word.
+
+    The shards take turns in numbering, each from its most frequent word down.
+    """
+    words = np.concatenate([unpack(parcel["words"], np.uint64) for parcel in parcels])
+    counts = np.concatenate([unpack(parcel["n"]) for parcel in parcels])
+    order, ranks = np.argsort(words), np.argsort(np.lexsort((words, -counts)))
+    return words[order], np.append(ranks[order] * shards + shard + _UNKNOWN + 1, _UNKNOWN)
+
+
+def _answers_to(hashes: np.ndarray, answers: pa.Table, column: str, shards: int) -> Iterator[tuple]:
+    """For each shard that a block asked, the indexes of the hashes that went there and what came back."""
+    replies = answers.select(["shard", column]).drop_null().sort_by("shard")[column]
+    for (_, chosen), reply in zip(by_shard(hashes, shards), replies, strict=True):
+        yield chosen, unpack(reply.as_py())
+
+
+def _numbered(stored: pa.Table, answers: pa.Table, shards: int) -> dict:
+    """A block with its ``tokens``: each text as its words' numbers between a start and an end."""
+    [block] = stored.to_pylist()
+    words, lengths = unpack(block.pop("words"), np.uint64), unpack(block["lengths"])
+    numbers = np.empty(len(words), np.int64)
+    for chosen, reply in _answers_to(words, answers, "numbers", shards):
+        numbers[chosen] = reply
+    tokens, edges = numbers[unpack(block.pop("codes"))], bounds_of(lengths - 2).repeat(2)[1:-1]
+    return block | {"tokens": np.insert(tokens, edges, [_START, _END] * len(lengths))}
 
 
-def _grams(block: dict, settings: NgramSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's sorted distinct n-grams, the index of the one that ends at each token by order, and the bounds."""
-    tokens, bounds = unpack(block["tokens"]), bounds_of(unpack(block["lengths"]))
-    grams, indexes = [], []
+def _grams(block: dict, base: int, settings: NgramSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's sorted distinct n-grams, the index of the one that ends at each token by order, and the bounds.
+
+    An n-gram is a number whose digits of ``base`` are its tokens. Each order has an equal share of 63
+    bits, and n-grams too long for that are known by their hash, as words are.
+    """
+    tokens, bounds = block["tokens"], bounds_of(unpack(block["lengths"]))
+    grams, indexes, span = [], [], min(base**settings.order, ((1 << 63) - 1) // settings.order)
     for shorter in range(settings.order):
-        seen, index = np.unique(trailing_grams(tokens, bounds, shorter + 1, settings.base), return_inverse=True)
+        if base ** (shorter + 1) <= span:
+            keys = trailing_grams(tokens, bounds, shorter + 1, base)
+        else:
+            keys = trailing_grams(scramble(tokens).view(np.int64), bounds, shorter + 1) % span
+        seen, index = np.unique(keys, return_inverse=True)
         indexes.append(index + sum(map(len, grams)))
-        grams.append(seen + shorter * settings.base**settings.order)
+        grams.append(seen + shorter * span)
     return np.concatenate(grams), np.stack(indexes), bounds
 
 
-def _counts_by_shard(
-    batches: Iterator[pa.RecordBatch], shards: int, settings: NgramSettings
-) -> Iterator[pa.RecordBatch]:
-    for block in each_row(batches):
-        grams, indexes, bounds = _grams(block, settings)
-        in_target = indexes[:, unpack(block["is_target"]).astype(bool).repeat(np.diff(bounds))]
-        counts = np.stack([np.bincount(seen.ravel(), minlength=len(grams)) for seen in (in_target, indexes)])
-        parcels = [
-            {
-                "shard": shard,
-                "block": block["block"],
-                "grams": pack(np.diff(grams[chosen], prepend=0)),
-                "counts": pack(counts[:, chosen].ravel()),
-            }
-            for shard, chosen in by_shard(scramble(grams), shards)
-        ]
-        yield pa.RecordBatch.from_pylist(parcels)
+def _counts_by_shard(block: dict, shards: int, base: int, settings: NgramSettings) -> pa.Table:
+    grams, indexes, bounds = _grams(block, base, settings)
+    in_target = indexes[:, unpack(block["is_target"]).astype(bool).repeat(np.diff(bounds))]
+    counts = np.stack([np.bincount(seen.ravel(), minlength=len(grams)) for seen in (in_target, indexes)])
+    parcels = [
+        {
+            "shard": shard,
+            "block": block["block"],
+            "grams": pack(np.diff(grams[chosen], prepend=0)),
+            "counts": pack(counts[:, chosen].ravel()),
+        }
+        for shard, chosen in by_shard(scramble(grams), shards)
+    ]
+    return pa.Table.from_pylist(parcels)
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through each shard's parcels, holding only its distinct n-grams."""
-    for _, parcels in groupby(each_row(batches), itemgetter("shard")):
-        phases = groupby(parcels, lambda parcel: parcel["counts"] is None)
-        grams, totals = _added_up(next(phases)[1])
-        for parcel in next(phases)[1]:
+    """Answer each shard's parcels. They wait compressed, and the shards grow in number with the tokens."""
+    for _, arriving in groupby(each_row(batches), itemgetter("shard")):
+        parcels = list(arriving)
+        grams, totals = _added_up(parcels)
+        for parcel in parcels:
             counts = pack(totals[:, np.searchsorted(grams, np.cumsum(unpack(parcel["grams"])))].ravel())
             yield pa.record_batch({"shard": [parcel["shard"]], "block": [parcel["block"]], "counts": [counts]})
 
@@ -205,13 +275,13 @@ def _added_up(parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scores(
-    block: dict, answers: pa.Table, shards: int, sizes: np.ndarray, outcomes: int, settings: NgramSettings
+    block: dict, answers: pa.Table, shards: int, base: int, sizes: np.ndarray, outcomes: int, settings: NgramSettings
 ) -> pa.Table:
     """Score a block. ``sizes`` are the tokens that each model has counted, and ``outcomes`` those it can predict."""
-    grams, indexes, bounds = _grams(block, settings)
+    grams, indexes, bounds = _grams(block, base, settings)
     totals = np.empty((2, len(grams)))
-    for (_, chosen), counts in zip(by_shard(scramble(grams), shards), answers.sort_by("shard")["counts"], strict=True):
-        totals[:, chosen] = unpack(counts.as_py()).reshape(2, -1)
+    for chosen, counts in _answers_to(scramble(grams), answers, "counts", shards):
+        totals[:, chosen] = counts.reshape(2, -1)
 
     text_of, n_tokens = owners(bounds), np.diff(bounds) - 1
     counted = np.stack([unpack(block["is_target"]).astype(bool)[text_of], np.ones(len(text_of), bool)])

@@ -28,7 +28,7 @@ def plain_scores(rows, settings):
     own = [Counter(gram(text, end, size) for end in range(len(text)) for size in sizes) for text in texts]
 
     def loss(text, others):
-        seen, tokens, bits = Counter(), sum(len(texts[other]) - 1 for other in others), 0
+        seen, tokens, bits = Counter(), sum(len(texts[other]) - 1 for other in others), []
         for other in others:
             seen.update(own[other])
         for end in range(1, len(text)):
@@ -36,8 +36,8 @@ def plain_scores(rows, settings):
             for size in sizes:
                 context = seen[gram(text, end - 1, size - 1)] if size > 1 else tokens
                 p = (seen[gram(text, end, size)] + settings.prior_weight * p) / (context + settings.prior_weight)
-            bits -= math.log2(p)
-        return bits / (len(text) - 1)
+            bits.append(-math.log2(p))
+        return math.fsum(bits) / (len(text) - 1)
 
     for number, text in enumerate(texts):
         others = [other for other in range(len(rows)) if other != number]
@@ -62,6 +62,26 @@ def test_scores_of_odd_rows_in_many_blocks_and_shards(spark, monkeypatch, order,
     assert_same_rows(found, plain_scores(rows, settings))
 
 
+def test_every_repeated_word_of_a_large_target_is_known(spark):
+    words = [f"w{number}" for number in range(101_000)]
+    rows = [(1, " ".join(words * 2), True), (2, " ".join(words[99_900:100_000]), False), (3, prose(100, 1), False)]
+    found = cross_entropy_difference(frame(spark, rows, SCHEMA), F.col("good"))
+    assert_same_rows(found, plain_scores(rows, NgramSettings(vocabulary_size=len(words))))
+
+
+def test_grams_too_long_for_one_number_are_counted_too(spark):
+    rows = [(n, f"{prose(200, n % 3)} {prose(20, n)}", n < 6) for n in range(8)]
+    settings = NgramSettings(order=8, prior_weight=5)
+    found = cross_entropy_difference(frame(spark, rows, SCHEMA), F.col("good"), settings)
+    assert_same_rows(found, plain_scores(rows, settings))
+
+
+def test_documents_without_any_word_are_scored(spark):
+    rows = [(1, None, True), (2, "", False)]
+    found = cross_entropy_difference(frame(spark, rows, SCHEMA), F.col("good"))
+    assert_same_rows(found, plain_scores(rows, NgramSettings()))
+
+
 def test_no_documents_give_no_rows(spark):
     assert cross_entropy_difference(frame(spark, [], SCHEMA), F.col("good")).count() == 0
 
