@@ -1,10 +1,10 @@
 """Finding test items in training documents: BM25 retrieval, then verification of question and answer.
 
 Spark builds a BM25 index of the items. Its terms are short runs of words, which are far more
-selective than single words, and its entries are the items, long ones in several segments. Every
+selective than single words, and its entries are the items, long ones in overlapping segments. Every
 document is cut into overlapping passages, so that a copied segment lies whole in one of them. Each
-passage is a query, block-max WAND retrieves all entries above the threshold, and the words that an
-item shares with the document decide.
+passage is a query, block-max WAND retrieves all entries above their thresholds, and the words that an
+item shares with the document decide. The thresholds are so low that every leak is retrieved.
 
 The index is broadcast and the corpus is not shuffled. An index too large for one broadcast is cut
 into parts of bounded size, and the corpus is read once for each.
@@ -42,7 +42,8 @@ class LeakSettings:
     """What is retrieved, and what counts as a leak.
 
     Terms are runs of ``term_words`` words, and an entry has at most ``entry_terms`` of them. A passage
-    retrieves the entries that get ``min_score`` of the BM25 score that they would give themselves.
+    retrieves the entries that get ``min_score`` of the BM25 score that they would give themselves,
+    or less if the shortest run of words that a leak must hold can weigh less in that entry.
 
     A word of an item is covered if it is in a run of ``run_words`` words that the document has too.
     The item has leaked if ``min_overlap`` of its question or of its answer is covered, and
@@ -63,6 +64,11 @@ class LeakSettings:
         if min(self.term_words, self.entry_terms, self.run_words, self.long_run) < 1 or not 0 < self.min_score <= 1:
             raise ValueError("Sizes must be positive, and min_score above 0 and at most 1")
 
+    @property
+    def shared_terms(self) -> int:
+        """How far segments overlap, so that a run of ``long_run`` words lies whole in one, if it fits an entry."""
+        return min(max(self.long_run - self.term_words, 0), self.entry_terms - 1)
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Add ``leaks`` to each row of ``docs``: all items that its whole ``text`` gives away, the best match first.
@@ -72,9 +78,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     ``question_overlap`` and ``answer_overlap``, which are null for an empty part. Of equal scores, the
     smaller id comes first. Case, punctuation and layout are ignored.
 
-    Null texts are empty. A document or item with fewer words than a term matches nothing. Repeated
-    documents get equal results, and a repeated item counts once. Without items nothing leaks. The
-    other columns pass unchanged, except that one named ``leaks`` is replaced.
+    Null texts are empty. A document and an item match only if they share a term, so one with fewer words
+    than a term matches nothing. Repeated documents get equal results, and a repeated item counts once.
+    Without items nothing leaks. The other columns pass unchanged, except that one named ``leaks`` is replaced.
     """
     require_columns(docs, ["text"])
     indexed = _indexed(_word_lists(items), task_count(items, items.count(), _ITEMS_PER_TASK), settings)
@@ -127,14 +133,18 @@ def _indexed(items: DataFrame, tasks: int, settings: LeakSettings) -> Measured:
         return to_lists(*word_grams(*from_lists(words), settings.term_words))
 
     termed = items.coalesce(tasks).where(F.size("words") >= settings.term_words).withColumn("terms", terms_of("words"))
+    overlap = settings.shared_terms
+    segments = f"greatest(ceil((size(terms) - {overlap}) / {settings.entry_terms - overlap}), 1)"
     numbered = measured(
-        derive(termed, item="monotonically_increasing_id()", segments=f"ceil(size(terms) / {settings.entry_terms})"),
+        derive(termed, item="monotonically_increasing_id()", segments=segments, needed=_needed_terms(settings)),
         entries="sum(segments)",
-        mean_length="sum(size(terms)) / sum(segments)",
+        mean_length=f"sum(size(terms) + (segments - 1) * {overlap}) / sum(segments)",
     )
     entries, mean_length = numbered.figures["entries"] or 0, numbered.figures["mean_length"] or 1
-    placed = numbered.frame.selectExpr("item", "segments", "size(terms) AS n", "posexplode(terms) AS (place, term)")
-    counts = aggregate(derive(placed, segment="place * segments DIV n"), ["item", "segment", "term"], tf="count(*)")
+    start, following = (f"{nth} * (size(terms) - {overlap}) DIV segments" for nth in ("segment", "(segment + 1)"))
+    placed = derive(numbered.frame, segment="explode(sequence(0, segments - 1))")
+    placed = derive(placed, term=f"explode(slice(terms, int({start}) + 1, int({following} - {start}) + {overlap}))")
+    counts = aggregate(placed, ["item", "segment", "needed", "term"], tf="count(*)")
     shared = measured(aggregate(counts, ["term"], df="count(*)").where("df > 1").coalesce(tasks))
     k1, b, entry = settings.k1, settings.b, "OVER (PARTITION BY item, segment)"
     weighted = derive(lookup(counts, shared, ["term"]), df="coalesce(df, 1)", length=f"sum(tf) {entry}")
@@ -144,19 +154,36 @@ def _indexed(items: DataFrame, tasks: int, settings: LeakSettings) -> Measured:
         f" * tf * {k1 + 1}D / (tf + {k1}D * ({1 - b}D + {b / mean_length}D * length))",
     )
     scaled = derive(weighted, weight=f"weight / sum(weight) {entry}")
-    postings = aggregate(scaled, ["item"], postings="collect_list(struct(segment, term, weight))")
-    indexed = numbered.frame.drop("terms").join(postings, "item")
-    indexed = indexed.select("*", "postings.segment", "postings.term", "postings.weight").drop("postings")
-    return measured(indexed.coalesce(tasks), postings="sum(size(words))")
+    # A repeated term scores once, so each of its places is sure of only a share of its weight.
+    scaled = derive(scaled, threshold=f"least({settings.min_score}D, needed * min(weight / tf) {entry})")
+    postings = aggregate(scaled, ["item"], postings="collect_list(struct(segment, term, weight, threshold))")
+    indexed = numbered.frame.drop("terms", "needed").join(postings, "item")
+    fields = (f"postings.{name}" for name in ("segment", "term", "weight", "threshold"))
+    return measured(indexed.select("*", *fields).drop("postings").coalesce(tasks), postings="sum(size(words))")
+
+
+def _needed_terms(settings: LeakSettings) -> str:
+    """SQL for how many terms in a row a document shares at least with an item that :func:`_verified` accepts.
+
+    The covered runs may lie far apart, so only one of them is sure to be in any one passage and segment.
+    Unless the shorter of question and answer has enough words by itself, the longer one has such a run.
+    """
+    shorter, longer = (f"{pick}(asked, size(words) - asked)" for pick in ("least", "greatest"))
+    part = f"IF({shorter} >= {max(settings.min_words, 1)}, {shorter}, {longer})"
+    terms = f"least({part}, {settings.run_words}) - {settings.term_words - 1}"
+    return f"greatest(least({terms}, {settings.shared_terms + 1}), 1)"
 
 
 def _searchable(items: pa.Table) -> dict:
-    """One part of the index as arrays."""
+    """One part of the index as arrays. Weights are in units of their entry's threshold."""
     (terms, bounds), first_entries = from_lists(items["term"]), bounds_of(items["segments"].to_numpy())
     entries = first_entries[owners(bounds)] + from_lists(items["segment"])[0]
+    thresholds = np.empty(first_entries[-1])
+    thresholds[entries] = from_lists(items["threshold"])[0]
     maybe_indexed = np.zeros(_FILTER_SLOTS, bool)
     maybe_indexed[terms & (_FILTER_SLOTS - 1)] = True
-    return lay_out(terms, entries, from_lists(items["weight"])[0]) | {
+    return lay_out(terms, entries, from_lists(items["weight"])[0] / thresholds[entries]) | {
+        "thresholds": thresholds,
         "maybe_indexed": maybe_indexed,
         "item_of": owners(first_entries),
         "items": items.select(["item_id", "words", "asked"]).combine_chunks(),
@@ -180,7 +207,7 @@ def _retrieved(index: dict, terms: np.ndarray, bounds: np.ndarray, settings: Lea
     numbers = find(index["terms"], terms[positions])
     positions, numbers = positions[numbers >= 0], numbers[numbers >= 0]
 
-    stride, threshold = settings.entry_terms, settings.min_score - _ROUNDING
+    stride, threshold = settings.entry_terms, 1 - _ROUNDING
     passages = bounds_of(np.maximum((np.diff(bounds) - 1) // stride, 1))
     text_of = owners(passages)
     starts = bounds[text_of] + stride * places(passages)
@@ -191,7 +218,7 @@ def _retrieved(index: dict, terms: np.ndarray, bounds: np.ndarray, settings: Lea
     for passage in np.flatnonzero(maxima[last] - maxima[first] >= threshold).tolist():
         for entry, score in search(index, set(numbers[first[passage] : last[passage]].tolist()), threshold):
             scores, item = best[text_of[passage]], index["item_of"][entry]
-            scores[item] = max(scores.get(item, 0), round(score, 9))
+            scores[item] = max(scores.get(item, 0), round(score * index["thresholds"][entry], 9))
     return best
 
 

@@ -61,6 +61,17 @@ def test_whole_partial_and_edited_leaks_among_odd_rows(spark, monkeypatch, posti
     )
 
 
+def test_answers_alone_scattered_runs_and_runs_across_segments_leak(spark):
+    question, answer, long = made_up_words(55, 1), made_up_words(10, 2), made_up_words(130, 3)
+    items = [(1, " ".join(question), " ".join(answer)), (2, " ".join(long), None), (3, prose(58, 4), "ha " * 8)]
+    cases = [(answer, [1]), (answer[:8], [1]), (answer[:7], []), (["ha"] * 5, [3])]
+    cases += [([*question[:5], *made_up_words(500, 5), *answer[5:]], [1])]
+    cases += [(long[at : at + size], ids) for at in range(118) for size, ids in ((13, [2]), (12, []))]
+    rows = [(n, f"{prose(n, 6)} {' '.join(words)} {prose(70, 7)}") for n, (words, _) in enumerate(cases)]
+    found = find_leaks(frame(spark, rows), frame(spark, items, ITEMS)).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [ids for _, ids in cases]
+
+
 def test_clean_rows_stay_whole_and_empty_tables_do_no_harm(spark):
     docs, items = frame(spark, [(1, prose(30, 1)), (2, prose(30, 2))]), frame(spark, [(1, prose(20, 2), "")], ITEMS)
     assert drop_contaminated(docs, items).collect() == docs.take(1)
