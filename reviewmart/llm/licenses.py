@@ -4,6 +4,7 @@ Everything is DataFrame operations. The vectors are sparse: a passage meets only
 share a word with it, and a passage that many files repeat is scored once.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ _LEGAL_WORDS = ("licen", "copyright", "rights", "permission", "public domain", "
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.[0-9]+)?)?(\.(txt|md|rst|lesser))?$"
 _LEADING_COMMENT = r"\A(?:\s*+(?:(?s:/\*.*?\*/|<!--.*?-->)|(?:#|//|--|;|%).*+))++"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_BREAK = r"[.!?]\s|\|"
 _TERM = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
 
 
@@ -30,8 +32,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row of ``files``: ``doc_id``, ``repo``, ``path``, ``license``, ``similarity``, ``origin``, ``license_path``.
 
-    The leading comment, each paragraph and each line of the whole ``text`` are compared with the
+    The leading comment and each paragraph, line and sentence of the whole ``text`` are compared with the
     ``templates`` (licence, text) if they speak of licensing at all, and so is a licence file as a whole.
+    A template that stands word for word within a line is compared without the rest of that line.
     The most similar pair decides if it reaches ``min_similarity``, though any licence goes before a
     mere "all rights reserved". Then ``origin`` is 'own'. Other files have that of the licence file in
     the nearest folder above them in their repo ('inherited'), or nulls ('none'). Ties go to the
@@ -48,7 +51,7 @@ def scan_licenses(
             "is_license_file": F.coalesce(F.try_element_at("steps", F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)),
         }
     )
-    listed = located.withColumns({"passages": _passages(), "file": F.monotonically_increasing_id()})
+    listed = located.withColumns({"passages": _passages(templates), "file": F.monotonically_increasing_id()})
     listing = measured(listed.drop("text", "steps"), columnar=True)
 
     passages = derive(listing.frame.selectExpr("file", "explode(passages) AS text"), passage="unhex(md5(text))")
@@ -60,7 +63,7 @@ def scan_licenses(
     return _with_inheritance(measured(own, expected_rows=listing.rows).frame)
 
 
-def _passages() -> Column:
+def _passages(templates: Sequence[tuple[str, str]]) -> Column:
     """The distinct passages of ``text`` that could name a licence."""
 
     def is_legal(text: Column) -> Column:
@@ -68,10 +71,21 @@ def _passages() -> Column:
 
     text = F.col("text")
     whole = F.when(F.col("is_license_file"), text).otherwise(F.regexp_extract(text, _LEADING_COMMENT, 0))
-    passages = F.concat(F.array(whole), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
+    paragraphs, lines = (F.filter(F.split(text, pattern), is_legal) for pattern in (_PARAGRAPH_BREAK, "\n"))
+    blocks, verbatim = F.array_union(paragraphs, lines), F.lit(_verbatim(templates))
+    sentences = F.flatten(F.transform(blocks, lambda block: F.split(block, _SENTENCE_BREAK)))
+    notices = F.flatten(F.transform(lines, lambda line: F.regexp_extract_all(line, verbatim, 0)))
+    passages = F.concat(F.array(whole), blocks, sentences, notices)
     return F.when(is_legal(text), F.array_distinct(F.filter(passages, is_legal)))
 
 
+def _verbatim(templates: Sequence[tuple[str, str]]) -> str:
+    """A pattern for all the terms of any template in a row, however punctuated. The longest is tried first."""
+    wordings = [re.findall(r"[^\W_]+(?:\.[0-9]+)*", text.lower()) for _, text in templates]
+    choices = (r"[^\p{L}\p{N}]++".join(map(re.escape, terms)) for terms in sorted(wordings, key=len, reverse=True))
+    return r"(?<![\p{L}\p{N}])(?:" + "|".join(choices) + r")(?![\p{L}\p{N}]|\.[0-9])"
+
+
 def _term_counts(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``term`` of each text with ``tf``, its damped frequency."""
     terms = texts.select(*key, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)).alias("term"))

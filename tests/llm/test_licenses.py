@@ -70,5 +70,23 @@ def test_own_and_inherited_licences(spark, as_on_a_cluster):
     assert similarity["vendor/lib/y.c"] == pytest.approx(best_cosine(bsd))
 
 
+def test_notices_that_share_their_line(spark):
+    # The copyright holders are made up for the test.
+    cases = {
+        "// Copyright (c) 2020 Jane Doe. Released under the MIT License.": "MIT",
+        "# Copyright 2020 Acme Corp. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Copyright (c) 2021 Acme Inc. All rights reserved.": PROPRIETARY,
+        "Copyright 2021 Acme Inc. All rights reserved. Released under the ISC License.": "ISC",
+        "Home | About us | Shop | Contact | Licensed under CC BY-SA 4.0 | Imprint | Jobs | Press": "CC-BY-SA-4.0",
+        f"{prose(40, 1)}. Kindly licensed under\nCC BY-NC 4.0. {prose(40, 2)}": "CC-BY-NC-4.0",
+        f"{prose(40, 1)} released under the GNU General Public License, version 2 {prose(40, 2)}": "GPL-2.0",
+        f"{prose(40, 1)}. A driving licence was found under the bed. She went to MIT.": None,
+    }
+    rows = [(number, "a", f"{number}.txt", text) for number, text in enumerate(cases)]
+    found = sorted(scan_licenses(frame(spark, rows, SCHEMA)).collect())
+    assert [row.license for row in found] == list(cases.values())
+    assert all(row.origin == ("own" if row.license else "none") for row in found)
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(frame(spark, [], SCHEMA)).count() == 0
