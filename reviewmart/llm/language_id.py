@@ -6,16 +6,18 @@ coded in the longest context that has seen it, after an escape from each longer
 in the fewest bits. Texts are put in lower case first, so that shouting is no language of its own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import find, from_lists
-from reviewmart.llm.batches import annotate, partial_sums, pieces, texts_of, whole_text
+from reviewmart.llm.batches import annotate, other_columns, partial_sums, pieces, texts_of, whole_text
 from reviewmart.llm.words import byte_grams
 from reviewmart.operators.checkpoints import measured
 from reviewmart.operators.frames import aggregate, derive, require_columns
@@ -24,6 +26,9 @@ from reviewmart.operators.joins import lookup
 UNDETERMINED = "und"
 
 _ALPHABET = 256
+_NODES_PER_PASS = 2_000_000
+# The best of some languages for a text. ``odds`` is their summed probability over that of the best.
+_VERDICT = "bits double, lang_pred string, odds double, bits_per_byte double"
 
 # The contexts of one length: their sorted keys and escape bits, then the sorted keys of a context
 # with a following byte, and the bits of that byte.
@@ -38,12 +43,13 @@ class LanguageModels:
     trees: dict[str, dict[int, Level]]
 
 
-def train_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModels:
+def train_languages(docs: DataFrame, order: int = 3, max_nodes: int | None = None) -> LanguageModels:
     """Count contexts of up to ``order`` bytes in every whole ``text`` of ``docs`` that has a ``lang``.
 
-    The trees are broadcast, so together they keep at most ``max_nodes`` pairs of a context and a byte.
-    Beyond that, each language keeps its equal share of the most frequent ones, and codes the other
-    bytes in shorter contexts. Null and empty texts teach nothing, and repeated rows count each time.
+    The trees keep every pair of a context and a byte, in at most 32 bytes of this process's memory each.
+    Only if ``max_nodes`` is given and exceeded does each language keep its equal share of the most frequent
+    ones, and code the other bytes in shorter contexts. Null and empty texts teach nothing, and repeated
+    rows count each time.
     """
     require_columns(docs, ["text", "lang"])
     if not 0 <= order <= 6:
@@ -79,24 +85,25 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     to the language that sorts first. A text that is null or has no letter is ``und`` with score 0 and
     null bits, and so is every text if no language was learned. Repeated rows get equal results, and
     columns with the new names are replaced.
+
+    Trees too large for one broadcast take turns, a few languages at a time, with a pass over the texts each.
     """
     require_columns(docs, ["text"])
-    names, order = np.array([*models.trees, UNDETERMINED], object), models.order
-    trees = docs.sparkSession.sparkContext.broadcast(list(models.trees.values()))
-
-    def describe(texts: pa.Array) -> tuple:
-        best, score, rate = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
-        known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(trees.value)
-        if known.any():
-            grams, bounds = byte_grams(pc.utf8_lower(texts.filter(known)), order + 1)
-            coded = pa.array(grams).dictionary_encode()
-            seen, codes = coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy().astype(np.intp)
-            bits = np.stack([np.add.reduceat(byte_bits(tree, seen)[codes], bounds[:-1]) for tree in trees.value])
-            best[known], rate[known] = bits.argmin(axis=0), bits.min(axis=0) / np.diff(bounds)
-            score[known] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-        return names[best], score, pa.array(rate, mask=~known)
-
-    return annotate(docs, describe, "lang_pred string, score double, bits_per_byte double")
+    others = F.struct(*other_columns(docs, ["lang_pred", "score", "bits_per_byte"])).alias("whole")
+    rows, trees = docs.select(others, F.array().cast(f"array<struct<{_VERDICT}>>").alias("verdicts")), None
+    for group in _groups(models):
+        if trees is not None:
+            rows = measured(rows, columnar=True).frame
+            trees.destroy()
+        trees = docs.sparkSession.sparkContext.broadcast(group)
+        judged = annotate(derive(rows, text="whole.text"), _coder(trees, models.order), _VERDICT)
+        rows = judged.selectExpr(
+            "whole", "concat(verdicts, array(struct(bits, lang_pred, odds, bits_per_byte))) AS verdicts"
+        )
+    odds = "aggregate(verdicts, 0D, (total, other) -> total + other.odds * pow(2, best.bits - other.bits))"
+    return derive(rows, best="array_min(verdicts)").selectExpr(
+        "whole.*", "best.lang_pred", f"coalesce(1 / {odds}, 0D) AS score", "best.bits_per_byte"
+    )
 
 
 def keep_known_languages(
@@ -128,14 +135,43 @@ def byte_bits(tree: dict[int, Level], grams: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _groups(models: LanguageModels) -> Iterator[dict[str, dict[int, Level]]]:
+    """The trees in groups that fit one broadcast. A larger tree is alone in its group, and no trees are one group."""
+    group, size = {}, 0
+    for lang, tree in models.trees.items():
+        nodes = sum(len(followers) for _, _, followers, _ in tree.values())
+        if group and size + nodes > _NODES_PER_PASS:
+            yield group
+            group, size = {}, 0
+        group[lang], size = tree, size + nodes
+    yield group
+
+
+def _coder(trees: Broadcast, order: int) -> Callable[[pa.Array], tuple]:
+    def verdict(texts: pa.Array) -> tuple:
+        names, coders = np.array([*trees.value, UNDETERMINED], object), trees.value.values()
+        best, (least, odds, rate) = np.full(len(texts), -1), np.zeros((3, len(texts)))
+        known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(coders)
+        if known.any():
+            grams, bounds = byte_grams(pc.utf8_lower(texts.filter(known)), order + 1)
+            coded = pa.array(grams).dictionary_encode()
+            seen, codes = coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy().astype(np.intp)
+            bits = np.stack([np.add.reduceat(byte_bits(tree, seen)[codes], bounds[:-1]) for tree in coders])
+            best[known], least[known] = bits.argmin(axis=0), bits.min(axis=0)
+            odds[known], rate[known] = np.exp2(least[known] - bits).sum(axis=0), least[known] / np.diff(bounds)
+        return pa.array(least, mask=~known), names[best], odds, pa.array(rate, mask=~known)
+
+    return verdict
+
+
 def _last_bytes(count: str) -> str:
     return f"gram & (shiftleft(1L, 8 * ({count})) - 1)"
 
 
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
+def _most_frequent(nodes: DataFrame, max_nodes: int | None) -> DataFrame:
     """Prune by count. A byte is never rarer in a shorter context, so what is left is still a tree."""
     stored = measured(nodes)
-    if stored.rows <= max_nodes:
+    if max_nodes is None or stored.rows <= max_nodes:
         return stored.frame
     share = max_nodes // stored.frame.select("lang").distinct().count() - _ALPHABET
     if share < 0:
@@ -156,7 +192,9 @@ def _code_lengths(nodes: DataFrame) -> DataFrame:
     nodes = derive(nodes, context="shiftright(gram, 8)", suffix=_last_bytes("depth"))
     nodes = derive(nodes, total=f"sum(n + 1) OVER (PARTITION BY {', '.join(context)})")
     shorter = nodes.selectExpr("lang", "depth + 1 AS depth", "gram AS suffix", "n AS n_below", "total AS total_below")
-    below = nodes.join(shorter, ["lang", "depth", "suffix"], "left").fillna({"n_below": 1, "total_below": _ALPHABET})
+    # Spark may underestimate the nodes and try to broadcast them. A merge join copes with any number.
+    below = nodes.join(shorter.hint("merge"), ["lang", "depth", "suffix"], "left")
+    below = below.fillna({"n_below": 1, "total_below": _ALPHABET})
     return aggregate(
         below,
         context,

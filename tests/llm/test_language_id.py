@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from reviewmart.llm import queries
+from reviewmart.llm import language_id, queries
 from reviewmart.llm.language_id import byte_bits, identify_languages, keep_known_languages, train_languages
 from tests.llm.support import frame, prose
-from tests.support import table_records
+from tests.support import assert_same_rows, records, table_records
 
 SCHEMA = "lang string, text string"
 LABELLED = [("x", prose(900, 1, "abcé")), ("y", prose(900, 2, "cdefg")), ("z", prose(900, 2, "cdefg")), ("x", "ab")]
@@ -59,6 +59,21 @@ def test_code_lengths_ties_and_texts_without_letters(spark, models):
         assert row.score == pytest.approx(1 / sum(2 ** (bits[row.lang_pred] - other) for other in bits.values()))
 
 
+def test_languages_that_take_turns_get_the_same_scores(spark, models, monkeypatch):
+    docs = frame(spark, [(None, text) for text in ("c", "abé cab", "defg fed", "12", None)], SCHEMA).select("text")
+    at_once = records(identify_languages(docs, models))
+    monkeypatch.setattr(language_id, "_NODES_PER_PASS", 1)
+    assert_same_rows(identify_languages(docs, models), at_once)
+
+
+def test_a_large_tree_keeps_every_context(spark):
+    text = prose(130_000, 1, "abcdefghijklmnopqrstuvwxyz")
+    [tree] = train_languages(frame(spark, [("x", text)], SCHEMA), order=6).trees.values()
+    padded = b"\xff" * 6 + text.encode()
+    assert sum(len(level[2]) for level in tree.values()) > 2_000_000
+    assert len(tree[6][2]) == len({padded[at : at + 7] for at in range(len(text))})
+
+
 def test_a_pruned_tree_is_within_its_bound_and_still_a_distribution(spark):
     pruned = train_languages(frame(spark, LABELLED, SCHEMA), order=5, max_nodes=1200)
     assert 300 < sum(len(level[2]) for tree in pruned.trees.values() for level in tree.values()) <= 1200
