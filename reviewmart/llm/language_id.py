@@ -27,6 +27,10 @@ UNDETERMINED = "und"
 
 _ALPHABET = 256
 _NODES_PER_PASS = 2_000_000
+# A text of a language saves at least this share of the bits that the language's training texts save.
+_LEAST_SAVING = 0.5
+# What any text may cost on top of that, since one rare word would decide the rate of a short one.
+_SPARE_BITS = 32
 # The best of some languages for a text. ``odds`` is their summed probability over that of the best.
 _VERDICT = "bits double, lang_pred string, odds double, bits_per_byte double"
 
@@ -37,10 +41,11 @@ Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The context tree of each language, as its levels by context length."""
+    """The context tree of each language, as its levels by context length, and its mean bits per training byte."""
 
     order: int
     trees: dict[str, dict[int, Level]]
+    rates: dict[str, float]
 
 
 def train_languages(docs: DataFrame, order: int = 3, max_nodes: int | None = None) -> LanguageModels:
@@ -70,12 +75,14 @@ def train_languages(docs: DataFrame, order: int = 3, max_nodes: int | None = Non
     nodes = _most_frequent(aggregate(suffixes, ["lang", "depth", "gram"], n="sum(n)"), max_nodes)
     contexts = _code_lengths(nodes).toArrow().sort_by("context")
 
-    trees = {}
+    trees, rates = {}, {}
     for lang in sorted(contexts["lang"].unique().to_pylist()):
         tree = contexts.filter(pc.equal(contexts["lang"], lang))
         depths = tree["depth"].unique().to_pylist()
         trees[lang] = {depth: _level(tree.filter(pc.equal(tree["depth"], depth))) for depth in depths}
-    return LanguageModels(order, trees)
+        longest = tree.filter(pc.equal(tree["depth"], max(depths)))
+        rates[lang] = pc.sum(longest["spent_bits"]).as_py() / pc.sum(longest["coded_bytes"]).as_py()
+    return LanguageModels(order, trees, rates)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -112,13 +119,18 @@ def keep_known_languages(
     """The rows, with all their columns, whose text is recognisably in a learned language.
 
     A text goes if it is null or has no letter, if no language reaches ``min_score``, or if even the
-    best one needs more than ``max_bits_per_byte``; at 8 it does not compress the text at all. If no
+    best one needs more than ``max_bits_per_byte``; at 8 it does not compress the text at all. It also goes
+    if that language saves clearly under half the bits per byte that it saves on its own training texts,
+    as with another language in the same script. The shorter the text, the wider the margin. If no
     language was learned there is nothing to judge by, and only the texts without a letter go.
     """
     if not models.trees:
         return docs.where(whole_text().rlike(r"\p{L}"))
     judged = identify_languages(docs.selectExpr("struct(*) AS whole", "text"), models)
-    return judged.where(f"score >= {min_score} AND bits_per_byte <= {max_bits_per_byte}").select("whole.*")
+    limits = [8 - _LEAST_SAVING * (8 - rate) for rate in models.rates.values()]
+    own_limit = F.try_element_at(F.map_from_arrays(F.lit(list(models.rates)), F.lit(limits)), "lang_pred")
+    limit = F.least(own_limit + F.try_divide(F.lit(_SPARE_BITS), F.octet_length("text")), F.lit(max_bits_per_byte))
+    return judged.where((F.col("score") >= min_score) & (F.col("bits_per_byte") <= limit)).select("whole.*")
 
 
 def byte_bits(tree: dict[int, Level], grams: np.ndarray) -> np.ndarray:
@@ -200,7 +212,9 @@ def _code_lengths(nodes: DataFrame) -> DataFrame:
         context,
         escape_bits="log2(max(total) / count(*)) + log2((max(total_below) - sum(n_below)) / max(total_below))",
         followers="sort_array(collect_list(struct(gram, log2(total / n) AS bits)))",
-    ).select(*context, "escape_bits", "followers.gram", "followers.bits")
+        coded_bytes="sum(n)",
+        spent_bits="sum(n * log2(total / n))",
+    ).select(*context, "escape_bits", "coded_bytes", "spent_bits", "followers.gram", "followers.bits")
 
 
 def _level(contexts: pa.Table) -> Level:

@@ -87,6 +87,19 @@ def test_the_filter_drops_what_no_language_compresses(spark, models):
     assert keep_known_languages(docs, models).collect() == docs.take(1)
 
 
+def test_unlearned_languages_in_the_same_script_go_and_the_sample_stays(spark, sample_dir):
+    # These sentences are made up for the test.
+    foreign = [
+        "Questa mattina sono andato al mercato con mia sorella per comprare frutta e verdura fresca.",
+        "Gisteren zijn we met de kinderen naar het strand gefietst, maar het begon al snel te regenen.",
+        "Ontem fomos ao mercado comprar peixe fresco para o jantar com os nossos vizinhos.",
+    ]
+    docs = queries.read_documents(spark, sample_dir)
+    learned = train_languages(docs)
+    assert keep_known_languages(frame(spark, [(None, text) for text in foreign], SCHEMA), learned).count() == 0
+    assert keep_known_languages(docs, learned).count() == docs.count()
+
+
 def test_without_labels_nothing_is_known_and_only_texts_without_letters_go(spark):
     nothing, docs = frame(spark, [], SCHEMA), frame(spark, [(None, "abc"), (None, "1")], SCHEMA)
     untrained = train_languages(nothing)
