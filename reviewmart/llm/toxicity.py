@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import bounds_of, distinct, find, from_lists, owners, ranges, to_lists
 from reviewmart.llm.batches import annotate, gathered, partial_sums, texts_of
@@ -34,13 +33,12 @@ Examples = tuple[np.ndarray, np.ndarray]
 class ToxicitySettings:
     """How the classifier is trained.
 
-    Features are chosen from the counts of all texts: at most ``max_features`` whose excess in the toxic
+    Features are chosen from the counts of all texts: every one whose excess in the toxic
     texts has a log-likelihood ratio of ``min_evidence``. Their weights are fitted on at most
     ``max_examples`` distinct toxic texts and as many unlabelled ones, drawn by a hash of the text.
     """
 
     max_examples: int = 50_000
-    max_features: int = 4_096
     min_evidence: float = 3.0
     steps: int = 400
     weight_decay: float = 3e-6
@@ -146,7 +144,7 @@ def _telling_features(toxic: DataFrame, unlabelled: DataFrame, prior: float, set
     frequent = counts.frame.where(f"p > 0 AND p >= u * {all_p / all_u / prior**0.5}D")
     rated = derive(frequent, expected=f"(p + u) * {all_p / (all_p + all_u)}D")
     rated = derive(rated, evidence="p * ln(p / expected) - p + expected").where(f"evidence >= {settings.min_evidence}")
-    return np.sort(rated.orderBy(F.desc("evidence"), "feature").limit(settings.max_features).toArrow()["feature"])
+    return np.sort(rated.select("feature").toArrow()["feature"])
 
 
 def _sample(texts: DataFrame, features: np.ndarray, size: int) -> Examples:

@@ -1,12 +1,14 @@
 """Learning from toxic and unlabelled texts. The insults here are nonsense words made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewmart.llm import queries
 from reviewmart.llm.arrays import bounds_of
 from reviewmart.llm.toxicity import ToxicitySettings, fit_non_negative, score_toxicity, train_toxicity
-from tests.llm.support import frame, prose
+from reviewmart.llm.words import hash_strings
+from tests.llm.support import frame, made_up_words, prose
 from tests.support import table_records
 
 INSULTS = ("zurxy", "twyzzle", "squyrt")
@@ -22,6 +24,16 @@ def test_unlabelled_toxic_texts_and_odd_rows(spark):
     assert [row.doc_id for row in scored if (row.score >= 0.3) != (row.doc_id % 5 == 0)] == []
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    insults = [word for word in made_up_words(9_000, 1, "qrstuvwxyz0123456789") if len(word) > 5]
+    toxic = [(1, insult + "!" * marks) for insult in insults for marks in range(8)]
+    harmless = spark.range(4 * len(toxic)).selectExpr("'a fine ' || translate(id, '0123456789', 'abcdefghij') AS text")
+    model = train_toxicity(frame(spark, toxic), frame(spark, toxic).select("text").union(harmless), 0.2)
+    assert np.isin(hash_strings(pa.array(insults)), model.features).all()
+    scored = score_toxicity(frame(spark, [*((1, insult) for insult in insults), (0, "a fine bed")]), model).collect()
+    assert [row.text for row in scored if (row.score >= 0.3) != row.doc_id] == []
+
+
 def test_memorising_the_examples_does_not_drive_the_risk_below_zero():
     positive, unlabelled = (np.arange(50), bounds_of([1] * 50)), (np.arange(50, 550), bounds_of([1] * 500))
     weights, bias = fit_non_negative(positive, unlabelled, 550, 0.3, ToxicitySettings())
