@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from reviewmart import queries
+from reviewmart.operators import joins
 from reviewmart.operators.features import with_text_features
 from reviewmart.operators.text import clean_text
+from reviewmart.plans.preprocessing import Preprocessing
 from reviewmart.session import ensure_checkpoint_dir
 from reviewmart.sources.tables import read_table
 
@@ -42,6 +44,21 @@ def test_the_preprocessed_table_shuffles_texts_once_and_by_review(plan):
     assert re.search("ReadSchema:.*text_clean", explained) and explained.count("lower(") == 1
 
 
+def test_texts_are_not_sorted_for_large_decisions_or_for_marks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_TASK", 1_000)
+    # These reviews are made up for the test.
+    reviews = spark.range(36).selectExpr(
+        *("id AS review_id", "string(id DIV 6) AS user_id", "string(id % 6) AS parent_asin"),
+        *("5D AS rating", "'Long enough to keep' AS text", "id AS timestamp"),
+    )
+    run = Preprocessing(reviews)
+    marked = run.table(spark.range(30, 40).selectExpr("id AS review_id", "-id AS mark"))
+    for table in (run.table(), marked):
+        table.explain()
+        assert re.search(r"\w+Join", capsys.readouterr().out)[0] == "ShuffledHashJoin"
+    assert sorted(marked.select("review_id", "mark").collect()) == [(n, -n if n >= 30 else None) for n in range(36)]
+
+
 def test_top_terms_are_cut_before_their_shuffle(plan):
     assert re.search(r"row_number\(\), 50, Partial", plan("category_top_terms"))
 
